@@ -1,0 +1,270 @@
+"""The command line: one subcommand per job, for a scheduler or a person to call."""
+
+from __future__ import annotations
+
+import inspect
+import json
+import logging
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from datetime import date
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhouse import registry
+from tallyhouse.functions.calendar import DayRange
+from tallyhouse.jobs import batches, cycles, files, imports, mart
+from tallyhouse.schemas import CURRENCIES, GLOBAL_METRICS, TRANSACTIONS
+from tallyhouse.session import build_session, local_session
+from tallyhouse.sources.database import Database
+from tallyhouse.sources.extracts import Extracts
+from tallyhouse.sources.landing import LandingFolder
+from tallyhouse.sources.snapshots import Snapshots
+from tallyhouse.warehouse import layout
+from tallyhouse.warehouse.catalog import LINEAGE_TYPES, StagingTable, Warehouse
+
+logger = logging.getLogger(__name__)
+
+# The exit status of a run that finished, but left at least one mart day as it was.
+DAYS_REFUSED = 3
+
+_SPECS = {spec.name: spec for spec in (TRANSACTIONS, CURRENCIES)}
+_BATCH_MODES = {
+    "upsert": batches.upsert_batch,
+    "merge": batches.merge_corrections,
+    "append": batches.append_checked_days,
+}
+
+
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one command and return the process's exit status."""
+    options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tallyhouse").setLevel(logging.INFO)
+    if options.command is list_names:
+        list_names()
+        return 0
+    warehouse = Warehouse(spark or _start_session(options.cores), options.staging, options.mart)
+    outcome = options.command(warehouse, options)
+    if isinstance(outcome, DataFrame):
+        _deliver(outcome, options.output)
+    return DAYS_REFUSED if isinstance(outcome, mart.CheckedDays) and outcome.refused else 0
+
+
+def init(warehouse: Warehouse, options: Namespace) -> None:
+    """Create the namespaces and tables that are absent."""
+    warehouse.initialise(options.location, reset=options.reset, lineage=options.lineage)
+
+
+def run_day(warehouse: Warehouse, options: Namespace) -> mart.CheckedDays:
+    """Import a logical date, then refresh the mart for the day before it."""
+    source = _source(warehouse, options, DayRange(options.date, options.date))
+    return cycles.run_day(warehouse, source, _extracts(warehouse, options), options.date)
+
+
+def import_days(warehouse: Warehouse, options: Namespace) -> None:
+    """Import a range of days of both tables, whether or not they were imported before."""
+    days = DayRange(options.first, options.last)
+    source, extracts = _source(warehouse, options, days), _extracts(warehouse, options)
+    for audit in cycles.import_both(warehouse, source, extracts, days):
+        logger.info("%s", audit)
+
+
+def catch_up(warehouse: Warehouse, options: Namespace) -> None:
+    """Import the days of a range that are not finished yet. Safe to stop and to start again."""
+    days = DayRange(options.first, options.last)
+    source, extracts = _source(warehouse, options, days), _extracts(warehouse, options)
+
+    def run(table: StagingTable) -> None:
+        for progress in imports.catch_up(table, source(table.spec), extracts, days):
+            logger.info("%s: %d days %s", table.name, len(progress.days), progress.step)
+
+    cycles.on_both_tables(warehouse, run)
+
+
+def backfill(warehouse: Warehouse, options: Namespace) -> mart.CheckedDays:
+    """Import a range of days, then rebuild the mart for it."""
+    days = DayRange(options.first, options.last)
+    source, extracts = _source(warehouse, options, days), _extracts(warehouse, options)
+    return cycles.backfill(warehouse, source, extracts, days)
+
+
+def load_files(warehouse: Warehouse, options: Namespace) -> None:
+    """Load a folder of landed CSV files into one staging table."""
+    spec = _SPECS[options.table]
+    landing = LandingFolder(warehouse.spark, spec, options.path)
+    files.load_files(warehouse.staging(spec), landing, options.name)
+
+
+def load_batch(warehouse: Warehouse, options: Namespace) -> object:
+    """Upsert, merge or append a Parquet batch with a load_id column into one staging table."""
+    spec = _SPECS[options.table]
+    batch = warehouse.spark.read.schema(spec.batch_schema).parquet(options.path)
+    # Rates are corrected by their primary key, so for them a merge is an upsert.
+    mode = "upsert" if spec is CURRENCIES and options.mode == "merge" else options.mode
+    return _BATCH_MODES[mode](warehouse.staging(spec), batch, options.name)
+
+
+def refresh(warehouse: Warehouse, options: Namespace) -> mart.CheckedDays:
+    """Rebuild the mart for the day before a logical date."""
+    return mart.refresh_previous_day(warehouse, options.date)
+
+
+def delete_day(warehouse: Warehouse, options: Namespace) -> None:
+    """Remove one day from the mart."""
+    mart.delete_day(warehouse, options.date)
+
+
+def publish(warehouse: Warehouse, options: Namespace) -> None:
+    """Send the mart's stored days of a range to another database, replacing them there."""
+    database, wanted = _database(warehouse, options), DayRange(options.first, options.last)
+    if options.create:
+        database.create(options.target, GLOBAL_METRICS)
+    days = [day for day in warehouse.mart.days() if day in wanted]
+    mart.publish_days(warehouse.mart.read(), days, database, options.target)
+
+
+def compact(warehouse: Warehouse, options: Namespace) -> None:
+    """Rewrite each staging table as <table>_archive, with old days grouped by month and year."""
+    for table in warehouse.staging_tables:
+        layout.compact_by_age(table.read(), table.spec, f"{table.name}_archive", options.date)
+
+
+def cluster(warehouse: Warehouse, options: Namespace) -> None:
+    """Rewrite each staging table as <table>_clustered: bucketed and sorted by time."""
+    for table in warehouse.staging_tables:
+        layout.write_clustered(table.read(), table.spec, f"{table.name}_clustered", options.buckets)
+
+
+def stream(warehouse: Warehouse, options: Namespace) -> None:
+    """Run a streaming job on the files that arrive in a folder."""
+    job = registry.stream_job(options.name, options.path, warehouse)
+    job.start(options.checkpoint, options.every).awaitTermination()
+
+
+def report(warehouse: Warehouse, options: Namespace) -> DataFrame:
+    """Run an analysis over the stored tables."""
+    return registry.run_report(options.name, warehouse)
+
+
+def plan(warehouse: Warehouse, options: Namespace) -> DataFrame:
+    """Try a job or an analysis on a folder of snapshots, leaving the warehouse alone."""
+    return registry.all_plans()[options.name](warehouse.spark, options.snapshots)
+
+
+def list_names() -> None:
+    """List the reports and the plans."""
+    for kind, functions in (("report", registry.REPORTS), ("plan", registry.all_plans())):
+        for name in sorted(functions):
+            print(f"{kind} {name}: {_summary(functions[name])}")
+
+
+def _start_session(cores: int | None) -> SparkSession:
+    # Tables must outlive the process, which Spark's default in-memory catalog doesn't allow.
+    settings = {"spark.sql.catalogImplementation": "hive"}
+    return local_session(cores, settings) if cores else build_session(settings)
+
+
+def _database(warehouse: Warehouse, options: Namespace) -> Database:
+    properties = json.loads(options.jdbc_properties.read_text()) if options.jdbc_properties else {}
+    return Database(warehouse.spark, options.jdbc_url, properties)
+
+
+def _source(warehouse: Warehouse, options: Namespace, days: DayRange) -> cycles.RowsOf:
+    if options.snapshots:
+        return Snapshots(warehouse.spark, options.snapshots).source
+    database = _database(warehouse, options)
+    return lambda spec: database.read_days(spec.name, spec, days)
+
+
+def _extracts(warehouse: Warehouse, options: Namespace) -> Extracts:
+    return Extracts(warehouse.spark, options.extracts)
+
+
+def _deliver(rows: DataFrame, output: str | None) -> None:
+    if output:
+        rows.write.parquet(output)
+    else:
+        rows.show(truncate=False)
+
+
+def _summary(function: Callable) -> str:
+    return inspect.getdoc(function).splitlines()[0].replace("``", "")
+
+
+def _one_date(parser: ArgumentParser) -> None:
+    parser.add_argument("date", type=date.fromisoformat)
+
+
+def _day_range(parser: ArgumentParser) -> None:
+    parser.add_argument("first", type=date.fromisoformat)
+    parser.add_argument("last", type=date.fromisoformat, nargs="?", help="default: no end")
+
+
+def _jdbc_properties(parser: ArgumentParser) -> None:
+    parser.add_argument("--jdbc-properties", type=Path, help="JSON file with user, password, ...")
+
+
+def _from_source(parser: ArgumentParser) -> None:
+    origin = parser.add_mutually_exclusive_group(required=True)
+    origin.add_argument("--jdbc-url", help="database with the tables transactions and currencies")
+    origin.add_argument("--snapshots", help="folder with src_<table>.parquet")
+    _jdbc_properties(parser)
+    parser.add_argument("--extracts", required=True, help="shared folder for the CSV extracts")
+
+
+def _into_table(parser: ArgumentParser) -> None:
+    parser.add_argument("table", choices=_SPECS)
+    parser.add_argument("path")
+    parser.add_argument("--name", required=True, help="names the load in quarantine and log")
+
+
+def _output(parser: ArgumentParser) -> None:
+    parser.add_argument("--output", help="new Parquet folder; default: show the first rows")
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="tallyhouse", description="A payments warehouse on Spark.")
+    parser.add_argument("--staging", default="stg", help="the staging namespace")
+    parser.add_argument("--mart", default="cdm", help="the mart namespace")
+    parser.add_argument("--cores", type=int, help="run on so many cores of this machine")
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def add(name: str, command: Callable, *shared: Callable) -> ArgumentParser:
+        own = commands.add_parser(name, help=_summary(command), description=_summary(command))
+        own.set_defaults(command=command)
+        for add_arguments in shared:
+            add_arguments(own)
+        return own
+
+    own = add("init", init)
+    own.add_argument("--location", help="folder for new namespaces")
+    own.add_argument("--reset", action="store_true", help="drop the tables and their rows first")
+    own.add_argument("--lineage", nargs="*", default=[], choices=LINEAGE_TYPES)
+    add("run-day", run_day, _one_date, _from_source)
+    add("import", import_days, _day_range, _from_source)
+    add("catch-up", catch_up, _day_range, _from_source)
+    add("backfill", backfill, _day_range, _from_source)
+    add("load-files", load_files, _into_table)
+    own = add("load-batch", load_batch, _into_table, _output)
+    own.add_argument("--mode", choices=_BATCH_MODES, default="upsert")
+    add("refresh", refresh, _one_date)
+    add("delete-day", delete_day, _one_date)
+    own = add("publish", publish, _day_range, _jdbc_properties)
+    own.add_argument("--jdbc-url", required=True)
+    own.add_argument("--target", default=GLOBAL_METRICS.name, help="the table in that database")
+    own.add_argument("--create", action="store_true", help="create that table first")
+    add("compact", compact, _one_date)
+    add("cluster", cluster).add_argument("--buckets", type=int)
+    own = add("stream", stream)
+    own.add_argument("name", choices=registry.STREAMS)
+    own.add_argument("path")
+    own.add_argument("--checkpoint", required=True, help="shared folder for the job's progress")
+    own.add_argument("--every", help="such as '1 minute'; default: stop when all is handled")
+    add("report", report, _output).add_argument("name", choices=registry.REPORTS, metavar="name")
+    own = add("plan", plan, _output)
+    own.add_argument("name", choices=registry.all_plans(), metavar="name")
+    own.add_argument("snapshots")
+    add("list", list_names)
+    return parser

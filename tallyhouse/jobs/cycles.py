@@ -30,7 +30,8 @@ RowsOf = Callable[[TableSpec], DataFrame]
 
 def on_both_tables(warehouse: Warehouse, step: Callable[[StagingTable], Result]) -> list[Result]:
     """Run a step on transactions and on rates at the same time, and wait for both."""
-    return run_together(warehouse.spark, *[partial(step, each) for each in warehouse.staging_tables])
+    steps = [partial(step, table) for table in warehouse.staging_tables]
+    return run_together(warehouse.spark, *steps)
 
 
 def import_both(
@@ -51,7 +52,9 @@ def run_day(
     return refresh_previous_day(warehouse, logical_date)
 
 
-def backfill(warehouse: Warehouse, source: RowsOf, extracts: Extracts, days: DayRange) -> CheckedDays:
+def backfill(
+    warehouse: Warehouse, source: RowsOf, extracts: Extracts, days: DayRange
+) -> CheckedDays:
     """Import ``days``, then rebuild the mart from the day before them to their end.
 
     Days that the mart holds but staging no longer supports are emptied.
@@ -75,6 +78,6 @@ def batches_to_mart(warehouse: Warehouse, batch: RowsOf, load: str = "upsert") -
 
     Of the rates, only those into dollars can change the mart.
     """
-    written, _ = on_both_tables(warehouse, lambda table: upsert_batch(table, batch(table.spec), load))
+    written, _ = on_both_tables(warehouse, lambda each: upsert_batch(each, batch(each.spec), load))
     dollar_rates = quoted_in(batch(CURRENCIES).dropna(subset=CURRENCIES.key))
     return refresh_days(warehouse, {*written.partitions, *days_in(dollar_rates, "day")})

@@ -6,7 +6,7 @@ ascending order. Every step replaces its own earlier output, so any of them may
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
 from typing import Literal, NamedTuple
@@ -88,7 +88,8 @@ def stage_batches(staging: StagingTable, rows: DataFrame) -> Written:
 
     Tasks number their own rows, so the ids are unique but have gaps. Storing them fixes them.
     """
-    return staging.batches.overwrite(rows.withColumn("load_id", F.monotonically_increasing_id() + 1))
+    numbered = rows.withColumn("load_id", F.monotonically_increasing_id() + 1)
+    return staging.batches.overwrite(numbered)
 
 
 def stage_source(staging: StagingTable, source: DataFrame, load: str = "batches") -> Written:
@@ -114,24 +115,25 @@ def merge_extracts(
     with Scratch(staging.spark) as scratch:
         accepted, rejected = screen(batch, spec, "logical_date", scratch)
         by_load = rejected.withColumn("load", F.col("logical_date").cast("string"))
+        touched = days_in(accepted, spec.time_column)
         tallies, rows_before, _ = run_together(
             staging.spark,
-            lambda: _tally(staging, batch, accepted),
+            lambda: _tally(batch, accepted, staging.read_days(touched), spec.key),
             staging.read().count,
             lambda: staging.quarantine.replace([day.isoformat() for day in days], by_load),
         )
-        staging.upsert(accepted.drop("copies"), spec.key, version="logical_date")
+        staging.upsert(accepted.drop("copies"), spec.key, version="logical_date", days=touched)
     return _audits(spec.name, tallies, rows_before)
 
 
-def _tally(staging: StagingTable, batch: DataFrame, accepted: DataFrame) -> list[Row]:
+def _tally(
+    batch: DataFrame, accepted: DataFrame, staged: DataFrame, key: Sequence[str]
+) -> list[Row]:
     """Per logical date: its rows, its accepted rows and keys, and the keys it is first to bring."""
-    key = staging.spec.key
-    staged_keys = staging.read_days(days_in(accepted, staging.time_column)).select(*key)
     new_keys = (
         accepted.groupBy(*key)
         .agg(F.min("logical_date").alias("logical_date"))
-        .join(staged_keys, list(key), "left_anti")
+        .join(staged, list(key), "left_anti")
     )
     counters = ["extracted", "accepted_rows", "accepted_keys", "new_keys"]
     return (

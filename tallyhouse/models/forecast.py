@@ -35,7 +35,8 @@ def volume_forecast(transactions: DataFrame, first_day: date, days: int = 14) ->
         .agg(F.count_distinct("operation_id").alias("actual"))
     )
     past = daily.where(F.col("day") < first_day)
-    totals = dict(past.where(F.col("day") >= first_day - _HISTORY).groupBy("day").sum("actual").collect())
+    history = past.where(F.col("day") >= first_day - _HISTORY)
+    totals = dict(history.groupBy("day").sum("actual").collect())
     share_from = first_day - _SHARE_HISTORY
     recent_total = sum(count for day, count in totals.items() if day >= share_from)
     recent = F.sum(F.when(F.col("day") >= share_from, F.col("actual")).otherwise(0))

@@ -69,8 +69,8 @@ def _score(operations: DataFrame, model_folder: str) -> DataFrame:
     predicted = predict(operations, model_folder)
     scored = checkpoint(predicted.select("operation_id", "transaction_dt", "outcome", "prediction"))
     labelled = scored.withColumn("label", F.col("outcome").cast("double"))
-    count, rate, mean_score = labelled.agg(F.count("*"), F.avg("label"), F.avg("prediction")).first()
-    quality = {"operations": count, "outcome_rate": rate, "mean_score": mean_score}
+    count, rate, mean = labelled.agg(F.count("*"), F.avg("label"), F.avg("prediction")).first()
+    quality = {"operations": count, "outcome_rate": rate, "mean_score": mean}
     if count and 0 < rate < 1:
         evaluator = BinaryClassificationEvaluator(rawPredictionCol="prediction")
         quality["area_under_roc"] = evaluator.evaluate(labelled)

@@ -39,8 +39,8 @@ def account_communities(transactions: DataFrame, iterations: int = 14) -> DataFr
         with Links(ballots, ["source"]) as voters:
             labels = iterate(alone, lambda now, n: _vote(voters.join(now), n), iterations, scratch)
             members = scratch.keep(_with_inside_share(voters.join(labels)))
-        named = name_groups(members, "community")
-        return checkpoint(named.select("account_number", "community", "community_size", "inside_share"))
+        columns = ["account_number", "community", "community_size", "inside_share"]
+        return checkpoint(name_groups(members, "community").select(*columns))
 
 
 def _ballots(ties: DataFrame) -> DataFrame:

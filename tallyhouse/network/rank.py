@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tallyhouse.network.links import Links, iterate, transfers
 from tallyhouse.operators.skew import HotKeys, salted_join
 from tallyhouse.scratch import Scratch, checkpoint
-from tallyhouse.session import small_frame
 
 # Stands for the score that is spread evenly over all accounts. No payment has this account number.
 _POOL = 0
@@ -32,7 +31,7 @@ def account_rank(transactions: DataFrame, iterations: int = 20, damping: float =
                 return arriving.agg(F.sum(F.col("score") * F.col("share")).alias("score"))
 
             # One more step, from a full pool, gives every account the same starting score.
-            full_pool = small_frame(spark, [{"source": _POOL, "score": 1}], "source long, score double")
+            full_pool = spark.sql(f"SELECT {_POOL}L AS source, 1D AS score")
             scores = iterate(full_pool, pass_on, iterations + 1, scratch)
         ranked = accounts.join(scores.toDF("account_number", "score"), "account_number")
         return checkpoint(ranked.select("account_number", "score", "payers"))

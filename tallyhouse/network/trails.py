@@ -20,12 +20,12 @@ def trace_charged_back_funds(transactions: DataFrame, max_hops: int = 5) -> Data
 
     A trail goes on with any payment that the last receiver sends within the next 24 hours.
     """
+    paid = payments(transactions).select(*_PAYMENT, "day")
+    starts = salted_join(paid, charged_back_operations(transactions), ["operation_id"], "left_semi")
+    sent = F.col("transaction_dt")
+    follows = (F.col("first_today") < sent) | (F.col("last_yesterday") >= plus_seconds(sent, -DAY))
     with Scratch(transactions.sparkSession) as scratch:
-        paid = payments(transactions).select(*_PAYMENT, "day")
-        starts = salted_join(paid, charged_back_operations(transactions), ["operation_id"], "left_semi")
         reached = frontier = scratch.keep(starts.select(*_PAYMENT, F.lit(0).alias("hops")))
-        sent = F.col("transaction_dt")
-        follows = (F.col("first_today") < sent) | (F.col("last_yesterday") >= plus_seconds(sent, -DAY))
         with Links(paid, [SENDER, "day"]) as onward:
             for hops in range(1, max_hops + 1):
                 passed_on = onward.join(_arrivals(frontier)).where(follows)
@@ -43,7 +43,8 @@ def _arrivals(frontier: DataFrame) -> DataFrame:
     arrived = F.col("transaction_dt")
     return (
         frontier.withColumn("days_later", F.explode(F.lit([0, 1])))
-        .groupBy(F.col(RECEIVER).alias(SENDER), F.date_add(day_of(arrived), "days_later").alias("day"))
+        .withColumn("day", F.date_add(day_of(arrived), "days_later"))
+        .groupBy(F.col(RECEIVER).alias(SENDER), "day")
         .agg(
             F.min(F.when(F.col("days_later") == 0, arrived)).alias("first_today"),
             F.max(F.when(F.col("days_later") == 1, arrived)).alias("last_yesterday"),

@@ -6,11 +6,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.plans.batches import CORRECTION_KEY_SQL, UPSERT_TRANSACTIONS_SQL
-from tallyhouse.plans.imports import checked_transactions_sql, rounded_sql
+from tallyhouse.plans.batches import CORRECTION_KEY_SQL, UPSERT_TRANSACTIONS_SQL, batch_upserted_sql
+from tallyhouse.plans.imports import accepted_sql, checked_sql, extracted_sql, rounded_sql
+from tallyhouse.plans.metrics import metrics_sql, payments_sql
 from tallyhouse.plans.trial import START_DATE
 from tallyhouse.reports import audits
-from tallyhouse.schemas import CURRENCIES, TRANSACTIONS
+from tallyhouse.schemas import CURRENCIES, TRANSACTIONS, TableSpec
 from tallyhouse.sources.snapshots import Snapshots
 
 VALUES_SQL = f"({', '.join(TRANSACTIONS.value_columns)})"
@@ -41,6 +42,27 @@ FROM calendar LEFT JOIN seen USING (table_name, day) GROUP BY table_name, day
 """
 
 
+def import_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many source rows an import would quarantine, per table, day and reason."""
+    data = Snapshots(spark, data_dir)
+    transactions = audits.import_rejections(data.source(TRANSACTIONS), TRANSACTIONS)
+    return transactions.unionByName(audits.import_rejections(data.source(CURRENCIES), CURRENCIES))
+
+
+def rejections_sql(spec: TableSpec) -> str:
+    extracted = extracted_sql(spec, date.min)
+    return f"""
+    SELECT '{spec.name}' AS table_name, logical_date, coalesce(reason, 'key_conflict') AS reason,
+           count(*) AS rows_rejected
+    FROM {checked_sql(spec, extracted)} c
+    LEFT JOIN {accepted_sql(spec, extracted, "logical_date")}
+    USING (logical_date, {", ".join(spec.key)})
+    WHERE c.reason IS NOT NULL OR copies IS NULL GROUP BY 1, 2, 3"""
+
+
+IMPORT_REJECTIONS_SQL = f"{rejections_sql(TRANSACTIONS)} UNION ALL {rejections_sql(CURRENCIES)}"
+
+
 def transaction_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Source keys that would break staging's primary key, some of them only after rounding."""
     data = Snapshots(spark, data_dir)
@@ -70,7 +92,7 @@ def reconcile_source_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 RECONCILE_SOURCE_STAGING_SQL = f"""
 WITH source AS (
     SELECT operation_id, transaction_dt, status, list(DISTINCT {VALUES_SQL}) AS offered
-    FROM {checked_transactions_sql("src_transactions")}
+    FROM {checked_sql(TRANSACTIONS, "src_transactions")}
     WHERE reason IS NULL OR reason LIKE 'long%' GROUP BY ALL
 ), staged AS (
     SELECT operation_id, transaction_dt, status, [{VALUES_SQL}] AS held FROM stg_transactions
@@ -130,6 +152,30 @@ UPSERT_CHANGE_LOG_SQL = f"WITH new AS ({UPSERT_TRANSACTIONS_SQL})" + "UNION ALL"
 )
 
 
+def batch_impact_on_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mart figures that the waiting batches would restate, to review before merging them."""
+    data = Snapshots(spark, data_dir)
+    batches = data.batch(TRANSACTIONS), data.batch(CURRENCIES)
+    return audits.mart_impact(data.transactions, data.rates, *batches)
+
+
+BATCH_IMPACT_ON_MART_SQL = f"""
+SELECT CAST(coalesce(old.date_update, new.date_update) AS DATE) AS day,
+       coalesce(old.currency_from, new.currency_from) AS currency_from,
+       old.amount_total AS total_before, new.amount_total AS total_after,
+       old.cnt_transactions AS operations_before, new.cnt_transactions AS operations_after,
+       old.cnt_accounts_make_transactions AS accounts_before,
+       new.cnt_accounts_make_transactions AS accounts_after
+FROM ({metrics_sql()}) old FULL JOIN (
+    {metrics_sql(payments_sql(batch_upserted_sql(TRANSACTIONS)), batch_upserted_sql(CURRENCIES))}
+) new ON old.date_update = new.date_update
+     AND old.currency_from IS NOT DISTINCT FROM new.currency_from
+WHERE total_before IS DISTINCT FROM total_after
+   OR operations_before IS DISTINCT FROM operations_after
+   OR accounts_before IS DISTINCT FROM accounts_after
+"""
+
+
 def late_batch_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far behind the newest loaded data rows arrive, to decide how many days to reload."""
     return audits.late_rows(Snapshots(spark, data_dir).batch(TRANSACTIONS), TRANSACTIONS)
@@ -137,8 +183,9 @@ def late_batch_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LATE_BATCH_ROWS_SQL = """
 WITH arrivals AS (
-    SELECT transaction_dt, greatest(0, date_diff('second', transaction_dt, max(transaction_dt) OVER (
-        ORDER BY load_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))) AS lateness
+    SELECT transaction_dt,
+           greatest(0, date_diff('second', transaction_dt, max(transaction_dt) OVER (
+               ORDER BY load_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))) AS lateness
     FROM batch_transactions WHERE transaction_dt IS NOT NULL
 )
 SELECT CAST(transaction_dt AS DATE) AS day, count(*) AS row_count,

@@ -13,6 +13,17 @@ FIRST_PAYMENTS_SQL = f"""(
     QUALIFY row_number() OVER (PARTITION BY operation_id ORDER BY transaction_dt) = 1)"""
 
 
+def charged_back_operations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every operation that was ever charged back, paid or not: how often, and when first."""
+    return chargebacks.charged_back_operations(Snapshots(spark, data_dir).transactions)
+
+
+CHARGED_BACK_OPERATIONS_SQL = f"""
+SELECT operation_id, count(*) AS chargeback_rows, min(chargeback_dt) AS first_chargeback_dt
+FROM {CHARGEBACKS_SQL} GROUP BY operation_id
+"""
+
+
 def chargeback_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payment with the chargebacks of its operation, over all history."""
     return chargebacks.chargeback_flags(Snapshots(spark, data_dir).transactions)

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.operators.days import on_days
+from tallyhouse.plans.trial import MART_DAY
 from tallyhouse.reports import metrics
 from tallyhouse.sources.snapshots import Snapshots
 
@@ -40,10 +44,12 @@ def rated_payments_sql(paid: str = PAYMENTS_SQL, rates: str = "stg_currencies")
       ON r.currency_code = p.currency_code AND CAST(r.date_update AS DATE) = p.day)"""
 
 
-def metrics_sql(paid: str = PAYMENTS_SQL, rates: str = "stg_currencies") -> str:
+def metrics_sql(
+    paid: str = PAYMENTS_SQL, rates: str = "stg_currencies", total: str = "sum(value)"
+) -> str:
     return f"""
     SELECT CAST(day AS TIMESTAMP) AS date_update, currency_code AS currency_from,
-           TRY_CAST(round(sum(value), 2) AS DECIMAL(16, 2)) AS amount_total, {DISTINCT_COUNTS_SQL}
+           TRY_CAST(round({total}, 2) AS DECIMAL(16, 2)) AS amount_total, {DISTINCT_COUNTS_SQL}
     FROM {rated_payments_sql(paid, rates)} GROUP BY day, currency_code"""
 
 
@@ -56,6 +62,25 @@ def global_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 GLOBAL_METRICS_SQL = metrics_sql()
 
 
+def global_metrics_day(spark: SparkSession, data_dir: str, day: date = MART_DAY) -> DataFrame:
+    """The mart's figures for one day, from a scan that skips the others."""
+    data = Snapshots(spark, data_dir)
+    transactions = on_days(data.transactions, "transaction_dt", [day])
+    return metrics.global_metrics(transactions, on_days(data.rates, "date_update", [day]))
+
+
+GLOBAL_METRICS_DAY_SQL = metrics_sql(f"(SELECT * FROM {PAYMENTS_SQL} WHERE day = '{MART_DAY}')")
+
+
+def global_metrics_in_dollars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mart's figures with totals in whole dollars instead of cents, rounded only once."""
+    data = Snapshots(spark, data_dir)
+    return metrics.global_metrics(data.transactions, data.rates, minor_digits=2)
+
+
+GLOBAL_METRICS_IN_DOLLARS_SQL = metrics_sql(total="sum(value) * 0.01")
+
+
 def global_metrics_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart's figures with each payment summed once per chargeback, to check a migration."""
     data = Snapshots(spark, data_dir)

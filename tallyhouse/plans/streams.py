@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.plans.batches import batch_upserted_sql, keyed_batch_sql
+from tallyhouse.plans.batches import UPSERT_TRANSACTIONS_SQL, batch_upserted_sql, keyed_batch_sql
+from tallyhouse.plans.files import LOAD_TRANSACTION_FILES_SQL
 from tallyhouse.plans.imports import rounded_sql
 from tallyhouse.plans.lifecycle import FIRST_REQUESTS_SQL
-from tallyhouse.plans.metrics import rated_payments_sql
+from tallyhouse.plans.metrics import GLOBAL_METRICS_SQL, rated_payments_sql
 from tallyhouse.plans.trial import Trial
 from tallyhouse.schemas import CURRENCIES, TRANSACTIONS
 from tallyhouse.streaming import figures, overdue, refunds, sessions, staging
@@ -27,6 +28,9 @@ def stream_load_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return trial.staged(TRANSACTIONS)
 
 
+STREAM_LOAD_FILES_SQL = LOAD_TRANSACTION_FILES_SQL
+
+
 def stream_upsert_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging after a stream of new and corrected rows that arrive out of order."""
     trial = Trial(spark, data_dir, lineage=["load_id"]).with_staged(TRANSACTIONS)
@@ -35,12 +39,15 @@ def stream_upsert_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return trial.staged(TRANSACTIONS)
 
 
+STREAM_UPSERT_BATCHES_SQL = UPSERT_TRANSACTIONS_SQL
+
+
 def stream_dedup_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each status row of the live feed once, without its redelivered copies."""
     trial = Trial(spark, data_dir)
     rows, table = trial.snapshots.source(TRANSACTIONS), trial.warehouse.transactions
     trial.stream(rows, lambda feed: staging.drop_copies(feed, table))
-    return staging.distinct_rows_table(table).read().drop("day")
+    return staging.distinct_rows_table(table).read().select(*TRANSACTIONS.columns)
 
 
 STREAM_DEDUP_SOURCE_SQL = f"""
@@ -57,6 +64,9 @@ def stream_global_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return figures.live_metrics_table(warehouse).read().drop("day")
 
 
+STREAM_GLOBAL_METRICS_SQL = GLOBAL_METRICS_SQL
+
+
 def stream_rate_revaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily dollar totals before and after a stream of new and corrected exchange rates."""
     trial = Trial(spark, data_dir, lineage=["load_id"]).with_staged(CURRENCIES)

@@ -8,6 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.jobs.mart import MART_LAG
 from tallyhouse.schemas import TableSpec
 from tallyhouse.scratch import new_folder, unique_name
 from tallyhouse.session import run_together
@@ -22,6 +23,7 @@ from tallyhouse.warehouse.catalog import Warehouse
 # The first logical date of the warehouse, and the one on which plans run unless told otherwise.
 START_DATE = date(2022, 10, 1)
 LOGICAL_DATE = date(2022, 12, 31)
+MART_DAY = LOGICAL_DATE - MART_LAG
 
 
 class Trial:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.calendar import month_start, week_start
 from tallyhouse.functions.money import exact
 from tallyhouse.functions.payments import SENDER, payments
+from tallyhouse.operators.events import tally_events
 
 
 def rolling_active_accounts(transactions: DataFrame) -> DataFrame:
@@ -32,28 +33,12 @@ def rolling_active_accounts(transactions: DataFrame) -> DataFrame:
     )
     periods = (7, 30)
     leaving = {f"left_{n}d": F.least("next_day", F.date_add("day", n)) for n in periods}
-    event, accounts = F.col("event"), F.col("count")
-    per_day = (
-        visits.withColumns(
-            {
-                "new_accounts": F.when(F.col("is_first"), F.col("day")),
-                "active_1d": F.col("day"),
-                **leaving,
-            }
-        )
-        .unpivot(["currency_code", "count"], ["new_accounts", "active_1d", *leaving], "event", "day")
-        .where(F.col("day").isNotNull())
-        .groupBy("day", "currency_code")
-        .agg(
-            *[
-                F.sum(F.when(event == name, accounts).otherwise(0)).alias(name)
-                for name in ["new_accounts", "active_1d", *leaving]
-            ]
-        )
-    )
+    entering = {"new_accounts": F.when(F.col("is_first"), F.col("day")), "active_1d": F.col("day")}
+    per_day = tally_events(visits, {**entering, **leaving}, at="day", keys=["currency_code"])
     so_far = Window.partitionBy("currency_code").orderBy("day")
     active = {
-        f"active_{n}d": F.sum(F.col("active_1d") - F.col(f"left_{n}d")).over(so_far) for n in periods
+        f"active_{n}d": F.sum(F.col("active_1d") - F.col(f"left_{n}d")).over(so_far)
+        for n in periods
     }
     return (
         per_day.withColumns({**active, "accounts_to_date": F.sum("new_accounts").over(so_far)})

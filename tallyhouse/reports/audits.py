@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import DAY, HOUR, DayRange, day_of, seconds_between
 from tallyhouse.functions.records import is_skipped, parse_lines
-from tallyhouse.operators.constraints import conform
+from tallyhouse.operators.constraints import KEY_CONFLICT, collapse_keys, conform
 from tallyhouse.operators.days import days_in, on_days
-from tallyhouse.operators.merge import latest_per_key, match_counts
+from tallyhouse.operators.merge import latest_per_key, match_counts, upsert
 from tallyhouse.operators.ordered import OrderedGroups, running_max
+from tallyhouse.reports.metrics import global_metrics
+from tallyhouse.reports.rates import quoted_in
 from tallyhouse.schemas import CORRECTION_KEY, TRANSACTIONS, TableSpec
 from tallyhouse.scratch import checkpoint
 
@@ -102,6 +104,19 @@ def landing_file_audit(lines: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
+def import_rejections(source: DataFrame, spec: TableSpec) -> DataFrame:
+    """Per logical date and reason, the number of rows that an import would quarantine."""
+    dated = source.withColumn("logical_date", day_of(spec.time_column))
+    conformed = conform(dated.dropna(subset="logical_date"), spec)
+    return (
+        collapse_keys(conformed, spec, within=["logical_date", "reason"])
+        .withColumn("reason", F.coalesce("reason", F.when(F.col("conflict"), KEY_CONFLICT)))
+        .dropna(subset="reason")
+        .groupBy(F.lit(spec.name).alias("table_name"), "logical_date", "reason")
+        .agg(F.sum("copies").alias("rows_rejected"))
+    )
+
+
 def key_violations(source: DataFrame, staged: DataFrame, spec: TableSpec) -> DataFrame:
     """The source keys that a plain append would store twice, after rounding times to seconds.
 
@@ -195,6 +210,44 @@ def change_log(staged: DataFrame, batch: DataFrame, spec: TableSpec) -> DataFram
     )
 
 
+def mart_impact(
+    transactions: DataFrame, rates: DataFrame, transaction_batch: DataFrame, rate_batch: DataFrame
+) -> DataFrame:
+    """The mart figures that upserting both batches would change, before and after.
+
+    A figure is null on the side on which its day and currency have no payments.
+    """
+    days = {*days_in(transaction_batch, "transaction_dt"), *days_in(quoted_in(rate_batch), "day")}
+
+    def before_and_after(staged: DataFrame, batch: DataFrame, spec: TableSpec) -> list[DataFrame]:
+        before = on_days(staged, spec.time_column, days).select(*spec.columns)
+        incoming = on_days(batch.dropna(subset=spec.key), spec.time_column, days)
+        return [before, upsert(before, incoming, spec.key, "load_id")]
+
+    old_transactions, new_transactions = before_and_after(
+        transactions, transaction_batch, TRANSACTIONS
+    )
+    old_rates, new_rates = before_and_after(rates, rate_batch, CURRENCIES)
+    both = global_metrics(old_transactions, old_rates).withColumn("side", F.lit("before"))
+    both = both.union(global_metrics(new_transactions, new_rates).select("*", F.lit("after")))
+    figures = {
+        "total": "amount_total",
+        "operations": "cnt_transactions",
+        "accounts": "cnt_accounts_make_transactions",
+    }
+    side_by_side = [
+        F.max(F.when(F.col("side") == side, F.col(column))).alias(f"{name}_{side}")
+        for name, column in figures.items()
+        for side in ("before", "after")
+    ]
+    unchanged = [F.col(f"{name}_before").eqNullSafe(F.col(f"{name}_after")) for name in figures]
+    return (
+        both.groupBy(day_of("date_update").alias("day"), "currency_from")
+        .agg(*side_by_side)
+        .where(~F.least(*unchanged))
+    )
+
+
 def late_rows(batch: DataFrame, spec: TableSpec) -> DataFrame:
     """Per day, how far rows lay behind the newest time that had been loaded before them."""
     time = spec.time_column

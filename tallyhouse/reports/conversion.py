@@ -67,8 +67,8 @@ def with_last_known_rate(paid: DataFrame, rates: DataFrame) -> DataFrame:
 
 def convert_at_last_known_rate(transactions: DataFrame, rates: DataFrame) -> DataFrame:
     """Every payment at the last good dollar rate known at its time; null if there is none."""
-    paid = payments(transactions).select("operation_id", "transaction_dt", "currency_code", "amount")
-    return with_last_known_rate(paid, rates)
+    columns = ["operation_id", "transaction_dt", "currency_code", "amount"]
+    return with_last_known_rate(payments(transactions).select(*columns), rates)
 
 
 def with_closing_value(paid: DataFrame, rates: DataFrame) -> DataFrame:

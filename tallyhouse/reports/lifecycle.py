@@ -20,15 +20,16 @@ from tallyhouse.functions.payments import (
     has_status,
     status_rank,
 )
+from tallyhouse.operators.events import tally_events
 from tallyhouse.operators.ordered import (
     OrderedGroups,
     group_size,
     next_row,
     previous_row,
+    running_max,
     running_sum,
 )
 from tallyhouse.operators.quantiles import exact_percentiles
-from tallyhouse.operators.skew import salted_join
 from tallyhouse.schemas import TRANSACTIONS
 
 _HISTORY_ORDER = ("transaction_dt", "status_rank", "status")
@@ -51,15 +52,22 @@ def time_to_next(
 
     An end in the same second counts and an earlier one doesn't; without one, ``seconds`` is null.
     """
-    starts = first_rows(transactions, start, columns)
-    ends = transactions.where(end).select("operation_id", F.col("transaction_dt").alias("end_dt"))
-    waits = (
-        salted_join(ends, starts, ["operation_id"], "inner")
-        .where(F.col("end_dt") >= F.col("transaction_dt"))
+    rows = transactions.where(start | end).select(
+        "operation_id", "transaction_dt", end.alias("is_end"), *columns
+    )
+    is_start = ~F.col("is_end")
+    return (
+        OrderedGroups.of(rows, ["operation_id"], ["transaction_dt", "is_end"])
+        .measure(started=running_max(is_start))
+        .where(F.col("started"))
+        .rows()
         .groupBy("operation_id")
-        .agg(F.min(seconds_between("transaction_dt", "end_dt")).alias("seconds"))
+        .agg(
+            F.min(F.when(is_start, F.struct("transaction_dt", *columns))).alias("first"),
+            seconds_between(earliest(is_start), earliest(~is_start)).alias("seconds"),
+        )
+        .select("operation_id", "first.*", "seconds")
     )
-    return starts.join(waits, "operation_id", "left")
 
 
 def _histories(transactions: DataFrame, *columns: str) -> OrderedGroups:
@@ -155,25 +163,14 @@ def open_operations_daily(transactions: DataFrame, stale_days: int = 7) -> DataF
     )
     stale_from = F.date_add("opened", stale_days)
     goes_stale = F.col("closed").isNull() | (F.col("closed") > stale_from)
-    events = ["opened", "closed", "went_stale", "closed_stale"]
-    changes = spans.withColumns(
-        {
-            "went_stale": F.when(goes_stale, stale_from),
-            "closed_stale": F.when(goes_stale, F.col("closed")),
-        }
-    ).unpivot("count", events, "event", "day")
-    activity = transactions.groupBy(day_of("transaction_dt").alias("day")).count()
-    per_day = (
-        changes.unionByName(activity.withColumn("event", F.lit("rows")))
-        .where(F.col("day").isNotNull())
-        .groupBy("day")
-        .agg(
-            *[
-                F.sum(F.when(F.col("event") == event, F.col("count")).otherwise(0)).alias(event)
-                for event in [*events, "rows"]
-            ]
-        )
-    )
+    events = {
+        "opened": F.col("opened"),
+        "closed": F.col("closed"),
+        "went_stale": F.when(goes_stale, stale_from),
+        "closed_stale": F.when(goes_stale, F.col("closed")),
+    }
+    row_counts = transactions.groupBy(day_of("transaction_dt").alias("day")).count()
+    per_day = tally_events(spans, events, at="day").join(row_counts, "day", "full").fillna(0)
     so_far = Window.orderBy("day")
     backlog = {
         "open_at_end": F.sum(F.col("opened") - F.col("closed")).over(so_far),
@@ -181,7 +178,7 @@ def open_operations_daily(transactions: DataFrame, stale_days: int = 7) -> DataF
     }
     return (
         per_day.withColumns(backlog)
-        .where(F.col("rows") > 0)
+        .where(F.col("count") > 0)
         .select("day", "opened", "closed", *backlog)
     )
 

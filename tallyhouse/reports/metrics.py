@@ -83,7 +83,10 @@ def daily_factors(rates: DataFrame, quote: int = DOLLAR) -> DataFrame:
     return (
         quoted_in(rates, quote)
         .groupBy("day", "currency_code")
-        .agg(F.sum(rate_or_one("currency_code_div")).alias("factor"), F.count("*").alias("rate_rows"))
+        .agg(
+            F.sum(rate_or_one("currency_code_div")).alias("factor"),
+            F.count("*").alias("rate_rows"),
+        )
     )
 
 
@@ -112,7 +115,7 @@ def mart_rows(valued: DataFrame) -> DataFrame:
 
 
 def day_verdicts(valued: DataFrame, factors: DataFrame) -> DataFrame:
-    """Per day with payments: its ``mart_rows``, each of ``DAY_FAULTS``, and if it's ``accepted``."""
+    """Per day with payments: its ``mart_rows``, each of ``DAY_FAULTS``, and ``accepted``."""
     has_amount = F.col("amount").isNotNull()
     unstorable = F.col("value").try_cast("decimal(16,2)").isNull()
     days = valued.groupBy("day").agg(

@@ -18,7 +18,8 @@ PAIR = ("currency_code", "currency_code_with")
 
 def quoted_in(rates: DataFrame, quote: int = DOLLAR) -> DataFrame:
     """The rates into one currency, each with its ``day``."""
-    return rates.where(F.col("currency_code_with") == quote).withColumn("day", day_of("date_update"))
+    quoted = rates.where(F.col("currency_code_with") == quote)
+    return quoted.withColumn("day", day_of("date_update"))
 
 
 def good_rates(rates: DataFrame) -> DataFrame:

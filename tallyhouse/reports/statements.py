@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.calendar import DAY, HOUR, epoch_seconds, seconds_between
 from tallyhouse.functions.money import exact
 from tallyhouse.functions.payments import RECEIVER, SENDER, is_payment, payments
+from tallyhouse.operators.events import tally_events
 from tallyhouse.operators.ordered import OrderedGroups, previous_row, running_max, running_sum
 from tallyhouse.operators.skew import HotKeys, salted_join
 from tallyhouse.reports.lifecycle import first_rows
@@ -93,8 +94,10 @@ def _history_of_ordinary_senders(paid: DataFrame) -> DataFrame:
         name: F.count("*").over(until(1)) - F.count("*").over(until(seconds + 1))
         for name, seconds in _LOOKBACKS.items()
     }
-    return paid.withColumns({**counts, "previous_second": F.max("second").over(until(1))}).withColumn(
-        "first_to_receiver", F.min("second").over(Window.partitionBy(SENDER, RECEIVER))
+    return (
+        paid.withColumns(counts)
+        .withColumn("previous_second", F.max("second").over(until(1)))
+        .withColumn("first_to_receiver", F.min("second").over(Window.partitionBy(SENDER, RECEIVER)))
     )
 
 
@@ -103,23 +106,15 @@ def _history_of_hot_senders(paid: DataFrame) -> DataFrame:
 
     The payments of one second enter each count together, and leave it when its lookback is over.
     """
-    second, size = F.col("second"), F.col("count")
+    second, entered = F.col("second"), F.col("entered")
+    leaving = {f"left_{name}": second + span + 1 for name, span in _LOOKBACKS.items()}
     ticks = paid.groupBy(SENDER, "second").count()
-    events = ticks.withColumns(
-        {"entered": second, **{name: second + span + 1 for name, span in _LOOKBACKS.items()}}
-    ).unpivot([SENDER, "count"], ["entered", *_LOOKBACKS], "event", "second")
-    changes = events.groupBy(SENDER, "second").agg(
-        *[
-            F.sum(F.when(F.col("event") == name, size).otherwise(0)).alias(f"{name}_change")
-            for name in ["entered", *_LOOKBACKS]
-        ]
-    )
-    entered = F.col("entered_change")
+    changes = tally_events(ticks, {"entered": second, **leaving}, at="second", keys=[SENDER])
     per_second = (
         OrderedGroups.all_hot(changes, [SENDER], ["second"])
         .measure(
             previous_second=running_max(F.when(entered > 0, second), include_current=False),
-            **{name: running_sum(entered - F.col(f"{name}_change")) for name in _LOOKBACKS},
+            **{name: running_sum(entered - F.col(f"left_{name}")) for name in _LOOKBACKS},
         )
         .where(entered > 0)
         .rows()

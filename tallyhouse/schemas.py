@@ -59,6 +59,11 @@ class TableSpec:
         stored_types = {column.name: column.dataType for column in self.schema}
         return _schema(**{**stored_types, **self.source_types})
 
+    @property
+    def batch_schema(self) -> StructType:
+        """The columns of a batch. A row with a higher ``load_id`` was loaded later."""
+        return StructType([StructField("load_id", LongType()), *self.schema])
+
 
 def _schema(**types: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in types.items()])

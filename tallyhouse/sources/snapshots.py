@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from tallyhouse.schemas import CURRENCIES, TRANSACTIONS, TableSpec
 
@@ -27,9 +27,8 @@ class Snapshots:
         return self._read(f"landing_{spec.name}", lines)
 
     def batch(self, spec: TableSpec) -> DataFrame:
-        """Rows waiting to be merged. A higher ``load_id`` was loaded later."""
-        numbered = StructType([StructField("load_id", LongType()), *spec.schema])
-        return self._read(f"batch_{spec.name}", numbered)
+        """Rows waiting to be merged."""
+        return self._read(f"batch_{spec.name}", spec.batch_schema)
 
     def staged(self, spec: TableSpec) -> DataFrame:
         """The staging table before the next load."""

@@ -48,7 +48,7 @@ def live_metrics(feed: DataFrame, rates: DataFrame, warehouse: Warehouse) -> Str
     )
     table = live_metrics_table(warehouse)
 
-    def apply(changed: DataFrame, _: int) -> None:
+    def apply(changed: DataFrame, _: str) -> None:
         table.upsert(mart_rows(value_amounts(changed, daily_factors(rates))), GLOBAL_METRICS.key)
 
     return StreamJob(activity, apply, large_state=True)
@@ -102,14 +102,15 @@ def revalue_totals(feed: DataFrame, transactions: DataFrame, warehouse: Warehous
     rates, totals = warehouse.currencies, revaluations_table(warehouse)
     require_lineage(rates, "load_id")
     total = F.col("value").cast("decimal(38,2)")
-    sums = payments(transactions).groupBy(*_DAY_AND_CURRENCY).agg(F.sum(exact("amount")).alias("amount"))
+    paid = payments(transactions)
+    sums = paid.groupBy(*_DAY_AND_CURRENCY).agg(F.sum(exact("amount")).alias("amount"))
     opening = value_amounts(sums, daily_factors(rates.read())).withColumn("total_before", total)
     opening_table = f"{totals.name}_opening"
     opening.drop("value").write.saveAsTable(opening_table, format="parquet", mode="ignore")
 
-    def apply(delivery: DataFrame, number: int) -> None:
-        apply_batch(rates, delivery, f"rate_feed_{number}")
-        current = rates.read_days(days_in(quoted_in(delivery), "day"))
+    def apply(rows: DataFrame, delivery: str) -> None:
+        apply_batch(rates, rows, delivery)
+        current = rates.read_days(days_in(quoted_in(rows), "day"))
         streamed = (
             quoted_in(current.dropna(subset="load_id"))
             .groupBy(*_DAY_AND_CURRENCY)

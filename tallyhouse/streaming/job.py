@@ -32,12 +32,13 @@ class StreamJob:
 
     Attributes:
         changes: a streaming DataFrame; of an aggregation, only the groups that changed.
-        apply: stores one delivery's changes, given its number. It may read them several times.
+        apply: stores one delivery's changes, which it may read several times. It is also given the
+            delivery's name, which is unique and stays the same when the delivery is repeated.
         large_state: whether the state of ``changes`` grows with the data.
     """
 
     changes: DataFrame
-    apply: Callable[[DataFrame, int], object]
+    apply: Callable[[DataFrame, str], object]
     large_state: bool = False
 
     def start(self, checkpoint: str, every: str | None = None) -> StreamingQuery:
@@ -66,5 +67,7 @@ class StreamJob:
                 conf.unset(name)
 
     def _apply_stored_copy(self, delivery: DataFrame, number: int) -> None:
-        with Scratch(self.changes.sparkSession) as scratch:
-            self.apply(scratch.keep(delivery), number)
+        spark = self.changes.sparkSession
+        query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        with Scratch(spark) as scratch:
+            self.apply(scratch.keep(delivery), f"{query_id}_{number}")

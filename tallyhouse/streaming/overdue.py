@@ -50,7 +50,7 @@ def watch_deadlines(feed: DataFrame, warehouse: Warehouse, seconds: int = HOUR)
     clock = Log(warehouse.spark, f"{watchlist.name}_clock", "last_dt timestamp_ntz")
     deadline = plus_seconds("queued_dt", seconds)
 
-    def apply(changed: DataFrame, _: int) -> None:
+    def apply(changed: DataFrame, _: str) -> None:
         before, delivered = _latest_time(clock.read()), _latest_time(changed)
         if delivered is None:
             return

@@ -62,7 +62,7 @@ def match_refunds(feed: DataFrame, warehouse: Warehouse, within_days: int = 30)
     operations, on the days that its rows can reach.
     """
     refunds = refunds_table(warehouse)
-    journal = warehouse.derived_table(
+    journal = warehouse.journal(
         "refunds_journal",
         "transaction_dt",
         "operation_id string, transaction_dt timestamp_ntz, status string, amount bigint",
@@ -70,17 +70,18 @@ def match_refunds(feed: DataFrame, warehouse: Warehouse, within_days: int = 30)
     is_done, is_chargeback = has_status("done"), has_status("chargeback")
     delays = [timedelta(days=n) for n in range(within_days + 1)]
 
-    def apply(delivery: DataFrame, _: int) -> None:
-        journal.append_new(delivery)
-        done_days = days_in(delivery.where(is_done), "transaction_dt")
+    def apply(rows: DataFrame, delivery: str) -> None:
+        journal.add(rows, delivery)
+        done_days = days_in(rows.where(is_done), "transaction_dt")
         days = {day + delay for day in done_days for delay in delays}
-        days.update(days_in(delivery.where(is_chargeback), "transaction_dt"))
-        earlier_days = {day - delay for day in days for delay in delays}
-        on, operations = ["operation_id"], delivery.select("operation_id").distinct()
-        claims = salted_join(journal.read_days(days).where(is_chargeback), operations, on, "left_semi")
-        paired = pair_refunds(claims, journal.read_days(earlier_days).where(is_done), within_days)
-        others = salted_join(refunds.read_days(days), operations, on, "left_anti")
-        refunds.overwrite(others.drop("day").unionByName(paired))
+        days.update(days_in(rows.where(is_chargeback), "transaction_dt"))
+        chargebacks = journal.read_days(days).where(is_chargeback)
+        done = journal.read_days({day - delay for day in days for delay in delays}).where(is_done)
+        delivered = rows.select("operation_id").distinct()
+        reopened = salted_join(chargebacks, delivered, ["operation_id"], "left_semi")
+        settled = salted_join(refunds.read_days(days), delivered, ["operation_id"], "left_anti")
+        paired = pair_refunds(reopened, done, within_days)
+        refunds.overwrite(settled.drop("day").unionByName(paired))
 
-    rows = feed.where(is_done | is_chargeback)
-    return StreamJob(rows.select("operation_id", "transaction_dt", "status", "amount"), apply)
+    watched = feed.where(is_done | is_chargeback)
+    return StreamJob(watched.select("operation_id", "transaction_dt", "status", "amount"), apply)

@@ -57,21 +57,21 @@ def track_sessions(feed: DataFrame, warehouse: Warehouse, gap_seconds: int = 180
     and works those out again from the journal.
     """
     sessions = sessions_table(warehouse)
-    journal = warehouse.derived_table(
+    journal = warehouse.journal(
         "sessions_journal",
         "transaction_dt",
         f"operation_id string, transaction_dt timestamp_ntz, {SENDER} bigint, {RECEIVER} bigint",
     )
 
-    def apply(delivery: DataFrame, _: int) -> None:
-        journal.append_new(delivery)
+    def apply(rows: DataFrame, delivery: str) -> None:
+        journal.add(rows, delivery)
         with Scratch(warehouse.spark) as scratch:
-            spans = scratch.keep(_reopened_spans(delivery, sessions, gap_seconds))
+            spans = scratch.keep(_reopened_spans(rows, sessions, gap_seconds))
             days = days_in(spans, "day")
             known = journal.read_days(days)
-            reopened = salted_join(known, spans, _SENDER_AND_DAY, "inner").where(_within("transaction_dt"))
-            hot = HotKeys.find(known, [SENDER])
-            fresh = sessions_of(reopened.select(*_REQUEST_COLUMNS), gap_seconds, hot)
+            spanned = salted_join(known, spans, _SENDER_AND_DAY, "inner")
+            reopened = spanned.where(_within("transaction_dt")).select(*_REQUEST_COLUMNS)
+            fresh = sessions_of(reopened, gap_seconds, HotKeys.find(known, [SENDER]))
             stored = sessions.read_days(days).join(spans, _SENDER_AND_DAY, "left")
             settled = stored.where(~_within("session_end")).select(*fresh.columns)
             sessions.replace(days, settled.unionByName(fresh))

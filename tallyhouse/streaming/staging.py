@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from tallyhouse.jobs.files import apply_files
 from tallyhouse.operators.constraints import conform, null_reason
 from tallyhouse.streaming.job import StreamJob
 from tallyhouse.warehouse.catalog import StagingTable
-from tallyhouse.warehouse.table import DayTable
+from tallyhouse.warehouse.table import Journal
 
 
 def require_lineage(staging: StagingTable, column: str) -> None:
@@ -22,18 +24,18 @@ def require_lineage(staging: StagingTable, column: str) -> None:
 def load_files(parsed: DataFrame, staging: StagingTable) -> StreamJob:
     """Load each file of ``LandingFolder.stream`` once. Per key the greatest file name wins."""
     require_lineage(staging, "file_name")
-    return StreamJob(parsed, lambda rows, number: apply_files(staging, rows, f"file_feed_{number}"))
+    return StreamJob(parsed, partial(apply_files, staging))
 
 
 def upsert_batches(feed: DataFrame, staging: StagingTable) -> StreamJob:
     """Upsert new and corrected rows. Per key the highest ``load_id`` wins, whenever it arrives."""
     require_lineage(staging, "load_id")
-    return StreamJob(feed, lambda rows, number: apply_batch(staging, rows, f"batch_feed_{number}"))
+    return StreamJob(feed, partial(apply_batch, staging))
 
 
-def distinct_rows_table(staging: StagingTable) -> DayTable:
+def distinct_rows_table(staging: StagingTable) -> Journal:
     """Where :func:`drop_copies` passes rows on. Unlike staging, it may hold a key twice."""
-    table = DayTable(staging.spark, f"{staging.name}_distinct", staging.time_column)
+    table = Journal(staging.spark, f"{staging.name}_distinct", staging.time_column)
     return table.create(staging.spec.source_schema.toDDL())
 
 
@@ -46,10 +48,10 @@ def drop_copies(feed: DataFrame, staging: StagingTable) -> StreamJob:
     spec, output = staging.spec, distinct_rows_table(staging)
     passed_on = [name if name in spec.key else f"received.{name}" for name in spec.columns]
 
-    def apply(delivery: DataFrame, number: int) -> None:
-        judged = conform(delivery, spec).withColumn("reason", null_reason(spec))
+    def apply(rows: DataFrame, delivery: str) -> None:
+        judged = conform(rows, spec).withColumn("reason", null_reason(spec))
         keyless = judged.dropna(subset="reason").select("received.*", "reason")
-        staging.set_aside(f"source_feed_{number}", keyless)
-        output.append_new(judged.where(F.col("reason").isNull()).select(*passed_on))
+        staging.set_aside(delivery, keyless)
+        output.add(judged.where(F.col("reason").isNull()).select(*passed_on), delivery)
 
     return StreamJob(feed, apply)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.schemas import CURRENCIES, GLOBAL_METRICS, TRANSACTIONS, TableSpec
 from tallyhouse.session import small_frame
-from tallyhouse.warehouse.table import DayTable, Table, Written, sql_text
+from tallyhouse.warehouse.table import DayTable, Journal, Table, Written, sql_text
 
 # Optional staging columns that say where a row came from and what the last merge did to it.
 LINEAGE_TYPES = {"file_name": "string", "load_id": "bigint", "action": "string"}
@@ -119,6 +119,10 @@ class Warehouse:
         """A further table in the mart namespace, created from ``columns`` if it is absent."""
         return DayTable(self.spark, f"{self.mart_namespace}.{name}", time_column).create(columns)
 
+    def journal(self, name: str, time_column: str, columns: str) -> Journal:
+        """A journal in the staging namespace, created from ``columns`` if it is absent."""
+        return Journal(self.spark, f"{self.staging_namespace}.{name}", time_column).create(columns)
+
     @property
     def refreshes(self) -> Log:
         """One entry each time that a mart day is written, emptied or refused."""

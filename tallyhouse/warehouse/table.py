@@ -39,6 +39,9 @@ class Table:
     ``optional`` ones may be missing from the rows.
     """
 
+    # Further columns by which each partition is divided.
+    _subpartitions: tuple[str, ...] = ()
+
     def __init__(
         self,
         spark: SparkSession,
@@ -58,7 +61,8 @@ class Table:
         # As a table option the overwrite mode holds for every writer, whatever its session says.
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet"
-            f" OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({self._partition})"
+            " OPTIONS (partitionOverwriteMode 'dynamic')"
+            f" PARTITIONED BY ({', '.join([self._partition, *self._subpartitions])})"
         )
         return self
 
@@ -87,7 +91,8 @@ class Table:
     def partitions(self) -> list[str]:
         """The stored partition values, from the catalog alone."""
         listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        return sorted(unquote(row.partition.partition("=")[2]) for row in listed)
+        folders = {row.partition.split("/")[0] for row in listed}
+        return sorted(unquote(folder.removeprefix(f"{self._partition}=")) for folder in folders)
 
     def _write(self, rows: DataFrame, overwrite: bool) -> Written:
         absent = set(self._optional) - set(rows.columns)
@@ -103,7 +108,7 @@ class Table:
             rows.selectExpr(*in_table_order)
             .hint("rebalance", self._partition)
             .observe(seen, F.collect_set(self._partition).alias("values"), F.count("*").alias("n"))
-            .sortWithinPartitions(self._partition, *self._sort_by)
+            .sortWithinPartitions(self._partition, *self._subpartitions, *self._sort_by)
             .write.insertInto(self.name, overwrite=overwrite)
         )
         # A stream writes through its own copy of the session, which leaves this one's cache stale.
@@ -134,22 +139,46 @@ class DayTable(Table):
         """The row count of each stored day, which needs only the files' footers."""
         return dict(self.read().groupBy("day").count().collect())
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], version: str | None = None) -> Written:
-        """Merge ``rows`` in by ``key``, reading and rewriting only the days on which they lie."""
+    def upsert(
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        version: str | None = None,
+        days: Collection[date] | None = None,
+    ) -> Written:
+        """Merge ``rows`` in by ``key``, reading and rewriting only the days on which they lie.
+
+        A caller that already knows all those ``days`` saves a pass over the rows.
+        """
         if self.time_column not in key:
             raise ValueError(f"the key must hold {self.time_column} to stay within a day")
-        days = days_in(rows, self.time_column)
+        days = days_in(rows, self.time_column) if days is None else days
         if not days:
             return Written([], 0)
         stored = self.read_days(days).drop("day")
         return self.overwrite(merge.upsert(stored, rows.drop("day"), key, version))
 
-    def append_new(self, rows: DataFrame) -> Written:
-        """Append each distinct row that is not stored yet, so that appending twice is harmless."""
-        stored = self.read_days(days_in(rows, self.time_column)).drop("day")
-        whole_row = F.struct(*stored.columns).alias("row")
-        unseen = rows.select(whole_row).distinct().join(stored.select(whole_row), "row", "left_anti")
-        return self.append(unseen.select("row.*"))
-
     def _write(self, rows: DataFrame, overwrite: bool) -> Written:
         return super()._write(rows.withColumn("day", day_of(self.time_column)), overwrite)
+
+
+class Journal(DayTable):
+    """A table that grows by deliveries and holds each distinct row once.
+
+    Each delivery has a partition of its own within a day and replaces it when it is repeated. So
+    a write that was cut short at any point does no harm, and stored rows are never rewritten.
+    """
+
+    _subpartitions = ("delivery",)
+
+    def create(self, columns: str) -> Self:
+        return super().create(f"{columns}, delivery string")
+
+    def add(self, rows: DataFrame, delivery: str) -> Written:
+        """Store the distinct rows that no other delivery has brought."""
+        same_days = self.read_days(days_in(rows, self.time_column))
+        others = same_days.where(F.col("delivery") != delivery).drop("day", "delivery")
+        # Inside a struct, null equals null.
+        row = F.struct(*others.columns).alias("row")
+        unseen = rows.select(row).distinct().join(others.select(row), "row", "left_anti")
+        return self.overwrite(unseen.select("row.*", F.lit(delivery).alias("delivery")))
