@@ -20,7 +20,7 @@ from tallyhouse.operators.merge import latest_per_key, match_counts, upsert
 from tallyhouse.operators.ordered import OrderedGroups, running_max
 from tallyhouse.reports.metrics import global_metrics
 from tallyhouse.reports.rates import quoted_in
-from tallyhouse.schemas import CORRECTION_KEY, TRANSACTIONS, TableSpec
+from tallyhouse.schemas import CORRECTION_KEY, CURRENCIES, TRANSACTIONS, TableSpec
 from tallyhouse.scratch import checkpoint
 
 
