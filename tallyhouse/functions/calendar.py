@@ -43,8 +43,10 @@ def month_start(day: ColumnOrName) -> Column:
 
 def round_to_second(time: ColumnOrName) -> Column:
     """Round half up to a whole second, which may be the next day's midnight."""
-    shifted = as_column(time) + F.expr("INTERVAL '0.5' SECOND")
-    return shifted - F.make_dt_interval(secs=F.extract(F.lit("SECOND"), shifted) % 1)
+    # Counted from the calendar's first day, cutting the fraction off always rounds down.
+    origin = F.expr("TIMESTAMP_NTZ '0001-01-01 00:00:00'")
+    seconds = seconds_between(origin - F.expr("INTERVAL '0.5' SECOND"), time)
+    return origin + seconds.cast("interval second")
 
 
 def seconds_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:

@@ -53,7 +53,8 @@ def parse_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
     line = F.col("line_text")
     all_text = ", ".join(f"{name} string" for name in spec.columns)
     fields = F.from_csv(F.when(line.rlike(record_pattern(spec.schema)), line), all_text, RFC_4180)
-    typed = lines.withColumn("fields", fields).withColumns(
+    # Behind a generator the line is parsed once. A later filter would else repeat it per field.
+    typed = lines.withColumn("fields", F.explode(F.array(fields))).withColumns(
         {each.name: F.col("fields")[each.name].try_cast(each.dataType) for each in spec.schema}
     )
     # A field that fits the pattern can still overflow its type or name a day that doesn't exist.

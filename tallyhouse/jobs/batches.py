@@ -15,6 +15,7 @@ from tallyhouse.functions.calendar import day_of
 from tallyhouse.operators.constraints import key_faults, null_reason
 from tallyhouse.operators.days import days_in, on_days
 from tallyhouse.operators.merge import apply_matches, find_matches, match_counts
+from tallyhouse.operators.skew import salted_join
 from tallyhouse.schemas import CORRECTION_KEY
 from tallyhouse.scratch import Scratch, checkpoint
 from tallyhouse.session import run_together
@@ -62,14 +63,15 @@ def merge_corrections(staging: StagingTable, batch: DataFrame, load: str = "merg
     before = staging.rows_per_day()
     stored = staging.read_days(days_in(batch, spec.time_column)).drop("day", "action")
     updated = [name for name in spec.columns if name not in CORRECTION_KEY]
-    reason = null_reason(spec)
+    contested = F.col("contested")
+    reason = F.when(contested, "contested_match").when(contested.isNull(), null_reason(spec))
     with Scratch(staging.spark) as scratch:
         matches = scratch.keep(find_matches(stored, batch, CORRECTION_KEY, updated))
-        merged, unmatched, contested = apply_matches(stored, batch, matches, CORRECTION_KEY)
-        added = unmatched.where(reason.isNull()).withColumn("action", F.lit("inserted"))
-        refused = contested.withColumn("reason", F.lit("contested_match")).unionByName(
-            unmatched.withColumn("reason", reason).dropna(subset="reason")
-        )
+        merged = apply_matches(stored, matches, CORRECTION_KEY)
+        judged = salted_join(batch, matches.drop("offer"), CORRECTION_KEY, "left")
+        new = judged.where(contested.isNull() & null_reason(spec).isNull())
+        added = new.withColumn("action", F.lit("inserted"))
+        refused = judged.withColumn("reason", reason).dropna(subset="reason")
         written, _ = run_together(
             staging.spark,
             lambda: staging.overwrite(merged.unionByName(added, allowMissingColumns=True)),

@@ -29,10 +29,10 @@ def apply_files(staging: StagingTable, parsed: DataFrame, load: str) -> Written:
     spec = staging.spec
     well_formed = parsed.where(F.col("bad_line").isNull())
     with Scratch(staging.spark) as scratch:
-        accepted, rejected = screen(well_formed, spec, "file_name", scratch)
+        accepted, rejected, days = screen(well_formed, spec, "file_name", scratch)
         written, _ = run_together(
             staging.spark,
-            lambda: staging.upsert(accepted.drop("copies"), spec.key, version="file_name"),
+            lambda: staging.upsert(accepted.drop("copies"), spec.key, "file_name", days),
             lambda: staging.set_aside(load, rejected.unionByName(malformed_lines(parsed))),
         )
     return written

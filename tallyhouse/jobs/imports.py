@@ -6,16 +6,16 @@ ascending order. Every step replaces its own earlier output, so any of them may
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Iterator, Mapping
 from dataclasses import asdict, dataclass
-from datetime import date
+from datetime import date, timedelta
 from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.calendar import DayRange
-from tallyhouse.jobs.screening import screen
+from tallyhouse.functions.calendar import DayRange, day_of, midnight
+from tallyhouse.jobs.screening import Screened, screen
 from tallyhouse.operators.days import days_in, on_days
 from tallyhouse.scratch import Scratch
 from tallyhouse.session import run_together
@@ -86,18 +86,20 @@ def catch_up(
 def stage_batches(staging: StagingTable, rows: DataFrame) -> Written:
     """Store rows as the batches of their days, replacing earlier ones, each with a ``load_id``.
 
-    Tasks number their own rows, so the ids are unique but have gaps. Storing them fixes them.
+    The rows should come grouped by day. The task that writes a row also numbers it, so the ids are
+    unique even if a lost task is run again. They have gaps, and storing them fixes them.
     """
     numbered = rows.withColumn("load_id", F.monotonically_increasing_id() + 1)
-    return staging.batches.overwrite(numbered)
+    return staging.batches.overwrite(numbered, rebalance=False)
 
 
 def stage_source(staging: StagingTable, source: DataFrame, load: str = "batches") -> Written:
     """Stage source rows as batches, setting aside those without an identity or a time."""
-    needed = (staging.spec.key[0], staging.spec.time_column)
+    needed = (staging.spec.key[0], staging.time_column)
     reason = F.coalesce(*[F.when(F.col(name).isNull(), f"null_{name}") for name in needed])
     staging.set_aside(load, source.withColumn("reason", reason).dropna(subset="reason"))
-    return stage_batches(staging, source.where(reason.isNull()))
+    dated = source.where(reason.isNull()).withColumn("day", day_of(staging.time_column))
+    return stage_batches(staging, dated.hint("rebalance", "day"))
 
 
 def merge_extracts(
@@ -105,41 +107,39 @@ def merge_extracts(
 ) -> list[ImportAudit]:
     """Load the extracts of ``days`` and upsert their accepted rows.
 
-    Rounding can move a row into the next day, so two extracts may hold one key; the later wins.
+    Rounding can carry a row into the next day, so two extracts may hold one key; the later wins.
     """
     if not days:
         return []
-    spec, batches = staging.spec, staging.batches
-    stage_batches(staging, extracts.read(spec, days))
-    batch = batches.read_days(days).withColumnRenamed("day", "logical_date")
-    with Scratch(staging.spark) as scratch:
-        accepted, rejected = screen(batch, spec, "logical_date", scratch)
-        by_load = rejected.withColumn("load", F.col("logical_date").cast("string"))
-        touched = days_in(accepted, spec.time_column)
-        tallies, rows_before, _ = run_together(
-            staging.spark,
-            lambda: _tally(batch, accepted, staging.read_days(touched), spec.key),
-            staging.read().count,
+    spark, spec = staging.spark, staging.spec
+    before, _ = run_together(
+        spark, staging.rows_per_day, lambda: stage_batches(staging, extracts.read(spec, days))
+    )
+    batch = staging.batches.read_days(days).withColumnRenamed("day", "logical_date")
+    with Scratch(spark) as scratch:
+        screened = screen(batch, spec, "logical_date", scratch)
+        by_load = screened.rejected.withColumn("load", F.col("logical_date").cast("string"))
+        tallies, _ = run_together(
+            spark,
+            lambda: _tally(batch, screened, staging),
             lambda: staging.quarantine.replace([day.isoformat() for day in days], by_load),
         )
-        staging.upsert(accepted.drop("copies"), spec.key, version="logical_date", days=touched)
-    return _audits(spec.name, tallies, rows_before)
-
-
-def _tally(
-    batch: DataFrame, accepted: DataFrame, staged: DataFrame, key: Sequence[str]
-) -> list[Row]:
-    """Per logical date: its rows, its accepted rows and keys, and the keys it is first to bring."""
-    new_keys = (
-        accepted.groupBy(*key)
-        .agg(F.min("logical_date").alias("logical_date"))
-        .join(staged, list(key), "left_anti")
+        staging.upsert(screened.accepted.drop("copies"), spec.key, "logical_date", screened.days)
+    return _audits(spec.name, tallies, before, {**before, **staging.rows_per_day(screened.days)})
+
+
+def _tally(batch: DataFrame, screened: Screened, staging: StagingTable) -> list[Row]:
+    """Per logical date: its rows, accepted rows and keys, and new keys carried past midnight."""
+    time = F.col(staging.time_column)
+    at_midnight = staging.read_days(screened.days).where(time == midnight("day"))
+    carried = screened.accepted.where(day_of(time) != F.col("logical_date")).join(
+        at_midnight, list(staging.spec.key), "left_anti"
     )
-    counters = ["extracted", "accepted_rows", "accepted_keys", "new_keys"]
+    counters = ["extracted", "accepted_rows", "accepted_keys", "carried_keys"]
     return (
         batch.selectExpr("logical_date", "1", "0", "0", "0")
-        .union(accepted.selectExpr("logical_date", "0", "copies", "1", "0"))
-        .union(new_keys.selectExpr("logical_date", "0", "0", "0", "1"))
+        .union(screened.accepted.selectExpr("logical_date", "0", "copies", "1", "0"))
+        .union(carried.selectExpr("logical_date", "0", "0", "0", "1"))
         .toDF("logical_date", *counters)
         .groupBy("logical_date")
         .agg(*[F.sum(name).alias(name) for name in counters])
@@ -147,23 +147,34 @@ def _tally(
     )
 
 
-def _audits(table_name: str, tallies: list[Row], stored_rows: int) -> list[ImportAudit]:
-    audits = []
-    for day in sorted(tallies):
+def _audits(
+    table_name: str, tallies: list[Row], before: Mapping[date, int], after: Mapping[date, int]
+) -> list[ImportAudit]:
+    """Share the table's growth out among the logical dates.
+
+    A stored day has grown by its own date's new keys, but for those that this date carried into
+    the next day, and by those that the date before carried in.
+    """
+    carried = {tally.logical_date: tally.carried_keys for tally in tallies}
+    audits, stored_rows = [], sum(before.values())
+    for tally in sorted(tallies):
+        day = tally.logical_date
+        growth = after.get(day, 0) - before.get(day, 0)
+        inserted = growth + carried[day] - carried.get(day - timedelta(days=1), 0)
         audits.append(
             ImportAudit(
                 table_name=table_name,
-                logical_date=day.logical_date,
-                rows_extracted=day.extracted,
-                rows_rejected=day.extracted - day.accepted_rows,
-                rows_repeated=day.accepted_rows - day.accepted_keys,
-                rows_inserted=day.new_keys,
-                rows_matched=day.accepted_keys - day.new_keys,
+                logical_date=day,
+                rows_extracted=tally.extracted,
+                rows_rejected=tally.extracted - tally.accepted_rows,
+                rows_repeated=tally.accepted_rows - tally.accepted_keys,
+                rows_inserted=inserted,
+                rows_matched=tally.accepted_keys - inserted,
                 rows_before=stored_rows,
-                rows_after=stored_rows + day.new_keys,
+                rows_after=stored_rows + inserted,
             )
         )
-        stored_rows += day.new_keys
+        stored_rows += inserted
     return audits
 
 

@@ -2,27 +2,30 @@
 
 from __future__ import annotations
 
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.constraints import KEY_CONFLICT, collapse_keys, conform
-from tallyhouse.operators.skew import salted_join
+from tallyhouse.functions.calendar import day_of
+from tallyhouse.operators.constraints import collapse_keys, conform, mark_key_conflicts
 from tallyhouse.schemas import TableSpec
 from tallyhouse.scratch import Scratch
 
 
 class Screened(NamedTuple):
-    """The two outcomes of screening.
+    """The outcome of screening.
 
     Attributes:
         accepted: one conformed row per key and delivery, with the number of its ``copies``.
         rejected: every other row as it was received, with a ``reason``.
+        days: the days on which the accepted rows lie.
     """
 
     accepted: DataFrame
     rejected: DataFrame
+    days: list[date]
 
 
 def screen(rows: DataFrame, spec: TableSpec, delivery: str, scratch: Scratch) -> Screened:
@@ -32,17 +35,17 @@ def screen(rows: DataFrame, spec: TableSpec, delivery: str, scratch: Scratch) ->
     which of them is right.
     """
     labels = [name for name in rows.columns if name not in spec.columns]
-    conformed = conform(rows, spec)
-    valid = conformed.where(F.col("reason").isNull())
-    keys = scratch.keep(collapse_keys(valid, spec, within=[delivery]))
-    on = [delivery, *spec.key]
-    conflicting = salted_join(valid, keys.where("conflict").select(*on), on, "left_semi")
-    rejected = conformed.where(F.col("reason").isNotNull()).unionByName(
-        conflicting.withColumn("reason", F.lit(KEY_CONFLICT))
+    conformed, conflict = conform(rows, spec), F.col("conflict")
+    keys, found = scratch.keep_and_measure(
+        collapse_keys(conformed.where(F.col("reason").isNull()), spec, within=[delivery]),
+        conflicts=F.count_if(conflict),
+        days=F.collect_set(F.when(~conflict, day_of(spec.time_column))),
     )
+    judged = mark_key_conflicts(conformed, keys, [delivery, *spec.key], found["conflicts"])
     return Screened(
-        accepted=keys.where(~F.col("conflict")).drop("conflict"),
-        rejected=rejected.select(*labels, "received.*", "reason"),
+        accepted=keys.where(~conflict).drop("conflict"),
+        rejected=judged.dropna(subset="reason").select(*labels, "received.*", "reason"),
+        days=sorted(found["days"]),
     )
 
 

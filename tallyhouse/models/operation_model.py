@@ -2,7 +2,8 @@
 
 Its features come from that row alone, so a prediction cannot draw on anything that happened later.
 Categories are hashed: no vocabulary is collected, and nulls and unseen values need no special case.
-Fitting takes a handful of passes over the examples, however many there are.
+Examples that look alike are counted together in one pass, and the fit then iterates over these
+weighted cells, whose number levels off as the history grows.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ import logging
 from collections.abc import Mapping, Sequence
 from typing import Literal
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import FeatureHasher, SQLTransformer
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -25,11 +26,13 @@ logger = logging.getLogger(__name__)
 # What the model needs of a status row, besides its ``transaction_dt``.
 INPUT_COLUMNS = ("currency_code", "country", "transaction_type", "amount")
 
-_FEATURES = {
+_CATEGORIES = {
     "kind": "transaction_type",
     "currency": "CAST(currency_code AS string)",
-    "origin": "country",
+    "origin": "lower(trim(country))",
     "hour": "CAST(hour(transaction_dt) AS string)",
+}
+_NUMBERS = {
     "size": "log1p(abs(CAST(amount AS double)))",
     "size_unknown": "CAST(amount IS NULL AS double)",
 }
@@ -41,29 +44,36 @@ def train(
     examples: DataFrame,
     family: Literal["binomial", "gaussian"],
     folder: str,
-    extra_features: Sequence[str] = (),
+    extra_numbers: Sequence[str] = (),
 ) -> None:
     """Fit the ``label`` of the examples and store the model in ``folder``, which must be new.
 
     If the labels don't vary, the model predicts their one value, or 0 without any examples.
     """
+    numbers = [*_NUMBERS, *extra_numbers]
+    describe = _with_columns({**_CATEGORIES, **_NUMBERS})
+    encode = FeatureHasher(
+        inputCols=[*_CATEGORIES, *numbers], outputCol="features", numFeatures=_HASHED_FEATURES
+    )
+    cells = (
+        describe.transform(examples)
+        .groupBy(*_CATEGORIES, *[F.floor(name).alias(f"{name}_band") for name in numbers])
+        .agg(F.count("*").alias("weight"), *[F.avg(n).alias(n) for n in ("label", *numbers)])
+    )
     with Scratch(examples.sparkSession) as scratch:
-        needed = ["label", "transaction_dt", *INPUT_COLUMNS, *extra_features]
-        examples = scratch.keep(examples.select(*needed))
-        lowest, highest = examples.agg(F.min("label"), F.max("label")).first()
-        if lowest == highest:
-            stages = [_select(f"CAST({lowest or 0} AS double) AS prediction")]
+        encoded, labels = scratch.keep_and_measure(
+            encode.transform(cells).select("features", "label", "weight"),
+            lowest=F.min("label"),
+            highest=F.max("label"),
+        )
+        if labels["lowest"] == labels["highest"]:
+            stages = [_with_columns({"prediction": f"CAST({labels['lowest'] or 0} AS double)"})]
         else:
-            stages = [
-                _select(*[f"{formula} AS {name}" for name, formula in _FEATURES.items()]),
-                FeatureHasher(
-                    inputCols=[*_FEATURES, *extra_features],
-                    outputCol="features",
-                    numFeatures=_HASHED_FEATURES,
-                ),
-                GeneralizedLinearRegression(family=family, regParam=_RIDGE_PENALTY, tol=1e-3),
-            ]
-        Pipeline(stages=stages).fit(examples).save(f"{folder}/model")
+            regression = GeneralizedLinearRegression(
+                family=family, weightCol="weight", regParam=_RIDGE_PENALTY, tol=1e-3
+            )
+            stages = [describe, encode, regression.fit(encoded)]
+        PipelineModel(stages).save(f"{folder}/model")
 
 
 def predict(rows: DataFrame, folder: str) -> DataFrame:
@@ -79,5 +89,6 @@ def report_quality(spark: SparkSession, folder: str, measures: Mapping[str, floa
     quality.coalesce(1).write.mode("append").json(f"{folder}/quality")
 
 
-def _select(*formulas: str) -> SQLTransformer:
-    return SQLTransformer(statement=f"SELECT *, {', '.join(formulas)} FROM __THIS__")
+def _with_columns(formulas: Mapping[str, str]) -> SQLTransformer:
+    added = ", ".join(f"{formula} AS {name}" for name, formula in formulas.items())
+    return SQLTransformer(statement=f"SELECT *, {added} FROM __THIS__")

@@ -33,7 +33,7 @@ def chargeback_risk(transactions: DataFrame, cutoff: date, model_folder: str) ->
         examples = paid.where(F.col("transaction_dt") < start).withColumns(
             {"label": known_chargeback.cast("double"), "maturity": maturity}
         )
-        train(examples, "binomial", model_folder, extra_features=["maturity"])
+        train(examples, "binomial", model_folder, extra_numbers=["maturity"])
         later = paid.where(F.col("transaction_dt") >= start).withColumn("maturity", F.lit(0.0))
         return _score(later, model_folder).toDF("operation_id", "paid_dt", "charged_back", "score")
 

@@ -56,12 +56,14 @@ def _ballots(ties: DataFrame) -> DataFrame:
 def _vote(labelled_ballots: DataFrame, step: int) -> DataFrame:
     """Each account's next label. A resting account counts no vote but its own."""
     moves = F.pmod(F.xxhash64("target", F.lit(step)), F.lit(_RESTING_ONE_IN)) > 0
+    # A fraction of a vote, drawn for each label, settles ties.
+    lot = F.hash("label") / 2**33
     return (
         labelled_ballots.where(moves | (F.col("source") == F.col("target")))
         .groupBy("target", "label")
         .agg(F.sum("votes").alias("votes"))
         .groupBy(F.col("target").alias("source"))
-        .agg(F.max_by("label", F.struct("votes", "label")).alias("label"))
+        .agg(F.max_by("label", F.col("votes") + lot).alias("label"))
     )
 
 

@@ -40,18 +40,18 @@ def name_groups(members: DataFrame, name: str) -> DataFrame:
 class Links:
     """Rows that a loop joins again and again, laid out once for the length of a ``with`` block.
 
-    Hubs are salted, and the rows are partitioned, sorted and cached, so that each step shuffles
-    only the other side. The cache merely saves time: a lost part is rebuilt from ``rows``.
+    Hubs are salted, and the rows are partitioned and cached, so that each step shuffles only the
+    other side. The cache merely saves time: a lost part is rebuilt from ``rows``.
     """
 
     def __init__(self, rows: DataFrame, on: Sequence[str]):
         self._hubs = HotKeys.find(rows, on)
-        keys = self._hubs.join_columns
-        spread = self._hubs.salt(rows).repartition(shuffle_width(rows.sparkSession), *keys)
-        self._rows = spread.sortWithinPartitions(*keys)
+        width = shuffle_width(rows.sparkSession)
+        self._rows = self._hubs.salt(rows).repartition(width, *self._hubs.join_columns)
 
     def __enter__(self) -> Links:
-        self._rows.persist()
+        # Only a cache that has been filled tells later plans how its rows are partitioned.
+        self._rows.persist().count()
         return self
 
     def __exit__(self, *failure) -> None:
@@ -59,7 +59,8 @@ class Links:
 
     def join(self, values: DataFrame) -> DataFrame:
         """The rows whose key is in ``values``, which has one row per key, with its columns."""
-        return self._rows.join(self._hubs.replicate(values), self._hubs.join_columns).drop(SALT)
+        looked_up = self._hubs.replicate(values).hint("shuffle_hash")
+        return self._rows.join(looked_up, self._hubs.join_columns).drop(SALT)
 
 
 def iterate(

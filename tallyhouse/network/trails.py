@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.calendar import DAY, day_of, plus_seconds
 from tallyhouse.functions.payments import RECEIVER, SENDER, payments
 from tallyhouse.network.links import Links
-from tallyhouse.operators.skew import salted_join
-from tallyhouse.reports.chargebacks import charged_back_operations
+from tallyhouse.reports.chargebacks import with_chargebacks
 from tallyhouse.scratch import Scratch, checkpoint
 
 _PAYMENT = ("operation_id", "transaction_dt", SENDER, RECEIVER)
@@ -21,7 +20,7 @@ def trace_charged_back_funds(transactions: DataFrame, max_hops: int = 5) -> Data
     A trail goes on with any payment that the last receiver sends within the next 24 hours.
     """
     paid = payments(transactions).select(*_PAYMENT, "day")
-    starts = salted_join(paid, charged_back_operations(transactions), ["operation_id"], "left_semi")
+    starts = with_chargebacks(paid, transactions).where(F.col("first_chargeback_dt").isNotNull())
     sent = F.col("transaction_dt")
     follows = (F.col("first_today") < sent) | (F.col("last_yesterday") >= plus_seconds(sent, -DAY))
     with Scratch(transactions.sparkSession) as scratch:

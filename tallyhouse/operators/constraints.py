@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.calendar import round_to_second
-from tallyhouse.operators.skew import salted_join
+from tallyhouse.operators.skew import join_small
 from tallyhouse.schemas import TableSpec
 
 KEY_CONFLICT = "key_conflict"
@@ -23,9 +23,18 @@ def bind_by_position(rows: DataFrame, schema: StructType) -> DataFrame:
     return named.select(*[F.col(column.name).cast(column.dataType) for column in schema])
 
 
-def null_reason(spec: TableSpec) -> Column:
-    """``null_<column>`` for the first required column that is null; null if none is."""
-    return F.coalesce(*[F.when(F.col(name).isNull(), f"null_{name}") for name in spec.required])
+def null_reason(spec: TableSpec, *, or_empty: bool = False) -> Column:
+    """``null_<column>`` for the first required column that is null; null if none is.
+
+    With ``or_empty``, empty text counts as null, as it does in rows that come from the source.
+    """
+    blanked = _empty_as_null(spec) if or_empty else {}
+    values = {name: blanked.get(name, F.col(name)) for name in spec.required}
+    return F.coalesce(*[F.when(value.isNull(), f"null_{name}") for name, value in values.items()])
+
+
+def _empty_as_null(spec: TableSpec) -> dict[str, Column]:
+    return {name: F.nullif(F.col(name), F.lit("")) for name in spec.text_columns}
 
 
 def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -36,10 +45,8 @@ def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
     ``received``, a struct of the values as they came.
     """
     received = F.col("received")
-    stored_form = {
-        **{name: F.nullif(F.col(name), F.lit("")) for name in spec.text_columns},
-        **{name: F.col(name).try_cast(spec.schema[name].dataType) for name in spec.source_types},
-        spec.time_column: round_to_second(spec.time_column),
+    narrowed = {
+        name: F.col(name).try_cast(spec.schema[name].dataType) for name in spec.source_types
     }
     too_long = [
         F.when(F.length(name) > limit, f"long_{name}") for name, limit in spec.max_lengths.items()
@@ -48,10 +55,12 @@ def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
         F.when(F.col(name).isNull() & received[name].isNotNull(), "rate_overflow")
         for name in spec.source_types
     ]
+    # Times are rounded last, so that a filter on the reason doesn't have to round them as well.
     return (
         rows.withColumn("received", F.struct(*spec.columns))
-        .withColumns(stored_form)
+        .withColumns({**_empty_as_null(spec), **narrowed})
         .withColumn("reason", F.coalesce(null_reason(spec), *too_long, *too_large))
+        .withColumn(spec.time_column, round_to_second(spec.time_column))
     )
 
 
@@ -70,17 +79,30 @@ def collapse_keys(rows: DataFrame, spec: TableSpec, within: Sequence[str] = ())
     )
 
 
-def mark_key_conflicts(conformed: DataFrame, spec: TableSpec) -> DataFrame:
-    """Give all otherwise valid rows that share a key but differ the reason ``key_conflict``."""
-    keys = collapse_keys(conformed.where(F.col("reason").isNull()), spec)
-    conflicts = keys.where("conflict").select(*spec.key, "conflict")
+def mark_key_conflicts(
+    conformed: DataFrame, keys: DataFrame, on: Sequence[str], conflicts: int | None = None
+) -> DataFrame:
+    """Give the otherwise valid rows of each conflicting key the reason ``key_conflict``.
+
+    Args:
+        keys: what :func:`collapse_keys` makes of the valid rows.
+        conflicts: the number of conflicting keys, if it is known.
+    """
+    conflicting = keys.where("conflict").select(*on, "conflict")
     return (
-        salted_join(conformed, conflicts, spec.key, "left")
+        join_small(conformed, conflicting, on, "left", conflicts)
         .withColumn("reason", F.coalesce("reason", F.when(F.col("conflict"), KEY_CONFLICT)))
         .select(*conformed.columns)
     )
 
 
+def check_columns_and_key(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Like :func:`conform`, but also give a ``reason`` to rows that share a key and differ."""
+    conformed = conform(rows, spec)
+    keys = collapse_keys(conformed.where(F.col("reason").isNull()), spec)
+    return mark_key_conflicts(conformed, keys, spec.key)
+
+
 def key_faults(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """The keys that break the primary key by a null or by repetition, each with a ``reason``."""
     reason = F.coalesce(null_reason(spec), F.when(F.col("count") > 1, "repeated_key"))

@@ -79,24 +79,11 @@ def find_matches(
     return offers.join(stored.select(*on).distinct(), list(on), "left_semi")
 
 
-class Corrections(NamedTuple):
-    """The outcome of a merge on columns that need not be unique.
+def apply_matches(stored: DataFrame, matches: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Update the stored rows from the result of :func:`find_matches`.
 
-    Attributes:
-        stored: every stored row, with the ``action`` 'updated', 'conflict' or 'kept'.
-        unmatched: the batch rows that match no stored row.
-        contested: the batch rows that compete for a stored row, which then stays as it is.
+    Adds the ``action``: 'updated', 'conflict' for a contested row, which stays as it is, or 'kept'.
     """
-
-    stored: DataFrame
-    unmatched: DataFrame
-    contested: DataFrame
-
-
-def apply_matches(
-    stored: DataFrame, batch: DataFrame, matches: DataFrame, on: Sequence[str]
-) -> Corrections:
-    """Update the stored rows from the result of :func:`find_matches`, and sort out the batch."""
     contested = F.col("contested")
     corrected = {
         name: F.when(~contested, F.col("offer")[name]).otherwise(F.col(name))
@@ -104,9 +91,4 @@ def apply_matches(
     }
     action = F.when(contested, "conflict").when(~contested, "updated").otherwise("kept")
     merged = salted_join(stored, matches, on, "left").withColumns({**corrected, "action": action})
-    judged = salted_join(batch, matches.drop("offer"), on, "left")
-    return Corrections(
-        stored=merged.drop("contested", "offer"),
-        unmatched=judged.where(contested.isNull()).drop("contested"),
-        contested=judged.where(contested).drop("contested"),
-    )
+    return merged.drop("contested", "offer")

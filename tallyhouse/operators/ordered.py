@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -143,10 +144,15 @@ class OrderedGroups:
         return replace(self, whole=whole, sliced=sliced)
 
     def rows(self) -> DataFrame:
-        if self.sliced is None:
-            return self.whole
-        hot_rows = self.sliced.drop(_GROUP, _SLICE)
-        return hot_rows if self.whole is None else self.whole.unionByName(hot_rows)
+        return reduce(DataFrame.unionByName, self._parts())
+
+    def aggregate(self, by: Sequence[str], *aggregates: Column) -> DataFrame:
+        """Aggregate per group and value of ``by``. Ordinary groups are not shuffled again."""
+        totals = [part.groupBy(*self.keys, *by).agg(*aggregates) for part in self._parts()]
+        return reduce(DataFrame.unionByName, totals)
+
+    def _parts(self) -> list[DataFrame]:
+        return [part.drop(_GROUP, _SLICE) for part in (self.whole, self.sliced) if part is not None]
 
     def _windowed(
         self, rows: DataFrame, keys: Sequence[str], measures: dict[str, Measure]

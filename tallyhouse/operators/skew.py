@@ -108,12 +108,15 @@ def salted_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str)
     return HotKeys.find(rows, on).join(rows, other, how)
 
 
-def join_small(rows: DataFrame, small: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """Join ``rows`` to a table of narrow rows that is expected to be small, such as rates.
+def join_small(
+    rows: DataFrame, small: DataFrame, on: Sequence[str], how: str, small_rows: int | None = None
+) -> DataFrame:
+    """Join ``rows`` to narrow rows that are usually few, such as rates, and few for each key.
 
-    It is broadcast if a count confirms that, and joined with salting if it does not.
+    They are broadcast if their count confirms that, and joined with salting if it does not. A
+    caller that has already counted them passes ``small_rows``.
     """
     limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
-    if small.count() <= limit:
+    if (small.count() if small_rows is None else small_rows) <= limit:
         return rows.join(F.broadcast(small), list(on), how)
     return salted_join(rows, small, on, how)

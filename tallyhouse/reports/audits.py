@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import DAY, HOUR, DayRange, day_of, seconds_between
 from tallyhouse.functions.records import is_skipped, parse_lines
-from tallyhouse.operators.constraints import KEY_CONFLICT, collapse_keys, conform
+from tallyhouse.operators.constraints import KEY_CONFLICT, collapse_keys, conform, null_reason
 from tallyhouse.operators.days import days_in, on_days
 from tallyhouse.operators.merge import latest_per_key, match_counts, upsert
 from tallyhouse.operators.ordered import OrderedGroups, running_max
+from tallyhouse.operators.skew import join_small
 from tallyhouse.reports.metrics import global_metrics
 from tallyhouse.reports.rates import quoted_in
 from tallyhouse.schemas import CORRECTION_KEY, CURRENCIES, TRANSACTIONS, TableSpec
@@ -30,6 +31,11 @@ def _beside(staged: DataFrame, load: DataFrame, spec: TableSpec) -> DataFrame:
     return on_days(staged, spec.time_column, days).select(*spec.columns)
 
 
+def _keyed(source: DataFrame, spec: TableSpec) -> DataFrame:
+    """The source rows that have a whole key, at staging's precision."""
+    return conform(source.where(null_reason(spec, or_empty=True).isNull()), spec)
+
+
 def day_coverage(
     tables: Iterable[tuple[TableSpec, DataFrame, DataFrame]], first_day: date
 ) -> DataFrame:
@@ -121,27 +127,32 @@ def key_violations(source: DataFrame, staged: DataFrame, spec: TableSpec) -> Dat
     """The source keys that a plain append would store twice, after rounding times to seconds.
 
     Several ``source_times`` mean that rounding made the collision, and several ``versions`` that
-    the rows disagree.
+    the rows disagree. Keys alone are counted first, so that only repeated rows are compared whole.
     """
-    keyed = conform(source, spec).dropna(subset=spec.key)
-    received = F.col("received")
-    version = F.struct(*[received[name] for name in spec.value_columns])
-    keys = keyed.groupBy(*spec.key).agg(
-        F.count("*").alias("source_rows"),
-        F.count_distinct(received[spec.time_column]).alias("source_times"),
-        F.count_distinct(version).alias("versions"),
+    keyed = _keyed(source, spec)
+    offenders = checkpoint(
+        match_counts(_beside(staged, keyed, spec), keyed, spec.key)
+        .select(*spec.key, "batch_rows", (F.col("stored_rows") > 0).alias("already_staged"))
+        .where(F.col("batch_rows") + F.col("already_staged").cast("int") > 1)
     )
-    taken = _beside(staged, keyed, spec).select(*spec.key, F.lit(True).alias("already_staged"))
-    return (
-        keys.join(taken, list(spec.key), "left")
-        .fillna({"already_staged": False})
-        .where((F.col("source_rows") > 1) | F.col("already_staged"))
+    received, is_repeated = F.col("received"), F.col("batch_rows") > 1
+    counts = {
+        "source_rows": F.count("*"),
+        "source_times": F.count_distinct(received[spec.time_column]),
+        "versions": F.count_distinct(F.struct(*[received[name] for name in spec.value_columns])),
+    }
+    repeated = (
+        join_small(keyed, offenders.where(is_repeated), spec.key, "inner")
+        .groupBy(*offenders.columns)
+        .agg(*[count.alias(name) for name, count in counts.items()])
     )
+    single = offenders.where(~is_repeated).withColumns(dict.fromkeys(counts, F.lit(1)))
+    return repeated.unionByName(single).select(*spec.key, *counts, "already_staged")
 
 
 def reconcile(source: DataFrame, staged: DataFrame, spec: TableSpec) -> DataFrame:
     """Compare source and staging key by key, and name the days that need importing again."""
-    keyed = conform(source, spec).dropna(subset=spec.key).select(*spec.columns)
+    keyed = _keyed(source, spec).select(*spec.columns)
     both = keyed.withColumn("is_staged", F.lit(False)).unionByName(
         _beside(staged, keyed, spec).withColumn("is_staged", F.lit(True))
     )

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.calendar import DAY, day_of, month_start
 from tallyhouse.functions.money import exact
 from tallyhouse.functions.payments import has_status, is_payment, payments
-from tallyhouse.operators.skew import salted_join
+from tallyhouse.operators.skew import join_small
 from tallyhouse.reports.lifecycle import time_to_next
+from tallyhouse.scratch import checkpoint
 
 
 def charged_back_operations(transactions: DataFrame) -> DataFrame:
@@ -29,7 +30,8 @@ def with_chargebacks(rows: DataFrame, history: DataFrame) -> DataFrame:
 
     Chargebacks come weeks late, so ``history`` must not be limited to the days of ``rows``.
     """
-    joined = salted_join(rows, charged_back_operations(history), ["operation_id"], "left")
+    charged_back = checkpoint(charged_back_operations(history))
+    joined = join_small(rows, charged_back, ["operation_id"], "left")
     return joined.withColumn("chargeback_rows", F.zeroifnull("chargeback_rows"))
 
 
@@ -48,7 +50,7 @@ def chargeback_restatements(transactions: DataFrame) -> DataFrame:
     """What each day's new chargebacks take out of earlier days in a mart net of chargebacks."""
     paid = payments(transactions).select("operation_id", "day", "currency_code", "amount")
     return (
-        salted_join(paid, charged_back_operations(transactions), ["operation_id"], "inner")
+        with_chargebacks(paid, transactions)
         .withColumn("chargeback_day", day_of("first_chargeback_dt"))
         .where(F.col("day") < F.col("chargeback_day"))
         .groupBy("chargeback_day", F.col("day").alias("payment_day"), "currency_code")

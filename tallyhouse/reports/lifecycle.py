@@ -26,7 +26,6 @@ from tallyhouse.operators.ordered import (
     group_size,
     next_row,
     previous_row,
-    running_max,
     running_sum,
 )
 from tallyhouse.operators.quantiles import exact_percentiles
@@ -55,18 +54,16 @@ def time_to_next(
     rows = transactions.where(start | end).select(
         "operation_id", "transaction_dt", end.alias("is_end"), *columns
     )
-    is_start = ~F.col("is_end")
+    is_end, starts = F.col("is_end"), F.col("starts")
+    seconds = seconds_between("transaction_dt", "after.transaction_dt")
     return (
         OrderedGroups.of(rows, ["operation_id"], ["transaction_dt", "is_end"])
-        .measure(started=running_max(is_start))
-        .where(F.col("started"))
+        .measure(starts=running_sum((~is_end).cast("int")))
+        .where(is_end | (starts == 1))
+        .measure(after=next_row("transaction_dt"))
+        .where(~is_end)
         .rows()
-        .groupBy("operation_id")
-        .agg(
-            F.min(F.when(is_start, F.struct("transaction_dt", *columns))).alias("first"),
-            seconds_between(earliest(is_start), earliest(~is_start)).alias("seconds"),
-        )
-        .select("operation_id", "first.*", "seconds")
+        .select("operation_id", "transaction_dt", *columns, seconds.alias("seconds"))
     )
 
 
@@ -115,9 +112,12 @@ def status_intervals(transactions: DataFrame) -> DataFrame:
 def status_transitions(transactions: DataFrame) -> DataFrame:
     """How often operations move from one status to another, and how long that takes."""
     seconds = seconds_between("before.transaction_dt", "transaction_dt")
+    # Making one change twice takes four rows. Most histories are shorter and are simply counted.
+    may_recur = (F.col("length") >= 4) | F.col("before.status").eqNullSafe(F.col("status"))
+    operations = F.count_if(~may_recur) + F.count_distinct(F.when(may_recur, F.col("operation_id")))
     return (
         _histories(transactions, "transaction_type")
-        .measure(before=previous_row("status", "transaction_dt"))
+        .measure(before=previous_row("status", "transaction_dt"), length=group_size())
         .rows()
         .withColumn("seconds", seconds)
         .groupBy(
@@ -127,7 +127,7 @@ def status_transitions(transactions: DataFrame) -> DataFrame:
         )
         .agg(
             F.count("*").alias("transitions"),
-            F.count_distinct("operation_id").alias("operations"),
+            operations.alias("operations"),
             F.avg("seconds").alias("avg_seconds"),
             F.max("seconds").alias("max_seconds"),
         )

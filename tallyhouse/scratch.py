@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -67,3 +68,11 @@ class Scratch:
         path = f"{self._folder}/{unique_name('rows')}"
         rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
+
+    def keep_and_measure(
+        self, rows: DataFrame, /, **aggregates: Column
+    ) -> tuple[DataFrame, dict[str, Any]]:
+        """Like :meth:`keep`, but also compute small aggregates of the rows as they are written."""
+        seen = Observation()
+        named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+        return self.keep(rows.observe(seen, *named)), seen.get

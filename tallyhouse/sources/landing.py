@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tallyhouse.functions.records import is_skipped, parse_lines
 from tallyhouse.schemas import TableSpec
 
+_BYTE_ORDER_MARK = "\ufeff"
+
 
 @dataclass(frozen=True)
 class LandingFolder:
@@ -41,10 +43,13 @@ class LandingFolder:
         """Land rows of ``file_name``, ``line_no`` and ``line_text`` as files, in parallel."""
         if not self.in_parts:
             raise ValueError("Spark writes files in parts; open the folder with in_parts=True")
+        # Readers drop a byte order mark that opens a part. After an empty line it is kept.
+        line = F.col("line_text")
+        guarded = F.when(line.startswith(_BYTE_ORDER_MARK), F.concat(F.lit("\n"), line))
         (
             lines.hint("rebalance", "file_name")
             .sortWithinPartitions("file_name", "line_no")
-            .select("file_name", "line_text")
+            .select("file_name", guarded.otherwise(line).alias("line_text"))
             .write.partitionBy("file_name")
             .mode("append")
             .text(self.path)
@@ -52,10 +57,17 @@ class LandingFolder:
 
     def _parse(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         if self.in_parts:
-            files = reader.schema("value string, file_name string").text(self.path)
+            # Spark escapes a name once to make it a folder, and again to make the path a URI.
+            folder = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
+            name = _unescape(F.substring_index(_unescape(folder), "=", -1))
         else:
-            # The name comes percent-encoded, but with a plus sign that stands for itself.
-            encoded = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-            files = reader.text(self.path).withColumn("file_name", F.url_decode(encoded))
-        lines = files.select("file_name", F.col("value").alias("line_text"))
+            name = _unescape(F.col("_metadata.file_name"))
+        files = reader.text(self.path, recursiveFileLookup=self.in_parts)
+        lines = files.select(name.alias("file_name"), F.col("value").alias("line_text"))
         return parse_lines(lines.where(~is_skipped(self.spec)), self.spec)
+
+
+def _unescape(text: Column) -> Column:
+    """Undo the percent-encoding of a path, in which a plus sign stands for itself."""
+    decoded = F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    return F.when(text.contains("%"), decoded).otherwise(text)

@@ -39,7 +39,9 @@ def watch_deadlines(feed: DataFrame, warehouse: Warehouse, seconds: int = HOUR)
     operation off the list again.
     """
     queued_at = F.when(has_status("queued"), F.col("transaction_dt"))
-    operations = feed.groupBy("operation_id").agg(
+    # Rows of other statuses only move the clock, so they share one row of state.
+    operation = F.when(has_status("queued", *CLOSING_STATUSES), F.col("operation_id"))
+    operations = feed.groupBy(operation.alias("operation_id")).agg(
         F.min_by(SENDER, queued_at).alias(SENDER),
         F.min(queued_at).alias("queued_dt"),
         F.max(queued_at).alias("last_queued_dt"),

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import DAY, epoch_seconds, seconds_between
 from tallyhouse.functions.payments import has_status
-from tallyhouse.operators.days import days_in
-from tallyhouse.operators.skew import salted_join
+from tallyhouse.operators.skew import join_small, salted_join
+from tallyhouse.scratch import Scratch
 from tallyhouse.streaming.job import StreamJob
 from tallyhouse.warehouse.catalog import Warehouse
 from tallyhouse.warehouse.table import DayTable
@@ -47,7 +47,7 @@ def pair_refunds(chargebacks: DataFrame, done: DataFrame, within_days: int) -> D
     )
     searched = claims.withColumn("period", F.explode(F.array(F.col("period") - 1, "period")))
     pairs = (
-        salted_join(transfers, searched, ["operation_id", "period"], "inner")
+        join_small(transfers, searched, ["operation_id", "period"], "inner")
         .withColumn("delay_seconds", seconds_between("done_dt", "chargeback_dt"))
         .where(F.col("delay_seconds").between(0, reach))
         .drop("period", "chargeback_amount")
@@ -59,7 +59,7 @@ def match_refunds(feed: DataFrame, warehouse: Warehouse, within_days: int = 30)
     """Keep the pairs of :func:`pair_refunds` current. Either side may arrive first.
 
     Both kinds of row go into a journal. A delivery then pairs anew the chargebacks of its own
-    operations, on the days that its rows can reach.
+    operations, on the days that its rows can reach. The feed must hold each status row once.
     """
     refunds = refunds_table(warehouse)
     journal = warehouse.journal(
@@ -71,17 +71,20 @@ def match_refunds(feed: DataFrame, warehouse: Warehouse, within_days: int = 30)
     delays = [timedelta(days=n) for n in range(within_days + 1)]
 
     def apply(rows: DataFrame, delivery: str) -> None:
-        journal.add(rows, delivery)
-        done_days = days_in(rows.where(is_done), "transaction_dt")
-        days = {day + delay for day in done_days for delay in delays}
-        days.update(days_in(rows.where(is_chargeback), "transaction_dt"))
-        chargebacks = journal.read_days(days).where(is_chargeback)
-        done = journal.read_days({day - delay for day in days for delay in delays}).where(is_done)
+        new_days = journal.add(rows, delivery).partitions
+        in_reach = journal.read_days({day + delay for day in new_days for delay in delays})
         delivered = rows.select("operation_id").distinct()
-        reopened = salted_join(chargebacks, delivered, ["operation_id"], "left_semi")
-        settled = salted_join(refunds.read_days(days), delivered, ["operation_id"], "left_anti")
-        paired = pair_refunds(reopened, done, within_days)
-        refunds.overwrite(settled.drop("day").unionByName(paired))
+        with Scratch(warehouse.spark) as scratch:
+            reopened, found = scratch.keep_and_measure(
+                salted_join(in_reach.where(is_chargeback), delivered, ["operation_id"], "inner"),
+                days=F.collect_set("day"),
+            )
+            days = found["days"]
+            before = journal.read_days({day - delay for day in days for delay in delays})
+            paired = pair_refunds(reopened, before.where(is_done), within_days)
+            replaced = reopened.selectExpr("operation_id", "transaction_dt AS chargeback_dt")
+            settled = refunds.read_days(days).join(replaced, replaced.columns, "left_anti")
+            refunds.overwrite(settled.drop("day").unionByName(paired))
 
     watched = feed.where(is_done | is_chargeback)
     return StreamJob(watched.select("operation_id", "transaction_dt", "status", "amount"), apply)

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from collections.abc import Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.calendar import DAY, ColumnOrName, day_of, plus_seconds, seconds_between
+from tallyhouse.functions.calendar import DAY, day_of, is_one_of, plus_seconds, seconds_between
 from tallyhouse.functions.payments import RECEIVER, SENDER, has_status
-from tallyhouse.operators.days import days_in
 from tallyhouse.operators.ordered import OrderedGroups, previous_row, running_sum
-from tallyhouse.operators.skew import HotKeys, salted_join
+from tallyhouse.operators.skew import join_small
 from tallyhouse.scratch import Scratch
 from tallyhouse.streaming.job import StreamJob
 from tallyhouse.warehouse.catalog import Warehouse
@@ -31,16 +31,15 @@ def sessions_table(warehouse: Warehouse) -> DayTable:
     )
 
 
-def sessions_of(requests: DataFrame, gap_seconds: int, hot: HotKeys | None = None) -> DataFrame:
+def sessions_of(requests: DataFrame, gap_seconds: int) -> DataFrame:
     """One row per run of a sender's requests that are at most ``gap_seconds`` apart."""
     continues = seconds_between("before.transaction_dt", "transaction_dt") <= gap_seconds
     return (
-        OrderedGroups.of(requests, [SENDER], ["transaction_dt", "operation_id"], hot)
+        OrderedGroups.of(requests, [SENDER], ["transaction_dt", "operation_id"])
         .measure(before=previous_row("transaction_dt"))
         .measure(session=running_sum(F.when(continues, 0).otherwise(1)))
-        .rows()
-        .groupBy(SENDER, "session")
-        .agg(
+        .aggregate(
+            ["session"],
             F.min("transaction_dt").alias("session_start"),
             F.max("transaction_dt").alias("session_end"),
             F.count("*").alias("requests"),
@@ -53,8 +52,9 @@ def sessions_of(requests: DataFrame, gap_seconds: int, hot: HotKeys | None = Non
 def track_sessions(feed: DataFrame, warehouse: Warehouse, gap_seconds: int = 1800) -> StreamJob:
     """Keep the sessions of the feed's queued rows current. A late request may join two of them.
 
-    Requests go into a journal. A delivery reopens only the sessions that its requests come near,
-    and works those out again from the journal.
+    Requests go into a journal, and a delivery works out again the sessions of its own days. Of
+    other days it takes only the sessions that reach over into these; they are needed whole,
+    because distinct receivers don't add up. The feed must hold each status row once.
     """
     sessions = sessions_table(warehouse)
     journal = warehouse.journal(
@@ -64,54 +64,52 @@ def track_sessions(feed: DataFrame, warehouse: Warehouse, gap_seconds: int = 180
     )
 
     def apply(rows: DataFrame, delivery: str) -> None:
-        journal.add(rows, delivery)
+        own_days = journal.add(rows, delivery).partitions
+        if not own_days:
+            return
         with Scratch(warehouse.spark) as scratch:
-            spans = scratch.keep(_reopened_spans(rows, sessions, gap_seconds))
-            days = days_in(spans, "day")
-            known = journal.read_days(days)
-            spanned = salted_join(known, spans, _SENDER_AND_DAY, "inner")
-            reopened = spanned.where(_within("transaction_dt")).select(*_REQUEST_COLUMNS)
-            fresh = sessions_of(reopened, gap_seconds, HotKeys.find(known, [SENDER]))
-            stored = sessions.read_days(days).join(spans, _SENDER_AND_DAY, "left")
-            settled = stored.where(~_within("session_end")).select(*fresh.columns)
-            sessions.replace(days, settled.unionByName(fresh))
+            spans, found = scratch.keep_and_measure(
+                _overhanging_spans(sessions, own_days, gap_seconds),
+                days=F.collect_set("day"),
+                rows=F.count("*"),
+            )
+
+            def beside_spans(table: DayTable) -> DataFrame:
+                other_days = table.read_days(found["days"])
+                return join_small(other_days, spans, _SENDER_AND_DAY, "left", found["rows"])
+
+            overhang = beside_spans(journal).where(_within_span("transaction_dt"))
+            reopened = journal.read_days(own_days).unionByName(overhang, allowMissingColumns=True)
+            fresh = sessions_of(reopened.select(*_REQUEST_COLUMNS), gap_seconds)
+            settled = beside_spans(sessions).where(~_within_span("session_end"))
+            sessions.replace(own_days + found["days"], fresh.union(settled.select(*fresh.columns)))
 
     requests = feed.where(has_status("queued") & (F.col(SENDER) > 0))
     return StreamJob(requests.select(*_REQUEST_COLUMNS), apply)
 
 
-def _within(time: str) -> Column:
+def _within_span(time: str) -> Column:
     return F.col(time).between(F.col("span_start"), F.col("span_end")).eqNullSafe(True)
 
 
-def _each_day(start: ColumnOrName, end: ColumnOrName) -> Column:
-    return F.explode(F.sequence(day_of(start), day_of(end)))
-
-
-def _reopened_spans(delivery: DataFrame, sessions: DayTable, gap_seconds: int) -> DataFrame:
-    """Per sender and day, the span of its new requests and of the stored sessions near them.
+def _overhanging_spans(sessions: DayTable, days: Sequence[date], gap_seconds: int) -> DataFrame:
+    """Per sender and other day, the span of the stored sessions that a request on ``days`` can join.
 
     A span starts and ends where a session does, so it never cuts one in two.
     """
-    news = delivery.groupBy(SENDER, day_of("transaction_dt").alias("day")).agg(
-        F.min("transaction_dt").alias("span_start"), F.max("transaction_dt").alias("span_end")
-    )
-    new_days = days_in(delivery, "transaction_dt")
     reach = timedelta(days=gap_seconds // DAY + 1)
-    recent = [day for day in sessions.days() if new_days and day + reach >= new_days[0]]
-    opens = plus_seconds("session_start", -gap_seconds)
-    closes = plus_seconds("session_end", gap_seconds)
-    near = (
-        sessions.read_days(recent)
-        .withColumn("day", _each_day(opens, closes))
-        .join(news, _SENDER_AND_DAY)
-        .where((opens <= F.col("span_end")) & (closes >= F.col("span_start")))
-        .selectExpr(SENDER, "session_start AS span_start", "session_end AS span_end")
-        .distinct()
-        .withColumn("day", _each_day("span_start", "span_end"))
-    )
+    opens = day_of(plus_seconds("session_start", -gap_seconds))
+    closes = day_of(plus_seconds("session_end", gap_seconds))
+    each_day = F.explode(F.sequence(day_of("session_start"), day_of("session_end")))
     return (
-        news.unionByName(near)
+        sessions.read()
+        .where((F.col("day") >= min(days) - reach) & (opens < closes))
+        .withColumn("near_day", F.explode(F.sequence(opens, closes)))
+        .where(is_one_of("near_day", days))
+        .select(SENDER, "session_start", "session_end")
+        .distinct()
+        .withColumn("day", each_day)
+        .where(~is_one_of("day", days))
         .groupBy(*_SENDER_AND_DAY)
-        .agg(F.min("span_start").alias("span_start"), F.max("span_end").alias("span_end"))
+        .agg(F.min("session_start").alias("span_start"), F.max("session_end").alias("span_end"))
     )

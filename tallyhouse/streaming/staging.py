@@ -5,11 +5,12 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from tallyhouse.functions.calendar import round_to_second
 from tallyhouse.jobs.batches import apply_batch
 from tallyhouse.jobs.files import apply_files
-from tallyhouse.operators.constraints import conform, null_reason
+from tallyhouse.operators.constraints import null_reason
+from tallyhouse.session import run_together
 from tallyhouse.streaming.job import StreamJob
 from tallyhouse.warehouse.catalog import StagingTable
 from tallyhouse.warehouse.table import Journal
@@ -45,13 +46,16 @@ def drop_copies(feed: DataFrame, staging: StagingTable) -> StreamJob:
     Copies share their time, so a delivery is compared with the stored rows of its own days. That
     drops a copy however late it comes, without keeping every row a second time as state.
     """
-    spec, output = staging.spec, distinct_rows_table(staging)
-    passed_on = [name if name in spec.key else f"received.{name}" for name in spec.columns]
+    output, time = distinct_rows_table(staging), staging.time_column
+    reason = null_reason(staging.spec, or_empty=True)
 
     def apply(rows: DataFrame, delivery: str) -> None:
-        judged = conform(rows, spec).withColumn("reason", null_reason(spec))
-        keyless = judged.dropna(subset="reason").select("received.*", "reason")
-        staging.set_aside(delivery, keyless)
-        output.add(judged.where(F.col("reason").isNull()).select(*passed_on), delivery)
+        keyless = rows.withColumn("reason", reason).dropna(subset="reason")
+        rounded = rows.where(reason.isNull()).withColumn(time, round_to_second(time))
+        run_together(
+            staging.spark,
+            lambda: output.add_unseen(rounded, delivery),
+            lambda: staging.set_aside(delivery, keyless),
+        )
 
     return StreamJob(feed, apply)

@@ -19,6 +19,9 @@ from tallyhouse.functions.calendar import day_of, is_one_of
 from tallyhouse.operators import merge
 from tallyhouse.operators.days import days_in
 
+# Up to this many days, a merge's tasks each write a file per day instead of shuffling once more.
+_FEW_DAYS = 2
+
 
 def sql_text(value: object) -> str:
     """A value as a Spark SQL string literal."""
@@ -61,7 +64,7 @@ class Table:
         # As a table option the overwrite mode holds for every writer, whatever its session says.
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet"
-            " OPTIONS (partitionOverwriteMode 'dynamic')"
+            " OPTIONS (partitionOverwriteMode 'dynamic', compression 'zstd')"
             f" PARTITIONED BY ({', '.join([self._partition, *self._subpartitions])})"
         )
         return self
@@ -70,11 +73,15 @@ class Table:
         return self.spark.table(self.name)
 
     def append(self, rows: DataFrame) -> Written:
-        return self._write(rows, overwrite=False)
+        return self._write(rows, overwrite=False, rebalance=True)
+
+    def overwrite(self, rows: DataFrame, *, rebalance: bool = True) -> Written:
+        """Replace the partitions in which ``rows`` lie and leave all others alone.
 
-    def overwrite(self, rows: DataFrame) -> Written:
-        """Replace the partitions in which ``rows`` lie and leave all others alone."""
-        return self._write(rows, overwrite=True)
+        Rebalancing gives a small partition one file and splits a large one over many tasks. It
+        costs a shuffle, which rows that are already well spread can do without.
+        """
+        return self._write(rows, overwrite=True, rebalance=rebalance)
 
     def replace(self, partitions: Collection, rows: DataFrame) -> Written:
         """Like :meth:`overwrite`, but also empty those of ``partitions`` that get no rows."""
@@ -94,7 +101,7 @@ class Table:
         folders = {row.partition.split("/")[0] for row in listed}
         return sorted(unquote(folder.removeprefix(f"{self._partition}=")) for folder in folders)
 
-    def _write(self, rows: DataFrame, overwrite: bool) -> Written:
+    def _write(self, rows: DataFrame, overwrite: bool, rebalance: bool) -> Written:
         absent = set(self._optional) - set(rows.columns)
         in_table_order = [
             f"CAST(NULL AS {column.dataType.simpleString()}) AS {column.name}"
@@ -102,11 +109,9 @@ class Table:
             else column.name
             for column in self.read().schema
         ]
-        seen = Observation()
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
+        rows, seen = rows.selectExpr(*in_table_order), Observation()
         (
-            rows.selectExpr(*in_table_order)
-            .hint("rebalance", self._partition)
+            (rows.hint("rebalance", self._partition) if rebalance else rows)
             .observe(seen, F.collect_set(self._partition).alias("values"), F.count("*").alias("n"))
             .sortWithinPartitions(self._partition, *self._subpartitions, *self._sort_by)
             .write.insertInto(self.name, overwrite=overwrite)
@@ -135,9 +140,10 @@ class DayTable(Table):
         """The rows of these days. No other day's files are listed or opened."""
         return self.read().where(is_one_of("day", days))
 
-    def rows_per_day(self) -> dict[date, int]:
-        """The row count of each stored day, which needs only the files' footers."""
-        return dict(self.read().groupBy("day").count().collect())
+    def rows_per_day(self, days: Collection[date] | None = None) -> dict[date, int]:
+        """The row counts of all stored days or of some, which need only the files' footers."""
+        rows = self.read() if days is None else self.read_days(days)
+        return dict(rows.groupBy("day").count().collect())
 
     def upsert(
         self,
@@ -155,15 +161,16 @@ class DayTable(Table):
         days = days_in(rows, self.time_column) if days is None else days
         if not days:
             return Written([], 0)
-        stored = self.read_days(days).drop("day")
-        return self.overwrite(merge.upsert(stored, rows.drop("day"), key, version))
+        merged = merge.upsert(self.read_days(days).drop("day"), rows.drop("day"), key, version)
+        return self.overwrite(merged, rebalance=len(days) > _FEW_DAYS)
 
-    def _write(self, rows: DataFrame, overwrite: bool) -> Written:
-        return super()._write(rows.withColumn("day", day_of(self.time_column)), overwrite)
+    def _write(self, rows: DataFrame, overwrite: bool, rebalance: bool) -> Written:
+        dated = rows.withColumn("day", day_of(self.time_column))
+        return super()._write(dated, overwrite, rebalance)
 
 
 class Journal(DayTable):
-    """A table that grows by deliveries and holds each distinct row once.
+    """A table that grows by deliveries.
 
     Each delivery has a partition of its own within a day and replaces it when it is repeated. So
     a write that was cut short at any point does no harm, and stored rows are never rewritten.
@@ -175,10 +182,14 @@ class Journal(DayTable):
         return super().create(f"{columns}, delivery string")
 
     def add(self, rows: DataFrame, delivery: str) -> Written:
-        """Store the distinct rows that no other delivery has brought."""
+        """Make ``rows`` the rows of this delivery."""
+        return self.overwrite(rows.withColumn("delivery", F.lit(delivery)))
+
+    def add_unseen(self, rows: DataFrame, delivery: str) -> Written:
+        """Like :meth:`add`, but only for the distinct rows that no other delivery has brought."""
         same_days = self.read_days(days_in(rows, self.time_column))
         others = same_days.where(F.col("delivery") != delivery).drop("day", "delivery")
         # Inside a struct, null equals null.
         row = F.struct(*others.columns).alias("row")
         unseen = rows.select(row).distinct().join(others.select(row), "row", "left_anti")
-        return self.overwrite(unseen.select("row.*", F.lit(delivery).alias("delivery")))
+        return self.add(unseen.select("row.*"), delivery)

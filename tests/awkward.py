@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tallyhouse.schemas import CURRENCIES, TRANSACTIONS, TableSpec
-from tests.rows import arrow_table
+from tests.rows import arrow_table, tx
 
 # The first and third of these days change daylight saving time in New York.
 STAGED_DAYS = ["2021-03-14", "2022-10-31", "2022-11-06", "2022-11-30", "2022-12-30", "2022-12-31"]
@@ -60,6 +60,9 @@ def write_awkward_snapshots(folder: Path, seed: int) -> str:
     # One day of the batch is clean, so that it can be appended.
     clean = {**_transaction(random, ["2023-01-20"]), "load_id": -5}
     tables["batch_transactions"].append(clean)
+    # One transfer is sent again and again, at gaps on both sides of a minute.
+    times = ["10:00:00", "10:00:00", "10:01:00", "10:02:01", "10:02:02", "10:02:02"]
+    tables["stg_transactions"] += [tx(f"re{n}", f"2022-12-30 {at}") for n, at in enumerate(times)]
     return write_snapshots(folder, tables)
 
 
