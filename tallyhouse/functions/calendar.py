@@ -29,7 +29,8 @@ def day_of(time: ColumnOrName) -> Column:
 
 def midnight(day: ColumnOrName | date) -> Column:
     """The first instant of a day."""
-    return (F.lit(day) if isinstance(day, date) else as_column(day)).cast("timestamp_ntz")
+    value = F.lit(day.isoformat()) if isinstance(day, date) else as_column(day)
+    return value.cast("timestamp_ntz")
 
 
 def week_start(day: ColumnOrName) -> Column:
@@ -85,9 +86,12 @@ class DayRange:
     def covers(self, time: ColumnOrName) -> Column:
         """Whether a time is in the range, as comparisons that reach Parquet and JDBC scans."""
         started = as_column(time) >= midnight(self.first)
-        if self.last is None:
+        if self.last in (None, date.max):
             return started
-        return started & (as_column(time) < midnight(F.date_add(F.lit(self.last), 1)))
+        return started & (as_column(time) < midnight(self.last + timedelta(days=1)))
+
+
+ALL_DAYS = DayRange(date.min)
 
 
 def consecutive_ranges(days: Iterable[date]) -> list[DayRange]:

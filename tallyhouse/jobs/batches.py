@@ -20,7 +20,7 @@ from tallyhouse.schemas import CORRECTION_KEY
 from tallyhouse.scratch import Scratch, checkpoint
 from tallyhouse.session import run_together
 from tallyhouse.warehouse.catalog import StagingTable
-from tallyhouse.warehouse.table import Written
+from tallyhouse.warehouse.table import Spread, Written
 
 logger = logging.getLogger(__name__)
 
@@ -72,9 +72,10 @@ def merge_corrections(staging: StagingTable, batch: DataFrame, load: str = "merg
         new = judged.where(contested.isNull() & null_reason(spec).isNull())
         added = new.withColumn("action", F.lit("inserted"))
         refused = judged.withColumn("reason", reason).dropna(subset="reason")
+        rewritten = merged.unionByName(added, allowMissingColumns=True)
         written, _ = run_together(
             staging.spark,
-            lambda: staging.overwrite(merged.unionByName(added, allowMissingColumns=True)),
+            lambda: staging.overwrite(rewritten, Spread.EVENLY),
             lambda: staging.set_aside(load, refused),
         )
     faults = key_faults(staging.read_days(written.partitions), spec)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.functions.calendar import DayRange
 from tallyhouse.jobs.batches import upsert_batch
 from tallyhouse.jobs.files import load_files
-from tallyhouse.jobs.imports import ImportAudit, import_days
+from tallyhouse.jobs.imports import ImportAudit, Source, import_days
 from tallyhouse.jobs.mart import MART_LAG, CheckedDays, refresh_days, refresh_previous_day
 from tallyhouse.operators.days import days_in
 from tallyhouse.reports.rates import quoted_in
@@ -24,9 +24,6 @@ from tallyhouse.warehouse.catalog import StagingTable, Warehouse
 
 Result = TypeVar("Result")
 
-# Gives the rows that are to be loaded into one table, such as ``Snapshots.source``.
-RowsOf = Callable[[TableSpec], DataFrame]
-
 
 def on_both_tables(warehouse: Warehouse, step: Callable[[StagingTable], Result]) -> list[Result]:
     """Run a step on transactions and on rates at the same time, and wait for both."""
@@ -35,17 +32,17 @@ def on_both_tables(warehouse: Warehouse, step: Callable[[StagingTable], Result])
 
 
 def import_both(
-    warehouse: Warehouse, source: RowsOf, extracts: Extracts, days: DayRange
+    warehouse: Warehouse, source: Source, extracts: Extracts, days: DayRange
 ) -> list[ImportAudit]:
     """Import ``days`` of both tables."""
     transactions, rates = on_both_tables(
-        warehouse, lambda table: import_days(table, source(table.spec), extracts, days)
+        warehouse, lambda table: import_days(table, source, extracts, days)
     )
     return transactions + rates
 
 
 def run_day(
-    warehouse: Warehouse, source: RowsOf, extracts: Extracts, logical_date: date
+    warehouse: Warehouse, source: Source, extracts: Extracts, logical_date: date
 ) -> CheckedDays:
     """The daily cycle: import ``logical_date``, and only then refresh the day before it."""
     import_both(warehouse, source, extracts, DayRange(logical_date, logical_date))
@@ -53,7 +50,7 @@ def run_day(
 
 
 def backfill(
-    warehouse: Warehouse, source: RowsOf, extracts: Extracts, days: DayRange
+    warehouse: Warehouse, source: Source, extracts: Extracts, days: DayRange
 ) -> CheckedDays:
     """Import ``days``, then rebuild the mart from the day before them to their end.
 
@@ -73,7 +70,9 @@ def files_to_mart(
     return refresh_days(warehouse, {day for written in loads for day in written.partitions})
 
 
-def batches_to_mart(warehouse: Warehouse, batch: RowsOf, load: str = "upsert") -> CheckedDays:
+def batches_to_mart(
+    warehouse: Warehouse, batch: Callable[[TableSpec], DataFrame], load: str = "upsert"
+) -> CheckedDays:
     """Upsert late and corrected rows of both tables, then rebuild only the days that they touch.
 
     Of the rates, only those into dollars can change the mart.

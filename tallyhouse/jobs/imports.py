@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Collection, Iterator, Mapping
 from dataclasses import asdict, dataclass
 from datetime import date, timedelta
-from typing import Literal, NamedTuple
+from typing import Literal, NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -17,11 +17,21 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.calendar import DayRange, day_of, midnight
 from tallyhouse.jobs.screening import Screened, screen
 from tallyhouse.operators.days import days_in, on_days
+from tallyhouse.operators.skew import spread_in_order
+from tallyhouse.schemas import TableSpec
 from tallyhouse.scratch import Scratch
 from tallyhouse.session import run_together
 from tallyhouse.sources.extracts import Extracts
 from tallyhouse.warehouse.catalog import StagingTable
-from tallyhouse.warehouse.table import Written
+from tallyhouse.warehouse.table import Spread, Written
+
+
+class Source(Protocol):
+    """Where days are imported from: a ``Database``, or a folder of ``Snapshots``."""
+
+    def days_with_rows(self, spec: TableSpec, days: DayRange) -> list[date]: ...
+
+    def read_days(self, spec: TableSpec, days: DayRange) -> DataFrame: ...
 
 
 @dataclass(frozen=True)
@@ -47,11 +57,10 @@ class Progress(NamedTuple):
 
 
 def import_days(
-    staging: StagingTable, source: DataFrame, extracts: Extracts, days: DayRange
+    staging: StagingTable, source: Source, extracts: Extracts, days: DayRange
 ) -> list[ImportAudit]:
     """Import the source rows of ``days`` and log each day. Days without rows are skipped."""
-    spec = staging.spec
-    extracted = extracts.write(spec, source.where(days.covers(spec.time_column)))
+    extracted = extracts.write(staging.spec, source.read_days(staging.spec, days))
     audits = merge_extracts(staging, extracts, extracted)
     _finish(staging, audits)
     return audits
@@ -59,7 +68,7 @@ def import_days(
 
 def catch_up(
     staging: StagingTable,
-    source: DataFrame,
+    source: Source,
     extracts: Extracts,
     days: DayRange,
     days_per_step: int = 14,
@@ -71,11 +80,11 @@ def catch_up(
     """
     spec = staging.spec
     finished = set(days_in(staging.imports.read(), "logical_date"))
-    with_rows = days_in(source.where(days.covers(spec.time_column)), spec.time_column)
-    pending = [day for day in with_rows if day not in finished]
+    pending = [day for day in source.days_with_rows(spec, days) if day not in finished]
     for start in range(0, len(pending), days_per_step):
-        step_rows = on_days(source, spec.time_column, pending[start : start + days_per_step])
-        extracted = extracts.write(spec, step_rows)
+        step = pending[start : start + days_per_step]
+        spanned = source.read_days(spec, DayRange(step[0], step[-1]))
+        extracted = extracts.write(spec, on_days(spanned, spec.time_column, step))
         yield Progress("extracted", extracted)
         audits = merge_extracts(staging, extracts, extracted)
         yield Progress("merged", extracted)
@@ -90,7 +99,7 @@ def stage_batches(staging: StagingTable, rows: DataFrame) -> Written:
     unique even if a lost task is run again. They have gaps, and storing them fixes them.
     """
     numbered = rows.withColumn("load_id", F.monotonically_increasing_id() + 1)
-    return staging.batches.overwrite(numbered, rebalance=False)
+    return staging.batches.overwrite(numbered, Spread.AS_THEY_ARE)
 
 
 def stage_source(staging: StagingTable, source: DataFrame, load: str = "batches") -> Written:
@@ -98,8 +107,8 @@ def stage_source(staging: StagingTable, source: DataFrame, load: str = "batches"
     needed = (staging.spec.key[0], staging.time_column)
     reason = F.coalesce(*[F.when(F.col(name).isNull(), f"null_{name}") for name in needed])
     staging.set_aside(load, source.withColumn("reason", reason).dropna(subset="reason"))
-    dated = source.where(reason.isNull()).withColumn("day", day_of(staging.time_column))
-    return stage_batches(staging, dated.hint("rebalance", "day"))
+    usable = source.where(reason.isNull())
+    return stage_batches(staging, spread_in_order(usable, staging.time_column))
 
 
 def merge_extracts(

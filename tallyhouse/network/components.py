@@ -20,14 +20,17 @@ def account_components(transactions: DataFrame) -> DataFrame:
     passes together cost a small multiple of the first.
     """
     with Scratch(transactions.sparkSession) as scratch:
-        links = scratch.keep(_undirected(payments(transactions), SENDER, RECEIVER))
-        size = links.count()
+
+        def keep_links(links: DataFrame) -> tuple[DataFrame, int]:
+            stored, found = scratch.keep_and_measure(links, size=F.count("*"))
+            return stored, found["size"]
+
+        links, size = keep_links(_undirected(payments(transactions), SENDER, RECEIVER))
         passes: list[tuple[DataFrame, HotKeys]] = []
         while size or not passes:
             labels = scratch.keep(_pick_labels(links, seed=len(passes)))
             passes.append((labels, HotKeys.find(labels, ["label"], most_rows=2 * size)))
-            links = scratch.keep(_contract(links, size, labels))
-            size = links.count()
+            links, size = keep_links(_contract(links, size, labels))
         return checkpoint(name_groups(scratch.keep(_final_labels(passes)), "component"))
 
 

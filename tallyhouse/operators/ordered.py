@@ -168,10 +168,12 @@ class OrderedGroups:
         slices = Window.partitionBy(_GROUP).orderBy(_SLICE)
         carried = [each.carried(F.col(name), slices).alias(name) for name, each in measures.items()]
         carries = summaries.select(_GROUP, _SLICE, F.struct(*carried).alias("_carried"))
-        own = self._windowed(self.sliced, [_GROUP, _SLICE], measures)
+        # A fixed number of tasks keeps adaptive execution from putting the slices together again.
+        apart = self.sliced.repartition(piece_count(self.sliced), _GROUP, _SLICE)
+        own = self._windowed(apart, [_GROUP, _SLICE], measures)
         combined = {
             name: each.combine(F.col(name), F.col("_carried")[name]).cast(own.schema[name].dataType)
             for name, each in measures.items()
         }
-        # The window has already spread the rows by these two columns: the join moves only carries.
+        # The rows are already spread by these two columns, so the join moves only the carries.
         return own.join(carries, [_GROUP, _SLICE], "left").withColumns(combined).drop("_carried")

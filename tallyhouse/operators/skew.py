@@ -1,4 +1,4 @@
-"""Joins that stay spread out when one key holds a large share of the rows.
+"""Joins and writes that stay spread out when one key holds a large share of the rows.
 
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle. The usual
 join here, rows against an aggregate of the same key, does not, so hot keys are found beforehand
@@ -103,6 +103,14 @@ class HotKeys:
         return self.salt(rows).join(self.replicate(other), self.join_columns, how).drop(SALT)
 
 
+def spread_in_order(rows: DataFrame, *order: str) -> DataFrame:
+    """Deal rows out in equally large ranges of ``order``, so that a busy day or file is split.
+
+    Rows that tie in the order, such as copies, stay divided as they were.
+    """
+    return rows.repartitionByRange(shuffle_width(rows.sparkSession), *order, F.spark_partition_id())
+
+
 def salted_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """Join ``rows``, which may have hot keys, to ``other``, which has few rows per key."""
     return HotKeys.find(rows, on).join(rows, other, how)

@@ -29,6 +29,7 @@ class TableSpec:
         spread_by: columns whose hash spreads a day's rows over buckets.
         max_lengths: the most code points that each text column may hold.
         source_types: columns that the source database keeps in a wider type.
+        small_days: whether a day has few rows, however much traffic there is.
     """
 
     name: str
@@ -39,6 +40,7 @@ class TableSpec:
     spread_by: tuple[str, ...]
     max_lengths: Mapping[str, int] = field(default_factory=dict)
     source_types: Mapping[str, DataType] = field(default_factory=dict)
+    small_days: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -105,6 +107,7 @@ CURRENCIES = TableSpec(
     required=("date_update", "currency_code", "currency_code_with"),
     spread_by=("currency_code",),
     source_types={"currency_code_div": DecimalType(14, 6)},
+    small_days=True,
 )
 
 GLOBAL_METRICS = TableSpec(
@@ -121,4 +124,5 @@ GLOBAL_METRICS = TableSpec(
     time_column="date_update",
     required=("date_update", "currency_from", "amount_total", "cnt_transactions"),
     spread_by=("date_update", "currency_from"),
+    small_days=True,
 )

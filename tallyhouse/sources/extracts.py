@@ -40,13 +40,13 @@ class Extracts:
     def write(self, spec: TableSpec, rows: DataFrame) -> list[date]:
         """Replace the extract of each day that has rows, and return those days.
 
-        Rows without a time belong to no day. A large day is written by many tasks.
+        Rows without a time belong to no day. Each task writes a part of every day that it holds,
+        so the rows should come grouped by day, as a source delivers them.
         """
         written = Observation()
         (
             rows.select(*spec.columns, day_of(spec.time_column).alias("day"))
             .where(F.col(spec.time_column).isNotNull())
-            .hint("rebalance", "day")
             .observe(written, F.collect_set("day").alias("days"))
             .write.partitionBy("day")
             .options(**_LOSSLESS_CSV)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tallyhouse.functions.records import is_skipped, parse_lines
+from tallyhouse.operators.skew import spread_in_order
 from tallyhouse.schemas import TableSpec
 
 _BYTE_ORDER_MARK = "\ufeff"
@@ -47,7 +48,7 @@ class LandingFolder:
         line = F.col("line_text")
         guarded = F.when(line.startswith(_BYTE_ORDER_MARK), F.concat(F.lit("\n"), line))
         (
-            lines.hint("rebalance", "file_name")
+            spread_in_order(lines, "file_name", "line_no")
             .sortWithinPartitions("file_name", "line_no")
             .select("file_name", guarded.otherwise(line).alias("line_text"))
             .write.partitionBy("file_name")

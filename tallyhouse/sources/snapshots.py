@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallyhouse.functions.calendar import DayRange
+from tallyhouse.operators.days import days_in
+from tallyhouse.operators.skew import spread_in_order
 from tallyhouse.schemas import CURRENCIES, TRANSACTIONS, TableSpec
 
 
@@ -21,6 +25,15 @@ class Snapshots:
         """The rows of the source database: no constraints, and fractions of seconds."""
         return self._read(f"src_{spec.name}", spec.source_schema)
 
+    def days_with_rows(self, spec: TableSpec, days: DayRange) -> list[date]:
+        """Those of ``days`` on which the source has rows."""
+        return days_in(self.source(spec).where(days.covers(spec.time_column)), spec.time_column)
+
+    def read_days(self, spec: TableSpec, days: DayRange) -> DataFrame:
+        """The source rows of these days, grouped by day. A busy day is split over many tasks."""
+        rows = self.source(spec).where(days.covers(spec.time_column))
+        return rows if days.first == days.last else spread_in_order(rows, spec.time_column)
+
     def landed_lines(self, spec: TableSpec) -> DataFrame:
         """The lines of the CSV files that have landed."""
         lines = "file_name string, line_no bigint, line_text string"

@@ -22,7 +22,8 @@ _DAY_AND_CURRENCY = ["day", "currency_code"]
 
 
 def live_metrics_table(warehouse: Warehouse) -> DayTable:
-    return warehouse.derived_table("live_metrics", "date_update", GLOBAL_METRICS.schema.toDDL())
+    columns = GLOBAL_METRICS.schema.toDDL()
+    return warehouse.derived_table("live_metrics", "date_update", columns, small_days=True)
 
 
 def live_metrics(feed: DataFrame, rates: DataFrame, warehouse: Warehouse) -> StreamJob:
@@ -60,6 +61,7 @@ def status_windows_table(warehouse: Warehouse) -> DayTable:
         "window_start",
         "window_start timestamp_ntz, currency_code int, status_rows bigint, done_rows bigint,"
         " blocked_rows bigint, chargeback_rows bigint, blocked_share double",
+        small_days=True,
     )
 
 
@@ -90,6 +92,7 @@ def revaluations_table(warehouse: Warehouse) -> DayTable:
         "date_update",
         "date_update timestamp_ntz, currency_from int, total_before decimal(38,2),"
         " total_after decimal(38,2), load_id bigint",
+        small_days=True,
     )
 
 

@@ -50,7 +50,8 @@ class StagingTable(DayTable):
     SIDE_TABLES = ("quarantine", "batches", "imports", "loads")
 
     def __init__(self, spark: SparkSession, namespace: str, spec: TableSpec):
-        super().__init__(spark, f"{namespace}.{spec.name}", spec.time_column, LINEAGE_TYPES)
+        name = f"{namespace}.{spec.name}"
+        super().__init__(spark, name, spec.time_column, LINEAGE_TYPES, small_days=spec.small_days)
         self.spec = spec
 
     @property
@@ -106,7 +107,12 @@ class Warehouse:
         self.mart_namespace = mart
         self.transactions = StagingTable(spark, staging, TRANSACTIONS)
         self.currencies = StagingTable(spark, staging, CURRENCIES)
-        self.mart = DayTable(spark, f"{mart}.{GLOBAL_METRICS.name}", GLOBAL_METRICS.time_column)
+        self.mart = DayTable(
+            spark,
+            f"{mart}.{GLOBAL_METRICS.name}",
+            GLOBAL_METRICS.time_column,
+            small_days=GLOBAL_METRICS.small_days,
+        )
 
     @property
     def staging_tables(self) -> tuple[StagingTable, StagingTable]:
@@ -115,9 +121,12 @@ class Warehouse:
     def staging(self, spec: TableSpec) -> StagingTable:
         return {table.spec.name: table for table in self.staging_tables}[spec.name]
 
-    def derived_table(self, name: str, time_column: str, columns: str) -> DayTable:
+    def derived_table(
+        self, name: str, time_column: str, columns: str, *, small_days: bool = False
+    ) -> DayTable:
         """A further table in the mart namespace, created from ``columns`` if it is absent."""
-        return DayTable(self.spark, f"{self.mart_namespace}.{name}", time_column).create(columns)
+        full_name = f"{self.mart_namespace}.{name}"
+        return DayTable(self.spark, full_name, time_column, small_days=small_days).create(columns)
 
     def journal(self, name: str, time_column: str, columns: str) -> Journal:
         """A journal in the staging namespace, created from ``columns`` if it is absent."""

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import day_of
 from tallyhouse.schemas import TableSpec
-from tallyhouse.warehouse.table import Table
+from tallyhouse.session import shuffle_width
+from tallyhouse.warehouse.table import Spread, Table
 
-# About 250 MB of Parquet.
-ROWS_PER_BUCKET = 5_000_000
+# A bucket of the busiest day should hold between about 5 and 250 MB of Parquet.
+_FEWEST_ROWS_PER_BUCKET = 100_000
+_MOST_ROWS_PER_BUCKET = 5_000_000
 
 
 def write_clustered(
@@ -22,12 +24,10 @@ def write_clustered(
     """Store ``rows`` as the table ``name``: partitioned by day, bucketed, and sorted by time.
 
     Joins and aggregations on the table's ``spread_by`` columns then need no shuffle. By default
-    there are enough buckets to keep the files of the busiest day at a handy size.
+    the number of buckets follows from the size of the busiest day.
     """
     dated = rows.select(*spec.columns, day_of(spec.time_column).alias("day"))
-    if buckets is None:
-        busiest = dated.groupBy("day").count().agg(F.max("count")).first()[0] or 0
-        buckets = max(2, math.ceil(busiest / ROWS_PER_BUCKET))
+    buckets = buckets or _bucket_count(dated)
     # This is the writer's own bucket number, so each bucket of a day becomes one sorted file.
     bucket = F.pmod(F.hash(*spec.spread_by), F.lit(buckets))
     (
@@ -40,6 +40,14 @@ def write_clustered(
     return rows.sparkSession.table(name)
 
 
+def _bucket_count(dated: DataFrame) -> int:
+    """Enough buckets that none holds more than half of a task's fair share of all rows."""
+    busiest, total = dated.groupBy("day").count().agg(F.max("count"), F.sum("count")).first()
+    half_share = (total or 0) / shuffle_width(dated.sparkSession) / 2
+    rows_per_bucket = min(max(half_share, _FEWEST_ROWS_PER_BUCKET), _MOST_ROWS_PER_BUCKET)
+    return max(2, math.ceil((busiest or 0) / rows_per_bucket))
+
+
 def age_tier(day: Column, as_of: date, months: int = 3, years: int = 2) -> Column:
     """'day' in the latest calendar ``months``, 'month' in the latest ``years``, else 'year'."""
     first_kept_day = F.add_months(F.lit(as_of.replace(day=1)), 1 - months)
@@ -72,7 +80,7 @@ def compact_by_age(
     earlier_periods = [date.fromisoformat(period) for period in archive.partitions()]
     expected = rows.count()
     tiered = rows.withColumn("tier", age_tier(day, as_of, months, years))
-    archive.replace(earlier_periods, tiered.withColumn("period_start", period_start))
+    archive.replace(earlier_periods, tiered.withColumn("period_start", period_start), Spread.EVENLY)
     stored = archive.read().count()
     if stored != expected:
         raise RuntimeError(f"{name} holds {stored} rows after compacting {expected}")

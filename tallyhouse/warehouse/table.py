@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from datetime import date
+from enum import Enum, auto
 from typing import NamedTuple, Self
 from urllib.parse import unquote
 
@@ -18,9 +19,12 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.calendar import day_of, is_one_of
 from tallyhouse.operators import merge
 from tallyhouse.operators.days import days_in
+from tallyhouse.operators.skew import spread_in_order
 
 # Up to this many days, a merge's tasks each write a file per day instead of shuffling once more.
 _FEW_DAYS = 2
+# Writing tiny days is all opening and closing of files, which is quicker with a few tasks.
+_SMALL_DAY_WRITERS = 8
 
 
 def sql_text(value: object) -> str:
@@ -28,6 +32,17 @@ def sql_text(value: object) -> str:
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+class Spread(Enum):
+    """How rows are dealt out to the tasks that write them."""
+
+    # A small partition gets one file, and adaptive execution splits a large one over many tasks.
+    BY_PARTITION = auto()
+    # Equal ranges of the sort order keep all tasks busy on few partitions, but need a sample.
+    EVENLY = auto()
+    # Rows that are already well spread need no shuffle.
+    AS_THEY_ARE = auto()
+
+
 class Written(NamedTuple):
     """The partitions that a write touched and the number of rows that it put there."""
 
@@ -73,19 +88,17 @@ class Table:
         return self.spark.table(self.name)
 
     def append(self, rows: DataFrame) -> Written:
-        return self._write(rows, overwrite=False, rebalance=True)
+        return self._write(rows, Spread.BY_PARTITION, overwrite=False)
 
-    def overwrite(self, rows: DataFrame, *, rebalance: bool = True) -> Written:
-        """Replace the partitions in which ``rows`` lie and leave all others alone.
+    def overwrite(self, rows: DataFrame, spread: Spread = Spread.BY_PARTITION) -> Written:
+        """Replace the partitions in which ``rows`` lie and leave all others alone."""
+        return self._write(rows, spread, overwrite=True)
 
-        Rebalancing gives a small partition one file and splits a large one over many tasks. It
-        costs a shuffle, which rows that are already well spread can do without.
-        """
-        return self._write(rows, overwrite=True, rebalance=rebalance)
-
-    def replace(self, partitions: Collection, rows: DataFrame) -> Written:
+    def replace(
+        self, partitions: Collection, rows: DataFrame, spread: Spread = Spread.BY_PARTITION
+    ) -> Written:
         """Like :meth:`overwrite`, but also empty those of ``partitions`` that get no rows."""
-        written = self.overwrite(rows)
+        written = self.overwrite(rows, spread)
         self.delete(set(partitions) - set(written.partitions))
         return written
 
@@ -101,7 +114,12 @@ class Table:
         folders = {row.partition.split("/")[0] for row in listed}
         return sorted(unquote(folder.removeprefix(f"{self._partition}=")) for folder in folders)
 
-    def _write(self, rows: DataFrame, overwrite: bool, rebalance: bool) -> Written:
+    def _deal_out(self, rows: DataFrame, spread: Spread) -> DataFrame:
+        if spread is Spread.EVENLY:
+            return spread_in_order(rows, self._partition, *self._sort_by)
+        return rows.hint("rebalance", self._partition) if spread is Spread.BY_PARTITION else rows
+
+    def _write(self, rows: DataFrame, spread: Spread, *, overwrite: bool) -> Written:
         absent = set(self._optional) - set(rows.columns)
         in_table_order = [
             f"CAST(NULL AS {column.dataType.simpleString()}) AS {column.name}"
@@ -109,9 +127,9 @@ class Table:
             else column.name
             for column in self.read().schema
         ]
-        rows, seen = rows.selectExpr(*in_table_order), Observation()
+        seen = Observation()
         (
-            (rows.hint("rebalance", self._partition) if rebalance else rows)
+            self._deal_out(rows.selectExpr(*in_table_order), spread)
             .observe(seen, F.collect_set(self._partition).alias("values"), F.count("*").alias("n"))
             .sortWithinPartitions(self._partition, *self._subpartitions, *self._sort_by)
             .write.insertInto(self.name, overwrite=overwrite)
@@ -122,13 +140,23 @@ class Table:
 
 
 class DayTable(Table):
-    """A table partitioned by the ``day`` of one of its times, and sorted by that time."""
+    """A table partitioned by the ``day`` of one of its times, and sorted by that time.
+
+    A table has ``small_days`` if their size doesn't depend on traffic, as with rates or totals.
+    """
 
     def __init__(
-        self, spark: SparkSession, name: str, time_column: str, optional: Collection[str] = ()
+        self,
+        spark: SparkSession,
+        name: str,
+        time_column: str,
+        optional: Collection[str] = (),
+        *,
+        small_days: bool = False,
     ):
         super().__init__(spark, name, "day", [time_column], optional)
         self.time_column = time_column
+        self._small_days = small_days
 
     def create(self, columns: str) -> Self:
         return super().create(f"{columns}, day date")
@@ -162,11 +190,17 @@ class DayTable(Table):
         if not days:
             return Written([], 0)
         merged = merge.upsert(self.read_days(days).drop("day"), rows.drop("day"), key, version)
-        return self.overwrite(merged, rebalance=len(days) > _FEW_DAYS)
+        spread = Spread.EVENLY if len(days) > _FEW_DAYS else Spread.AS_THEY_ARE
+        return self.overwrite(merged, spread)
+
+    def _deal_out(self, rows: DataFrame, spread: Spread) -> DataFrame:
+        if self._small_days:
+            return rows.repartition(_SMALL_DAY_WRITERS, "day")
+        return super()._deal_out(rows, spread)
 
-    def _write(self, rows: DataFrame, overwrite: bool, rebalance: bool) -> Written:
+    def _write(self, rows: DataFrame, spread: Spread, *, overwrite: bool) -> Written:
         dated = rows.withColumn("day", day_of(self.time_column))
-        return super()._write(dated, overwrite, rebalance)
+        return super()._write(dated, spread, overwrite=overwrite)
 
 
 class Journal(DayTable):
