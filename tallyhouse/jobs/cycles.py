@@ -13,7 +13,13 @@ from tallyhouse.functions.calendar import DayRange
 from tallyhouse.jobs.batches import upsert_batch
 from tallyhouse.jobs.files import load_files
 from tallyhouse.jobs.imports import ImportAudit, Source, import_days
-from tallyhouse.jobs.mart import MART_LAG, CheckedDays, refresh_days, refresh_previous_day
+from tallyhouse.jobs.mart import (
+    MART_LAG,
+    CheckedDays,
+    refresh_days,
+    refresh_previous_day,
+    refresh_range,
+)
 from tallyhouse.operators.days import days_in
 from tallyhouse.reports.rates import quoted_in
 from tallyhouse.schemas import CURRENCIES, TableSpec
@@ -52,14 +58,9 @@ def run_day(
 def backfill(
     warehouse: Warehouse, source: Source, extracts: Extracts, days: DayRange
 ) -> CheckedDays:
-    """Import ``days``, then rebuild the mart from the day before them to their end.
-
-    Days that the mart holds but staging no longer supports are emptied.
-    """
+    """Import ``days``, then rebuild the mart from the day before them to their end."""
     import_both(warehouse, source, extracts, days)
-    rebuilt = DayRange(days.first - MART_LAG, days.last)
-    known = {*warehouse.transactions.days(), *warehouse.mart.days()}
-    return refresh_days(warehouse, [day for day in known if day in rebuilt])
+    return refresh_range(warehouse, DayRange(days.first - MART_LAG, days.last))
 
 
 def files_to_mart(

@@ -6,6 +6,7 @@ ascending order. Every step replaces its own earlier output, so any of them may
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection, Iterator, Mapping
 from dataclasses import asdict, dataclass
 from datetime import date, timedelta
@@ -25,6 +26,8 @@ from tallyhouse.sources.extracts import Extracts
 from tallyhouse.warehouse.catalog import StagingTable
 from tallyhouse.warehouse.table import Spread, Written
 
+logger = logging.getLogger(__name__)
+
 
 class Source(Protocol):
     """Where days are imported from: a ``Database``, or a folder of ``Snapshots``."""
@@ -191,3 +194,5 @@ def _finish(staging: StagingTable, audits: list[ImportAudit]) -> None:
     """Drop the days' batches, then log them. The log comes last, as it marks a day as finished."""
     staging.batches.delete([audit.logical_date for audit in audits])
     staging.imports.add([asdict(audit) for audit in audits])
+    for audit in audits:
+        logger.info("%s", audit)

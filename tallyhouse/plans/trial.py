@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
@@ -20,6 +21,8 @@ from tallyhouse.streaming.job import StreamJob
 from tallyhouse.streaming.replay import replay
 from tallyhouse.warehouse.catalog import Warehouse
 
+logger = logging.getLogger(__name__)
+
 # The first logical date of the warehouse, and the one on which plans run unless told otherwise.
 START_DATE = date(2022, 10, 1)
 LOGICAL_DATE = date(2022, 12, 31)
@@ -36,6 +39,7 @@ class Trial:
         self.extracts = Extracts(spark, f"{self.folder}/extracts")
         self.warehouse = Warehouse(spark, unique_name("stg"), unique_name("cdm"))
         self.warehouse.initialise(self.folder, lineage=lineage)
+        logger.info("the trial's tables, quarantines and logs are kept in %s", self.folder)
 
     def with_staged(self, *specs: TableSpec) -> Trial:
         """Fill these staging tables from their snapshots."""

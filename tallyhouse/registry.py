@@ -1,4 +1,4 @@
-"""The reports, streams and plans that can be run by name."""
+"""The reports, audits, models, streams and plans that can be run by name."""
 
 from __future__ import annotations
 
@@ -6,14 +6,18 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import plans
-from tallyhouse.models import anomalies
+from tallyhouse.functions.calendar import DayRange
+from tallyhouse.models import anomalies, forecast, risk, segments, settlement
 from tallyhouse.network import communities, components, rank, trails
 from tallyhouse.reports import (
     accounts,
+    audits,
     chargebacks,
     conversion,
     dashboards,
@@ -23,7 +27,7 @@ from tallyhouse.reports import (
     rates,
     statements,
 )
-from tallyhouse.schemas import CURRENCIES, TRANSACTIONS
+from tallyhouse.schemas import CURRENCIES, TRANSACTIONS, TableSpec
 from tallyhouse.sources.feeds import ParquetFeed
 from tallyhouse.sources.landing import LandingFolder
 from tallyhouse.streaming import figures, overdue, refunds, sessions, staging
@@ -32,60 +36,86 @@ from tallyhouse.warehouse.catalog import Warehouse
 
 # Analyses whose only inputs are stored tables, which they name in their parameters.
 REPORTS: dict[str, Callable[..., DataFrame]] = {
-    report.__name__: report
-    for report in (
-        metrics.global_metrics,
-        metrics.validate_mart_days,
-        metrics.eligible_transactions,
-        metrics.eligibility_funnel,
-        conversion.convert_to_dollars,
-        conversion.convert_at_last_known_rate,
-        conversion.turnover_in_every_quote,
-        conversion.default_rate_exposure,
-        rates.daily_rate_calendar,
-        rates.rate_consistency,
-        rates.cross_rates,
-        dashboards.rollup,
-        dashboards.trends,
-        dashboards.country_type_breakdown,
-        chargebacks.charged_back_operations,
-        chargebacks.chargeback_flags,
-        chargebacks.chargeback_restatements,
-        chargebacks.chargeback_rates,
-        lifecycle.current_status,
-        lifecycle.status_intervals,
-        lifecycle.status_transitions,
-        lifecycle.settlement_times,
-        lifecycle.open_operations_daily,
-        lifecycle.history_faults,
-        accounts.rolling_active_accounts,
-        accounts.retention,
-        accounts.top_accounts,
-        statements.running_totals,
-        statements.velocity,
-        statements.repeated_payments,
-        estimates.approximate_metrics,
-        estimates.amount_quantiles,
-        estimates.heavy_accounts,
-        components.account_components,
-        communities.account_communities,
-        rank.account_rank,
-        trails.trace_charged_back_funds,
-        anomalies.unusual_payments,
-    )
+    "global_metrics": metrics.global_metrics,
+    "global_metrics_net": partial(metrics.global_metrics, chargebacks="exclude"),
+    "global_metrics_fanout": partial(metrics.global_metrics, chargebacks="fanout"),
+    "global_metrics_in_dollars": partial(metrics.global_metrics, minor_digits=2),
+    "validate_mart_days": metrics.validate_mart_days,
+    "eligible_transactions": metrics.eligible_transactions,
+    "eligibility_funnel": metrics.eligibility_funnel,
+    "convert_to_dollars": conversion.convert_to_dollars,
+    "convert_at_last_known_rate": conversion.convert_at_last_known_rate,
+    "turnover_in_every_quote": conversion.turnover_in_every_quote,
+    "default_rate_exposure": conversion.default_rate_exposure,
+    "daily_rate_calendar": rates.daily_rate_calendar,
+    "rate_consistency": rates.rate_consistency,
+    "cross_rates_to_dollar": rates.cross_rates,
+    "dashboard_rollup": dashboards.rollup,
+    "dashboard_trends": dashboards.trends,
+    "country_type_breakdown": dashboards.country_type_breakdown,
+    "charged_back_operations": chargebacks.charged_back_operations,
+    "chargeback_flags": chargebacks.chargeback_flags,
+    "chargeback_restatements": chargebacks.chargeback_restatements,
+    "chargeback_rates": chargebacks.chargeback_rates,
+    "operation_current_status": lifecycle.current_status,
+    "status_intervals": lifecycle.status_intervals,
+    "status_transitions": lifecycle.status_transitions,
+    "settlement_times": lifecycle.settlement_times,
+    "open_operations_daily": lifecycle.open_operations_daily,
+    "operation_history_faults": lifecycle.history_faults,
+    "rolling_active_accounts": accounts.rolling_active_accounts,
+    "account_retention": accounts.retention,
+    "top_accounts": accounts.top_accounts,
+    "account_running_totals": statements.running_totals,
+    "account_velocity": statements.velocity,
+    "repeated_payments": statements.repeated_payments,
+    "approx_global_metrics": estimates.approximate_metrics,
+    "approx_amount_quantiles": estimates.amount_quantiles,
+    "heavy_accounts": estimates.heavy_accounts,
+    "account_components": components.account_components,
+    "account_communities": communities.account_communities,
+    "account_rank": rank.account_rank,
+    "trace_charged_back_funds": trails.trace_charged_back_funds,
+    "unusual_payments": anomalies.unusual_payments,
 }
 
-STREAMS = (
-    "files",
-    "batches",
-    "dedup",
-    "metrics",
-    "windows",
-    "rates",
-    "overdue",
-    "refunds",
-    "sessions",
-)
+# Each takes the source's rows, the staged rows and their spec.
+SOURCE_AUDITS: dict[str, Callable[[DataFrame, DataFrame, TableSpec], DataFrame]] = {
+    "rejections": lambda source, _, spec: audits.import_rejections(source, spec),
+    "keys": audits.key_violations,
+    "reconcile": audits.reconcile,
+}
+
+# Each takes the staged transactions and a batch of them.
+BATCH_AUDITS: dict[str, Callable[[DataFrame, DataFrame], DataFrame]] = {
+    "matches": audits.merge_match_audit,
+    "changes": partial(audits.change_log, spec=TRANSACTIONS),
+    "lateness": lambda _, batch: audits.late_rows(batch, TRANSACTIONS),
+}
+
+# Each takes the staged transactions, the first day not to learn from, and a folder for the model.
+MODELS: dict[str, Callable[[DataFrame, date, str], DataFrame]] = {
+    "chargeback_risk": risk.chargeback_risk,
+    "block_risk": lambda rows, cutoff, folder: risk.block_risk(rows, rows, cutoff, folder),
+    "settlement_time_estimate": settlement.settlement_time_estimate,
+    "volume_forecast": lambda rows, cutoff, _: forecast.volume_forecast(rows, cutoff),
+    "account_segments": lambda rows, cutoff, folder: segments.account_segments(
+        rows.where(~DayRange(cutoff).covers("transaction_dt")), folder
+    ),
+}
+
+# Each takes its feed and the warehouse.
+STREAMS: dict[str, Callable[[DataFrame, Warehouse], StreamJob]] = {
+    "files": lambda feed, into: staging.load_files(feed, into.transactions),
+    "batches": lambda feed, into: staging.upsert_batches(feed, into.transactions),
+    "dedup": lambda feed, into: staging.drop_copies(feed, into.transactions),
+    "metrics": lambda feed, into: figures.live_metrics(feed, into.currencies.read(), into),
+    "rates": lambda feed, into: figures.revalue_totals(feed, into.transactions.read(), into),
+    "windows": figures.status_windows,
+    "overdue": overdue.watch_deadlines,
+    "refunds": refunds.match_refunds,
+    "sessions": sessions.track_sessions,
+}
 
 
 def run_report(name: str, warehouse: Warehouse) -> DataFrame:
@@ -101,23 +131,13 @@ def run_report(name: str, warehouse: Warehouse) -> DataFrame:
 
 
 def stream_job(name: str, folder: str, warehouse: Warehouse) -> StreamJob:
-    """One of ``STREAMS``, fed by the files that arrive in ``folder``."""
-    spark, transactions = warehouse.spark, warehouse.transactions
+    """One of ``STREAMS``, fed by what arrives in ``folder``: CSV for 'files', else Parquet."""
     if name == "files":
-        return staging.load_files(LandingFolder(spark, TRANSACTIONS, folder).stream(), transactions)
-    schemas = {"batches": TRANSACTIONS.batch_schema, "rates": CURRENCIES.batch_schema}
-    feed = ParquetFeed(spark, schemas.get(name, TRANSACTIONS.schema), folder).stream()
-    builders = {
-        "batches": lambda: staging.upsert_batches(feed, transactions),
-        "dedup": lambda: staging.drop_copies(feed, transactions),
-        "metrics": lambda: figures.live_metrics(feed, warehouse.currencies.read(), warehouse),
-        "windows": lambda: figures.status_windows(feed, warehouse),
-        "rates": lambda: figures.revalue_totals(feed, transactions.read(), warehouse),
-        "overdue": lambda: overdue.watch_deadlines(feed, warehouse),
-        "refunds": lambda: refunds.match_refunds(feed, warehouse),
-        "sessions": lambda: sessions.track_sessions(feed, warehouse),
-    }
-    return builders[name]()
+        feed = LandingFolder(warehouse.spark, TRANSACTIONS, folder)
+    else:
+        schemas = {"batches": TRANSACTIONS.batch_schema, "rates": CURRENCIES.batch_schema}
+        feed = ParquetFeed(warehouse.spark, schemas.get(name, TRANSACTIONS.schema), folder)
+    return STREAMS[name](feed.stream(), warehouse)
 
 
 def all_plans() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

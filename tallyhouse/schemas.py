@@ -110,6 +110,8 @@ CURRENCIES = TableSpec(
     small_days=True,
 )
 
+STAGED_TABLES = {spec.name: spec for spec in (TRANSACTIONS, CURRENCIES)}
+
 GLOBAL_METRICS = TableSpec(
     name="global_metrics",
     schema=_schema(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from datetime import date
 
@@ -12,6 +13,8 @@ from tallyhouse.schemas import CURRENCIES, GLOBAL_METRICS, TRANSACTIONS, TableSp
 from tallyhouse.session import small_frame
 from tallyhouse.warehouse.table import DayTable, Journal, Table, Written, sql_text
 
+logger = logging.getLogger(__name__)
+
 # Optional staging columns that say where a row came from and what the last merge did to it.
 LINEAGE_TYPES = {"file_name": "string", "load_id": "bigint", "action": "string"}
 
@@ -96,6 +99,7 @@ class StagingTable(DayTable):
             "rows_after": untouched + rewritten.rows,
         }
         self.loads.add([entry])
+        logger.info("%s: %s", self.name, entry)
 
 
 class Warehouse:

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tallyhouse.operators.skew import BROADCAST_ROWS_SETTING, HOT_KEY_ROWS_SETTING
-from tallyhouse.scratch import unique_name
+from tallyhouse.scratch import SHARED_FOLDER_SETTING, unique_name
 from tallyhouse.session import local_session
+from tallyhouse.sources.database import Database, private_database
 from tallyhouse.sources.extracts import Extracts
 from tallyhouse.warehouse.catalog import Warehouse
 from tests.awkward import write_awkward_snapshots, write_snapshots
@@ -18,9 +19,12 @@ def spark(tmp_path_factory) -> SparkSession:
     return local_session(
         cores=4,
         settings={
+            # A failed task is tried once more, as it would be on a cluster.
+            "spark.master": "local[4,2]",
             "spark.driver.memory": "4g",
             # Short jobs end before the optimising compiler would pay off.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # A zone with daylight saving time exposes any result that depends on the session's.
             "spark.sql.session.timeZone": "America/New_York",
@@ -67,3 +71,9 @@ def warehouse(spark, tmp_path) -> Warehouse:
 @pytest.fixture
 def extracts(spark, tmp_path) -> Extracts:
     return Extracts(spark, str(tmp_path / "extracts"))
+
+
+@pytest.fixture
+def database(spark) -> Iterator[Database]:
+    with private_database(spark) as empty:
+        yield empty

@@ -1,5 +1,7 @@
 """Short ways to write rows in tests and to look at results."""
 
+import io
+from contextlib import redirect_stdout
 from datetime import datetime
 from decimal import Decimal
 
@@ -71,6 +73,12 @@ def listed(rows: DataFrame, *columns: str) -> list:
     return [row[0] for row in found] if len(columns) == 1 else found
 
 
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def files_of(table: Table, day: str) -> list[str]:
     """The files of one day. Every write makes new names, so equal lists mean it was left alone."""
     return sorted(path for path in table.read().inputFiles() if f"day={day}" in path)
