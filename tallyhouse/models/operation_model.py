@@ -70,7 +70,7 @@ def train(
             stages = [_with_columns({"prediction": f"CAST({labels['lowest'] or 0} AS double)"})]
         else:
             regression = GeneralizedLinearRegression(
-                family=family, weightCol="weight", regParam=_RIDGE_PENALTY, tol=1e-3
+                family=family, weightCol="weight", regParam=_RIDGE_PENALTY, tol=0.01
             )
             stages = [describe, encode, regression.fit(encoded)]
         PipelineModel(stages).save(f"{folder}/model")

@@ -45,7 +45,8 @@ def account_segments(transactions: DataFrame, model_folder: str, segments: int =
         SQLTransformer(statement=logarithms),
         VectorAssembler(inputCols=traits, outputCol="traits"),
         StandardScaler(inputCol="traits", outputCol="features", withMean=True),
-        KMeans(k=segments, predictionCol="segment", maxIter=30, tol=0.01, seed=0),
+        # The default solver fails if there are fewer distinct profiles than segments.
+        KMeans(k=segments, predictionCol="segment", maxIter=30, tol=0.01, seed=0, solver="row"),
     ]
     model = Pipeline(stages=stages).fit(profiles)
     model.save(f"{model_folder}/model")

@@ -56,13 +56,16 @@ def roll_up_account_sketches(sketches: DataFrame) -> DataFrame:
         "month": month_start("day"),
         "all": F.lit(None).cast("date"),
     }
+    # A lone sketch is read by a formula that depends on the order of its rows. Once merged, if only
+    # with itself, it is read by one that doesn't, so repeating or reordering days changes nothing.
+    merged = F.hll_union(F.hll_union_agg("sketch"), F.hll_union_agg("sketch"))
     return (
         sketches.withColumns(grains)
         .unpivot(["day", "currency_code", "sketch"], list(grains), "grain", "period_start")
         .groupBy("grain", "period_start", "currency_code")
         .agg(
             F.count_distinct("day").alias("active_days"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("est_accounts"),
+            F.hll_sketch_estimate(merged).alias("est_accounts"),
         )
     )
 

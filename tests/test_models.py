@@ -172,9 +172,11 @@ def test_segments_are_tight_and_the_stored_model_finds_them_again(data, tmp_path
     assert listed(segments.assign_segments(result.drop("segment"), str(tmp_path))) == listed(result)
 
 
-def test_equal_accounts_share_a_segment(spark, tmp_path):
-    rows = transactions(*[tx(str(n), "2022-10-01", sender=n) for n in range(1, 9)])
-    assert len(set(listed(segments.account_segments(rows, str(tmp_path)), "segment"))) == 1
+@pytest.mark.parametrize("hours", [[1], [1] * 8, [1, 9, 1, 9]])
+def test_equal_accounts_share_a_segment_even_if_few_kinds_exist(spark, tmp_path, hours):
+    rows = [tx("a", f"2022-10-0{n} 0{hour}:00", sender=n) for n, hour in enumerate(hours, start=1)]
+    found = segments.account_segments(transactions(*rows), str(tmp_path))
+    assert len(set(listed(found, "night_share", "segment"))) == len(set(hours))
 
 
 def test_planted_oddities_score_highest_and_for_the_right_reason(spark):
