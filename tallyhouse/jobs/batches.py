@@ -75,7 +75,7 @@ def merge_corrections(staging: StagingTable, batch: DataFrame, load: str = "merg
         rewritten = merged.unionByName(added, allowMissingColumns=True)
         written, _ = run_together(
             staging.spark,
-            lambda: staging.overwrite(rewritten, Spread.EVENLY),
+            lambda: staging.overwrite(rewritten, Spread.IN_ORDER),
             lambda: staging.set_aside(load, refused),
         )
     faults = key_faults(staging.read_days(written.partitions), spec)

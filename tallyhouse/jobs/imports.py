@@ -131,16 +131,24 @@ def merge_extracts(
     with Scratch(spark) as scratch:
         screened = screen(batch, spec, "logical_date", scratch)
         by_load = screened.rejected.withColumn("load", F.col("logical_date").cast("string"))
-        tallies, _ = run_together(
+        audits, _ = run_together(
             spark,
-            lambda: _tally(batch, screened, staging),
+            lambda: _upsert(staging, batch, screened, before),
             lambda: staging.quarantine.replace([day.isoformat() for day in days], by_load),
         )
-        staging.upsert(screened.accepted.drop("copies"), spec.key, "logical_date", screened.days)
+    return audits
+
+
+def _upsert(
+    staging: StagingTable, batch: DataFrame, screened: Screened, before: Mapping[date, int]
+) -> list[ImportAudit]:
+    """Upsert the accepted rows of a batch and account for all of its rows."""
+    spec, tallies = staging.spec, _tally(staging, batch, screened)
+    staging.upsert(screened.accepted.drop("copies"), spec.key, "logical_date", screened.days)
     return _audits(spec.name, tallies, before, {**before, **staging.rows_per_day(screened.days)})
 
 
-def _tally(batch: DataFrame, screened: Screened, staging: StagingTable) -> list[Row]:
+def _tally(staging: StagingTable, batch: DataFrame, screened: Screened) -> list[Row]:
     """Per logical date: its rows, accepted rows and keys, and new keys carried past midnight."""
     time = F.col(staging.time_column)
     at_midnight = staging.read_days(screened.days).where(time == midnight("day"))

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.payments import RECEIVER, SENDER, payments
 from tallyhouse.operators.skew import SALT, HotKeys, salted_join
 from tallyhouse.scratch import Scratch
-from tallyhouse.session import shuffle_width
+from tallyhouse.session import default_settings, shuffle_width
 
 # Storing every few steps keeps plans short and bounds what a lost executor can undo.
 _STEPS_BETWEEN_COPIES = 7
+# All steps then run the same generated classes, which are compiled and warmed up only once.
+_SHARED_CODE = {"spark.sql.codegen.useIdInClassName": "false"}
 
 
 def transfers(transactions: DataFrame) -> DataFrame:
@@ -67,8 +69,9 @@ def iterate(
     state: DataFrame, step: Callable[[DataFrame, int], DataFrame], times: int, scratch: Scratch
 ) -> DataFrame:
     """Apply ``step`` to the state and the step's number, and return the stored final state."""
-    for number in range(1, times + 1):
-        state = step(state, number)
-        if number % _STEPS_BETWEEN_COPIES == 0 or number == times:
-            state = scratch.keep(state)
+    with default_settings(state.sparkSession, _SHARED_CODE):
+        for number in range(1, times + 1):
+            state = step(state, number)
+            if number % _STEPS_BETWEEN_COPIES == 0 or number == times:
+                state = scratch.keep(state)
     return state

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -44,6 +45,24 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     return build_session({**SINGLE_MACHINE_SETTINGS, **sized, **(settings or {})})
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for a ``with`` block, those of ``settings`` that the session doesn't make itself."""
+    lent = [name for name in settings if spark.conf.get(name, None) is None]
+    try:
+        for name in lent:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in lent:
+            spark.conf.unset(name)
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the session's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

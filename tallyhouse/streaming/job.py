@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.scratch import Scratch
+from tallyhouse.session import default_settings
 
 # State that grows with the number of operations belongs on disk, not in the executors' heaps.
 _LARGE_STATE_SETTINGS = {
@@ -55,17 +56,10 @@ class StreamJob:
             .option("checkpointLocation", checkpoint)
             .trigger(**trigger)
         )
-        # A query copies the session's settings as it starts. The caller's own choices stand.
-        conf = self.changes.sparkSession.conf
-        wanted = _LARGE_STATE_SETTINGS if self.large_state else {}
-        lent = [name for name in wanted if conf.get(name, None) is None]
-        try:
-            for name in lent:
-                conf.set(name, wanted[name])
+        # A query copies the session's settings as it starts.
+        settings = _LARGE_STATE_SETTINGS if self.large_state else {}
+        with default_settings(self.changes.sparkSession, settings):
             return writer.start()
-        finally:
-            for name in lent:
-                conf.unset(name)
 
     def _apply_stored_copy(self, delivery: DataFrame, number: int) -> None:
         spark = self.changes.sparkSession

@@ -75,12 +75,13 @@ def compact_by_age(
         .when(tier == "month", F.trunc(day, "month"))
         .otherwise(day)
     )
-    archive = Table(rows.sparkSession, name, "period_start", sort_by=[spec.time_column])
+    archive = Table(rows.sparkSession, name, "period_start", order=[spec.time_column])
     archive.create(f"{spec.schema.toDDL()}, tier string, period_start date")
     earlier_periods = [date.fromisoformat(period) for period in archive.partitions()]
     expected = rows.count()
     tiered = rows.withColumn("tier", age_tier(day, as_of, months, years))
-    archive.replace(earlier_periods, tiered.withColumn("period_start", period_start), Spread.EVENLY)
+    placed = tiered.withColumn("period_start", period_start)
+    archive.replace(earlier_periods, placed, Spread.IN_ORDER)
     stored = archive.read().count()
     if stored != expected:
         raise RuntimeError(f"{name} holds {stored} rows after compacting {expected}")

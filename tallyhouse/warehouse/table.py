@@ -37,8 +37,8 @@ class Spread(Enum):
 
     # A small partition gets one file, and adaptive execution splits a large one over many tasks.
     BY_PARTITION = auto()
-    # Equal ranges of the sort order keep all tasks busy on few partitions, but need a sample.
-    EVENLY = auto()
+    # Equal, sorted ranges of the table's order keep all tasks busy even on few partitions.
+    IN_ORDER = auto()
     # Rows that are already well spread need no shuffle.
     AS_THEY_ARE = auto()
 
@@ -65,13 +65,13 @@ class Table:
         spark: SparkSession,
         name: str,
         partition: str,
-        sort_by: Sequence[str] = (),
+        order: Sequence[str] = (),
         optional: Collection[str] = (),
     ):
         self.spark = spark
         self.name = name
         self._partition = partition
-        self._sort_by = sort_by
+        self._order = order
         self._optional = optional
 
     def create(self, columns: str) -> Self:
@@ -79,7 +79,8 @@ class Table:
         # As a table option the overwrite mode holds for every writer, whatever its session says.
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet"
-            " OPTIONS (partitionOverwriteMode 'dynamic', compression 'zstd')"
+            " OPTIONS (partitionOverwriteMode 'dynamic', compression 'zstd',"
+            " 'parquet.compression.codec.zstd.level' '1')"
             f" PARTITIONED BY ({', '.join([self._partition, *self._subpartitions])})"
         )
         return self
@@ -115,8 +116,9 @@ class Table:
         return sorted(unquote(folder.removeprefix(f"{self._partition}=")) for folder in folders)
 
     def _deal_out(self, rows: DataFrame, spread: Spread) -> DataFrame:
-        if spread is Spread.EVENLY:
-            return spread_in_order(rows, self._partition, *self._sort_by)
+        if spread is Spread.IN_ORDER:
+            order = [self._partition, *self._subpartitions, *self._order]
+            return spread_in_order(rows, *order).sortWithinPartitions(*order)
         return rows.hint("rebalance", self._partition) if spread is Spread.BY_PARTITION else rows
 
     def _write(self, rows: DataFrame, spread: Spread, *, overwrite: bool) -> Written:
@@ -131,7 +133,6 @@ class Table:
         (
             self._deal_out(rows.selectExpr(*in_table_order), spread)
             .observe(seen, F.collect_set(self._partition).alias("values"), F.count("*").alias("n"))
-            .sortWithinPartitions(self._partition, *self._subpartitions, *self._sort_by)
             .write.insertInto(self.name, overwrite=overwrite)
         )
         # A stream writes through its own copy of the session, which leaves this one's cache stale.
@@ -140,7 +141,7 @@ class Table:
 
 
 class DayTable(Table):
-    """A table partitioned by the ``day`` of one of its times, and sorted by that time.
+    """A table partitioned by the ``day`` of one of its times, which is also its order.
 
     A table has ``small_days`` if their size doesn't depend on traffic, as with rates or totals.
     """
@@ -190,7 +191,7 @@ class DayTable(Table):
         if not days:
             return Written([], 0)
         merged = merge.upsert(self.read_days(days).drop("day"), rows.drop("day"), key, version)
-        spread = Spread.EVENLY if len(days) > _FEW_DAYS else Spread.AS_THEY_ARE
+        spread = Spread.IN_ORDER if len(days) > _FEW_DAYS else Spread.AS_THEY_ARE
         return self.overwrite(merged, spread)
 
     def _deal_out(self, rows: DataFrame, spread: Spread) -> DataFrame:

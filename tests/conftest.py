@@ -8,7 +8,8 @@ from pyspark.sql import SparkSession
 from tallyhouse.operators.skew import BROADCAST_ROWS_SETTING, HOT_KEY_ROWS_SETTING
 from tallyhouse.scratch import SHARED_FOLDER_SETTING, unique_name
 from tallyhouse.session import local_session
-from tallyhouse.sources.database import Database, private_database
+from tallyhouse.sources.database import Database
+from tallyhouse.sources.embedded import private_database
 from tallyhouse.sources.extracts import Extracts
 from tallyhouse.warehouse.catalog import Warehouse
 from tests.awkward import write_awkward_snapshots, write_snapshots

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.scratch import SHARED_FOLDER_SETTING, Scratch, shared_folder
-from tallyhouse.session import run_together
+from tallyhouse.session import default_settings, run_together
 
 
 def test_copies_lie_in_the_shared_folder_and_only_they_are_removed(spark):
@@ -28,6 +28,13 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_default_settings_yield_to_the_sessions_own_and_are_taken_back(spark):
+    own, other = "spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"
+    with default_settings(spark, {own: "99", other: "5"}):
+        assert (spark.conf.get(own), spark.conf.get(other)) == ("4", "5")
+    assert (spark.conf.get(own), spark.conf.get(other, None)) == ("4", None)
+
+
 def test_a_failed_step_is_raised_only_after_the_others_have_ended(spark):
     counts = []
     with pytest.raises(ZeroDivisionError):
