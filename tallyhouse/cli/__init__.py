@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import logging
+from argparse import Namespace
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.cli import commands
 from tallyhouse.cli.arguments import build_parser
-from tallyhouse.cli.commands import list_names
 from tallyhouse.jobs.mart import CheckedDays
 from tallyhouse.session import build_session, local_session
 from tallyhouse.warehouse.catalog import Warehouse
@@ -22,20 +23,21 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
-    if options.command is list_names:
-        list_names()
+    if options.command is commands.list_names:
+        commands.list_names()
         return 0
-    warehouse = Warehouse(spark or _start_session(options.cores), options.staging, options.mart)
+    warehouse = Warehouse(spark or _start_session(options), options.staging, options.mart)
     outcome = options.command(warehouse, options)
     if isinstance(outcome, DataFrame):
         _deliver(outcome, options.output)
     return DAYS_REFUSED if isinstance(outcome, CheckedDays) and outcome.refused else 0
 
 
-def _start_session(cores: int | None) -> SparkSession:
-    # Tables must outlive the process, which Spark's default in-memory catalog doesn't allow.
-    settings = {"spark.sql.catalogImplementation": "hive"}
-    return local_session(cores, settings) if cores else build_session(settings)
+def _start_session(options: Namespace) -> SparkSession:
+    # The warehouse's tables must outlive the process, and a plan's must stay out of the metastore.
+    catalog = "in-memory" if options.command is commands.plan else "hive"
+    settings = {"spark.sql.catalogImplementation": catalog}
+    return local_session(options.cores, settings) if options.cores else build_session(settings)
 
 
 def _deliver(rows: DataFrame, output: str | None) -> None:

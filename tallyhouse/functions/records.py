@@ -1,8 +1,9 @@
 """Strict parsing of CSV lines.
 
 Spark's CSV parser is forgiving: it accepts stray quotes, digits of any script and many ways of
-writing a date. A load must not guess, so each line is first held against a pattern made from the
-table's schema, and only a line that fits is parsed.
+writing a date, and ``from_csv`` lets a line with U+FFFF spill into the next row. A load must not
+guess, so each line is held against a pattern made from the table's declared schema, and only a
+line that fits is split and cast to that schema.
 """
 
 from __future__ import annotations
@@ -13,10 +14,7 @@ from pyspark.sql.types import DataType, StringType, StructType
 
 from tallyhouse.schemas import TableSpec
 
-# RFC 4180 doubles a quote inside a quoted field; Spark would expect a backslash.
-RFC_4180 = {"quote": '"', "escape": '"'}
-
-# How a value of each type is written. Possessive quantifiers keep long text off the stack.
+# How RFC 4180 text and other values are written. Possessive quantifiers spare the stack.
 _TEXT_PATTERN = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _VALUE_PATTERNS = {
     "integer": r"[+-]?[0-9]+",
@@ -51,19 +49,35 @@ def parse_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
     """
     passed_on = [name for name in lines.columns if name != "line_text"]
     line = F.col("line_text")
-    all_text = ", ".join(f"{name} string" for name in spec.columns)
-    fields = F.from_csv(F.when(line.rlike(record_pattern(spec.schema)), line), all_text, RFC_4180)
-    # Behind a generator the line is parsed once. A later filter would else repeat it per field.
-    typed = lines.withColumn("fields", F.explode(F.array(fields))).withColumns(
-        {each.name: F.col("fields")[each.name].try_cast(each.dataType) for each in spec.schema}
-    )
+    cells = F.when(line.rlike(record_pattern(spec.schema)), _split_record(line))
+    texts = [_text_of(F.col("cells")[place]).alias(name) for place, name in enumerate(spec.columns)]
+    values = {each.name: F.col("texts")[each.name].try_cast(each.dataType) for each in spec.schema}
     # A field that fits the pattern can still overflow its type or name a day that doesn't exist.
-    well_formed = F.col("fields").isNotNull()
+    well_formed = F.col("cells").isNotNull()
     for name in spec.columns:
         if name not in spec.text_columns:
-            well_formed &= F.col(name).isNotNull() | F.col("fields")[name].isNull()
-    return typed.withColumn("well_formed", well_formed).select(
-        *passed_on,
+            well_formed &= F.col(name).isNotNull() | F.col("texts")[name].isNull()
+    parsed = F.struct(
         *[F.when(F.col("well_formed"), F.col(name)).alias(name) for name in spec.columns],
         F.when(~F.col("well_formed"), line).alias("bad_line"),
     )
+    # A generator keeps later filters out of these steps, each of which they would else repeat.
+    return (
+        lines.withColumn("cells", cells)
+        .withColumn("texts", F.struct(*texts))
+        .withColumns(values)
+        .withColumn("well_formed", well_formed)
+        .select(*passed_on, F.inline(F.array(parsed)))
+    )
+
+
+def _split_record(line: Column) -> Column:
+    """The fields of a sound record, still in their quotes. Most lines have none."""
+    by_pattern = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_TEXT_PATTERN}),"))
+    return F.when(line.contains('"'), by_pattern).otherwise(F.split(line, ","))
+
+
+def _text_of(cell: Column) -> Column:
+    """A field without its outer quotes and with inner ones single again; null if it is empty."""
+    unquoted = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
+    return F.when(cell.isin("", '""'), None).when(cell.startswith('"'), unquoted).otherwise(cell)

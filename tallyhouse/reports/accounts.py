@@ -5,6 +5,8 @@ Windows here run over an account's distinct days or weeks, which the calendar bo
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from tallyhouse.functions.calendar import month_start, week_start
 from tallyhouse.functions.money import exact
 from tallyhouse.functions.payments import SENDER, payments
 from tallyhouse.operators.events import tally_events
+from tallyhouse.operators.skew import join_small
+from tallyhouse.scratch import checkpoint
 
 
 def rolling_active_accounts(transactions: DataFrame) -> DataFrame:
@@ -68,8 +72,7 @@ def retention(transactions: DataFrame) -> DataFrame:
 def top_accounts(transactions: DataFrame, places: int = 10) -> DataFrame:
     """The largest senders of each month and currency, with their share of its gross volume.
 
-    The limit directly follows the ranking, so each task keeps only its own leaders and no month's
-    accounts ever meet in one place. For the same reason the totals are not a window.
+    The leaders are found from sums alone, so only their operations have to be told apart.
     """
     group = ["month_start", "currency_code"]
     paid = (
@@ -77,20 +80,25 @@ def top_accounts(transactions: DataFrame, places: int = 10) -> DataFrame:
         .where(F.col("amount").isNotNull() & F.col("currency_code").isNotNull())
         .withColumn("month_start", month_start("day"))
     )
-    gross = F.sum(F.abs(exact("amount"))).cast("decimal(38,0)")
-    ranking = Window.partitionBy(*group).orderBy(F.desc("gross_amount"), SENDER)
-    leaders = (
-        paid.groupBy(*group, SENDER)
-        .agg(gross.alias("gross_amount"), F.count_distinct("operation_id").alias("operations"))
-        .withColumn("place", F.row_number().over(ranking))
-        .where(F.col("place") <= places)
-    )
-    totals = paid.groupBy(*group).agg(gross.cast("double").alias("total"))
-    return leaders.join(totals, group).select(
-        *group,
-        "place",
-        SENDER,
-        "gross_amount",
-        "operations",
-        F.try_divide("gross_amount", "total").alias("volume_share"),
+    gross = F.sum(F.abs(exact("amount"))).cast("decimal(38,0)").alias("gross_amount")
+    leaders = checkpoint(rank_senders(paid.groupBy(*group, SENDER).agg(gross), group, places))
+    is_leader = F.col("place").isNotNull()
+    # All other senders share one row without a place, so this window spans a handful of rows.
+    volume = F.sum("gross_amount").over(Window.partitionBy(*group)).cast("double")
+    return (
+        join_small(paid, leaders.drop("gross_amount"), [*group, SENDER], "left")
+        .groupBy(*group, "place", F.when(is_leader, F.col(SENDER)).alias(SENDER))
+        .agg(gross, F.count_distinct(F.when(is_leader, F.col("operation_id"))).alias("operations"))
+        .withColumn("volume_share", F.try_divide("gross_amount", volume))
+        .where(is_leader)
     )
+
+
+def rank_senders(volumes: DataFrame, group: Sequence[str], places: int) -> DataFrame:
+    """The senders with the highest ``gross_amount`` of each group, each with its ``place``.
+
+    The limit directly follows the ranking, so each task keeps only its own leaders and no group's
+    accounts ever meet in one place.
+    """
+    ranking = Window.partitionBy(*group).orderBy(F.desc("gross_amount"), SENDER)
+    return volumes.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= places)

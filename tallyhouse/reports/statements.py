@@ -16,6 +16,7 @@ from tallyhouse.operators.events import tally_events
 from tallyhouse.operators.ordered import OrderedGroups, previous_row, running_max, running_sum
 from tallyhouse.operators.skew import HotKeys, salted_join
 from tallyhouse.reports.lifecycle import first_rows
+from tallyhouse.scratch import checkpoint
 
 _PAYMENT_ORDER = ("transaction_dt", "operation_id")
 _STATEMENT_COLUMNS = ("operation_id", "transaction_dt", SENDER, "currency_code", "amount")
@@ -68,7 +69,8 @@ def velocity(transactions: DataFrame) -> DataFrame:
     hot = HotKeys.find(paid, [SENDER])
     history = _history_of_ordinary_senders(paid.where(~hot.matches()))
     if hot:
-        history = history.unionByName(_history_of_hot_senders(paid.where(hot.matches())))
+        of_hot_senders = checkpoint(paid.where(hot.matches()))
+        history = history.unionByName(_history_of_hot_senders(of_hot_senders))
     return history.select(
         "operation_id",
         "transaction_dt",

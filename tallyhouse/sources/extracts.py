@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import day_of
-from tallyhouse.functions.records import RFC_4180
 from tallyhouse.schemas import TableSpec
 from tallyhouse.session import small_frame
 
-# By default Spark trims text, cuts times to milliseconds and rewrites line breaks inside fields.
+# By default Spark escapes quotes with a backslash, trims text, drops a NUL beside a quote, cuts
+# times to milliseconds and rewrites line breaks inside fields.
 _LOSSLESS_CSV = {
-    **RFC_4180,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "header": "true",
     "multiLine": "true",
     "lineSep": "\n",

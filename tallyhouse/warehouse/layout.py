@@ -35,7 +35,7 @@ def write_clustered(
         .write.partitionBy("day")
         .bucketBy(buckets, *spec.spread_by)
         .sortBy(spec.time_column)
-        .saveAsTable(name, format="parquet", mode="overwrite")
+        .saveAsTable(name, format="parquet", mode="overwrite", compression="zstd")
     )
     return rows.sparkSession.table(name)
 

@@ -2,10 +2,12 @@
 
 from datetime import date
 from decimal import Decimal
+from itertools import product
 from pathlib import Path
 
 import pytest
 
+from tallyhouse.functions.records import parse_lines
 from tallyhouse.jobs.files import load_files
 from tallyhouse.schemas import CURRENCIES, TRANSACTIONS
 from tallyhouse.session import small_frame
@@ -14,6 +16,13 @@ from tests.rows import files_of, frame, listed, rate, transactions, tx
 
 HEADER = ",".join(TRANSACTIONS.columns)
 
+# Characters that CSV parsers tend to take for something else.
+TRICKY = ['"', ",", "\\", " ", "#", "a", "\t", "\x00", "\x85", "\ufeff", "\uffff"]
+
+
+def all_texts(characters: list[str]) -> list[str]:
+    return ["".join(text) for size in range(1, 5) for text in product(characters, repeat=size)]
+
 
 def line(operation="a", amount="100", time="2022-10-01 10:00:00", country="xx") -> str:
     return f"{operation},1,2,420,{country},done,sbp_incoming,{amount},{time}"
@@ -28,13 +37,29 @@ def land(folder: Path, files: dict[str, list[str]]) -> str:
 
 def test_an_extract_reads_back_unchanged(spark, extracts):
     texts = [" padded ", "a,b", '"', 'say "x"', "back\\", "\\n", "two\nlines", "\r", "\r\n", "null"]
-    texts += ["NA", "#note", "\t", "\x00", "﻿", "é", "🌐", "x" * 5000, None]
+    texts += ["NA", "#note", "\t", "\x00", "\ufeff", "é", "🌐", "x" * 5000, None]
     rows = [tx(text, "2022-10-01 23:59:59.999999", country=text, amount=None) for text in texts]
     source = frame(rows * 2, TRANSACTIONS.source_schema)
     days = extracts.write(TRANSACTIONS, source)
     assert listed(extracts.read(TRANSACTIONS, days).drop("day")) == listed(source)
 
 
+def test_every_short_text_survives_an_extract(spark, extracts):
+    texts = all_texts([*TRICKY, "\r", "\n"])
+    source = transactions(*[tx(text, "2022-10-01", country=text) for text in texts])
+    days = extracts.write(TRANSACTIONS, source)
+    assert listed(source.exceptAll(extracts.read(TRANSACTIONS, days).drop("day"))) == []
+
+
+def test_every_short_text_is_parsed_exactly_whether_quoted_or_bare(spark):
+    written = {'"' + text.replace('"', '""') + '"': text for text in all_texts(TRICKY)}
+    written |= {text: text for text in all_texts(TRICKY[2:])}
+    records = [{"text": written[cell], "line_text": line(cell, country=cell)} for cell in written]
+    parsed = parse_lines(small_frame(spark, records, "text string, line_text string"), TRANSACTIONS)
+    exact = "operation_id <=> text AND country <=> text AND amount <=> 100"
+    assert listed(parsed.where(f"NOT ({exact})"), "text", "operation_id", "country") == []
+
+
 def test_an_extract_has_a_header_and_replaces_only_its_own_day(spark, extracts):
     first = [rate("2022-10-01", 430, "0.000001"), rate("2022-10-02", 430, "1"), rate(None, 1, "1")]
     days = extracts.write(CURRENCIES, frame(first, CURRENCIES.source_schema))
@@ -79,11 +104,11 @@ def test_landed_rates_are_rounded_away_from_zero_before_their_range_is_checked(s
 
 def test_delivered_files_keep_their_names_and_lines(spark, tmp_path):
     names = ["007", "a b+c.csv", "50%.csv", "%41.csv", "x=y:z.csv", "_hidden.csv"]
-    records = [{"file_name": name, "line_no": 1, "line_text": f"﻿{name}"} for name in names]
+    records = [{"file_name": name, "line_no": 1, "line_text": f"\ufeff{name}"} for name in names]
     landing = LandingFolder(spark, TRANSACTIONS, str(tmp_path), in_parts=True)
     landing.deliver(small_frame(spark, records, "file_name string, line_no long, line_text string"))
     found = listed(landing.read(), "file_name", "bad_line")
-    assert found == [(name, f"﻿{name}") for name in sorted(names)]
+    assert found == [(name, f"\ufeff{name}") for name in sorted(names)]
 
 
 def test_later_files_correct_earlier_ones_and_loading_again_changes_nothing(warehouse, tmp_path):

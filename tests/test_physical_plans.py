@@ -4,7 +4,9 @@ from datetime import date
 
 import pytest
 
+from tallyhouse.functions.payments import SENDER
 from tallyhouse.registry import REPORTS
+from tallyhouse.reports.accounts import rank_senders
 from tallyhouse.reports.metrics import global_metrics
 from tests.rows import plan_of
 from tests.stated import PLANS
@@ -37,8 +39,9 @@ def test_a_day_of_a_stored_table_is_found_by_its_partition(warehouse):
     assert sum("PartitionFilters" in line and "2022-10-01" in line for line in lines) == 2
 
 
-def test_leaders_are_picked_before_the_accounts_of_a_month_meet(spark, awkward_dir):
-    assert "10, Partial" in plan_of(PLANS["top_accounts"](spark, awkward_dir))
+def test_leaders_are_picked_before_the_accounts_of_a_month_meet(spark):
+    volumes = spark.range(99).selectExpr("id % 2 AS month", f"id AS {SENDER}", "id AS gross_amount")
+    assert "10, Partial" in plan_of(rank_senders(volumes, ["month"], 10))
 
 
 def test_payments_are_converted_without_a_shuffle(spark, awkward_dir):
