@@ -39,7 +39,8 @@ def build_parser() -> ArgumentParser:
     add("import", commands.import_days, _day_range, _source, _extracts)
     add("catch-up", commands.catch_up, _day_range, _source, _extracts)
     add("backfill", commands.backfill, _day_range, _source, _extracts)
-    add("load-files", commands.load_files, _table, _load, _refresh)
+    load_files = add("load-files", commands.load_files, _table, _load, _refresh)
+    load_files.add_argument("--day", type=date.fromisoformat, help="only files named after it")
     add("upsert", commands.upsert, _table, _load, _refresh)
     add("merge", commands.merge, _table, _load, _refresh)
     add("append", commands.append, _table, _load, _output)
@@ -52,6 +53,7 @@ def build_parser() -> ArgumentParser:
     publish.add_argument("--target", default=GLOBAL_METRICS.name, help="the table in that database")
     publish.add_argument("--create", action="store_true", help="create that table first")
 
+    add("sketch", commands.sketch, _day_range)
     add("compact", commands.compact, _one_date)
     add("cluster", commands.cluster).add_argument("--buckets", type=int)
 
@@ -60,13 +62,20 @@ def build_parser() -> ArgumentParser:
     stream.add_argument("--checkpoint", required=True, help="shared folder for the job's progress")
     stream.add_argument("--every", help="such as '1 minute'; default: stop when all is handled")
 
+    add("coverage", commands.coverage, _one_date, _source, _output)
+    add("audit-files", commands.audit_files, _table, _output).add_argument("path")
     source_audits = _one_of(registry.SOURCE_AUDITS)
     add("audit-source", commands.audit_source, source_audits, _table, _day_range, _source, _output)
     audit_batch = add("audit-batch", commands.audit_batch, _one_of(registry.BATCH_AUDITS), _output)
     audit_batch.add_argument("path")
     add("report", commands.report, _one_of(registry.REPORTS), _output)
-    model = add("model", commands.model, _one_of(registry.MODELS), _one_date, _output)
-    model.add_argument("path", help="new shared folder for the model and its quality figures")
+
+    add("train", commands.train, _one_of(registry.MODELS), _one_date, _model)
+    add("score", commands.score, _one_of(registry.MODELS), _one_date, _model, _output)
+    segment = add("segment", commands.segment, _model, _output)
+    segment.add_argument("--reuse", action="store_true", help="keep the stored segments")
+    add("forecast", commands.forecast, _one_date, _output)
+
     add("plan", commands.plan, _one_of(registry.all_plans()), _output).add_argument("snapshots")
     add("list", commands.list_names)
     return parser
@@ -114,5 +123,9 @@ def _refresh(parser: ArgumentParser) -> None:
     parser.add_argument("--refresh", action="store_true", help="then rebuild the touched mart days")
 
 
+def _model(parser: ArgumentParser) -> None:
+    parser.add_argument("--model", required=True, help="shared folder; for training, a new one")
+
+
 def _output(parser: ArgumentParser) -> None:
     parser.add_argument("--output", help="new Parquet folder; default: show the first rows")

@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame
 
 from tallyhouse import registry
 from tallyhouse.functions.calendar import DayRange
-from tallyhouse.jobs import batches, cycles, files, imports, mart
+from tallyhouse.jobs import batches, cycles, files, imports, mart, sketches
+from tallyhouse.models import segments
+from tallyhouse.models.forecast import volume_forecast
+from tallyhouse.reports import audits
 from tallyhouse.schemas import GLOBAL_METRICS, STAGED_TABLES, TRANSACTIONS
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.extracts import Extracts
@@ -63,7 +66,7 @@ def load_files(warehouse: Warehouse, options: Namespace) -> mart.CheckedDays | N
     """Load a folder of landed CSV files into one staging table."""
     staging = _staging(warehouse, options)
     landing = LandingFolder(warehouse.spark, staging.spec, options.path)
-    written = files.load_files(staging, landing, options.name)
+    written = files.load_files(staging, landing, options.name, options.day)
     return mart.refresh_days(warehouse, written.partitions) if options.refresh else None
 
 
@@ -114,6 +117,13 @@ def publish(warehouse: Warehouse, options: Namespace) -> None:
     mart.publish_days(warehouse.mart.read(), days, database, options.target)
 
 
+def sketch(warehouse: Warehouse, options: Namespace) -> None:
+    """Store the summaries of sending accounts for a range of staged days."""
+    staging = warehouse.transactions
+    days = [day for day in staging.days() if day in _days(options)]
+    sketches.store_sketches(warehouse, staging.read_days(days), days)
+
+
 def compact(warehouse: Warehouse, options: Namespace) -> None:
     """Rewrite each staging table as <table>_archive, with old days grouped by month and year."""
     for table in warehouse.staging_tables:
@@ -132,6 +142,23 @@ def stream(warehouse: Warehouse, options: Namespace) -> None:
     job.start(options.checkpoint, options.every).awaitTermination()
 
 
+def coverage(warehouse: Warehouse, options: Namespace) -> DataFrame:
+    """Count each day's rows in the source and in staging since a date, to find missed days."""
+    source, days = _source(warehouse, options), DayRange(options.date)
+    tables = [
+        (table.spec, source.read_days(table.spec, days), table.read())
+        for table in warehouse.staging_tables
+    ]
+    return audits.day_coverage(tables, options.date)
+
+
+def audit_files(warehouse: Warehouse, options: Namespace) -> DataFrame:
+    """Account for every line of the CSV files in a folder, without loading them."""
+    spec = STAGED_TABLES[options.table]
+    landing = LandingFolder(warehouse.spark, spec, options.path)
+    return audits.landing_file_audit(landing.lines(), spec)
+
+
 def audit_source(warehouse: Warehouse, options: Namespace) -> DataFrame:
     """Check a range of the source's days against staging, without changing anything."""
     staging = _staging(warehouse, options)
@@ -150,9 +177,29 @@ def report(warehouse: Warehouse, options: Namespace) -> DataFrame:
     return registry.run_report(options.name, warehouse)
 
 
-def model(warehouse: Warehouse, options: Namespace) -> DataFrame:
-    """Learn from the staged rows before a date, and apply the model to what follows."""
-    return registry.MODELS[options.name](warehouse.transactions.read(), options.date, options.path)
+def train(warehouse: Warehouse, options: Namespace) -> None:
+    """Learn from the staged operations before a date, and store the model."""
+    model = registry.MODELS[options.name]
+    model.train(model.prepare(warehouse.transactions.read()), options.date, options.model)
+
+
+def score(warehouse: Warehouse, options: Namespace) -> DataFrame:
+    """Apply a stored model to the staged operations since a date, and record how well it does."""
+    model = registry.MODELS[options.name]
+    return model.score(model.prepare(warehouse.transactions.read()), options.date, options.model)
+
+
+def segment(warehouse: Warehouse, options: Namespace) -> DataFrame:
+    """Divide the sending accounts into segments by how they pay."""
+    transactions = warehouse.transactions.read()
+    if options.reuse:
+        return segments.assign_segments(segments.account_profiles(transactions), options.model)
+    return segments.account_segments(transactions, options.model)
+
+
+def forecast(warehouse: Warehouse, options: Namespace) -> DataFrame:
+    """Forecast each currency's daily operations for two weeks from a date."""
+    return volume_forecast(warehouse.transactions.read(), options.date)
 
 
 def plan(warehouse: Warehouse, options: Namespace) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,10 +40,15 @@ def apply_files(staging: StagingTable, parsed: DataFrame, load: str) -> Written:
     return written
 
 
-def load_files(staging: StagingTable, landing: LandingFolder, load: str = "files") -> Written:
-    """Load every file in ``landing`` and log the table's row count before and after."""
+def load_files(
+    staging: StagingTable, landing: LandingFolder, load: str = "files", day: date | None = None
+) -> Written:
+    """Load the files in ``landing`` and log the table's row count before and after.
+
+    With ``day``, only the files named after it are loaded; a day without a file loads nothing.
+    """
     before = staging.rows_per_day()
     with Scratch(staging.spark) as scratch:
-        written = apply_files(staging, scratch.keep(landing.read()), load)
+        written = apply_files(staging, scratch.keep(landing.read(day)), load)
     staging.record_load(load, before, written)
     return written

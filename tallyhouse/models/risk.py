@@ -8,7 +8,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.calendar import DAY, midnight, seconds_between
+from tallyhouse.functions.calendar import DAY, DayRange, midnight, seconds_between
 from tallyhouse.functions.payments import earliest, has_status, is_payment
 from tallyhouse.models.operation_model import INPUT_COLUMNS, predict, report_quality, train
 from tallyhouse.scratch import Scratch, checkpoint
@@ -17,35 +17,63 @@ from tallyhouse.scratch import Scratch, checkpoint
 _DAYS_TO_MATURE = 45
 
 
-def chargeback_risk(transactions: DataFrame, cutoff: date, model_folder: str) -> DataFrame:
-    """Learn from what was known before ``cutoff``, and score the operations paid since.
+def paid_operations(transactions: DataFrame) -> DataFrame:
+    """Each operation's earliest payment, with a chargeback as its ``outcome``."""
+    return _operations(transactions, is_payment(), has_status("chargeback"))
+
+
+def train_chargeback_risk(paid: DataFrame, cutoff: date, model_folder: str) -> None:
+    """Learn from what was known of the :func:`paid_operations` before ``cutoff``.
 
     Payments made shortly before the cut-off have had little time to be charged back, which would
-    make all scores too low. The model is therefore told each example's maturity, and scores are
-    those of a fully mature payment.
+    make all scores too low. The model is therefore told each example's maturity.
     """
     start = midnight(cutoff)
     days_observed = seconds_between("transaction_dt", start) / DAY
     maturity = F.log(F.least((days_observed + 1) / _DAYS_TO_MATURE, F.lit(1.0)))
     known_chargeback = (F.col("outcome_dt") < start).eqNullSafe(True)
+    examples = paid.where(F.col("transaction_dt") < start).withColumns(
+        {"label": known_chargeback.cast("double"), "maturity": maturity}
+    )
+    train(examples, "binomial", model_folder, extra_numbers=["maturity"])
+
+
+def score_chargeback_risk(paid: DataFrame, since: date, model_folder: str) -> DataFrame:
+    """For the operations paid from ``since`` on, the chance of a chargeback at full maturity."""
+    later = paid.where(DayRange(since).covers("transaction_dt")).withColumn("maturity", F.lit(0.0))
+    return _score(later, model_folder).toDF("operation_id", "paid_dt", "charged_back", "score")
+
+
+def chargeback_risk(transactions: DataFrame, cutoff: date, model_folder: str) -> DataFrame:
+    """Learn from what was known before ``cutoff``, and score the operations paid since."""
     with Scratch(transactions.sparkSession) as scratch:
-        paid = scratch.keep(_operations(transactions, is_payment(), has_status("chargeback")))
-        examples = paid.where(F.col("transaction_dt") < start).withColumns(
-            {"label": known_chargeback.cast("double"), "maturity": maturity}
-        )
-        train(examples, "binomial", model_folder, extra_numbers=["maturity"])
-        later = paid.where(F.col("transaction_dt") >= start).withColumn("maturity", F.lit(0.0))
-        return _score(later, model_folder).toDF("operation_id", "paid_dt", "charged_back", "score")
+        paid = scratch.keep(paid_operations(transactions))
+        train_chargeback_risk(paid, cutoff, model_folder)
+        return score_chargeback_risk(paid, cutoff, model_folder)
+
+
+def queued_operations(transactions: DataFrame) -> DataFrame:
+    """Each operation's earliest queued row, with a block as its ``outcome``."""
+    return _operations(transactions, has_status("queued"), has_status("blocked"))
+
+
+def train_block_risk(queued: DataFrame, cutoff: date, model_folder: str) -> None:
+    """Learn from what was known of the :func:`queued_operations` before ``cutoff``."""
+    known_block = (F.col("outcome_dt") < midnight(cutoff)).eqNullSafe(True)
+    examples = queued.where(F.col("transaction_dt") < midnight(cutoff))
+    train(examples.withColumn("label", known_block.cast("double")), "binomial", model_folder)
+
+
+def score_block_risk(queued: DataFrame, since: date, model_folder: str) -> DataFrame:
+    """For the operations with an id that were queued from ``since`` on, the chance of a block."""
+    later = queued.where(DayRange(since).covers("transaction_dt") & (F.col("operation_id") != ""))
+    return _score(later, model_folder).toDF("operation_id", "queued_dt", "blocked", "score")
 
 
 def block_risk(staged: DataFrame, source: DataFrame, cutoff: date, model_folder: str) -> DataFrame:
     """Learn from staged rows before ``cutoff``, and score the source's requests queued since."""
-    queued, blocked = has_status("queued"), has_status("blocked")
-    history = _operations(staged.where(F.col("transaction_dt") < midnight(cutoff)), queued, blocked)
-    train(history.withColumn("label", F.col("outcome").cast("double")), "binomial", model_folder)
-    requests = _operations(source.where(F.col("operation_id") != ""), queued, blocked)
-    new_requests = requests.where(F.col("transaction_dt") >= midnight(cutoff))
-    return _score(new_requests, model_folder).toDF("operation_id", "queued_dt", "blocked", "score")
+    train_block_risk(queued_operations(staged), cutoff, model_folder)
+    return score_block_risk(queued_operations(source), cutoff, model_folder)
 
 
 def _operations(transactions: DataFrame, start: Column, outcome: Column) -> DataFrame:

@@ -31,14 +31,8 @@ def account_profiles(transactions: DataFrame) -> DataFrame:
     )
 
 
-def account_segments(transactions: DataFrame, model_folder: str, segments: int = 5) -> DataFrame:
-    """Each sender's profile and its ``segment``, found by k-means on the standardised profiles.
-
-    The scaling and the centres are stored in ``model_folder``, for :func:`assign_segments`.
-    """
-    profiles = checkpoint(account_profiles(transactions))
-    if profiles.isEmpty():
-        return profiles.withColumn("segment", F.lit(0))
+def train_segments(profiles: DataFrame, model_folder: str, segments: int = 5) -> PipelineModel:
+    """Run k-means on the standardised profiles, and store the scaling and the centres."""
     logarithms = "SELECT *, ln(payments) AS activity, ln(receivers) AS reach FROM __THIS__"
     traits = ["activity", "reach", "night_share", "transfer_share"]
     stages = [
@@ -50,10 +44,19 @@ def account_segments(transactions: DataFrame, model_folder: str, segments: int =
     ]
     model = Pipeline(stages=stages).fit(profiles)
     model.save(f"{model_folder}/model")
-    return model.transform(profiles).select(*profiles.columns, "segment")
+    return model
 
 
 def assign_segments(profiles: DataFrame, model_folder: str) -> DataFrame:
-    """Place other or newer profiles in the stored segments."""
+    """Place profiles in the stored segments."""
     model = PipelineModel.load(f"{model_folder}/model")
     return model.transform(profiles).select(*profiles.columns, "segment")
+
+
+def account_segments(transactions: DataFrame, model_folder: str, segments: int = 5) -> DataFrame:
+    """Each sender's profile and its ``segment``, from a model that is trained on all of them."""
+    profiles = checkpoint(account_profiles(transactions))
+    if profiles.isEmpty():
+        return profiles.withColumn("segment", F.lit(0))
+    model = train_segments(profiles, model_folder, segments)
+    return model.transform(profiles).select(*profiles.columns, "segment")

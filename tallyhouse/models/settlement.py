@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.calendar import DAY, midnight, seconds_between
+from tallyhouse.functions.calendar import DAY, DayRange, midnight, seconds_between
 from tallyhouse.functions.payments import has_status
 from tallyhouse.models.operation_model import INPUT_COLUMNS, predict, report_quality, train
 from tallyhouse.reports.lifecycle import time_to_next
@@ -18,31 +18,45 @@ from tallyhouse.scratch import Scratch, checkpoint
 _LONGEST_LOG_SECONDS = math.log1p(365 * DAY)
 
 
-def settlement_time_estimate(transactions: DataFrame, cutoff: date, model_folder: str) -> DataFrame:
-    """Learn from operations done before ``cutoff``, and predict for those queued since.
+def waits(transactions: DataFrame) -> DataFrame:
+    """Each operation's earliest queued row, with the ``seconds`` until it was done, if it was."""
+    return time_to_next(transactions, has_status("queued"), has_status("done"), INPUT_COLUMNS)
+
+
+def train_waits(requests: DataFrame, cutoff: date, model_folder: str) -> None:
+    """Learn from the :func:`waits` that ended before ``cutoff``.
 
     Waits run from seconds to days, so the model and its reported error are about their logarithm.
     """
-    start = midnight(cutoff)
-    waits = time_to_next(transactions, has_status("queued"), has_status("done"), INPUT_COLUMNS)
-    with Scratch(transactions.sparkSession) as scratch:
-        requests = scratch.keep(waits)
-        done_in_time = requests.where(F.col("seconds") < seconds_between("transaction_dt", start))
-        train(done_in_time.withColumn("label", F.log1p("seconds")), "gaussian", model_folder)
-        bounded = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(_LONGEST_LOG_SECONDS))
-        estimates = checkpoint(
-            predict(requests.where(F.col("transaction_dt") >= start), model_folder).select(
-                "operation_id",
-                F.col("transaction_dt").alias("queued_dt"),
-                F.col("seconds").alias("actual_seconds"),
-                F.expm1(bounded).alias("predicted_seconds"),
-            )
+    ended = requests.where(F.col("seconds") < seconds_between("transaction_dt", midnight(cutoff)))
+    train(ended.withColumn("label", F.log1p("seconds")), "gaussian", model_folder)
+
+
+def predict_waits(requests: DataFrame, since: date, model_folder: str) -> DataFrame:
+    """For the operations queued from ``since`` on, the predicted wait beside the actual one."""
+    later = requests.where(DayRange(since).covers("transaction_dt"))
+    bounded = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(_LONGEST_LOG_SECONDS))
+    estimates = checkpoint(
+        predict(later, model_folder).select(
+            "operation_id",
+            F.col("transaction_dt").alias("queued_dt"),
+            F.col("seconds").alias("actual_seconds"),
+            F.expm1(bounded).alias("predicted_seconds"),
         )
+    )
     actual = F.log1p("actual_seconds")
     quality = estimates.agg(
         F.count(actual).alias("operations"),
         F.avg((actual - F.log1p("predicted_seconds")) ** 2).alias("mean_squared_log_error"),
         F.var_pop(actual).alias("log_variance"),
     )
-    report_quality(transactions.sparkSession, model_folder, quality.first().asDict())
+    report_quality(requests.sparkSession, model_folder, quality.first().asDict())
     return estimates
+
+
+def settlement_time_estimate(transactions: DataFrame, cutoff: date, model_folder: str) -> DataFrame:
+    """Learn from operations done before ``cutoff``, and predict for those queued since."""
+    with Scratch(transactions.sparkSession) as scratch:
+        requests = scratch.keep(waits(transactions))
+        train_waits(requests, cutoff, model_folder)
+        return predict_waits(requests, cutoff, model_folder)

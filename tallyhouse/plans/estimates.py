@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.jobs.sketches import sketches_table, store_sketches
+from tallyhouse.plans.trial import Trial
 from tallyhouse.reports import estimates
-from tallyhouse.scratch import new_folder
 from tallyhouse.sources.snapshots import Snapshots
 
 
@@ -16,10 +17,9 @@ def approx_global_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_sketch_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct senders per week, month and overall, estimated from stored daily sketches."""
-    sketches = estimates.daily_account_sketches(Snapshots(spark, data_dir).transactions)
-    path = new_folder(spark, "sketches")
-    sketches.write.parquet(path)
-    return estimates.roll_up_account_sketches(spark.read.schema(sketches.schema).parquet(path))
+    trial = Trial(spark, data_dir)
+    store_sketches(trial.warehouse, trial.snapshots.transactions)
+    return estimates.roll_up_account_sketches(sketches_table(trial.warehouse).read())
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

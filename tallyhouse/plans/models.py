@@ -1,4 +1,4 @@
-"""Plans that learn from earlier rows and judge later ones. Models are stored in a new folder."""
+"""Plans that learn from earlier rows and score later ones. Models are stored in a new folder."""
 
 from __future__ import annotations
 

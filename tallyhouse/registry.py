@@ -8,12 +8,13 @@ import pkgutil
 from collections.abc import Callable
 from datetime import date
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import plans
-from tallyhouse.functions.calendar import DayRange
-from tallyhouse.models import anomalies, forecast, risk, segments, settlement
+from tallyhouse.jobs.sketches import sketches_table
+from tallyhouse.models import anomalies, risk, settlement
 from tallyhouse.network import communities, components, rank, trails
 from tallyhouse.reports import (
     accounts,
@@ -70,6 +71,7 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
     "account_velocity": statements.velocity,
     "repeated_payments": statements.repeated_payments,
     "approx_global_metrics": estimates.approximate_metrics,
+    "account_sketch_rollup": estimates.roll_up_account_sketches,
     "approx_amount_quantiles": estimates.amount_quantiles,
     "heavy_accounts": estimates.heavy_accounts,
     "account_components": components.account_components,
@@ -93,15 +95,25 @@ BATCH_AUDITS: dict[str, Callable[[DataFrame, DataFrame], DataFrame]] = {
     "lateness": lambda _, batch: audits.late_rows(batch, TRANSACTIONS),
 }
 
-# Each takes the staged transactions, the first day not to learn from, and a folder for the model.
-MODELS: dict[str, Callable[[DataFrame, date, str], DataFrame]] = {
-    "chargeback_risk": risk.chargeback_risk,
-    "block_risk": lambda rows, cutoff, folder: risk.block_risk(rows, rows, cutoff, folder),
-    "settlement_time_estimate": settlement.settlement_time_estimate,
-    "volume_forecast": lambda rows, cutoff, _: forecast.volume_forecast(rows, cutoff),
-    "account_segments": lambda rows, cutoff, folder: segments.account_segments(
-        rows.where(~DayRange(cutoff).covers("transaction_dt")), folder
+
+class Model(NamedTuple):
+    """The steps of a model of operations.
+
+    ``prepare`` turns status rows into operations. The other two take these, a date and the model's
+    folder: ``train`` learns from what came before the date, and ``score`` rates what came since.
+    """
+
+    prepare: Callable[[DataFrame], DataFrame]
+    train: Callable[[DataFrame, date, str], None]
+    score: Callable[[DataFrame, date, str], DataFrame]
+
+
+MODELS = {
+    "chargebacks": Model(
+        risk.paid_operations, risk.train_chargeback_risk, risk.score_chargeback_risk
     ),
+    "blocks": Model(risk.queued_operations, risk.train_block_risk, risk.score_block_risk),
+    "waits": Model(settlement.waits, settlement.train_waits, settlement.predict_waits),
 }
 
 # Each takes its feed and the warehouse.
@@ -122,12 +134,13 @@ def run_report(name: str, warehouse: Warehouse) -> DataFrame:
     """One of ``REPORTS`` over the warehouse's stored tables."""
     report = REPORTS[name]
     tables = {
-        "transactions": warehouse.transactions,
-        "rates": warehouse.currencies,
-        "mart": warehouse.mart,
+        "transactions": warehouse.transactions.read,
+        "rates": warehouse.currencies.read,
+        "mart": warehouse.mart.read,
+        "sketches": lambda: sketches_table(warehouse).read(),
     }
     wanted = inspect.signature(report).parameters
-    return report(**{role: table.read() for role, table in tables.items() if role in wanted})
+    return report(**{role: read() for role, read in tables.items() if role in wanted})
 
 
 def stream_job(name: str, folder: str, warehouse: Warehouse) -> StreamJob:

@@ -7,6 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# By default a stream ignores a file that was last changed a week before the newest one.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 @dataclass(frozen=True)
 class ParquetFeed:
@@ -16,7 +19,7 @@ class ParquetFeed:
 
     def stream(self) -> DataFrame:
         """The rows of each file as it arrives, with the declared schema."""
-        return self.spark.readStream.schema(self.schema).parquet(self.path)
+        return self.spark.readStream.schema(self.schema).options(**ANY_FILE_AGE).parquet(self.path)
 
     def deliver(self, rows: DataFrame) -> None:
         rows.select(*self.schema.fieldNames()).write.mode("append").parquet(self.path)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql.streaming import DataStreamReader
 from tallyhouse.functions.records import is_skipped, parse_lines
 from tallyhouse.operators.skew import spread_in_order
 from tallyhouse.schemas import TableSpec
+from tallyhouse.sources.feeds import ANY_FILE_AGE
 
 _BYTE_ORDER_MARK = "\ufeff"
 
@@ -29,16 +31,21 @@ class LandingFolder:
     path: str
     in_parts: bool = False
 
-    def read(self) -> DataFrame:
-        """One row per line that is neither empty nor a header.
+    def lines(self, day: date | None = None) -> DataFrame:
+        """The ``file_name`` and ``line_text`` of all files, or of those named after ``day``."""
+        lines = self._lines(self.spark.read)
+        return lines if day is None else lines.where(F.col("file_name").contains(day.isoformat()))
+
+    def read(self, day: date | None = None) -> DataFrame:
+        """One row for each of :meth:`lines` that is neither empty nor a header.
 
         The columns are ``file_name``, the table's own, and ``bad_line`` for a malformed line.
         """
-        return self._parse(self.spark.read)
+        return self._parse(self.lines(day))
 
     def stream(self) -> DataFrame:
         """The same rows as :meth:`read`, from each file as it lands."""
-        return self._parse(self.spark.readStream)
+        return self._parse(self._lines(self.spark.readStream.options(**ANY_FILE_AGE)))
 
     def deliver(self, lines: DataFrame) -> None:
         """Land rows of ``file_name``, ``line_no`` and ``line_text`` as files, in parallel."""
@@ -56,7 +63,7 @@ class LandingFolder:
             .text(self.path)
         )
 
-    def _parse(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+    def _lines(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         if self.in_parts:
             # Spark escapes a name once to make it a folder, and again to make the path a URI.
             folder = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
@@ -64,7 +71,9 @@ class LandingFolder:
         else:
             name = _unescape(F.col("_metadata.file_name"))
         files = reader.text(self.path, recursiveFileLookup=self.in_parts)
-        lines = files.select(name.alias("file_name"), F.col("value").alias("line_text"))
+        return files.select(name.alias("file_name"), F.col("value").alias("line_text"))
+
+    def _parse(self, lines: DataFrame) -> DataFrame:
         return parse_lines(lines.where(~is_skipped(self.spec)), self.spec)
 
 

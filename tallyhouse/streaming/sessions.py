@@ -93,7 +93,7 @@ def _within_span(time: str) -> Column:
 
 
 def _overhanging_spans(sessions: DayTable, days: Sequence[date], gap_seconds: int) -> DataFrame:
-    """Per sender and other day, the span of the stored sessions that a request on ``days`` can join.
+    """Per sender and other day, the span of stored sessions that a request on ``days`` can join.
 
     A span starts and ends where a session does, so it never cuts one in two.
     """

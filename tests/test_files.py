@@ -5,8 +5,6 @@ from decimal import Decimal
 from itertools import product
 from pathlib import Path
 
-import pytest
-
 from tallyhouse.functions.records import parse_lines
 from tallyhouse.jobs.files import load_files
 from tallyhouse.schemas import CURRENCIES, TRANSACTIONS
@@ -111,6 +109,15 @@ def test_delivered_files_keep_their_names_and_lines(spark, tmp_path):
     assert found == [(name, f"\ufeff{name}") for name in sorted(names)]
 
 
+def test_a_day_loads_the_files_named_after_it_or_nothing(warehouse, tmp_path):
+    staging = warehouse.transactions
+    files = {f"transactions_2022-10-0{day}_000.csv": [line(str(day))] for day in (1, 2)}
+    landing = LandingFolder(warehouse.spark, TRANSACTIONS, land(tmp_path / "landing", files))
+    assert load_files(staging, landing, day=date(2022, 10, 3)) == ([], 0)
+    load_files(staging, landing, day=date(2022, 10, 2))
+    assert listed(staging.read(), "operation_id") == ["2"]
+
+
 def test_later_files_correct_earlier_ones_and_loading_again_changes_nothing(warehouse, tmp_path):
     staging = warehouse.transactions
     staging.append(transactions(tx("old", "2022-09-01"), tx("a", "2022-10-01 10:00:00", amount=1)))

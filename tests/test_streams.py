@@ -1,5 +1,6 @@
 """Streams, delivery by delivery. Every delivery is stored, fails, and is then repeated."""
 
+import os
 from collections.abc import Callable
 from dataclasses import replace
 from datetime import datetime, timedelta
@@ -40,12 +41,15 @@ def deliver(warehouse, tmp_path) -> Callable[..., None]:
     return run
 
 
-def test_the_greatest_file_name_wins_even_if_it_lands_first(warehouse, deliver, tmp_path):
+def test_an_old_file_that_lands_late_is_loaded_but_does_not_win(warehouse, deliver, tmp_path):
     (tmp_path / "feed").mkdir()
     for number in (2, 1):
         # The second line of each file is damaged on purpose.
         lines = f"a,1,2,420,xx,done,sbp_incoming,{number},{NOON}\na,1,2\n"
-        (tmp_path / "feed" / f"{number}.csv").write_text(lines)
+        path = tmp_path / "feed" / f"{number}.csv"
+        path.write_text(lines)
+        written = datetime(2020 + number, 1, 1).timestamp()
+        os.utime(path, (written, written))
         deliver("files")
     table = warehouse.transactions
     assert listed(table.read(), "amount", "file_name") == [(2, "2.csv")]
