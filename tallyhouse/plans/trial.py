@@ -9,6 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.functions.calendar import DayRange
 from tallyhouse.jobs.mart import MART_LAG
 from tallyhouse.schemas import TableSpec
 from tallyhouse.scratch import new_folder, unique_name
@@ -27,6 +28,7 @@ logger = logging.getLogger(__name__)
 START_DATE = date(2022, 10, 1)
 LOGICAL_DATE = date(2022, 12, 31)
 MART_DAY = LOGICAL_DATE - MART_LAG
+SINCE_START = DayRange(START_DATE)
 
 
 class Trial:

@@ -19,11 +19,11 @@ from tallyhouse.scratch import Scratch
 from tallyhouse.session import default_settings
 
 # State that grows with the number of operations belongs on disk, not in the executors' heaps.
+# Changelog checkpointing stays off: with it, Spark 4.1 can fail to reload a killed task's store.
 _LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
