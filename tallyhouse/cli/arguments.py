@@ -68,6 +68,7 @@ def build_parser() -> ArgumentParser:
     add("audit-source", commands.audit_source, source_audits, _table, _day_range, _source, _output)
     audit_batch = add("audit-batch", commands.audit_batch, _one_of(registry.BATCH_AUDITS), _output)
     audit_batch.add_argument("path")
+    add("audit-mart", commands.audit_mart, _day_range, _output)
     add("report", commands.report, _one_of(registry.REPORTS), _output)
 
     add("train", commands.train, _one_of(registry.MODELS), _one_date, _model)

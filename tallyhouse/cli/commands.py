@@ -16,7 +16,7 @@ from tallyhouse.functions.calendar import DayRange
 from tallyhouse.jobs import batches, cycles, files, imports, mart, sketches
 from tallyhouse.models import segments
 from tallyhouse.models.forecast import volume_forecast
-from tallyhouse.reports import audits
+from tallyhouse.reports import audits, metrics
 from tallyhouse.schemas import GLOBAL_METRICS, STAGED_TABLES, TRANSACTIONS
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.extracts import Extracts
@@ -172,6 +172,13 @@ def audit_batch(warehouse: Warehouse, options: Namespace) -> DataFrame:
     return registry.BATCH_AUDITS[options.name](staging.read(), _batch(staging, options))
 
 
+def audit_mart(warehouse: Warehouse, options: Namespace) -> DataFrame:
+    """List the stored figures of a range of days that differ from what staging now gives."""
+    days = mart.known_days(warehouse, _days(options))
+    fresh = metrics.global_metrics(*[table.read_days(days) for table in warehouse.staging_tables])
+    return audits.compare_marts(warehouse.mart.read_days(days), fresh)
+
+
 def report(warehouse: Warehouse, options: Namespace) -> DataFrame:
     """Run an analysis over the stored tables."""
     return registry.run_report(options.name, warehouse)

@@ -16,9 +16,16 @@ from pyspark.sql import functions as F
 from tallyhouse.session import shuffle_width
 
 HOT_KEY_ROWS_SETTING = "spark.tallyhouse.hotKeyRows"
+HOT_KEY_LOAD_SETTING = "spark.tallyhouse.hotKeyLoad"
 BROADCAST_ROWS_SETTING = "spark.tallyhouse.broadcastRows"
-DEFAULT_HOT_KEY_ROWS = 15_000
-DEFAULT_BROADCAST_ROWS = 500_000
+
+_DEFAULTS = {
+    # A hot key has at least this many rows,
+    HOT_KEY_ROWS_SETTING: 15_000,
+    # and at least this part of what each task gets if all rows are dealt out evenly.
+    HOT_KEY_LOAD_SETTING: 0.25,
+    BROADCAST_ROWS_SETTING: 500_000,
+}
 
 SALT = "_salt"
 
@@ -30,6 +37,10 @@ _SAMPLED_ROWS_PER_HOT_KEY = 30
 _PIECES_PER_TASK = 4
 
 
+def _setting(rows: DataFrame, name: str) -> float:
+    return float(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
+
+
 def piece_count(rows: DataFrame) -> int:
     """The number of pieces into which hot rows are cut."""
     return _PIECES_PER_TASK * shuffle_width(rows.sparkSession)
@@ -51,20 +62,24 @@ class HotKeys:
 
         A caller that knows a bound on the row count passes ``most_rows``, which may spare the scan.
         """
-        threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+        threshold = _setting(rows, HOT_KEY_ROWS_SETTING)
         if most_rows is not None and most_rows < threshold:
             return cls(tuple(columns), ())
         expected = min(threshold, _SAMPLED_ROWS_PER_HOT_KEY)
-        largest = (
+        counts = dict(
             rows.select(*columns)
             .sample(fraction=expected / threshold, seed=0)
-            .groupBy(F.xxhash64(*columns).alias("hash"))
+            .select(F.xxhash64(*columns).alias("hash"))
+            .rollup("hash")
             .count()
             .where(F.col("count") >= expected)
             .orderBy(F.desc("count"), "hash")
-            .take(_MOST_HOT_KEYS)
+            .take(_MOST_HOT_KEYS + 1)
         )
-        return cls(tuple(columns), tuple(key["hash"] for key in largest))
+        # The rollup lists the size of the whole sample under a null hash.
+        per_task = counts.pop(None, 0) / shuffle_width(rows.sparkSession)
+        least = per_task * _setting(rows, HOT_KEY_LOAD_SETTING)
+        return cls(tuple(columns), tuple(key for key, count in counts.items() if count >= least))
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
@@ -124,7 +139,7 @@ def join_small(
     They are broadcast if their count confirms that, and joined with salting if it does not. A
     caller that has already counted them passes ``small_rows``.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+    limit = _setting(rows, BROADCAST_ROWS_SETTING)
     if (small.count() if small_rows is None else small_rows) <= limit:
         return rows.join(F.broadcast(small), list(on), how)
     return salted_join(rows, small, on, how)

@@ -21,7 +21,7 @@ from tallyhouse.operators.ordered import OrderedGroups, running_max
 from tallyhouse.operators.skew import join_small
 from tallyhouse.reports.metrics import global_metrics
 from tallyhouse.reports.rates import quoted_in
-from tallyhouse.schemas import CORRECTION_KEY, CURRENCIES, TRANSACTIONS, TableSpec
+from tallyhouse.schemas import CORRECTION_KEY, CURRENCIES, GLOBAL_METRICS, TRANSACTIONS, TableSpec
 from tallyhouse.scratch import checkpoint
 
 
@@ -224,10 +224,7 @@ def change_log(staged: DataFrame, batch: DataFrame, spec: TableSpec) -> DataFram
 def mart_impact(
     transactions: DataFrame, rates: DataFrame, transaction_batch: DataFrame, rate_batch: DataFrame
 ) -> DataFrame:
-    """The mart figures that upserting both batches would change, before and after.
-
-    A figure is null on the side on which its day and currency have no payments.
-    """
+    """The mart figures that upserting both batches would change, before and after."""
     days = {*days_in(transaction_batch, "transaction_dt"), *days_in(quoted_in(rate_batch), "day")}
 
     def before_and_after(staged: DataFrame, batch: DataFrame, spec: TableSpec) -> list[DataFrame]:
@@ -239,8 +236,19 @@ def mart_impact(
         transactions, transaction_batch, TRANSACTIONS
     )
     old_rates, new_rates = before_and_after(rates, rate_batch, CURRENCIES)
-    both = global_metrics(old_transactions, old_rates).withColumn("side", F.lit("before"))
-    both = both.union(global_metrics(new_transactions, new_rates).select("*", F.lit("after")))
+    return compare_marts(
+        global_metrics(old_transactions, old_rates), global_metrics(new_transactions, new_rates)
+    )
+
+
+def compare_marts(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The days and currencies in which two marts differ, with the figures of both.
+
+    The figures are null on a side that lacks the row.
+    """
+    both = before.select(*GLOBAL_METRICS.columns, F.lit("before").alias("side")).union(
+        after.select(*GLOBAL_METRICS.columns, F.lit("after"))
+    )
     figures = {
         "total": "amount_total",
         "operations": "cnt_transactions",

@@ -200,7 +200,8 @@ class DayTable(Table):
         return super()._deal_out(rows, spread)
 
     def _write(self, rows: DataFrame, spread: Spread, *, overwrite: bool) -> Written:
-        dated = rows.withColumn("day", day_of(self.time_column))
+        no_day = F.raise_error(f"a row without {self.time_column} cannot be stored by day")
+        dated = rows.withColumn("day", F.coalesce(day_of(self.time_column), no_day))
         return super()._write(dated, spread, overwrite=overwrite)
 
 

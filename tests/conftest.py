@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tallyhouse.operators.skew import BROADCAST_ROWS_SETTING, HOT_KEY_ROWS_SETTING
+from tallyhouse.operators import skew
 from tallyhouse.scratch import SHARED_FOLDER_SETTING, unique_name
 from tallyhouse.session import local_session
 from tallyhouse.sources.database import Database
@@ -52,8 +52,9 @@ def empty_dir(tmp_path_factory) -> str:
 def as_if_large(spark) -> Iterator[None]:
     """Make small data take the paths of large data: hot keys are split and nothing is broadcast."""
     settings = {
-        HOT_KEY_ROWS_SETTING: "4",
-        BROADCAST_ROWS_SETTING: "0",
+        skew.HOT_KEY_ROWS_SETTING: "4",
+        skew.HOT_KEY_LOAD_SETTING: "0",
+        skew.BROADCAST_ROWS_SETTING: "0",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }
     for name, value in settings.items():

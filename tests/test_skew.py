@@ -29,6 +29,12 @@ def test_only_large_keys_are_hot(spark):
     assert not HotKeys.find(rows.where("key >= 0"), ["key"])
 
 
+def test_a_large_key_is_not_hot_if_it_is_small_beside_a_task(spark):
+    rows = spark.range(3_000_000).select(F.expr("if(id % 5 = 0, -1, id % 49)").alias("key"))
+    hot = HotKeys.find(rows, ["key"])
+    assert listed(rows.where(hot.matches()).distinct(), "key") == [-1]
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, as_if_large, lopsided, how):
     other = spark.sql("VALUES (0L, 'a'), (0L, 'b'), (4L, 'c'), (NULL, 'd') AS other(key, label)")
