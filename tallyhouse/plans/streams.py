@@ -60,7 +60,8 @@ def stream_global_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart's figures, kept current as rows stream in and corrected when they come late."""
     trial = Trial(spark, data_dir)
     data, warehouse = trial.snapshots, trial.warehouse
-    trial.stream(data.transactions, lambda feed: figures.live_metrics(feed, data.rates, warehouse))
+    rows = data.transactions
+    trial.stream(rows, lambda feed: figures.live_metrics(feed, lambda: data.rates, warehouse))
     return figures.live_metrics_table(warehouse).read().drop("day")
 
 

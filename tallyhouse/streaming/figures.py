@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +28,9 @@ def live_metrics_table(warehouse: Warehouse) -> DayTable:
     return warehouse.derived_table("live_metrics", "date_update", columns, small_days=True)
 
 
-def live_metrics(feed: DataFrame, rates: DataFrame, warehouse: Warehouse) -> StreamJob:
+def live_metrics(
+    feed: DataFrame, current_rates: Callable[[], DataFrame], warehouse: Warehouse
+) -> StreamJob:
     """Keep the mart's figures current, exactly, at a cost that depends only on the delivery.
 
     Streams cannot count distinct values, so each day's operations and accounts are deduplicated
@@ -50,7 +54,8 @@ def live_metrics(feed: DataFrame, rates: DataFrame, warehouse: Warehouse) -> Str
     table = live_metrics_table(warehouse)
 
     def apply(changed: DataFrame, _: str) -> None:
-        table.upsert(mart_rows(value_amounts(changed, daily_factors(rates))), GLOBAL_METRICS.key)
+        valued = value_amounts(changed, daily_factors(current_rates()))
+        table.upsert(mart_rows(valued), GLOBAL_METRICS.key, days=days_in(changed, "day"))
 
     return StreamJob(activity, apply, large_state=True)
 

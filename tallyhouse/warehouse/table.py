@@ -88,6 +88,11 @@ class Table:
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
 
+    def read_latest(self) -> DataFrame:
+        """Like :meth:`read`, for a long-lived session while another process writes the table."""
+        self.spark.catalog.refreshTable(self.name)
+        return self.read()
+
     def append(self, rows: DataFrame) -> Written:
         return self._write(rows, Spread.BY_PARTITION, overwrite=False)
 

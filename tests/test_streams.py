@@ -92,6 +92,23 @@ def test_late_payments_correct_their_own_day_only(warehouse, deliver):
     assert files_of(table, "2022-12-31") == untouched
 
 
+def test_a_running_stream_uses_rates_that_another_session_has_rewritten(warehouse, tmp_path):
+    importer = Warehouse(warehouse.spark.newSession(), warehouse.staging_namespace)
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    job = stream_job("metrics", str(feed), warehouse)
+    running = job.start(str(tmp_path / "progress"), every="100 milliseconds")
+    try:
+        for value, total in (("2", 200), ("3", 600)):
+            rewritten = rates(rate("2022-10-01", 420, value)).toArrow()
+            importer.currencies.overwrite(importer.spark.createDataFrame(rewritten, rates().schema))
+            transactions(tx(value, NOON)).coalesce(1).write.mode("append").parquet(str(feed))
+            running.processAllAvailable()
+            assert listed(figures.live_metrics_table(warehouse).read(), "amount_total") == [total]
+    finally:
+        running.stop()
+
+
 def test_a_row_counts_in_four_windows(warehouse, deliver):
     deliver("windows", transactions(tx("a", NOON), tx("b", None)))
     deliver("windows", transactions(tx("c", "2022-10-01 11:59:59.999", "blocked")))
