@@ -36,7 +36,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 def _start_session(options: Namespace) -> SparkSession:
     # The warehouse's tables must outlive the process, and a plan's must stay out of the metastore.
     catalog = "in-memory" if options.command is commands.plan else "hive"
-    settings = {"spark.sql.catalogImplementation": catalog}
+    settings = {"spark.sql.catalogImplementation": catalog, **dict(options.conf)}
     return local_session(options.cores, settings) if options.cores else build_session(settings)
 
 

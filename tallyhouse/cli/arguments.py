@@ -20,6 +20,9 @@ def build_parser() -> ArgumentParser:
     parser.add_argument("--staging", default="stg", help="the staging namespace")
     parser.add_argument("--mart", default="cdm", help="the mart namespace")
     parser.add_argument("--cores", type=int, help="run on so many cores of this machine")
+    parser.add_argument(
+        "--conf", type=spark_setting, action="append", default=[], help="Spark setting, NAME=VALUE"
+    )
     subcommands = parser.add_subparsers(required=True, metavar="command")
 
     def add(name: str, command: Callable, *shared: Arguments) -> ArgumentParser:
@@ -82,6 +85,11 @@ def build_parser() -> ArgumentParser:
     return parser
 
 
+def spark_setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _one_of(names: Collection[str]) -> Arguments:
     listed = f"one of: {', '.join(names)}"
     return lambda parser: parser.add_argument("name", choices=names, metavar="name", help=listed)

@@ -15,7 +15,7 @@ from tallyhouse.operators.days import days_in
 from tallyhouse.reports.metrics import daily_factors, mart_rows, value_amounts
 from tallyhouse.reports.rates import quoted_in
 from tallyhouse.schemas import GLOBAL_METRICS
-from tallyhouse.streaming.job import StreamJob
+from tallyhouse.streaming.job import StreamJob, keyed_rows
 from tallyhouse.streaming.staging import require_lineage
 from tallyhouse.warehouse.catalog import Warehouse
 from tallyhouse.warehouse.table import DayTable
@@ -31,33 +31,50 @@ def live_metrics_table(warehouse: Warehouse) -> DayTable:
 def live_metrics(
     feed: DataFrame, current_rates: Callable[[], DataFrame], warehouse: Warehouse
 ) -> StreamJob:
-    """Keep the mart's figures current, exactly, at a cost that depends only on the delivery.
+    """Keep the mart's figures current, exactly, without reading earlier payments again.
 
-    Streams cannot count distinct values, so each day's operations and accounts are deduplicated
-    first and then counted. Figures are stored as totals, not increments, so repeats do no harm.
+    Streams cannot count distinct values. So the state remembers which delivery first brought each
+    operation and account of a day, and a small journal holds what each delivery has added. As an
+    aggregation, unlike ``dropDuplicates``, this thins out a busy account before the shuffle.
     """
-    paid = payments(feed)
-    members = (
-        paid.select(*_DAY_AND_CURRENCY, "operation_id", F.col(SENDER).cast("string"))
-        .unpivot(_DAY_AND_CURRENCY, ["operation_id", SENDER], "kind", "member")
-        .dropDuplicates()
-    )
-    activity = (
-        members.unionByName(paid.select(*_DAY_AND_CURRENCY, "amount"), allowMissingColumns=True)
-        .groupBy(*_DAY_AND_CURRENCY)
+    # Each delivery is itself a member, under which its amounts are summed.
+    members = {"operations": "operation_id", "accounts": SENDER, "sum": "delivered"}
+    kind, counts = F.col("kind"), ("operations", "accounts")
+    new_members = (
+        payments(keyed_rows(feed))
+        # In a stream this is the time of the delivery, which stays the same when it is repeated.
+        .withColumn("delivered", F.unix_micros(F.current_timestamp()))
+        .withColumns({name: F.col(column).cast("string") for name, column in members.items()})
+        .unpivot([*_DAY_AND_CURRENCY, "amount", "delivered"], list(members), "kind", "member")
+        .groupBy(*_DAY_AND_CURRENCY, "kind", "member")
         .agg(
-            F.sum(exact("amount")).alias("amount"),
-            F.count_if(F.col("kind") == "operation_id").alias("operations"),
-            F.count_if(F.col("kind") == SENDER).alias("accounts"),
+            (F.min("delivered") == F.max("delivered")).alias("is_new"),
+            F.sum(F.when(kind == "sum", exact("amount"))).alias("amount"),
         )
+        .where("is_new")
+        .select(*_DAY_AND_CURRENCY, "kind", "amount")
     )
     table = live_metrics_table(warehouse)
+    journal = warehouse.journal(
+        "live_metrics_journal",
+        "date_update",
+        "date_update timestamp_ntz, currency_code int, amount decimal(38,0), operations bigint,"
+        " accounts bigint",
+        small_days=True,
+    )
 
-    def apply(changed: DataFrame, _: str) -> None:
-        valued = value_amounts(changed, daily_factors(current_rates()))
-        table.upsert(mart_rows(valued), GLOBAL_METRICS.key, days=days_in(changed, "day"))
+    def apply(rows: DataFrame, delivery: str) -> None:
+        added = rows.groupBy(midnight("day").alias("date_update"), "currency_code").agg(
+            F.sum("amount").alias("amount"), *[F.count_if(kind == n).alias(n) for n in counts]
+        )
+        activity = (
+            journal.read_days(journal.add(added, delivery).partitions)
+            .groupBy(*_DAY_AND_CURRENCY)
+            .agg(*[F.sum(name).alias(name) for name in ("amount", *counts)])
+        )
+        table.overwrite(mart_rows(value_amounts(activity, daily_factors(current_rates()))))
 
-    return StreamJob(activity, apply, large_state=True)
+    return StreamJob(new_members, apply, large_state=True)
 
 
 def status_windows_table(warehouse: Warehouse) -> DayTable:

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.schemas import TRANSACTIONS
 from tallyhouse.scratch import Scratch
 from tallyhouse.session import default_settings
 
@@ -28,6 +29,14 @@ _LARGE_STATE_SETTINGS = {
 }
 
 
+def keyed_rows(feed: DataFrame) -> DataFrame:
+    """The status rows that have an operation, a status and a time, as all staged ones do.
+
+    The streams into staging quarantine the others. Here one of them would block its delivery.
+    """
+    return feed.dropna(subset=TRANSACTIONS.key)
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """A stream of changes and the way in which they are stored.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.calendar import HOUR, day_of, plus_seconds
 from tallyhouse.functions.payments import CLOSING_STATUSES, SENDER, earliest, has_status
 from tallyhouse.operators.days import days_in
-from tallyhouse.streaming.job import StreamJob
+from tallyhouse.streaming.job import StreamJob, keyed_rows
 from tallyhouse.warehouse.catalog import Log, Warehouse
 from tallyhouse.warehouse.table import DayTable
 
@@ -41,7 +41,7 @@ def watch_deadlines(feed: DataFrame, warehouse: Warehouse, seconds: int = HOUR)
     queued_at = F.when(has_status("queued"), F.col("transaction_dt"))
     # Rows of other statuses only move the clock, so they share one row of state.
     operation = F.when(has_status("queued", *CLOSING_STATUSES), F.col("operation_id"))
-    operations = feed.groupBy(operation.alias("operation_id")).agg(
+    operations = keyed_rows(feed).groupBy(operation.alias("operation_id")).agg(
         F.min_by(SENDER, queued_at).alias(SENDER),
         F.min(queued_at).alias("queued_dt"),
         F.max(queued_at).alias("last_queued_dt"),

@@ -11,7 +11,7 @@ from tallyhouse.functions.calendar import DAY, epoch_seconds, seconds_between
 from tallyhouse.functions.payments import has_status
 from tallyhouse.operators.skew import join_small, salted_join
 from tallyhouse.scratch import Scratch
-from tallyhouse.streaming.job import StreamJob
+from tallyhouse.streaming.job import StreamJob, keyed_rows
 from tallyhouse.warehouse.catalog import Warehouse
 from tallyhouse.warehouse.table import DayTable
 
@@ -86,5 +86,5 @@ def match_refunds(feed: DataFrame, warehouse: Warehouse, within_days: int = 30)
             settled = refunds.read_days(days).join(replaced, replaced.columns, "left_anti")
             refunds.overwrite(settled.drop("day").unionByName(paired))
 
-    watched = feed.where(is_done | is_chargeback)
+    watched = keyed_rows(feed).where(is_done | is_chargeback)
     return StreamJob(watched.select("operation_id", "transaction_dt", "status", "amount"), apply)

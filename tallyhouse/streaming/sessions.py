@@ -13,7 +13,7 @@ from tallyhouse.functions.payments import RECEIVER, SENDER, has_status
 from tallyhouse.operators.ordered import OrderedGroups, previous_row, running_sum
 from tallyhouse.operators.skew import join_small
 from tallyhouse.scratch import Scratch
-from tallyhouse.streaming.job import StreamJob
+from tallyhouse.streaming.job import StreamJob, keyed_rows
 from tallyhouse.warehouse.catalog import Warehouse
 from tallyhouse.warehouse.table import DayTable
 
@@ -84,7 +84,7 @@ def track_sessions(feed: DataFrame, warehouse: Warehouse, gap_seconds: int = 180
             settled = beside_spans(sessions).where(~_within_span("session_end"))
             sessions.replace(own_days + found["days"], fresh.union(settled.select(*fresh.columns)))
 
-    requests = feed.where(has_status("queued") & (F.col(SENDER) > 0))
+    requests = keyed_rows(feed).where(has_status("queued") & (F.col(SENDER) > 0))
     return StreamJob(requests.select(*_REQUEST_COLUMNS), apply)
 
 

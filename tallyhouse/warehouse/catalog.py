@@ -132,9 +132,12 @@ class Warehouse:
         full_name = f"{self.mart_namespace}.{name}"
         return DayTable(self.spark, full_name, time_column, small_days=small_days).create(columns)
 
-    def journal(self, name: str, time_column: str, columns: str) -> Journal:
+    def journal(
+        self, name: str, time_column: str, columns: str, *, small_days: bool = False
+    ) -> Journal:
         """A journal in the staging namespace, created from ``columns`` if it is absent."""
-        return Journal(self.spark, f"{self.staging_namespace}.{name}", time_column).create(columns)
+        full_name = f"{self.staging_namespace}.{name}"
+        return Journal(self.spark, full_name, time_column, small_days=small_days).create(columns)
 
     @property
     def refreshes(self) -> Log:

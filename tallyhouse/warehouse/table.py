@@ -98,6 +98,12 @@ class Table:
 
     def overwrite(self, rows: DataFrame, spread: Spread = Spread.BY_PARTITION) -> Written:
         """Replace the partitions in which ``rows`` lie and leave all others alone."""
+        definition = self.spark.sql(f"SHOW CREATE TABLE {self.name}").collect()[0][0]
+        if "'partitionoverwritemode' = 'dynamic'" not in definition.lower():
+            raise ValueError(
+                f"{self.name} lacks the option partitionOverwriteMode 'dynamic',"
+                " without which an overwrite would wipe all its partitions"
+            )
         return self._write(rows, spread, overwrite=True)
 
     def replace(
@@ -195,7 +201,8 @@ class DayTable(Table):
         days = days_in(rows, self.time_column) if days is None else days
         if not days:
             return Written([], 0)
-        merged = merge.upsert(self.read_days(days).drop("day"), rows.drop("day"), key, version)
+        stored = self.read_latest().where(is_one_of("day", days))
+        merged = merge.upsert(stored.drop("day"), rows.drop("day"), key, version)
         spread = Spread.IN_ORDER if len(days) > _FEW_DAYS else Spread.AS_THEY_ARE
         return self.overwrite(merged, spread)
 

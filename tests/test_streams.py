@@ -109,6 +109,25 @@ def test_a_running_stream_uses_rates_that_another_session_has_rewritten(warehous
         running.stop()
 
 
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("metrics", figures.live_metrics_table),
+        ("overdue", overdue.watchlist_table),
+        ("refunds", refunds.refunds_table),
+        ("sessions", sessions.sessions_table),
+    ],
+)
+def test_rows_that_staging_would_reject_do_not_block_a_stream(warehouse, tmp_path, name, table):
+    days = {"queued": "2022-10-01", "done": "2022-10-02", "chargeback": "2022-10-03"}
+    rows = [tx("sound", day, status) for status, day in days.items()]
+    rows += [tx(*key, status) for key in (("a", None), (None, "2022-11-01")) for status in days]
+    transactions(*rows).write.parquet(str(tmp_path / "feed"))
+    job = stream_job(name, str(tmp_path / "feed"), warehouse)
+    job.start(str(tmp_path / "progress")).awaitTermination()
+    assert table(warehouse).read().count() == 1
+
+
 def test_a_row_counts_in_four_windows(warehouse, deliver):
     deliver("windows", transactions(tx("a", NOON), tx("b", None)))
     deliver("windows", transactions(tx("c", "2022-10-01 11:59:59.999", "blocked")))
