@@ -24,12 +24,13 @@ def trace_charged_back_funds(transactions: DataFrame, max_hops: int = 5) -> Data
     sent = F.col("transaction_dt")
     follows = (F.col("first_today") < sent) | (F.col("last_yesterday") >= plus_seconds(sent, -DAY))
     with Scratch(transactions.sparkSession) as scratch:
-        reached = frontier = scratch.keep(starts.select(*_PAYMENT, F.lit(0).alias("hops")))
+        frontier = scratch.keep(starts.select(*_PAYMENT))
+        reached = frontier.withColumn("hops", F.lit(0))
         with Links(paid, [SENDER, "day"]) as onward:
             for hops in range(1, max_hops + 1):
                 passed_on = onward.join(_arrivals(frontier)).where(follows)
-                frontier = scratch.keep(passed_on.select(*_PAYMENT, F.lit(hops).alias("hops")))
-                reached = reached.unionByName(frontier)
+                frontier = scratch.keep(passed_on.select(*_PAYMENT))
+                reached = reached.unionByName(frontier.withColumn("hops", F.lit(hops)))
         return checkpoint(reached.groupBy(*_PAYMENT).agg(F.min("hops").alias("hops")))
 
 

@@ -41,25 +41,28 @@ def with_last_known_rate(paid: DataFrame, rates: DataFrame) -> DataFrame:
     """
     known = quoted_in(good_rates(rates)).where(F.col("currency_code") != DOLLAR)
     last_day = last_rate_day(known)
-    replaced = F.lead("day").over(Window.partitionBy("currency_code").orderBy("date_update"))
+    history = Window.partitionBy("currency_code").orderBy("date_update")
     in_force = (
-        known.withColumn("until", replaced)
-        .withColumn("until", F.coalesce("until", last_day))
+        known.withColumn("is_first", F.row_number().over(history) == 1)
+        .withColumn("replaced", F.lead("date_update").over(history))
+        .withColumn("until", F.coalesce(day_of("replaced"), last_day))
         .withColumn("rate_day", F.explode(F.sequence("day", "until")))
-        .groupBy("rate_day", "currency_code")
-        .agg(F.collect_list(F.struct("date_update", "currency_code_div")).alias("in_force"))
+        .drop("day", "until", "currency_code_with")
     )
-    dated = paid.withColumn("rate_day", F.least(day_of("transaction_dt"), last_day))
-    already_set = F.filter("in_force", lambda rate: rate.date_update <= F.col("transaction_dt"))
-    found = F.col("latest.currency_code_div")
+    time = F.col("transaction_dt")
+    is_set = F.col("date_update") <= time
+    # A payment from before the first rate stays with that rate's row, but takes nothing from it.
+    applies = (is_set | F.col("is_first")) & ~(F.col("replaced") <= time).eqNullSafe(True)
+    found = F.when(is_set, F.col("currency_code_div"))
     rate = F.when(F.col("currency_code") == DOLLAR, rate_or_one(found)).otherwise(found)
+    dated = paid.withColumn("rate_day", F.least(day_of(time), last_day))
     return (
         join_small(dated, in_force, ["rate_day", "currency_code"], "left")
-        .withColumn("latest", F.array_max(already_set))
+        .where(F.col("date_update").isNull() | applies)
         .select(
             *paid.columns,
             rate.alias("rate"),
-            F.col("latest.date_update").alias("rate_dt"),
+            F.when(is_set, F.col("date_update")).alias("rate_dt"),
             (exact("amount") * rate).alias("amount_usd"),
         )
     )
