@@ -7,6 +7,7 @@ import uuid
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.session import is_local
 
@@ -65,9 +66,13 @@ class Scratch:
     def __exit__(self, *failure) -> None:
         self._files.delete(self._path, True)
 
+    def new_path(self, purpose: str) -> str:
+        """An unused path inside the block's folder."""
+        return f"{self._folder}/{unique_name(purpose)}"
+
     def keep(self, rows: DataFrame) -> DataFrame:
         """Store ``rows`` and return the stored copy."""
-        path = f"{self._folder}/{unique_name('rows')}"
+        path = self.new_path("rows")
         rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
@@ -78,3 +83,8 @@ class Scratch:
         seen = Observation()
         named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
         return self.keep(rows.observe(seen, *named)), seen.get
+
+    def keep_and_count(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """Like :meth:`keep`, but also count the rows as they are written."""
+        stored, found = self.keep_and_measure(rows, size=F.count("*"))
+        return stored, found["size"]
