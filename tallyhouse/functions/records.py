@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructType
+from pyspark.sql.types import DataType, IntegralType, StringType, StructField, StructType
 
 from tallyhouse.schemas import TableSpec
 
@@ -24,16 +24,18 @@ _VALUE_PATTERNS = {
 }
 
 
-def _field_pattern(data_type: DataType) -> str:
+def _field_pattern(data_type: DataType, point_zero: bool) -> str:
     if data_type == StringType():
         return _TEXT_PATTERN
-    value = f"(?:{_VALUE_PATTERNS[data_type.typeName()]})?"
+    tail = r"(?:\.0)?" if point_zero and isinstance(data_type, IntegralType) else ""
+    value = f"(?:{_VALUE_PATTERNS[data_type.typeName()]}{tail})?"
     return f'(?:"{value}"|{value})'
 
 
-def record_pattern(schema: StructType) -> str:
+def record_pattern(schema: StructType, point_zero: bool = False) -> str:
     """A pattern for one record with exactly these fields, each empty or written as its type."""
-    return r"\A" + ",".join(_field_pattern(column.dataType) for column in schema) + r"\z"
+    fields = [_field_pattern(column.dataType, point_zero) for column in schema]
+    return r"\A" + ",".join(fields) + r"\z"
 
 
 def is_skipped(spec: TableSpec) -> Column:
@@ -41,17 +43,18 @@ def is_skipped(spec: TableSpec) -> Column:
     return F.col("line_text").isin("", ",".join(spec.columns))
 
 
-def parse_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
+def parse_lines(lines: DataFrame, spec: TableSpec, *, point_zero: bool = False) -> DataFrame:
     """Replace ``line_text`` by the table's typed columns and ``bad_line``.
 
     A well-formed line gives its values, with empty fields as nulls, and a null ``bad_line``. Any
-    other line gives nulls and its own text as ``bad_line``. Other columns are passed on.
+    other line gives nulls and its own text as ``bad_line``. Other columns are passed on. With
+    ``point_zero``, an integer may end in ``.0``, as tools write it that hold integers as floats.
     """
     passed_on = [name for name in lines.columns if name != "line_text"]
     line = F.col("line_text")
-    cells = F.when(line.rlike(record_pattern(spec.schema)), _split_record(line))
+    cells = F.when(line.rlike(record_pattern(spec.schema, point_zero)), _split_record(line))
     texts = [_text_of(F.col("cells")[place]).alias(name) for place, name in enumerate(spec.columns)]
-    values = {each.name: F.col("texts")[each.name].try_cast(each.dataType) for each in spec.schema}
+    values = {each.name: _typed(F.col("texts"), each, point_zero) for each in spec.schema}
     # A field that fits the pattern can still overflow its type or name a day that doesn't exist.
     well_formed = F.col("cells").isNotNull()
     for name in spec.columns:
@@ -71,6 +74,13 @@ def parse_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
+def _typed(texts: Column, column: StructField, point_zero: bool) -> Column:
+    text = texts[column.name]
+    if point_zero and isinstance(column.dataType, IntegralType):
+        text = F.substring_index(text, ".", 1)
+    return text.try_cast(column.dataType)
+
+
 def _split_record(line: Column) -> Column:
     """The fields of a sound record, still in their quotes. Most lines have none."""
     by_pattern = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_TEXT_PATTERN}),"))

@@ -1,7 +1,8 @@
 """Three ways of putting a typed batch into staging: upsert, merge as corrections, or append.
 
 Each reads and writes only the days on which the batch has rows. ``load`` names the run in the
-quarantine and in the log.
+quarantine and in the log. A run replaces the rejects of an earlier one of that name, so give each
+batch its own.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.calendar import day_of
 from tallyhouse.operators.constraints import key_faults, null_reason
 from tallyhouse.operators.days import days_in, on_days
-from tallyhouse.operators.merge import apply_matches, find_matches, match_counts
+from tallyhouse.operators.merge import apply_matches, find_matches, latest_per_key, match_counts
 from tallyhouse.operators.skew import salted_join
 from tallyhouse.schemas import CORRECTION_KEY
 from tallyhouse.scratch import Scratch, checkpoint
@@ -28,39 +29,42 @@ logger = logging.getLogger(__name__)
 def apply_batch(staging: StagingTable, batch: DataFrame, load: str) -> Written:
     """Upsert on the primary key and quarantine the rows that lack part of it.
 
-    Per key the highest ``load_id`` wins. If staging keeps ``load_id`` as lineage, that also holds
-    across batches, in whatever order they come.
+    Per key the highest ``load_id`` wins, also across batches, in whatever order they come.
     """
-    reason = null_reason(staging.spec)
+    staging.require_lineage("load_id")
+    key, reason = staging.spec.key, null_reason(staging.spec)
     rejected = batch.withColumn("reason", reason).dropna(subset="reason")
+    keyed = batch.where(reason.isNull())
+    latest = latest_per_key(keyed, key, "load_id")
     written, _ = run_together(
         staging.spark,
-        lambda: staging.upsert(batch.where(reason.isNull()), staging.spec.key, version="load_id"),
+        lambda: staging.upsert(latest, key, "load_id", days_in(keyed, staging.time_column)),
         lambda: staging.set_aside(load, rejected),
     )
     return written
 
 
-def upsert_batch(staging: StagingTable, batch: DataFrame, load: str = "upsert") -> Written:
+def upsert_batch(staging: StagingTable, batch: DataFrame, load: str) -> Written:
     """Run :func:`apply_batch` and log the table's row count before and after."""
-    before = staging.rows_per_day()
+    before = staging.row_count()
     written = apply_batch(staging, batch, load)
     staging.record_load(load, before, written)
     return written
 
 
-def merge_corrections(staging: StagingTable, batch: DataFrame, load: str = "merge") -> Written:
+def merge_corrections(staging: StagingTable, batch: DataFrame, load: str) -> Written:
     """Merge transactions on operation, accounts and time, so that a status can be corrected.
 
     A staged row that several batch rows match stays as it is, and those rows are quarantined.
     Unmatched rows are added, unless they lack part of the primary key.
 
     This merge can store a primary key twice, and adds rows with a null account again on a rerun.
-    Such keys are reported in the quarantine under ``<load>_keys``. Where statuses need no
-    correcting, prefer :func:`upsert_batch`.
+    Such keys are reported in the quarantine under ``<load>_keys``, and block further loads of
+    their days until ``repair_keys`` has run. Where statuses need no correcting, prefer
+    :func:`upsert_batch`.
     """
     spec = staging.spec
-    before = staging.rows_per_day()
+    before = staging.row_count()
     stored = staging.read_days(days_in(batch, spec.time_column)).drop("day", "action")
     updated = [name for name in spec.columns if name not in CORRECTION_KEY]
     contested = F.col("contested")
@@ -85,7 +89,7 @@ def merge_corrections(staging: StagingTable, batch: DataFrame, load: str = "merg
     return written
 
 
-def append_checked_days(staging: StagingTable, batch: DataFrame, load: str = "append") -> DataFrame:
+def append_checked_days(staging: StagingTable, batch: DataFrame, load: str) -> DataFrame:
     """Append each day of the batch whole, or not at all if it would break the primary key.
 
     The offending keys go to the quarantine.

@@ -64,7 +64,7 @@ def backfill(
 
 
 def files_to_mart(
-    warehouse: Warehouse, landing: Callable[[TableSpec], LandingFolder], load: str = "files"
+    warehouse: Warehouse, landing: Callable[[TableSpec], LandingFolder], load: str | None = None
 ) -> CheckedDays:
     """Load the landed files of both tables, then rebuild the days that they feed."""
     loads = on_both_tables(warehouse, lambda table: load_files(table, landing(table.spec), load))
@@ -72,7 +72,7 @@ def files_to_mart(
 
 
 def batches_to_mart(
-    warehouse: Warehouse, batch: Callable[[TableSpec], DataFrame], load: str = "upsert"
+    warehouse: Warehouse, batch: Callable[[TableSpec], DataFrame], load: str
 ) -> CheckedDays:
     """Upsert late and corrected rows of both tables, then rebuild only the days that they touch.
 

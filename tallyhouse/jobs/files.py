@@ -1,54 +1,124 @@
-"""Loading landed CSV files into staging."""
+"""Loading landed CSV files into staging.
+
+Later files correct earlier ones: per key the greatest ``file_name`` wins, within a load and across
+loads, in whatever order the files come.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.jobs.screening import screen
+from tallyhouse.jobs.screening import Screened, screen
+from tallyhouse.schemas import TableSpec
 from tallyhouse.scratch import Scratch
 from tallyhouse.session import run_together
-from tallyhouse.sources.landing import LandingFolder
+from tallyhouse.sources.landing import Inbox, LandingFolder
 from tallyhouse.warehouse.catalog import StagingTable
 from tallyhouse.warehouse.table import Written
 
+MALFORMED_LINE = "malformed_line"
+
 
 def malformed_lines(parsed: DataFrame) -> DataFrame:
     """The lines that could not be parsed, ready for the quarantine."""
     bad = parsed.where(F.col("bad_line").isNotNull())
-    return bad.withColumn("reason", F.lit("malformed_line"))
+    return bad.withColumn("reason", F.lit(MALFORMED_LINE))
 
 
 def apply_files(staging: StagingTable, parsed: DataFrame, load: str) -> Written:
-    """Upsert the rows of whole files and quarantine what is malformed or rejected.
+    """Upsert the rows of whole files, and quarantine under ``load`` what is malformed or rejected.
 
-    Later files correct earlier ones, so per key the greatest ``file_name`` wins. If staging keeps
-    ``file_name`` as lineage, that also holds across loads, in whatever order the files come.
     ``parsed`` is read several times and should be a stored copy.
     """
-    spec = staging.spec
-    well_formed = parsed.where(F.col("bad_line").isNull())
     with Scratch(staging.spark) as scratch:
-        accepted, rejected, days = screen(well_formed, spec, "file_name", scratch)
-        written, _ = run_together(
-            staging.spark,
-            lambda: staging.upsert(accepted.drop("copies"), spec.key, "file_name", days),
-            lambda: staging.set_aside(load, rejected.unionByName(malformed_lines(parsed))),
-        )
-    return written
+        screened = _screen_files(parsed, staging.spec, scratch)
+        return _store(staging, screened, partial(staging.set_aside, load))
 
 
 def load_files(
-    staging: StagingTable, landing: LandingFolder, load: str = "files", day: date | None = None
+    staging: StagingTable, landing: LandingFolder, load: str | None = None, day: date | None = None
 ) -> Written:
     """Load the files in ``landing`` and log the table's row count before and after.
 
-    With ``day``, only the files named after it are loaded; a day without a file loads nothing.
+    Args:
+        load: the name under which rejects are quarantined. By default each file has its own.
+        day: load only the files named after it. A day without a file loads nothing.
     """
-    before = staging.rows_per_day()
+    before = staging.row_count()
     with Scratch(staging.spark) as scratch:
-        written = apply_files(staging, scratch.keep(landing.read(day)), load)
-    staging.record_load(load, before, written)
+        names = F.collect_set("file_name")
+        parsed, found = scratch.keep_and_measure(landing.read(day), files=names)
+        by_file = partial(staging.set_aside_by_file, found["files"])
+        set_aside = partial(staging.set_aside, load) if load else by_file
+        written = _store(staging, _screen_files(parsed, staging.spec, scratch), set_aside)
+    staging.record_load(load or f"files of {day or 'all days'}", before, written)
+    return written
+
+
+def drain(staging: StagingTable, inbox: Inbox) -> None:
+    """Load all that waits in ``inbox``, remove it, and add the run to the ledger ``drains``.
+
+    A file goes only when its rows and rejects are stored, and loading it again does no harm, so a
+    run may stop anywhere. What is delivered during a run waits for the next one.
+    """
+    waiting = inbox.waiting()
+    files = waiting.file_names()
+    fates = {"keys_inserted": 0, "keys_replaced": 0, "keys_outdated": 0}
+    if files:
+        with Scratch(staging.spark) as scratch:
+            screened = _screen_files(scratch.keep(waiting.read()), staging.spec, scratch)
+            counted = key_fates(staging, screened).groupBy("fate").count().collect()
+            fates |= {f"keys_{fate}": keys for fate, keys in counted}
+            _store(staging, screened, partial(staging.set_aside_by_file, files))
+    inbox.remove(waiting)
+    ledger, value = staging.drains, F.col(staging.spec.measure).cast("decimal(38,3)")
+    (rows, value_sum), quarantined, earlier_runs, left = run_together(
+        staging.spark,
+        staging.read().agg(F.count("*"), F.zeroifnull(F.sum(value))).first,
+        staging.quarantine.read().count,
+        ledger.read().count,
+        inbox.waiting().file_names,
+    )
+    run = {"run_no": earlier_runs + 1, "table_name": staging.spec.name, "files_loaded": len(files)}
+    stored = {"rows_after": rows, "value_sum": value_sum, "quarantined": quarantined}
+    ledger.add([{**run, **fates, "files_left": len(left), **stored}])
+
+
+def key_fates(staging: StagingTable, screened: Screened) -> DataFrame:
+    """For each accepted key, its ``last_file`` and the ``fate`` that an upsert would give it.
+
+    That is 'inserted', 'replaced', or 'outdated' if the staged row is from a greater file. That
+    row's file, if any, is ``staged_file``.
+    """
+    key = staging.spec.key
+    offered = screened.accepted.groupBy(*key).agg(F.max("file_name").alias("last_file"))
+    staged = staging.read_days(screened.days).selectExpr(*key, "file_name AS staged_file", "day")
+    fate = (
+        F.when(F.col("day").isNull(), "inserted")
+        .when(F.col("staged_file") > F.col("last_file"), "outdated")
+        .otherwise("replaced")
+    )
+    return offered.join(staged, list(key), "left").withColumn("fate", fate).drop("day")
+
+
+def _screen_files(parsed: DataFrame, spec: TableSpec, scratch: Scratch) -> Screened:
+    screened = screen(parsed.where(F.col("bad_line").isNull()), spec, "file_name", scratch)
+    return screened._replace(rejected=screened.rejected.unionByName(malformed_lines(parsed)))
+
+
+def _store(
+    staging: StagingTable, screened: Screened, set_aside: Callable[[DataFrame], Written]
+) -> Written:
+    staging.require_lineage("file_name")
+    accepted, rejected, days = screened
+    written, _ = run_together(
+        staging.spark,
+        lambda: staging.upsert(accepted.drop("copies"), staging.spec.key, "file_name", days),
+        lambda: set_aside(rejected),
+    )
     return written

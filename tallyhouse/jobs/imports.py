@@ -9,13 +9,13 @@ from __future__ import annotations
 import logging
 from collections.abc import Collection, Iterator, Mapping
 from dataclasses import asdict, dataclass
-from datetime import date, timedelta
+from datetime import date
 from typing import Literal, NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.calendar import DayRange, day_of, midnight
+from tallyhouse.functions.calendar import DayRange
 from tallyhouse.jobs.screening import Screened, screen
 from tallyhouse.operators.days import days_in, on_days
 from tallyhouse.operators.skew import spread_in_order
@@ -105,7 +105,7 @@ def stage_batches(staging: StagingTable, rows: DataFrame) -> Written:
     return staging.batches.overwrite(numbered, Spread.AS_THEY_ARE)
 
 
-def stage_source(staging: StagingTable, source: DataFrame, load: str = "batches") -> Written:
+def stage_source(staging: StagingTable, source: DataFrame, load: str) -> Written:
     """Stage source rows as batches, setting aside those without an identity or a time."""
     needed = (staging.spec.key[0], staging.time_column)
     reason = F.coalesce(*[F.when(F.col(name).isNull(), f"null_{name}") for name in needed])
@@ -120,12 +120,13 @@ def merge_extracts(
     """Load the extracts of ``days`` and upsert their accepted rows.
 
     Rounding can carry a row into the next day, so two extracts may hold one key; the later wins.
+    A day that is imported again on its own wins too, so import the day after it along with it.
     """
     if not days:
         return []
     spark, spec = staging.spark, staging.spec
     before, _ = run_together(
-        spark, staging.rows_per_day, lambda: stage_batches(staging, extracts.read(spec, days))
+        spark, staging.row_count, lambda: stage_batches(staging, extracts.read(spec, days))
     )
     batch = staging.batches.read_days(days).withColumnRenamed("day", "logical_date")
     with Scratch(spark) as scratch:
@@ -140,26 +141,35 @@ def merge_extracts(
 
 
 def _upsert(
-    staging: StagingTable, batch: DataFrame, screened: Screened, before: Mapping[date, int]
+    staging: StagingTable, batch: DataFrame, screened: Screened, rows_before: int
 ) -> list[ImportAudit]:
-    """Upsert the accepted rows of a batch and account for all of its rows."""
+    """Upsert the accepted rows of a batch and account for all of its rows.
+
+    Each day's matches are noted before the merge. If the run stops before the day is logged, the
+    next one finds all keys staged, and learns from the note which of them were new.
+    """
     spec, tallies = staging.spec, _tally(staging, batch, screened)
+    notes = staging.notes("matched")
+    noted = notes.read()
+    found = {tally.logical_date: tally.accepted_keys - tally.new_keys for tally in tallies}
+    matched = {day: min(keys, noted.get(str(day), keys)) for day, keys in found.items()}
+    notes.put(matched)
     staging.upsert(screened.accepted.drop("copies"), spec.key, "logical_date", screened.days)
-    return _audits(spec.name, tallies, before, {**before, **staging.rows_per_day(screened.days)})
+    logger.info("%s had %d rows and has %d", staging.name, rows_before, staging.row_count())
+    inserted_earlier = sum(found.values()) - sum(matched.values())
+    return _audits(spec.name, tallies, matched, rows_before - inserted_earlier)
 
 
 def _tally(staging: StagingTable, batch: DataFrame, screened: Screened) -> list[Row]:
-    """Per logical date: its rows, accepted rows and keys, and new keys carried past midnight."""
-    time = F.col(staging.time_column)
-    at_midnight = staging.read_days(screened.days).where(time == midnight("day"))
-    carried = screened.accepted.where(day_of(time) != F.col("logical_date")).join(
-        at_midnight, list(staging.spec.key), "left_anti"
-    )
-    counters = ["extracted", "accepted_rows", "accepted_keys", "carried_keys"]
+    """Per logical date: its rows, accepted rows and keys, and the keys that it is first to bring."""
+    key = list(staging.spec.key)
+    firsts = screened.accepted.groupBy(*key).agg(F.min("logical_date").alias("logical_date"))
+    new = firsts.join(staging.read_days(screened.days), key, "left_anti")
+    counters = ["extracted", "accepted_rows", "accepted_keys", "new_keys"]
     return (
         batch.selectExpr("logical_date", "1", "0", "0", "0")
         .union(screened.accepted.selectExpr("logical_date", "0", "copies", "1", "0"))
-        .union(carried.selectExpr("logical_date", "0", "0", "0", "1"))
+        .union(new.selectExpr("logical_date", "0", "0", "0", "1"))
         .toDF("logical_date", *counters)
         .groupBy("logical_date")
         .agg(*[F.sum(name).alias(name) for name in counters])
@@ -168,28 +178,21 @@ def _tally(staging: StagingTable, batch: DataFrame, screened: Screened) -> list[
 
 
 def _audits(
-    table_name: str, tallies: list[Row], before: Mapping[date, int], after: Mapping[date, int]
+    table_name: str, tallies: list[Row], matched: Mapping[date, int], stored_rows: int
 ) -> list[ImportAudit]:
-    """Share the table's growth out among the logical dates.
-
-    A stored day has grown by its own date's new keys, but for those that this date carried into
-    the next day, and by those that the date before carried in.
-    """
-    carried = {tally.logical_date: tally.carried_keys for tally in tallies}
-    audits, stored_rows = [], sum(before.values())
+    """The accounts of the logical dates, as if each had been merged after the one before."""
+    audits = []
     for tally in sorted(tallies):
-        day = tally.logical_date
-        growth = after.get(day, 0) - before.get(day, 0)
-        inserted = growth + carried[day] - carried.get(day - timedelta(days=1), 0)
+        inserted = tally.accepted_keys - matched[tally.logical_date]
         audits.append(
             ImportAudit(
                 table_name=table_name,
-                logical_date=day,
+                logical_date=tally.logical_date,
                 rows_extracted=tally.extracted,
                 rows_rejected=tally.extracted - tally.accepted_rows,
                 rows_repeated=tally.accepted_rows - tally.accepted_keys,
                 rows_inserted=inserted,
-                rows_matched=tally.accepted_keys - inserted,
+                rows_matched=matched[tally.logical_date],
                 rows_before=stored_rows,
                 rows_after=stored_rows + inserted,
             )
@@ -199,8 +202,9 @@ def _audits(
 
 
 def _finish(staging: StagingTable, audits: list[ImportAudit]) -> None:
-    """Drop the days' batches, then log them. The log comes last, as it marks a day as finished."""
+    """Drop the days' batches, and only then log them, as the log marks a day as finished."""
     staging.batches.delete([audit.logical_date for audit in audits])
     staging.imports.add([asdict(audit) for audit in audits])
+    staging.notes("matched").forget([audit.logical_date for audit in audits])
     for audit in audits:
         logger.info("%s", audit)

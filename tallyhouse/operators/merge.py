@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.skew import salted_join
+from tallyhouse.session import shuffle_width
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
@@ -18,7 +19,12 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], version: str) -> DataFra
 
 
 def upsert(
-    stored: DataFrame, incoming: DataFrame, key: Sequence[str], version: str | None = None
+    stored: DataFrame,
+    incoming: DataFrame,
+    key: Sequence[str],
+    version: str | None = None,
+    *,
+    in_order: bool = False,
 ) -> DataFrame:
     """One row per key, with the ``action`` taken: 'inserted', 'updated' or 'kept'.
 
@@ -28,10 +34,15 @@ def upsert(
 
     This is one aggregation, which thins out repeated keys before the shuffle. It fails if a key is
     stored twice, since choosing one of the two would silently lose a row.
+
+    With ``in_order``, that one shuffle deals the keys out in sorted ranges, ready to be written.
+    Nothing is thinned out before it then, so ``incoming`` should have few rows per key.
     """
     candidates = stored.withColumn("is_new", F.lit(False)).unionByName(
         incoming.withColumn("is_new", F.lit(True)), allowMissingColumns=True
     )
+    if in_order:
+        candidates = candidates.repartitionByRange(shuffle_width(stored.sparkSession), *key)
     rest = [name for name in candidates.columns if name not in (*key, "action")]
     precedence = F.struct(version, "is_new") if version else F.col("is_new")
     stored_rows = F.col("stored_rows")

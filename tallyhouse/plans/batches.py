@@ -24,9 +24,9 @@ def batch_upserted_sql(spec: TableSpec) -> str:
 
 def merge_currencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged rates after a batch has updated known ones and added new ones."""
-    trial = Trial(spark, data_dir, lineage=["action"]).with_staged(CURRENCIES)
-    batches.upsert_batch(trial.warehouse.currencies, trial.snapshots.batch(CURRENCIES))
-    return trial.staged(CURRENCIES).fillna({"action": "kept"})
+    trial = Trial(spark, data_dir, lineage=["load_id", "action"]).with_staged(CURRENCIES)
+    batches.upsert_batch(trial.warehouse.currencies, trial.snapshots.batch(CURRENCIES), "merge")
+    return trial.staged(CURRENCIES, "action").fillna({"action": "kept"})
 
 
 MERGE_CURRENCIES_SQL = f"""
@@ -39,9 +39,10 @@ LEFT JOIN stg_currencies s USING (currency_code, currency_code_with, date_update
 
 def merge_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging after a merge on operation, accounts and time, which can correct a status."""
-    trial = Trial(spark, data_dir, lineage=["action"]).with_staged(TRANSACTIONS)
-    batches.merge_corrections(trial.warehouse.transactions, trial.snapshots.batch(TRANSACTIONS))
-    return trial.staged(TRANSACTIONS).fillna({"action": "kept"})
+    trial = Trial(spark, data_dir, lineage=["load_id", "action"]).with_staged(TRANSACTIONS)
+    batch = trial.snapshots.batch(TRANSACTIONS)
+    batches.merge_corrections(trial.warehouse.transactions, batch, "merge")
+    return trial.staged(TRANSACTIONS, "action").fillna({"action": "kept"})
 
 
 MERGE_TRANSACTIONS_SQL = f"""
@@ -65,9 +66,10 @@ WHERE status IS NOT NULL AND transaction_dt IS NOT NULL
 
 def upsert_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging after a batch has been upserted on the primary key, which is safe to repeat."""
-    trial = Trial(spark, data_dir, lineage=["load_id"]).with_staged(TRANSACTIONS)
-    batches.upsert_batch(trial.warehouse.transactions, trial.snapshots.batch(TRANSACTIONS))
-    return trial.staged(TRANSACTIONS)
+    trial = Trial(spark, data_dir).with_staged(TRANSACTIONS)
+    batch = trial.snapshots.batch(TRANSACTIONS)
+    batches.upsert_batch(trial.warehouse.transactions, batch, "upsert")
+    return trial.staged(TRANSACTIONS, "load_id")
 
 
 UPSERT_TRANSACTIONS_SQL = f"SELECT * FROM {batch_upserted_sql(TRANSACTIONS)}"
@@ -77,7 +79,7 @@ def append_checked_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the batch day by day, refusing each day that would break the primary key."""
     trial = Trial(spark, data_dir).with_staged(TRANSACTIONS)
     batch = trial.snapshots.batch(TRANSACTIONS)
-    return batches.append_checked_days(trial.warehouse.transactions, batch)
+    return batches.append_checked_days(trial.warehouse.transactions, batch, "append")
 
 
 APPEND_CHECKED_DAYS_SQL = """

@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.jobs import files
+from tallyhouse.jobs import cycles, files
+from tallyhouse.operators.ordered import OrderedGroups, running_sum
+from tallyhouse.operators.skew import join_small
 from tallyhouse.plans.imports import accepted_sql, upserted_sql
 from tallyhouse.plans.trial import Trial
 from tallyhouse.reports import audits
 from tallyhouse.schemas import CURRENCIES, TRANSACTIONS, TableSpec
+from tallyhouse.sources.landing import Inbox
 from tallyhouse.sources.snapshots import Snapshots
+from tallyhouse.warehouse.catalog import StagingTable
 
 CSV_FIELD_PATTERN = '("(?:[^"]|"")*"|[^",]*)'
 
@@ -29,11 +34,13 @@ FIELD_TYPES_SQL = {
 }
 
 
-def judged_lines_sql(spec: TableSpec) -> str:
+def judged_lines_sql(spec: TableSpec, lines: str | None = None, point_zero: bool = False) -> str:
     """Every landed line with its typed fields, and whether it is ``skipped`` or ``well_formed``."""
     values, checks = [], []
     for place, column in enumerate(spec.schema, start=1):
         pattern, cast = FIELD_TYPES_SQL[column.dataType.simpleString()]
+        if point_zero and column.dataType.simpleString() in ("int", "bigint"):
+            pattern, cast = rf"{pattern}(\.0)?", cast.format("split_part({}, '.', 1)")
         text = f"nullif(fields[{place}], '')"
         value = f"if(regexp_full_match({text}, '{pattern}'), {cast.format(text)}, NULL)"
         values.append(f"{value} AS {column.name}")
@@ -47,7 +54,7 @@ def judged_lines_sql(spec: TableSpec) -> str:
         SELECT *, list_transform(
             regexp_extract_all(line_text || ',', '{CSV_FIELD_PATTERN},', 1),
             lambda f: if(f LIKE '"%', replace(f[2:-2], '""', '"'), f)) AS fields
-        FROM landing_{spec.name}))"""
+        FROM {lines or f"landing_{spec.name}"}))"""
 
 
 def parsed_sql(spec: TableSpec) -> str:
@@ -87,9 +94,9 @@ PARSE_CURRENCY_FILES_SQL = parsed_sql(CURRENCIES)
 
 
 def _load_files(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    trial = Trial(spark, data_dir, lineage=["file_name"]).with_staged(spec)
+    trial = Trial(spark, data_dir).with_staged(spec)
     files.load_files(trial.warehouse.staging(spec), trial.land_files(spec))
-    return trial.staged(spec)
+    return trial.staged(spec, "file_name")
 
 
 def load_transaction_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,6 +115,73 @@ def load_currency_files(spark: SparkSession, data_dir: str) -> DataFrame:
 LOAD_CURRENCY_FILES_SQL = f"SELECT * FROM {loaded_sql(CURRENCIES)}"
 
 
+def drain_landing_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger of four runs that each load and remove the files that have landed.
+
+    The first finds nothing, the second every other file, and the last two both find the rest.
+    """
+    trial = Trial(spark, data_dir).with_staged(TRANSACTIONS, CURRENCIES)
+
+    def run_four_times(staging: StagingTable) -> DataFrame:
+        lines, inbox = trial.snapshots.landed_lines(staging.spec), Inbox(spark, staging.spec)
+        names = OrderedGroups.all_hot(lines.select("file_name").distinct(), [], ["file_name"])
+        numbers = names.measure(number=running_sum(F.lit(1))).rows()
+        numbered = join_small(lines, numbers, ["file_name"], "inner")
+        is_even = F.col("number") % 2 == 0
+        files.drain(staging, inbox)
+        for landing in (is_even, ~is_even, ~is_even):
+            inbox.deliver(numbered.where(landing))
+            files.drain(staging, inbox)
+        return staging.drains.read().drop("recorded_at")
+
+    transactions, rates = cycles.on_both_tables(trial.warehouse, run_four_times)
+    return transactions.unionByName(rates)
+
+
+def drained_sql(spec: TableSpec) -> str:
+    key, well_formed = ", ".join(spec.key), "(SELECT * FROM parsed WHERE bad_line IS NULL)"
+    return f"""(
+    WITH parsed AS ({parsed_sql(spec)}
+    ), accepted AS (SELECT * FROM {accepted_sql(spec, well_formed, "file_name")}
+    ), landings AS (
+        SELECT file_name, unnest(if(number % 2 = 0, [2], [3, 4])) AS run
+        FROM (SELECT file_name, row_number() OVER (ORDER BY file_name) AS number
+              FROM landing_{spec.name} GROUP BY file_name)
+    ), offers AS (
+        SELECT {key}, run, max(file_name) AS file, arg_max_null({spec.measure}, file_name) AS value
+        FROM accepted JOIN landings USING (file_name) GROUP BY ALL
+        UNION ALL SELECT {key}, 0, NULL, {spec.measure} FROM stg_{spec.name}
+    ), fates AS (
+        SELECT *, CASE WHEN count(*) OVER earlier = 0 THEN 'inserted'
+            WHEN max(file) OVER earlier > file THEN 'outdated' ELSE 'replaced' END AS fate
+        FROM offers WINDOW earlier AS (
+            PARTITION BY {key} ORDER BY run ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+    ), stored AS (
+        SELECT value, unnest(range(run, next_run)) AS run
+        FROM (SELECT *, lead(run, 1, 5) OVER (PARTITION BY {key} ORDER BY run) AS next_run
+              FROM fates WHERE fate <> 'outdated')
+    )
+    SELECT run_no, '{spec.name}' AS table_name,
+        (SELECT count(*) FROM landings WHERE run = run_no) AS files_loaded,
+        (SELECT count(*) FROM fates WHERE run = run_no AND fate = 'inserted') AS keys_inserted,
+        (SELECT count(*) FROM fates WHERE run = run_no AND fate = 'replaced') AS keys_replaced,
+        (SELECT count(*) FROM fates WHERE run = run_no AND fate = 'outdated') AS keys_outdated,
+        CAST(0 AS BIGINT) AS files_left,
+        (SELECT count(*) FROM stored WHERE run = run_no) AS rows_after,
+        (SELECT CAST(coalesce(sum(value), 0) AS DECIMAL(38, 3)) FROM stored WHERE run = run_no)
+            AS value_sum,
+        (SELECT CAST(coalesce(sum(n), 0) AS BIGINT)
+         FROM (SELECT file_name, 1 AS n FROM parsed
+               UNION ALL SELECT file_name, -copies FROM accepted)
+         JOIN landings USING (file_name) WHERE run <= least(run_no, 3)) AS quarantined
+    FROM (VALUES (1), (2), (3), (4)) runs(run_no))"""
+
+
+DRAIN_LANDING_FOLDER_SQL = f"""
+SELECT * FROM {drained_sql(TRANSACTIONS)} UNION ALL SELECT * FROM {drained_sql(CURRENCIES)}
+"""
+
+
 def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every line of every landed file, and find rows in another day's file."""
     data = Snapshots(spark, data_dir)

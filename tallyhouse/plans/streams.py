@@ -17,7 +17,7 @@ from tallyhouse.streaming.replay import replay
 
 def stream_load_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging after transaction files have been loaded as they land, each exactly once."""
-    trial = Trial(spark, data_dir, lineage=["file_name"]).with_staged(TRANSACTIONS)
+    trial = Trial(spark, data_dir).with_staged(TRANSACTIONS)
     replay(
         trial.snapshots.landed_lines(TRANSACTIONS),
         trial.landing(TRANSACTIONS),
@@ -25,7 +25,7 @@ def stream_load_files(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{trial.folder}/progress",
         together=["file_name"],
     )
-    return trial.staged(TRANSACTIONS)
+    return trial.staged(TRANSACTIONS, "file_name")
 
 
 STREAM_LOAD_FILES_SQL = LOAD_TRANSACTION_FILES_SQL
@@ -33,10 +33,10 @@ STREAM_LOAD_FILES_SQL = LOAD_TRANSACTION_FILES_SQL
 
 def stream_upsert_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging after a stream of new and corrected rows that arrive out of order."""
-    trial = Trial(spark, data_dir, lineage=["load_id"]).with_staged(TRANSACTIONS)
+    trial = Trial(spark, data_dir).with_staged(TRANSACTIONS)
     rows, table = trial.snapshots.batch(TRANSACTIONS), trial.warehouse.transactions
     trial.stream(rows, lambda feed: staging.upsert_batches(feed, table))
-    return trial.staged(TRANSACTIONS)
+    return trial.staged(TRANSACTIONS, "load_id")
 
 
 STREAM_UPSERT_BATCHES_SQL = UPSERT_TRANSACTIONS_SQL
@@ -70,10 +70,12 @@ STREAM_GLOBAL_METRICS_SQL = GLOBAL_METRICS_SQL
 
 def stream_rate_revaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily dollar totals before and after a stream of new and corrected exchange rates."""
-    trial = Trial(spark, data_dir, lineage=["load_id"]).with_staged(CURRENCIES)
+    trial = Trial(spark, data_dir).with_staged(CURRENCIES)
     data, warehouse = trial.snapshots, trial.warehouse
     rates = data.batch(CURRENCIES)
-    trial.stream(rates, lambda feed: figures.revalue_totals(feed, data.transactions, warehouse))
+    trial.stream(
+        rates, lambda feed: figures.revalue_totals(feed, lambda: data.transactions, warehouse)
+    )
     totals = figures.revaluations_table(warehouse).read()
     return totals.select("day", "currency_from", "total_before", "total_after", "load_id")
 
@@ -164,7 +166,7 @@ def stream_account_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     trial = Trial(spark, data_dir)
     rows = trial.snapshots.transactions
     trial.stream(rows, lambda feed: sessions.track_sessions(feed, trial.warehouse))
-    return sessions.sessions_table(trial.warehouse).read().drop("day")
+    return sessions.stored_sessions(trial.warehouse)
 
 
 STREAM_ACCOUNT_SESSIONS_SQL = """

@@ -17,7 +17,7 @@ from tallyhouse.warehouse import layout
 
 def init_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three tables' columns, and their row counts when created, filled and reset."""
-    trial = Trial(spark, data_dir)
+    trial = Trial(spark, data_dir, lineage=())
     warehouse = trial.warehouse
     tables = {
         TRANSACTIONS.name: warehouse.transactions,
@@ -36,7 +36,7 @@ def init_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     count_rows("rows_created")
     trial.with_staged(TRANSACTIONS, CURRENCIES)
     count_rows("rows_loaded")
-    warehouse.initialise(trial.folder, reset=True)
+    warehouse.initialise(trial.folder, reset=True, lineage=())
     count_rows("rows_reset")
     return small_frame(
         spark,

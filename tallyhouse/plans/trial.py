@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection
 from datetime import date
 from functools import partial
 
@@ -20,7 +20,7 @@ from tallyhouse.sources.landing import LandingFolder
 from tallyhouse.sources.snapshots import Snapshots
 from tallyhouse.streaming.job import StreamJob
 from tallyhouse.streaming.replay import replay
-from tallyhouse.warehouse.catalog import Warehouse
+from tallyhouse.warehouse.catalog import VERSION_COLUMNS, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -34,7 +34,9 @@ SINCE_START = DayRange(START_DATE)
 class Trial:
     """An empty warehouse with namespaces and a folder of its own, beside a set of snapshots."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, lineage: Sequence[str] = ()):
+    def __init__(
+        self, spark: SparkSession, data_dir: str, lineage: Collection[str] = VERSION_COLUMNS
+    ):
         self.spark = spark
         self.snapshots = Snapshots(spark, data_dir)
         self.folder = new_folder(spark, "trial")
@@ -50,9 +52,9 @@ class Trial:
         run_together(self.spark, *fills)
         return self
 
-    def staged(self, spec: TableSpec) -> DataFrame:
-        """What a staging table holds now."""
-        return self.warehouse.staging(spec).read().drop("day")
+    def staged(self, spec: TableSpec, *lineage: str) -> DataFrame:
+        """What a staging table holds now: its own columns, and these of its lineage."""
+        return self.warehouse.staging(spec).read().select(*spec.columns, *lineage)
 
     def mart(self) -> DataFrame:
         """What the mart holds now."""

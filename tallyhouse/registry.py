@@ -122,7 +122,7 @@ STREAMS: dict[str, Callable[[DataFrame, Warehouse], StreamJob]] = {
     "batches": lambda feed, into: staging.upsert_batches(feed, into.transactions),
     "dedup": lambda feed, into: staging.drop_copies(feed, into.transactions),
     "metrics": lambda feed, into: figures.live_metrics(feed, into.currencies.read_latest, into),
-    "rates": lambda feed, into: figures.revalue_totals(feed, into.transactions.read(), into),
+    "rates": lambda feed, into: figures.revalue_totals(feed, into.transactions.read_latest, into),
     "windows": figures.status_windows,
     "overdue": overdue.watch_deadlines,
     "refunds": refunds.match_refunds,

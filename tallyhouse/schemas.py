@@ -27,6 +27,7 @@ class TableSpec:
         time_column: the timestamp whose calendar day partitions the table.
         required: columns that must not be null, in the order in which they are checked.
         spread_by: columns whose hash spreads a day's rows over buckets.
+        measure: the number whose sum serves as a control total.
         max_lengths: the most code points that each text column may hold.
         source_types: columns that the source database keeps in a wider type.
         small_days: whether a day has few rows, however much traffic there is.
@@ -38,6 +39,7 @@ class TableSpec:
     time_column: str
     required: tuple[str, ...]
     spread_by: tuple[str, ...]
+    measure: str
     max_lengths: Mapping[str, int] = field(default_factory=dict)
     source_types: Mapping[str, DataType] = field(default_factory=dict)
     small_days: bool = False
@@ -88,6 +90,7 @@ TRANSACTIONS = TableSpec(
     time_column="transaction_dt",
     required=("operation_id", "status", "transaction_dt"),
     spread_by=("operation_id", "transaction_dt"),
+    measure="amount",
     max_lengths={"operation_id": 60, "country": 30, "status": 30, "transaction_type": 30},
 )
 
@@ -106,6 +109,7 @@ CURRENCIES = TableSpec(
     time_column="date_update",
     required=("date_update", "currency_code", "currency_code_with"),
     spread_by=("currency_code",),
+    measure="currency_code_div",
     source_types={"currency_code_div": DecimalType(14, 6)},
     small_days=True,
 )
@@ -126,5 +130,6 @@ GLOBAL_METRICS = TableSpec(
     time_column="date_update",
     required=("date_update", "currency_from", "amount_total", "cnt_transactions"),
     spread_by=("date_update", "currency_from"),
+    measure="amount_total",
     small_days=True,
 )

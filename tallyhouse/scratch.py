@@ -40,12 +40,31 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{unique_name(purpose)}"
 
 
+def path_exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether a file or folder has this path, which may hold wildcards."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    return bool(path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path))
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, for results that outlive the calling job."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
+class OwnFolder:
+    """A folder that is made here under a fresh name. The library removes no other kind."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self.path = new_folder(spark, purpose)
+        self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files.mkdirs(self._location)
+
+    def remove(self) -> None:
+        self._files.delete(self._location, True)
+
+
 class Scratch:
     """Parquet copies of intermediate results that last as long as a ``with`` block.
 
@@ -57,18 +76,15 @@ class Scratch:
         self._spark = spark
 
     def __enter__(self) -> Scratch:
-        self._folder = new_folder(self._spark, "scratch")
-        self._path = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
-        self._files = self._path.getFileSystem(self._spark._jsc.hadoopConfiguration())
-        self._files.mkdirs(self._path)
+        self._folder = OwnFolder(self._spark, "scratch")
         return self
 
     def __exit__(self, *failure) -> None:
-        self._files.delete(self._path, True)
+        self._folder.remove()
 
     def new_path(self, purpose: str) -> str:
         """An unused path inside the block's folder."""
-        return f"{self._folder}/{unique_name(purpose)}"
+        return f"{self._folder.path}/{unique_name(purpose)}"
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Store ``rows`` and return the stored copy."""

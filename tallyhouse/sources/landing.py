@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +14,12 @@ from pyspark.sql.streaming import DataStreamReader
 from tallyhouse.functions.records import is_skipped, parse_lines
 from tallyhouse.operators.skew import spread_in_order
 from tallyhouse.schemas import TableSpec
+from tallyhouse.scratch import OwnFolder, path_exists
+from tallyhouse.session import small_frame
 from tallyhouse.sources.feeds import ANY_FILE_AGE
 
+logger = logging.getLogger(__name__)
+
 _BYTE_ORDER_MARK = "\ufeff"
 
 
@@ -32,7 +38,13 @@ class LandingFolder:
     in_parts: bool = False
 
     def lines(self, day: date | None = None) -> DataFrame:
-        """The ``file_name`` and ``line_text`` of all files, or of those named after ``day``."""
+        """The ``file_name`` and ``line_text`` of all files, or of those named after ``day``.
+
+        A folder that doesn't exist yet has no files.
+        """
+        if not path_exists(self.spark, self.path):
+            logger.warning("nothing has landed: %s does not exist", self.path)
+            return small_frame(self.spark, [], "file_name string, line_text string")
         lines = self._lines(self.spark.read)
         return lines if day is None else lines.where(F.col("file_name").contains(day.isoformat()))
 
@@ -77,6 +89,52 @@ class LandingFolder:
         return parse_lines(lines.where(~is_skipped(self.spec)), self.spec)
 
 
+@dataclass(frozen=True)
+class Waiting:
+    """The deliveries that lay in an inbox at one moment."""
+
+    deliveries: tuple[LandingFolder, ...]
+
+    def file_names(self) -> list[str]:
+        """The names of the files that are found in storage."""
+        found = (each.lines().select("file_name").distinct().collect() for each in self.deliveries)
+        return sorted({row.file_name for rows in found for row in rows})
+
+    def read(self) -> DataFrame:
+        """The rows of :meth:`LandingFolder.read`. There must be at least one delivery."""
+        return reduce(DataFrame.unionByName, (each.read() for each in self.deliveries))
+
+
+class Inbox:
+    """A landing place that belongs to the running job, so that loaded files may be removed.
+
+    Each delivery gets a new folder, and only these are ever removed. Files that another system has
+    dropped are that system's to clear away; read them through a :class:`LandingFolder`.
+    """
+
+    def __init__(self, spark: SparkSession, spec: TableSpec):
+        self._spark, self._spec = spark, spec
+        self._folders: dict[str, OwnFolder] = {}
+
+    def deliver(self, lines: DataFrame) -> None:
+        """Land whole files as :meth:`LandingFolder.deliver` does. They wait once all are written."""
+        folder = OwnFolder(self._spark, f"landed_{self._spec.name}")
+        self._open(folder.path).deliver(lines)
+        self._folders[folder.path] = folder
+
+    def waiting(self) -> Waiting:
+        return Waiting(tuple(self._open(path) for path in list(self._folders)))
+
+    def remove(self, loaded: Waiting) -> None:
+        for delivery in loaded.deliveries:
+            self._folders[delivery.path].remove()
+            if not path_exists(self._spark, delivery.path):
+                del self._folders[delivery.path]
+
+    def _open(self, path: str) -> LandingFolder:
+        return LandingFolder(self._spark, self._spec, path, in_parts=True)
+
+
 def _unescape(text: Column) -> Column:
     """Undo the percent-encoding of a path, in which a plus sign stands for itself."""
     decoded = F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

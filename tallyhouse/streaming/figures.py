@@ -11,12 +11,11 @@ from tallyhouse.functions.calendar import midnight
 from tallyhouse.functions.money import exact
 from tallyhouse.functions.payments import SENDER, has_status, payments
 from tallyhouse.jobs.batches import apply_batch
-from tallyhouse.operators.days import days_in
-from tallyhouse.reports.metrics import daily_factors, mart_rows, value_amounts
+from tallyhouse.operators.days import days_in, on_days
+from tallyhouse.reports.metrics import daily_activity, daily_factors, mart_rows, value_amounts
 from tallyhouse.reports.rates import quoted_in
 from tallyhouse.schemas import GLOBAL_METRICS
 from tallyhouse.streaming.job import StreamJob, keyed_rows
-from tallyhouse.streaming.staging import require_lineage
 from tallyhouse.warehouse.catalog import Warehouse
 from tallyhouse.warehouse.table import DayTable
 
@@ -31,50 +30,22 @@ def live_metrics_table(warehouse: Warehouse) -> DayTable:
 def live_metrics(
     feed: DataFrame, current_rates: Callable[[], DataFrame], warehouse: Warehouse
 ) -> StreamJob:
-    """Keep the mart's figures current, exactly, without reading earlier payments again.
+    """Keep the mart's figures current, exactly, reading only the days that a delivery touches.
 
-    Streams cannot count distinct values. So the state remembers which delivery first brought each
-    operation and account of a day, and a small journal holds what each delivery has added. As an
-    aggregation, unlike ``dropDuplicates``, this thins out a busy account before the shuffle.
+    Streams cannot count distinct values, so a journal holds each day's payments in the few columns
+    that the figures need. A payment that it already has is not counted again, even if the whole
+    feed is replayed from a new checkpoint.
     """
-    # Each delivery is itself a member, under which its amounts are summed.
-    members = {"operations": "operation_id", "accounts": SENDER, "sum": "delivered"}
-    kind, counts = F.col("kind"), ("operations", "accounts")
-    new_members = (
-        payments(keyed_rows(feed))
-        # In a stream this is the time of the delivery, which stays the same when it is repeated.
-        .withColumn("delivered", F.unix_micros(F.current_timestamp()))
-        .withColumns({name: F.col(column).cast("string") for name, column in members.items()})
-        .unpivot([*_DAY_AND_CURRENCY, "amount", "delivered"], list(members), "kind", "member")
-        .groupBy(*_DAY_AND_CURRENCY, "kind", "member")
-        .agg(
-            (F.min("delivered") == F.max("delivered")).alias("is_new"),
-            F.sum(F.when(kind == "sum", exact("amount"))).alias("amount"),
-        )
-        .where("is_new")
-        .select(*_DAY_AND_CURRENCY, "kind", "amount")
-    )
+    counted = "operation_id", "transaction_dt", "currency_code", SENDER, "amount"
+    paid = payments(keyed_rows(feed)).select(*counted)
     table = live_metrics_table(warehouse)
-    journal = warehouse.journal(
-        "live_metrics_journal",
-        "date_update",
-        "date_update timestamp_ntz, currency_code int, amount decimal(38,0), operations bigint,"
-        " accounts bigint",
-        small_days=True,
-    )
+    journal = warehouse.journal("live_metrics_payments", "transaction_dt", paid.schema.toDDL())
 
     def apply(rows: DataFrame, delivery: str) -> None:
-        added = rows.groupBy(midnight("day").alias("date_update"), "currency_code").agg(
-            F.sum("amount").alias("amount"), *[F.count_if(kind == n).alias(n) for n in counts]
-        )
-        activity = (
-            journal.read_days(journal.add(added, delivery).partitions)
-            .groupBy(*_DAY_AND_CURRENCY)
-            .agg(*[F.sum(name).alias(name) for name in ("amount", *counts)])
-        )
+        activity = daily_activity(journal.read_days(journal.add_unseen(rows, delivery)))
         table.overwrite(mart_rows(value_amounts(activity, daily_factors(current_rates()))))
 
-    return StreamJob(new_members, apply, large_state=True)
+    return StreamJob(paid, apply)
 
 
 def status_windows_table(warehouse: Warehouse) -> DayTable:
@@ -118,37 +89,38 @@ def revaluations_table(warehouse: Warehouse) -> DayTable:
     )
 
 
-def revalue_totals(feed: DataFrame, transactions: DataFrame, warehouse: Warehouse) -> StreamJob:
+def revalue_totals(
+    feed: DataFrame, current_transactions: Callable[[], DataFrame], warehouse: Warehouse
+) -> StreamJob:
     """Upsert a feed of rates into staging, and revalue the daily dollar totals that they affect.
 
-    The first start stores each day's sum per currency, and its total at the rates of that moment.
-    The payments are never read again.
+    The first start stores the rates of that moment, for ``total_before``. A delivery sums the
+    payments of its own days as they are staged now, and of days that had a streamed rate but no
+    payments so far.
     """
     rates, totals = warehouse.currencies, revaluations_table(warehouse)
-    require_lineage(rates, "load_id")
+    rates.require_lineage("load_id")
+    opening = warehouse.derived_name("revaluations_opening_rates")
+    daily_factors(rates.read()).write.saveAsTable(opening, format="parquet", mode="ignore")
     total = F.col("value").cast("decimal(38,2)")
-    paid = payments(transactions)
-    sums = paid.groupBy(*_DAY_AND_CURRENCY).agg(F.sum(exact("amount")).alias("amount"))
-    opening = value_amounts(sums, daily_factors(rates.read())).withColumn("total_before", total)
-    opening_table = f"{totals.name}_opening"
-    opening.drop("value").write.saveAsTable(opening_table, format="parquet", mode="ignore")
 
     def apply(rows: DataFrame, delivery: str) -> None:
         apply_batch(rates, rows, delivery)
-        current = rates.read_days(days_in(quoted_in(rows), "day"))
-        streamed = (
-            quoted_in(current.dropna(subset="load_id"))
-            .groupBy(*_DAY_AND_CURRENCY)
-            .agg(F.max("load_id").alias("load_id"))
-        )
-        affected = warehouse.spark.table(opening_table).join(streamed, _DAY_AND_CURRENCY)
-        revalued = value_amounts(affected, daily_factors(current)).select(
+        streamed = quoted_in(rates.read().dropna(subset="load_id"))
+        unvalued = set(days_in(streamed, "day")) - set(totals.days())
+        days = unvalued.union(days_in(quoted_in(rows), "day"))
+        paid = payments(on_days(current_transactions(), "transaction_dt", days))
+        sums = paid.groupBy(*_DAY_AND_CURRENCY).agg(F.sum(exact("amount")).alias("amount"))
+        latest = streamed.groupBy(*_DAY_AND_CURRENCY).agg(F.max("load_id").alias("load_id"))
+        before = value_amounts(sums.join(latest, _DAY_AND_CURRENCY), warehouse.spark.table(opening))
+        affected = before.withColumn("total_before", total).drop("value")
+        revalued = value_amounts(affected, daily_factors(rates.read_days(days))).select(
             midnight("day").alias("date_update"),
             F.col("currency_code").alias("currency_from"),
             "total_before",
             total.alias("total_after"),
             "load_id",
         )
-        totals.overwrite(revalued)
+        totals.replace(days, revalued)
 
     return StreamJob(feed, apply)

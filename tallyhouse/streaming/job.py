@@ -1,8 +1,8 @@
 """What all streaming jobs share.
 
 No job here sets a watermark: chargebacks and corrections come weeks late and must still count.
-Jobs whose results stay near a row's own day keep their memory in day-partitioned tables and read
-only the days that a delivery touches. The others keep it in Spark's state store.
+Memory that grows with traffic is therefore kept in journals, not in Spark's state store, and a
+delivery reads only the days or the buckets of keys that it touches.
 
 Spark repeats a delivery that was cut short, so applying one twice must leave the same tables.
 """
@@ -17,16 +17,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.schemas import TRANSACTIONS
 from tallyhouse.scratch import Scratch
-from tallyhouse.session import default_settings
-
-# State that grows with the number of operations belongs on disk, not in the executors' heaps.
-# Changelog checkpointing stays off: with it, Spark 4.1 can fail to reload a killed task's store.
-_LARGE_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
 
 
 def keyed_rows(feed: DataFrame) -> DataFrame:
@@ -45,12 +35,10 @@ class StreamJob:
         changes: a streaming DataFrame; of an aggregation, only the groups that changed.
         apply: stores one delivery's changes, which it may read several times. It is also given the
             delivery's name, which is unique and stays the same when the delivery is repeated.
-        large_state: whether the state of ``changes`` grows with the data.
     """
 
     changes: DataFrame
     apply: Callable[[DataFrame, str], object]
-    large_state: bool = False
 
     def start(self, checkpoint: str, every: str | None = None) -> StreamingQuery:
         """Start, or resume from ``checkpoint``.
@@ -59,16 +47,13 @@ class StreamJob:
         handles what has arrived and stops.
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = (
+        return (
             self.changes.writeStream.outputMode("update")
             .foreachBatch(self._apply_stored_copy)
             .option("checkpointLocation", checkpoint)
             .trigger(**trigger)
+            .start()
         )
-        # A query copies the session's settings as it starts.
-        settings = _LARGE_STATE_SETTINGS if self.large_state else {}
-        with default_settings(self.changes.sparkSession, settings):
-            return writer.start()
 
     def _apply_stored_copy(self, delivery: DataFrame, number: int) -> None:
         spark = self.changes.sparkSession

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import HOUR, day_of, plus_seconds
 from tallyhouse.functions.payments import CLOSING_STATUSES, SENDER, earliest, has_status
-from tallyhouse.operators.days import days_in
+from tallyhouse.scratch import Scratch
 from tallyhouse.streaming.job import StreamJob, keyed_rows
 from tallyhouse.warehouse.catalog import Log, Warehouse
 from tallyhouse.warehouse.table import DayTable
@@ -36,43 +36,83 @@ def watch_deadlines(feed: DataFrame, warehouse: Warehouse, seconds: int = HOUR)
     """Keep the list of operations that were not finished within ``seconds`` of being queued.
 
     The clock is the latest time seen on the feed. A timely finish that arrives late takes an
-    operation off the list again.
+    operation off the list again. A journal holds what each delivery has told about an operation.
+    Only those days of the list are rewritten on which a delivered operation was or is now listed,
+    or on which the clock can have passed a deadline.
     """
-    queued_at = F.when(has_status("queued"), F.col("transaction_dt"))
-    # Rows of other statuses only move the clock, so they share one row of state.
-    operation = F.when(has_status("queued", *CLOSING_STATUSES), F.col("operation_id"))
-    operations = keyed_rows(feed).groupBy(operation.alias("operation_id")).agg(
-        F.min_by(SENDER, queued_at).alias(SENDER),
-        F.min(queued_at).alias("queued_dt"),
-        F.max(queued_at).alias("last_queued_dt"),
-        earliest(has_status(*CLOSING_STATUSES)).alias("finished_dt"),
-        F.max("transaction_dt").alias("last_dt"),
-    )
     watchlist = watchlist_table(warehouse)
-    clock = Log(warehouse.spark, f"{watchlist.name}_clock", "last_dt timestamp_ntz")
-    deadline = plus_seconds("queued_dt", seconds)
+    clock = Log(warehouse.spark, warehouse.derived_name("watchlist_clock"), "last_dt timestamp_ntz")
+    journal = warehouse.keyed_journal(
+        "watchlist_operations",
+        ["operation_id"],
+        f"operation_id string, {SENDER} bigint, queued_dt timestamp_ntz, finished_dt timestamp_ntz",
+    )
 
-    def apply(changed: DataFrame, _: str) -> None:
-        before, delivered = _latest_time(clock.read()), _latest_time(changed)
+    def apply(rows: DataFrame, delivery: str) -> None:
+        before, delivered = _latest(clock.read(), "last_dt"), _latest(rows, "transaction_dt")
         if delivered is None:
             return
         now = max(before or delivered, delivered)
-        # An earlier queued row may just have come, so the stored row can lie on any queued day.
-        queued_days = F.explode(F.sequence(day_of("queued_dt"), day_of("last_queued_dt")))
-        days = set(days_in(changed.select(queued_days.alias("day")), "day"))
-        if before is not None:
-            still_running = (before - timedelta(seconds=seconds)).date()
-            days.update(day for day in watchlist.days() if day >= still_running)
-        unchanged = watchlist.read_days(days).join(changed, "operation_id", "left_anti")
-        in_time = (F.col("finished_dt") <= deadline).eqNullSafe(True)
-        watched = changed.where(F.col("queued_dt").isNotNull() & ~in_time)
-        rows = unchanged.select(*_WATCHED_COLUMNS).unionByName(watched.select(*_WATCHED_COLUMNS))
-        passed = deadline < F.lit(now.isoformat()).cast("timestamp_ntz")
-        watchlist.replace(days, rows.withColumn("overdue", passed))
+        buckets = journal.add(_summaries(rows), delivery).partitions
+        told = journal.read().where(F.col("bucket").isin(buckets))
+        with Scratch(warehouse.spark) as scratch:
+            changed, found = scratch.keep_and_measure(
+                _changed_listings(told, delivery, seconds),
+                old=F.collect_set("old_day"),
+                new=F.collect_set("new_day"),
+            )
+            days = {*found["old"], *found["new"]}
+            if before is not None and now > before:
+                still_running = (before - timedelta(seconds=seconds)).date()
+                days.update(day for day in watchlist.days() if day >= still_running)
+            unchanged = watchlist.read_days(days).join(changed, "operation_id", "left_anti")
+            listed = changed.dropna(subset="new_day").select(*_WATCHED_COLUMNS)
+            watched = unchanged.select(*_WATCHED_COLUMNS).unionByName(listed)
+            clock_time = F.lit(now.isoformat()).cast("timestamp_ntz")
+            passed = plus_seconds("queued_dt", seconds) < clock_time
+            watchlist.replace(days, watched.withColumn("overdue", passed))
         clock.add([{"last_dt": now}])
 
-    return StreamJob(operations, apply, large_state=True)
+    needed = "operation_id", SENDER, "status", "transaction_dt"
+    return StreamJob(keyed_rows(feed).select(*needed), apply)
+
+
+def _summaries(rows: DataFrame) -> DataFrame:
+    """Per operation, its earliest request and its earliest finish among these rows."""
+    queued_at = F.when(has_status("queued"), F.col("transaction_dt"))
+    return (
+        rows.where(has_status("queued", *CLOSING_STATUSES))
+        .groupBy("operation_id")
+        .agg(
+            F.min_by(SENDER, queued_at).alias(SENDER),
+            F.min(queued_at).alias("queued_dt"),
+            earliest(has_status(*CLOSING_STATUSES)).alias("finished_dt"),
+        )
+    )
+
+
+def _changed_listings(told: DataFrame, delivery: str, seconds: int) -> DataFrame:
+    """The delivery's operations that were listed on an ``old_day`` or belong on a ``new_day``."""
+    is_delivered = F.col("delivery") == delivery
+
+    def listed_on(known: Column) -> Column:
+        queued, finished = (F.min(F.when(known, F.col(at))) for at in ("queued_dt", "finished_dt"))
+        in_time = (finished <= plus_seconds(queued, seconds)).eqNullSafe(True)
+        return F.when(~in_time, day_of(queued))
+
+    return (
+        told.join(told.where(is_delivered).select("operation_id"), "operation_id", "left_semi")
+        .groupBy("operation_id")
+        .agg(
+            F.min_by(SENDER, "queued_dt").alias(SENDER),
+            F.min("queued_dt").alias("queued_dt"),
+            F.min("finished_dt").alias("finished_dt"),
+            listed_on(~is_delivered).alias("old_day"),
+            listed_on(F.lit(True)).alias("new_day"),
+        )
+        .dropna(how="all", subset=["old_day", "new_day"])
+    )
 
 
-def _latest_time(rows: DataFrame) -> datetime | None:
-    return rows.agg(F.max("last_dt")).first()[0]
+def _latest(rows: DataFrame, time: str) -> datetime | None:
+    return rows.agg(F.max(time)).first()[0]

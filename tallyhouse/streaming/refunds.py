@@ -7,13 +7,16 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.calendar import DAY, epoch_seconds, seconds_between
+from tallyhouse.functions.calendar import DAY, day_of, epoch_seconds, seconds_between
 from tallyhouse.functions.payments import has_status
-from tallyhouse.operators.skew import join_small, salted_join
+from tallyhouse.operators.days import days_in, on_days
+from tallyhouse.operators.skew import join_small
 from tallyhouse.scratch import Scratch
 from tallyhouse.streaming.job import StreamJob, keyed_rows
 from tallyhouse.warehouse.catalog import Warehouse
-from tallyhouse.warehouse.table import DayTable
+from tallyhouse.warehouse.table import DayTable, KeyedJournal
+
+_JOURNAL_COLUMNS = "operation_id string, transaction_dt timestamp_ntz, amount bigint"
 
 
 def refunds_table(warehouse: Warehouse) -> DayTable:
@@ -28,63 +31,72 @@ def refunds_table(warehouse: Warehouse) -> DayTable:
 def pair_refunds(chargebacks: DataFrame, done: DataFrame, within_days: int) -> DataFrame:
     """Each chargeback with every done row of its operation at most ``within_days`` before it.
 
-    A chargeback without one keeps a single row with nulls. Time is cut into periods of that
-    length, so a chargeback is compared only with its own period and the one before.
+    Time is cut into periods of that length, so a chargeback is compared only with its own period
+    and the one before.
     """
     reach = within_days * DAY
-    period = F.floor(epoch_seconds("transaction_dt") / reach)
-    claims = chargebacks.select(
-        "operation_id",
-        F.col("transaction_dt").alias("chargeback_dt"),
-        F.col("amount").alias("chargeback_amount"),
-        period.alias("period"),
-    )
+    period = F.floor(epoch_seconds("chargeback_dt") / reach)
+    searched = _claims(chargebacks).withColumn("period", F.explode(F.array(period - 1, period)))
     transfers = done.select(
         "operation_id",
         F.col("transaction_dt").alias("done_dt"),
         F.col("amount").alias("done_amount"),
-        period.alias("period"),
+        F.floor(epoch_seconds("transaction_dt") / reach).alias("period"),
     )
-    searched = claims.withColumn("period", F.explode(F.array(F.col("period") - 1, "period")))
-    pairs = (
+    return (
         join_small(transfers, searched, ["operation_id", "period"], "inner")
         .withColumn("delay_seconds", seconds_between("done_dt", "chargeback_dt"))
         .where(F.col("delay_seconds").between(0, reach))
-        .drop("period", "chargeback_amount")
+        .drop("period")
     )
-    return claims.drop("period").join(pairs, ["operation_id", "chargeback_dt"], "left")
 
 
 def match_refunds(feed: DataFrame, warehouse: Warehouse, within_days: int = 30) -> StreamJob:
-    """Keep the pairs of :func:`pair_refunds` current. Either side may arrive first.
+    """Keep the pairs of :func:`pair_refunds`, and a row with nulls for a chargeback without one.
 
-    Both kinds of row go into a journal. A delivery then pairs anew the chargebacks of its own
-    operations, on the days that its rows can reach. The feed must hold each status row once.
+    Either side may arrive first, so each has a journal. A delivered row is looked up in its own
+    bucket of the other side's journal, on the days that it can reach, and only new pairs are
+    built. The feed must hold each status row once.
     """
     refunds = refunds_table(warehouse)
-    journal = warehouse.journal(
-        "refunds_journal",
-        "transaction_dt",
-        "operation_id string, transaction_dt timestamp_ntz, status string, amount bigint",
+    transfers, chargebacks = (
+        warehouse.keyed_journal(name, ["operation_id"], _JOURNAL_COLUMNS)
+        for name in ("refunds_transfers", "refunds_chargebacks")
     )
-    is_done, is_chargeback = has_status("done"), has_status("chargeback")
-    delays = [timedelta(days=n) for n in range(within_days + 1)]
+
+    def in_reach(journal: KeyedJournal, rows: DataFrame, direction: int) -> DataFrame:
+        delays = [timedelta(days=direction * n) for n in range(within_days + 1)]
+        days = {day + delay for day in days_in(rows, "transaction_dt") for delay in delays}
+        return on_days(journal.read().where(journal.beside(rows)), "transaction_dt", days)
 
     def apply(rows: DataFrame, delivery: str) -> None:
-        new_days = journal.add(rows, delivery).partitions
-        in_reach = journal.read_days({day + delay for day in new_days for delay in delays})
-        delivered = rows.select("operation_id").distinct()
+        done, charged = rows.where(has_status("done")), rows.where(has_status("chargeback"))
+        transfers.add(done, delivery)
+        chargebacks.add(charged, delivery)
+        charged_before = in_reach(chargebacks, done, 1).where(F.col("delivery") != delivery)
+        news = (
+            pair_refunds(charged, in_reach(transfers, charged, -1), within_days)
+            .unionByName(pair_refunds(charged_before, done, within_days))
+            .unionByName(_claims(charged), allowMissingColumns=True)
+        )
         with Scratch(warehouse.spark) as scratch:
-            reopened, found = scratch.keep_and_measure(
-                salted_join(in_reach.where(is_chargeback), delivered, ["operation_id"], "inner"),
-                days=F.collect_set("day"),
-            )
-            days = found["days"]
-            before = journal.read_days({day - delay for day in days for delay in delays})
-            paired = pair_refunds(reopened, before.where(is_done), within_days)
-            replaced = reopened.selectExpr("operation_id", "transaction_dt AS chargeback_dt")
-            settled = refunds.read_days(days).join(replaced, replaced.columns, "left_anti")
-            refunds.overwrite(settled.drop("day").unionByName(paired))
-
-    watched = keyed_rows(feed).where(is_done | is_chargeback)
+            news, found = scratch.keep_and_measure(news, on=F.collect_set(day_of("chargeback_dt")))
+            stored = refunds.read_days(found["on"]).drop("day")
+            refunds.overwrite(_without_met_claims(stored.unionByName(news).distinct()))
+
+    watched = keyed_rows(feed).where(has_status("done", "chargeback"))
     return StreamJob(watched.select("operation_id", "transaction_dt", "status", "amount"), apply)
+
+
+def _claims(chargebacks: DataFrame) -> DataFrame:
+    return chargebacks.selectExpr(
+        "operation_id", "transaction_dt AS chargeback_dt", "amount AS chargeback_amount"
+    )
+
+
+def _without_met_claims(rows: DataFrame) -> DataFrame:
+    """All pairs, and the rows without a transfer of those chargebacks that are in none."""
+    chargeback = ["operation_id", "chargeback_dt"]
+    pairs, alone = rows.where(F.col("done_dt").isNotNull()), rows.where(F.col("done_dt").isNull())
+    met = pairs.select(*chargeback).distinct()
+    return pairs.unionByName(alone.join(met, chargeback, "left_anti"))

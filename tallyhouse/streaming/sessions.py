@@ -5,43 +5,46 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.calendar import DAY, day_of, is_one_of, plus_seconds, seconds_between
+from tallyhouse.functions.calendar import DAY, day_of, plus_seconds, seconds_between
 from tallyhouse.functions.payments import RECEIVER, SENDER, has_status
-from tallyhouse.operators.ordered import OrderedGroups, previous_row, running_sum
-from tallyhouse.operators.skew import join_small
+from tallyhouse.operators.days import days_in, on_days
+from tallyhouse.operators.ordered import OrderedGroups, running_max, running_sum
+from tallyhouse.operators.skew import HotKeys, join_small
 from tallyhouse.scratch import Scratch
 from tallyhouse.streaming.job import StreamJob, keyed_rows
 from tallyhouse.warehouse.catalog import Warehouse
-from tallyhouse.warehouse.table import DayTable
+from tallyhouse.warehouse.table import DayTable, KeyedJournal
 
-_REQUEST_COLUMNS = ("operation_id", "transaction_dt", SENDER, RECEIVER)
-_SENDER_AND_DAY = [SENDER, "day"]
+_SESSION = [SENDER, "session"]
+_BOUNDS = [SENDER, "session_start", "session_end"]
 
 
 def sessions_table(warehouse: Warehouse) -> DayTable:
-    """Sessions lie on the day on which they end, so new requests only concern the latest days."""
+    """Sessions lie on the day on which they end, and name the last ``delivery`` that they hold."""
     return warehouse.derived_table(
         "sessions",
         "session_end",
         f"{SENDER} bigint, session_start timestamp_ntz, session_end timestamp_ntz,"
-        " requests bigint, receivers bigint",
+        " requests bigint, receivers bigint, delivery string",
     )
 
 
+def stored_sessions(warehouse: Warehouse) -> DataFrame:
+    """The sessions as far as the feed has been read."""
+    return sessions_table(warehouse).read().drop("day", "delivery")
+
+
 def sessions_of(requests: DataFrame, gap_seconds: int) -> DataFrame:
     """One row per run of a sender's requests that are at most ``gap_seconds`` apart."""
-    continues = seconds_between("before.transaction_dt", "transaction_dt") <= gap_seconds
     return (
-        OrderedGroups.of(requests, [SENDER], ["transaction_dt", "operation_id"])
-        .measure(before=previous_row("transaction_dt"))
-        .measure(session=running_sum(F.when(continues, 0).otherwise(1)))
+        _number_sessions(_as_spans(requests), gap_seconds)
         .aggregate(
             ["session"],
-            F.min("transaction_dt").alias("session_start"),
-            F.max("transaction_dt").alias("session_end"),
+            F.min("session_start").alias("session_start"),
+            F.max("session_end").alias("session_end"),
             F.count("*").alias("requests"),
             F.count_distinct(RECEIVER).alias("receivers"),
         )
@@ -52,64 +55,125 @@ def sessions_of(requests: DataFrame, gap_seconds: int) -> DataFrame:
 def track_sessions(feed: DataFrame, warehouse: Warehouse, gap_seconds: int = 1800) -> StreamJob:
     """Keep the sessions of the feed's queued rows current. A late request may join two of them.
 
-    Requests go into a journal, and a delivery works out again the sessions of its own days. Of
-    other days it takes only the sessions that reach over into these; they are needed whole,
-    because distinct receivers don't add up. The feed must hold each status row once.
+    New requests are merged with the stored summaries of the sessions near them; no earlier request
+    is read again. Distinct receivers don't add up, so a journal holds one sighting of each receiver
+    in each session, in which new requests are looked up. Only the days on which a changed session
+    ended or now ends are rewritten. The feed must hold each status row once.
     """
     sessions = sessions_table(warehouse)
-    journal = warehouse.journal(
-        "sessions_journal",
-        "transaction_dt",
-        f"operation_id string, transaction_dt timestamp_ntz, {SENDER} bigint, {RECEIVER} bigint",
+    sightings = warehouse.keyed_journal(
+        "sessions_sightings",
+        [SENDER, RECEIVER],
+        f"{SENDER} bigint, {RECEIVER} bigint, seen_dt timestamp_ntz",
     )
 
     def apply(rows: DataFrame, delivery: str) -> None:
-        own_days = journal.add(rows, delivery).partitions
+        own_days = days_in(rows, "transaction_dt")
         if not own_days:
             return
+        senders = rows.select(SENDER).distinct()
+        near = _sessions_near(sessions, own_days, gap_seconds).join(senders, SENDER, "left_semi")
+        spans = _as_spans(rows).unionByName(near, allowMissingColumns=True)
         with Scratch(warehouse.spark) as scratch:
-            spans, found = scratch.keep_and_measure(
-                _overhanging_spans(sessions, own_days, gap_seconds),
-                days=F.collect_set("day"),
-                rows=F.count("*"),
-            )
-
-            def beside_spans(table: DayTable) -> DataFrame:
-                other_days = table.read_days(found["days"])
-                return join_small(other_days, spans, _SENDER_AND_DAY, "left", found["rows"])
-
-            overhang = beside_spans(journal).where(_within_span("transaction_dt"))
-            reopened = journal.read_days(own_days).unionByName(overhang, allowMissingColumns=True)
-            fresh = sessions_of(reopened.select(*_REQUEST_COLUMNS), gap_seconds)
-            settled = beside_spans(sessions).where(~_within_span("session_end"))
-            sessions.replace(own_days + found["days"], fresh.union(settled.select(*fresh.columns)))
+            numbered = _number_sessions(spans, gap_seconds, HotKeys.find(rows, [SENDER]))
+            parts = scratch.keep(numbered.rows())
+            grown = scratch.keep(_grown_sessions(parts, delivery))
+            receivers = scratch.keep(_receivers(parts, grown, sightings, delivery))
+            sightings.add(receivers.where("is_new"), delivery)
+
+            fresh = _with_counts(grown, receivers).withColumn("delivery", F.lit(delivery))
+            replaced = parts.dropna(subset="delivery").join(grown, _SESSION, "left_semi")
+            ends = replaced.select("session_end").union(grown.select("session_end"))
+            days = days_in(ends, "session_end")
+            settled = sessions.read_days(days).join(replaced, _BOUNDS, "left_anti")
+            sessions.replace(days, fresh.unionByName(settled.drop("day")))
 
     requests = keyed_rows(feed).where(has_status("queued") & (F.col(SENDER) > 0))
-    return StreamJob(requests.select(*_REQUEST_COLUMNS), apply)
+    return StreamJob(requests.select("operation_id", "transaction_dt", SENDER, RECEIVER), apply)
 
 
-def _within_span(time: str) -> Column:
-    return F.col(time).between(F.col("span_start"), F.col("span_end")).eqNullSafe(True)
+def _as_spans(requests: DataFrame) -> DataFrame:
+    """Each request as a session of its own."""
+    bounds = "transaction_dt AS session_start", "transaction_dt AS session_end"
+    return requests.selectExpr("operation_id", SENDER, RECEIVER, *bounds, "1L AS requests")
 
 
-def _overhanging_spans(sessions: DayTable, days: Sequence[date], gap_seconds: int) -> DataFrame:
-    """Per sender and other day, the span of stored sessions that a request on ``days`` can join.
+def _number_sessions(
+    spans: DataFrame, gap_seconds: int, hot: HotKeys | None = None
+) -> OrderedGroups:
+    """Give the same ``session`` to those of a sender's spans that no long pause separates."""
+    continues = seconds_between("reached", "session_start") <= gap_seconds
+    return (
+        OrderedGroups.of(spans, [SENDER], ["session_start", "session_end", "operation_id"], hot)
+        .measure(reached=running_max("session_end", include_current=False))
+        .measure(session=running_sum(F.when(continues, 0).otherwise(1)))
+    )
+
 
-    A span starts and ends where a session does, so it never cuts one in two.
-    """
-    reach = timedelta(days=gap_seconds // DAY + 1)
+def _sessions_near(sessions: DayTable, days: Sequence[date], gap_seconds: int) -> DataFrame:
+    """The stored sessions that a request on one of ``days`` could join."""
+    reach = min(timedelta(days=gap_seconds // DAY + 1), min(days) - date.min)
     opens = day_of(plus_seconds("session_start", -gap_seconds))
     closes = day_of(plus_seconds("session_end", gap_seconds))
+    touched = F.exists(F.lit(list(days)), lambda day: day.between(opens, closes))
+    return sessions.read().where((F.col("day") >= min(days) - reach) & touched).drop("day")
+
+
+def _grown_sessions(parts: DataFrame, delivery: str) -> DataFrame:
+    """The sessions with new requests: the sums of their parts, and how many of these are stored.
+
+    ``applied`` holds the counts that an earlier attempt at this delivery has stored, if it did.
+    """
+    own_counts = F.when(F.col("delivery") == delivery, F.struct("requests", "receivers"))
+    merged = parts.groupBy(*_SESSION).agg(
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        F.sum("requests").alias("requests"),
+        F.zeroifnull(F.sum("receivers")).alias("receivers"),
+        F.count("delivery").alias("stored_parts"),
+        F.count("*").alias("parts"),
+        F.max(own_counts).alias("applied"),
+    )
+    return merged.where(F.col("parts") > F.col("stored_parts"))
+
+
+def _receivers(
+    parts: DataFrame, grown: DataFrame, sightings: KeyedJournal, delivery: str
+) -> DataFrame:
+    """Per grown session, each delivered receiver and whether it ``is_new`` to the session.
+
+    Where stored sessions are joined, their receivers may overlap, so all of these are listed.
+    """
+    delivered = parts.dropna(subset=RECEIVER).selectExpr(
+        *_SESSION, RECEIVER, "session_start AS seen_dt", "true AS is_new"
+    )
     each_day = F.explode(F.sequence(day_of("session_start"), day_of("session_end")))
+    by_day = grown.select(*_BOUNDS, "session", "stored_parts", each_day.alias("day"))
+    joined_days = days_in(by_day.where(F.col("stored_parts") > 1), "day")
+    earlier, looked_up = sightings.before(delivery), sightings.beside(delivered)
+    recounted = on_days(earlier.where(~looked_up), "seen_dt", joined_days)
+    seen = earlier.where(looked_up).union(recounted).withColumn("day", day_of("seen_dt"))
+    known = (
+        join_small(seen, by_day, [SENDER, "day"], "inner")
+        .where(F.col("seen_dt").between(F.col("session_start"), F.col("session_end")))
+        .selectExpr(*_SESSION, RECEIVER, "seen_dt", "false AS is_new")
+    )
     return (
-        sessions.read()
-        .where((F.col("day") >= min(days) - reach) & (opens < closes))
-        .withColumn("near_day", F.explode(F.sequence(opens, closes)))
-        .where(is_one_of("near_day", days))
-        .select(SENDER, "session_start", "session_end")
-        .distinct()
-        .withColumn("day", each_day)
-        .where(~is_one_of("day", days))
-        .groupBy(*_SENDER_AND_DAY)
-        .agg(F.min("session_start").alias("span_start"), F.max("session_end").alias("span_end"))
+        delivered.unionByName(known)
+        .groupBy(*_SESSION, RECEIVER)
+        .agg(F.min("seen_dt").alias("seen_dt"), F.bool_and("is_new").alias("is_new"))
+    )
+
+
+def _with_counts(grown: DataFrame, receivers: DataFrame) -> DataFrame:
+    """The grown sessions as they are to be stored."""
+    counted = receivers.groupBy(*_SESSION).agg(
+        F.count("*").alias("listed"), F.count_if("is_new").alias("new")
+    )
+    extended = F.col("receivers") + F.zeroifnull("new")
+    distinct = F.when(F.col("stored_parts") > 1, F.zeroifnull("listed")).otherwise(extended)
+    return grown.join(counted, _SESSION, "left").select(
+        *_BOUNDS,
+        F.coalesce("applied.requests", "requests").alias("requests"),
+        F.coalesce("applied.receivers", distinct).alias("receivers"),
     )

@@ -16,21 +16,15 @@ from tallyhouse.warehouse.catalog import StagingTable
 from tallyhouse.warehouse.table import Journal
 
 
-def require_lineage(staging: StagingTable, column: str) -> None:
-    """Refuse a table in which a late, older row would overwrite a newer one."""
-    if column not in staging.read().columns:
-        raise ValueError(f"{staging.name} must be initialised with the lineage column {column}")
-
-
 def load_files(parsed: DataFrame, staging: StagingTable) -> StreamJob:
     """Load each file of ``LandingFolder.stream`` once. Per key the greatest file name wins."""
-    require_lineage(staging, "file_name")
+    staging.require_lineage("file_name")
     return StreamJob(parsed, partial(apply_files, staging))
 
 
 def upsert_batches(feed: DataFrame, staging: StagingTable) -> StreamJob:
     """Upsert new and corrected rows. Per key the highest ``load_id`` wins, whenever it arrives."""
-    require_lineage(staging, "load_id")
+    staging.require_lineage("load_id")
     return StreamJob(feed, partial(apply_batch, staging))
 
 

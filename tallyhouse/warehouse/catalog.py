@@ -3,20 +3,49 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
-from datetime import date
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.schemas import CURRENCIES, GLOBAL_METRICS, TRANSACTIONS, TableSpec
 from tallyhouse.session import small_frame
-from tallyhouse.warehouse.table import DayTable, Journal, Table, Written, sql_text
+from tallyhouse.warehouse.table import (
+    DayTable,
+    Journal,
+    KeyedJournal,
+    Spread,
+    Table,
+    Written,
+    sql_text,
+)
 
 logger = logging.getLogger(__name__)
 
-# Optional staging columns that say where a row came from and what the last merge did to it.
+# Further staging columns that say where a row came from and what the last merge did to it.
 LINEAGE_TYPES = {"file_name": "string", "load_id": "bigint", "action": "string"}
+# Those of them that keep an older file or batch from undoing a newer one.
+VERSION_COLUMNS = ("file_name", "load_id")
+
+# What streams and sketches may keep in the staging and in the mart namespace. A reset drops them.
+JOURNALS = (
+    "live_metrics_payments",
+    "refunds_chargebacks",
+    "refunds_transfers",
+    "sessions_sightings",
+    "watchlist_operations",
+)
+DERIVED_TABLES = (
+    "account_sketches",
+    "live_metrics",
+    "refunds",
+    "revaluations",
+    "revaluations_opening_rates",
+    "sessions",
+    "status_windows",
+    "watchlist",
+    "watchlist_clock",
+)
 
 IMPORT_LOG_COLUMNS = (
     "table_name string, logical_date date, rows_extracted bigint, rows_rejected bigint,"
@@ -24,8 +53,20 @@ IMPORT_LOG_COLUMNS = (
     " rows_after bigint"
 )
 LOAD_LOG_COLUMNS = "load string, days_written int, rows_before bigint, rows_after bigint"
+DRAIN_LOG_COLUMNS = (
+    "run_no int, table_name string, files_loaded bigint, keys_inserted bigint,"
+    " keys_replaced bigint, keys_outdated bigint, files_left bigint, rows_after bigint,"
+    " value_sum decimal(38,3), quarantined bigint"
+)
+REPAIR_LOG_COLUMNS = (
+    "load string, days_written int, rows_before bigint, rows_dropped bigint,"
+    " rows_quarantined bigint, rows_after bigint"
+)
 REFRESH_LOG_COLUMNS = "day date, outcome string, mart_rows bigint, faults array<string>"
 
+# Stands among the noted row counts while a write is under way, and voids them if it never ends.
+_WRITING = "writing"
+
 
 class Log:
     """A small table that is only ever appended to. Each entry is stamped with ``recorded_at``."""
@@ -50,7 +91,9 @@ class Log:
 class StagingTable(DayTable):
     """A staging table and its side tables, which are created when they are first used."""
 
-    SIDE_TABLES = ("quarantine", "batches", "imports", "loads")
+    SIDE_TABLES = (
+        "quarantine", "batches", "imports", "loads", "drains", "repairs", "replays", "distinct"
+    )
 
     def __init__(self, spark: SparkSession, namespace: str, spec: TableSpec):
         name = f"{namespace}.{spec.name}"
@@ -85,22 +128,76 @@ class StagingTable(DayTable):
         """One entry for each finished load of files or of a batch."""
         return Log(self.spark, f"{self.name}_loads", LOAD_LOG_COLUMNS)
 
+    @property
+    def drains(self) -> Log:
+        """One entry for each run that has worked off an inbox."""
+        return Log(self.spark, f"{self.name}_drains", DRAIN_LOG_COLUMNS)
+
+    @property
+    def repairs(self) -> Log:
+        """One entry for each finished repair of the primary key."""
+        return Log(self.spark, f"{self.name}_repairs", REPAIR_LOG_COLUMNS)
+
+    @property
+    def replays(self) -> Table:
+        """What became of quarantined lines when they were tried again, by ``replay``."""
+        columns = "load string, file_name string, bad_line string, outcome string, replay string"
+        return Table(self.spark, f"{self.name}_replays", "replay").create(columns)
+
+    def require_lineage(self, column: str) -> None:
+        """Refuse a table in which a late, older row would overwrite a newer one."""
+        if column not in self.read().columns:
+            raise ValueError(f"{self.name} must be initialised with the lineage column {column}")
+
     def set_aside(self, load: str, rejected: DataFrame) -> Written:
         """Make ``rejected`` the quarantined rows of ``load``."""
         return self.quarantine.replace([load], rejected.withColumn("load", F.lit(load)))
 
-    def record_load(self, load: str, before: Mapping[date, int], rewritten: Written) -> None:
-        """Log the table's row count before and after a load that rewrote whole days."""
-        untouched = sum(rows for day, rows in before.items() if day not in rewritten.partitions)
+    def set_aside_by_file(self, files: Collection[str], rejected: DataFrame) -> Written:
+        """Make ``rejected`` the quarantined rows of these files, each of which counts as a load."""
+        by_load = rejected.withColumn("load", F.concat(F.lit("file_"), "file_name"))
+        return self.quarantine.replace([f"file_{name}" for name in files], by_load)
+
+    def row_count(self) -> int:
+        """The rows in the table. Only days written since the last count have their files opened.
+
+        Each day's count is noted in the catalog, and every write through this class takes back the
+        notes of its days.
+        """
+        counts, days = self._noted_counts(), self.days()
+        if uncounted := [day for day in days if str(day) not in counts]:
+            found = self.rows_per_day(uncounted)
+            fresh = {str(day): found.get(day, 0) for day in uncounted}
+            self.notes("rows").put(fresh)
+            counts |= fresh
+        return sum(counts[str(day)] for day in days)
+
+    def record_load(self, load: str, rows_before: int, written: Written) -> None:
+        """Log the table's row count before a load and now."""
         entry = {
             "load": load,
-            "days_written": len(rewritten.partitions),
-            "rows_before": sum(before.values()),
-            "rows_after": untouched + rewritten.rows,
+            "days_written": len(written.partitions),
+            "rows_before": rows_before,
+            "rows_after": self.row_count(),
         }
         self.loads.add([entry])
         logger.info("%s: %s", self.name, entry)
 
+    def _noted_counts(self) -> dict[str, int]:
+        counts = self.notes("rows").read()
+        if _WRITING not in counts:
+            return counts
+        self.notes("rows").forget(counts)
+        return {}
+
+    def _write(self, rows: DataFrame, spread: Spread, *, overwrite: bool) -> Written:
+        if not self._noted_counts():
+            return super()._write(rows, spread, overwrite=overwrite)
+        self.notes("rows").put({_WRITING: 1})
+        written = super()._write(rows, spread, overwrite=overwrite)
+        self.notes("rows").forget([_WRITING, *written.partitions])
+        return written
+
 
 class Warehouse:
     """Names for the tables in a staging and a mart namespace. It holds no state of its own."""
@@ -125,19 +222,26 @@ class Warehouse:
     def staging(self, spec: TableSpec) -> StagingTable:
         return {table.spec.name: table for table in self.staging_tables}[spec.name]
 
+    def derived_name(self, name: str) -> str:
+        """The full name of one of ``DERIVED_TABLES``."""
+        return _full_name(self.mart_namespace, name, DERIVED_TABLES)
+
     def derived_table(
         self, name: str, time_column: str, columns: str, *, small_days: bool = False
     ) -> DayTable:
-        """A further table in the mart namespace, created from ``columns`` if it is absent."""
-        full_name = f"{self.mart_namespace}.{name}"
+        """One of ``DERIVED_TABLES``, created from ``columns`` if it is absent."""
+        full_name = self.derived_name(name)
         return DayTable(self.spark, full_name, time_column, small_days=small_days).create(columns)
 
-    def journal(
-        self, name: str, time_column: str, columns: str, *, small_days: bool = False
-    ) -> Journal:
-        """A journal in the staging namespace, created from ``columns`` if it is absent."""
-        full_name = f"{self.staging_namespace}.{name}"
-        return Journal(self.spark, full_name, time_column, small_days=small_days).create(columns)
+    def journal(self, name: str, time_column: str, columns: str) -> Journal:
+        """One of ``JOURNALS`` that is read by day, created from ``columns`` if it is absent."""
+        full_name = _full_name(self.staging_namespace, name, JOURNALS)
+        return Journal(self.spark, full_name, time_column).create(columns)
+
+    def keyed_journal(self, name: str, key: Sequence[str], columns: str) -> KeyedJournal:
+        """One of ``JOURNALS`` that is read by key, created from ``columns`` if it is absent."""
+        full_name = _full_name(self.staging_namespace, name, JOURNALS)
+        return KeyedJournal(self.spark, full_name, key).create(columns)
 
     @property
     def refreshes(self) -> Log:
@@ -145,21 +249,26 @@ class Warehouse:
         return Log(self.spark, f"{self.mart.name}_refreshes", REFRESH_LOG_COLUMNS)
 
     def initialise(
-        self, location: str | None = None, *, reset: bool = False, lineage: Sequence[str] = ()
+        self,
+        location: str | None = None,
+        *,
+        reset: bool = False,
+        lineage: Collection[str] = VERSION_COLUMNS,
     ) -> Warehouse:
         """Create the namespaces and the three tables where they are absent.
 
         Args:
             location: the folder for new namespaces; by default the session's warehouse folder.
-            reset: first drop the three tables and their side tables, with all their rows.
+            reset: first drop the three tables, their side tables, and what streams have kept.
             lineage: which of ``LINEAGE_TYPES`` new staging tables store beside their own columns.
+                Loading files needs ``file_name``, and upserting batches needs ``load_id``.
         """
         for namespace in (self.staging_namespace, self.mart_namespace):
             place = f" LOCATION {sql_text(f'{location}/{namespace}')}" if location else ""
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace}{place}")
         if reset:
-            for name in self._table_names():
-                self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+            for name in filter(self.spark.catalog.tableExists, self._table_names()):
+                self.spark.sql(f"DROP TABLE {name}")
         extra = "".join(f", {name} {LINEAGE_TYPES[name]}" for name in lineage)
         for table in self.staging_tables:
             table.create(table.spec.schema.toDDL() + extra)
@@ -168,6 +277,14 @@ class Warehouse:
 
     def _table_names(self) -> list[str]:
         names = [self.mart.name, f"{self.mart.name}_refreshes"]
+        names += map(self.derived_name, DERIVED_TABLES)
+        names += [f"{self.staging_namespace}.{name}" for name in JOURNALS]
         for table in self.staging_tables:
             names += [table.name, *[f"{table.name}_{side}" for side in table.SIDE_TABLES]]
         return names
+
+
+def _full_name(namespace: str, name: str, known: Collection[str]) -> str:
+    if name not in known:
+        raise ValueError(f"{name} would outlive a reset, as it is not one of {known}")
+    return f"{namespace}.{name}"

@@ -13,18 +13,21 @@ from enum import Enum, auto
 from typing import NamedTuple, Self
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import day_of, is_one_of
 from tallyhouse.operators import merge
 from tallyhouse.operators.days import days_in
 from tallyhouse.operators.skew import spread_in_order
+from tallyhouse.session import shuffle_width
+from tallyhouse.warehouse.notes import Notes
 
-# Up to this many days, a merge's tasks each write a file per day instead of shuffling once more.
+# Up to this many days, a merge's tasks each write a file per day, which spares sampling for ranges.
 _FEW_DAYS = 2
 # Writing tiny days is all opening and closing of files, which is quicker with a few tasks.
 _SMALL_DAY_WRITERS = 8
+_FEWEST_BUCKETS = 16
 
 
 def sql_text(value: object) -> str:
@@ -126,6 +129,9 @@ class Table:
         folders = {row.partition.split("/")[0] for row in listed}
         return sorted(unquote(folder.removeprefix(f"{self._partition}=")) for folder in folders)
 
+    def notes(self, topic: str) -> Notes:
+        return Notes(self.spark, self.name, topic)
+
     def _deal_out(self, rows: DataFrame, spread: Spread) -> DataFrame:
         if spread is Spread.IN_ORDER:
             order = [self._partition, *self._subpartitions, *self._order]
@@ -194,7 +200,8 @@ class DayTable(Table):
     ) -> Written:
         """Merge ``rows`` in by ``key``, reading and rewriting only the days on which they lie.
 
-        A caller that already knows all those ``days`` saves a pass over the rows.
+        There should be few rows per key. A caller that already knows all those ``days`` saves a
+        pass over the rows.
         """
         if self.time_column not in key:
             raise ValueError(f"the key must hold {self.time_column} to stay within a day")
@@ -202,9 +209,10 @@ class DayTable(Table):
         if not days:
             return Written([], 0)
         stored = self.read_latest().where(is_one_of("day", days))
-        merged = merge.upsert(stored.drop("day"), rows.drop("day"), key, version)
-        spread = Spread.IN_ORDER if len(days) > _FEW_DAYS else Spread.AS_THEY_ARE
-        return self.overwrite(merged, spread)
+        key = sorted(key, key=lambda name: name != self.time_column)
+        in_order = len(days) > _FEW_DAYS and not self._small_days
+        merged = merge.upsert(stored.drop("day"), rows.drop("day"), key, version, in_order=in_order)
+        return self.overwrite(merged, Spread.AS_THEY_ARE)
 
     def _deal_out(self, rows: DataFrame, spread: Spread) -> DataFrame:
         if self._small_days:
@@ -233,11 +241,49 @@ class Journal(DayTable):
         """Make ``rows`` the rows of this delivery."""
         return self.overwrite(rows.withColumn("delivery", F.lit(delivery)))
 
-    def add_unseen(self, rows: DataFrame, delivery: str) -> Written:
-        """Like :meth:`add`, but only for the distinct rows that no other delivery has brought."""
-        same_days = self.read_days(days_in(rows, self.time_column))
-        others = same_days.where(F.col("delivery") != delivery).drop("day", "delivery")
+    def add_unseen(self, rows: DataFrame, delivery: str) -> list[date]:
+        """Add the distinct rows that no other delivery has brought; return the days of all rows."""
+        days = days_in(rows, self.time_column)
+        others = self.read_days(days).where(F.col("delivery") != delivery).drop("day", "delivery")
         # Inside a struct, null equals null.
         row = F.struct(*others.columns).alias("row")
         unseen = rows.select(row).distinct().join(others.select(row), "row", "left_anti")
-        return self.add(unseen.select("row.*"), delivery)
+        self.add(unseen.select("row.*"), delivery)
+        return days
+
+
+class KeyedJournal(Table):
+    """A journal in which rows are looked up by key, however far apart in time they lie.
+
+    Each delivery has a partition of its own within a ``bucket`` of keys. The number of buckets is
+    the session's shuffle width when the table is created, and stays with the table.
+    """
+
+    _subpartitions = ("delivery",)
+
+    def __init__(self, spark: SparkSession, name: str, key: Sequence[str]):
+        super().__init__(spark, name, "bucket")
+        self._key = key
+
+    def create(self, columns: str) -> Self:
+        layout = super().create(f"{columns}, bucket int, delivery string").notes("layout")
+        if not layout.read():
+            layout.put({"buckets": max(shuffle_width(self.spark), _FEWEST_BUCKETS)})
+        return self
+
+    def add(self, rows: DataFrame, delivery: str) -> Written:
+        """Make ``rows`` the rows of this delivery."""
+        placed = rows.withColumns({"bucket": self._bucket(), "delivery": F.lit(delivery)})
+        return self.overwrite(placed)
+
+    def before(self, delivery: str) -> DataFrame:
+        """The rows of all other deliveries."""
+        return self.read().where(F.col("delivery") != delivery).drop("delivery")
+
+    def beside(self, rows: DataFrame) -> Column:
+        """Whether a stored row shares a bucket with one of ``rows``. Scans skip all others."""
+        buckets = rows.select(self._bucket()).distinct().collect()
+        return F.col("bucket").isin([bucket for (bucket,) in buckets])
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(*self._key), F.lit(self.notes("layout").read()["buckets"]))

@@ -35,6 +35,8 @@ def spark(tmp_path_factory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -66,8 +68,7 @@ def as_if_large(spark) -> Iterator[None]:
 
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
-    fresh = Warehouse(spark, unique_name("stg"), unique_name("cdm"))
-    return fresh.initialise(str(tmp_path), lineage=["file_name", "load_id", "action"])
+    return Warehouse(spark, unique_name("stg"), unique_name("cdm")).initialise(str(tmp_path))
 
 
 @pytest.fixture

@@ -2,8 +2,9 @@
 
 import io
 from contextlib import redirect_stdout
-from datetime import datetime
+from datetime import datetime, timedelta
 from decimal import Decimal
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,11 @@ def at(text: str | None) -> datetime | None:
     return None if text is None else datetime.fromisoformat(text)
 
 
+def after_noon(seconds: int) -> str:
+    """The time that lies so many seconds after noon on 2022-10-01."""
+    return str(datetime(2022, 10, 1, 12) + timedelta(seconds=seconds))
+
+
 def tx(operation: str | None, time: str | None, status: str | None = "done", **changes) -> dict:
     """A status row that is a dollar payment unless told otherwise."""
     return {
@@ -44,6 +50,17 @@ def rate(time: str | None, currency: int | None, value: str | None, quote=420, *
     }
 
 
+def line(operation="a", amount="100", time="2022-10-01 10:00:00", country="xx") -> str:
+    return f"{operation},1,2,420,{country},done,sbp_incoming,{amount},{time}"
+
+
+def land(folder: Path, files: dict[str, list[str]]) -> str:
+    folder.mkdir(exist_ok=True)
+    for name, lines in files.items():
+        (folder / name).write_text("\r\n".join(lines), encoding="utf-8")
+    return str(folder)
+
+
 def arrow_table(rows: list[dict], schema: StructType) -> pa.Table:
     return pa.Table.from_pylist(rows, to_arrow_schema(schema))
 

@@ -7,11 +7,17 @@ from pyspark.errors import SparkRuntimeException
 
 from tallyhouse.jobs.batches import append_checked_days, merge_corrections, upsert_batch
 from tallyhouse.schemas import CURRENCIES
+from tallyhouse.warehouse.catalog import LINEAGE_TYPES
 from tests.rows import batch, files_of, listed, rate, rates, transactions, tx
 
 NOON = "2022-10-01 12:00:00"
 
 
+@pytest.fixture
+def with_actions(warehouse) -> None:
+    warehouse.initialise(reset=True, lineage=LINEAGE_TYPES)
+
+
 @pytest.fixture
 def staging(warehouse):
     rows = transactions(tx("old", "2022-09-01"), tx("a", NOON), tx("b", NOON, sender=None))
@@ -29,7 +35,7 @@ def test_an_upsert_takes_the_latest_row_of_a_key_and_can_be_repeated(staging):
         tx("c", NOON, None),
     )
     for _ in range(2):
-        upsert_batch(staging, rows)
+        upsert_batch(staging, rows, "upsert")
         assert listed(staging.read(), "operation_id", "status", "amount", "load_id") == [
             ("a", "blocked", 100, 3),
             ("a", "done", None, 9),
@@ -42,15 +48,15 @@ def test_an_upsert_takes_the_latest_row_of_a_key_and_can_be_repeated(staging):
 
 
 def test_an_older_batch_does_not_undo_a_newer_one(staging):
-    upsert_batch(staging, batch(tx("a", NOON, amount=2, load_id=20)))
-    upsert_batch(staging, batch(tx("a", NOON, amount=1, load_id=10)))
+    upsert_batch(staging, batch(tx("a", NOON, amount=2, load_id=20)), "newer")
+    upsert_batch(staging, batch(tx("a", NOON, amount=1, load_id=10)), "older")
     assert listed(staging.read().where("operation_id = 'a'"), "amount") == [2]
 
 
 @pytest.mark.parametrize("job", [upsert_batch, merge_corrections, append_checked_days])
 def test_an_empty_batch_changes_no_file(staging, job):
     before = sorted(staging.read().inputFiles())
-    job(staging, batch())
+    job(staging, batch(), "empty")
     assert sorted(staging.read().inputFiles()) == before
 
 
@@ -58,7 +64,7 @@ def test_an_upsert_refuses_to_choose_between_two_stored_rows_of_one_key(staging)
     staging.append(transactions(tx("a", NOON, amount=5)))
     before = listed(staging.read())
     with pytest.raises(SparkRuntimeException, match="primary key stored twice"):
-        upsert_batch(staging, batch(tx("c", NOON)))
+        upsert_batch(staging, batch(tx("c", NOON)), "upsert")
     assert listed(staging.read()) == before
 
 
@@ -69,18 +75,18 @@ def test_an_upsert_survives_tasks_that_fail_halfway(staging):
             raise OSError("this task's executor is lost")
 
     rows = batch(tx("a", NOON, amount=1), tx("c", NOON), tx("d", None)).coalesce(2)
-    written = upsert_batch(staging, rows.mapInArrow(fail_once, rows.schema))
+    written = upsert_batch(staging, rows.mapInArrow(fail_once, rows.schema), "upsert")
 
     assert written == ([date(2022, 10, 1)], 3)
     assert listed(staging.read(), "amount") == [1, 100, 100, 100]
     assert listed(staging.quarantine.read(), "operation_id") == ["d"]
 
 
-def test_rates_are_matched_on_their_full_time(warehouse):
+def test_rates_are_matched_on_their_full_time(with_actions, warehouse):
     staging = warehouse.currencies
     staging.append(rates(rate("2022-10-01", 430, "0.015"), rate("2022-10-01", 440, "2")))
     changes = rate("2022-10-01", 430, None), rate(NOON, 430, "0.017"), rate(NOON, None, "1")
-    upsert_batch(staging, batch(*changes, spec=CURRENCIES))
+    upsert_batch(staging, batch(*changes, spec=CURRENCIES), "rates")
     assert listed(staging.read(), "currency_code", "currency_code_div", "action") == [
         (430, None, "updated"),
         (430, Decimal("0.017"), "inserted"),
@@ -89,7 +95,7 @@ def test_rates_are_matched_on_their_full_time(warehouse):
     assert listed(staging.quarantine.read(), "reason") == ["null_currency_code"]
 
 
-def test_a_merge_corrects_statuses_and_reports_the_keys_that_it_breaks(staging):
+def test_a_merge_corrects_statuses_and_reports_the_keys_that_it_breaks(with_actions, staging):
     staging.append(transactions(tx("a", NOON, "queued"), tx("c", NOON)))
     untouched = files_of(staging, "2022-09-01")
     corrections = batch(
@@ -100,7 +106,7 @@ def test_a_merge_corrects_statuses_and_reports_the_keys_that_it_breaks(staging):
         tx("d", NOON, None),
     )
 
-    merge_corrections(staging, corrections)
+    merge_corrections(staging, corrections, "merge")
 
     assert listed(staging.read(), "operation_id", "status", "action") == [
         ("a", "blocked", "updated"),
@@ -129,7 +135,7 @@ def test_a_day_is_appended_whole_or_not_at_all_and_never_twice(staging):
         tx("clean", "2022-10-03"),
         tx("timeless", None),
     )
-    assert listed(append_checked_days(staging, rows)) == [
+    assert listed(append_checked_days(staging, rows, "append")) == [
         (None, 1, 1, 0, 0, False, 0),
         (date(2022, 10, 1), 2, 0, 0, 1, False, 2),
         (date(2022, 10, 2), 2, 0, 1, 0, False, 0),
@@ -140,5 +146,5 @@ def test_a_day_is_appended_whole_or_not_at_all_and_never_twice(staging):
         ("timeless", "null_transaction_dt"),
         ("twin", "repeated_key"),
     ]
-    assert not any(listed(append_checked_days(staging, rows), "appended"))
+    assert not any(listed(append_checked_days(staging, rows, "append"), "appended"))
     assert listed(staging.read(), "operation_id") == ["a", "b", "clean", "old"]

@@ -5,12 +5,15 @@ from decimal import Decimal
 from itertools import product
 from pathlib import Path
 
+import pytest
+
 from tallyhouse.functions.records import parse_lines
-from tallyhouse.jobs.files import load_files
+from tallyhouse.jobs.files import drain, load_files
 from tallyhouse.schemas import CURRENCIES, TRANSACTIONS
+from tallyhouse.scratch import path_exists
 from tallyhouse.session import small_frame
-from tallyhouse.sources.landing import LandingFolder
-from tests.rows import files_of, frame, listed, rate, transactions, tx
+from tallyhouse.sources.landing import Inbox, LandingFolder
+from tests.rows import files_of, frame, land, line, listed, rate, transactions, tx
 
 HEADER = ",".join(TRANSACTIONS.columns)
 
@@ -22,17 +25,6 @@ def all_texts(characters: list[str]) -> list[str]:
     return ["".join(text) for size in range(1, 5) for text in product(characters, repeat=size)]
 
 
-def line(operation="a", amount="100", time="2022-10-01 10:00:00", country="xx") -> str:
-    return f"{operation},1,2,420,{country},done,sbp_incoming,{amount},{time}"
-
-
-def land(folder: Path, files: dict[str, list[str]]) -> str:
-    folder.mkdir(exist_ok=True)
-    for name, lines in files.items():
-        (folder / name).write_text("\r\n".join(lines), encoding="utf-8")
-    return str(folder)
-
-
 def test_an_extract_reads_back_unchanged(spark, extracts):
     texts = [" padded ", "a,b", '"', 'say "x"', "back\\", "\\n", "two\nlines", "\r", "\r\n", "null"]
     texts += ["NA", "#note", "\t", "\x00", "\ufeff", "é", "🌐", "x" * 5000, None]
@@ -143,3 +135,55 @@ def test_later_files_correct_earlier_ones_and_loading_again_changes_nothing(ware
         ]
     assert listed(staging.loads.read(), "rows_before", "rows_after") == [(2, 3), (3, 3)]
     assert files_of(staging, "2022-09-01") == untouched
+
+
+def test_days_loaded_apart_keep_their_rejects_and_an_older_file_never_wins(warehouse, tmp_path):
+    staging = warehouse.transactions
+    files = {f"2022-10-0{day}.csv": [line("a", str(day)), f"cut off {day}"] for day in (1, 2)}
+    landing = LandingFolder(warehouse.spark, TRANSACTIONS, land(tmp_path / "landing", files))
+    for day in (1, 2, 1):
+        load_files(staging, landing, day=date(2022, 10, day))
+    assert listed(staging.read(), "amount") == [2]
+    assert listed(staging.quarantine.read(), "bad_line") == ["cut off 1", "cut off 2"]
+
+    land(tmp_path / "landing", {"2022-10-01.csv": [line("mended")]})
+    load_files(staging, landing, day=date(2022, 10, 1))
+    assert listed(staging.quarantine.read(), "bad_line") == ["cut off 2"]
+
+
+def test_a_missing_folder_loads_nothing(warehouse, tmp_path):
+    landing = LandingFolder(warehouse.spark, TRANSACTIONS, str(tmp_path / "absent"))
+    assert landing.read().columns == ["file_name", *TRANSACTIONS.columns, "bad_line"]
+    assert load_files(warehouse.transactions, landing) == ([], 0)
+
+
+def test_files_leave_an_inbox_only_when_they_are_stored(spark, warehouse, monkeypatch):
+    staging, inbox = warehouse.transactions, Inbox(spark, TRANSACTIONS)
+
+    def deliver(name: str, *lines: str) -> None:
+        rows = [{"file_name": name, "line_no": n, "line_text": x} for n, x in enumerate(lines)]
+        inbox.deliver(small_frame(spark, rows, "file_name string, line_no long, line_text string"))
+
+    def fail(*_) -> None:
+        raise OSError("disk full")
+
+    drain(staging, inbox)
+    deliver("2.csv", line("a", "20"), "cut off")
+    deliver("empty.csv", HEADER)
+    folders = [each.path for each in inbox.waiting().deliveries]
+    with monkeypatch.context() as broken, pytest.raises(OSError, match="disk full"):
+        broken.setattr(staging, "set_aside_by_file", fail)
+        drain(staging, inbox)
+    assert inbox.waiting().file_names() == ["2.csv", "empty.csv"]
+    drain(staging, inbox)
+    assert not any(path_exists(spark, folder) for folder in folders)
+    for _ in range(2):
+        deliver("1.csv", line("a", "10"), line("b", "1"), line(""))
+        drain(staging, inbox)
+
+    assert listed(staging.drains.read().drop("table_name", "recorded_at")) == [
+        (1, 0, 0, 0, 0, 0, 0, 0, 0),
+        (2, 2, 0, 1, 0, 0, 1, 20, 1),
+        (3, 1, 1, 0, 1, 0, 2, 21, 2),
+        (4, 1, 0, 1, 1, 0, 2, 21, 2),
+    ]

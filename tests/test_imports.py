@@ -1,5 +1,7 @@
 from datetime import date
 from itertools import islice
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -62,6 +64,14 @@ def assert_fully_imported(staging) -> None:
     assert staging.batches.days() == []
 
 
+def assert_truly_logged(staging) -> None:
+    assert listed(staging.imports.read(), "logical_date", *FATES, "rows_before", "rows_after") == [
+        (FIRST, 7, 3, 1, 2, 1, 2, 4),
+        (SECOND, 1, 0, 0, 0, 1, 4, 4),
+        (LAST, 2, 1, 0, 1, 0, 4, 5),
+    ]
+
+
 @pytest.mark.parametrize(
     "runs",
     [[DayRange(FIRST)], [DayRange(day, day) for day in (FIRST, SECOND, EMPTY, LAST)]],
@@ -73,11 +83,7 @@ def test_every_extracted_row_is_accounted_for(staging, source, extracts, runs):
         import_days(staging, source, extracts, days)
 
     assert_fully_imported(staging)
-    assert listed(staging.imports.read(), "logical_date", *FATES, "rows_before", "rows_after") == [
-        (FIRST, 7, 3, 1, 2, 1, 2, 4),
-        (SECOND, 1, 0, 0, 0, 1, 4, 4),
-        (LAST, 2, 1, 0, 1, 0, 4, 5),
-    ]
+    assert_truly_logged(staging)
     assert files_of(staging, "2022-09-01") == untouched
 
 
@@ -88,6 +94,15 @@ def test_importing_again_inserts_nothing(staging, source, extracts):
     assert [(audit.rows_inserted, audit.rows_after) for audit in audits] == [(0, 5)] * 3
 
 
+def test_a_daily_import_opens_no_file_of_an_untouched_day(staging, source, extracts):
+    import_days(staging, source, extracts, DayRange(FIRST, SECOND))
+    # The stored days are made unreadable on purpose.
+    for path in staging.read().inputFiles():
+        Path(urlparse(path).path).write_text("not Parquet")
+    (audit,) = import_days(staging, source, extracts, DayRange(LAST, LAST))
+    assert (audit.rows_before, audit.rows_after) == (4, 5)
+
+
 def test_an_empty_day_leaves_no_extract(staging, source, extracts, tmp_path):
     assert import_days(staging, source, extracts, DayRange(EMPTY, EMPTY)) == []
     assert not list(tmp_path.rglob("*.csv"))
@@ -103,7 +118,7 @@ def test_a_catch_up_can_be_stopped_after_any_step(staging, source, extracts, ste
 
     assert resumed == ([[LAST]] if steps_done >= 3 else [[FIRST, SECOND], [LAST]])
     assert_fully_imported(staging)
-    assert listed(staging.imports.read(), "logical_date") == [FIRST, SECOND, LAST]
+    assert_truly_logged(staging)
     assert list(start()) == []
 
 
@@ -121,8 +136,8 @@ def test_batches_hold_every_usable_row_under_an_id_of_its_own(spark, awkward_dir
 
 
 def test_staging_a_day_again_replaces_its_batch_and_a_batch_can_be_dropped_alone(staging):
-    stage_source(staging, transactions(tx("a", "2022-10-01"), tx("b", "2022-10-02")))
-    stage_source(staging, transactions(tx("c", "2022-10-02"), tx(None, "2022-10-02")))
+    stage_source(staging, transactions(tx("a", "2022-10-01"), tx("b", "2022-10-02")), "first")
+    stage_source(staging, transactions(tx("c", "2022-10-02"), tx(None, "2022-10-02")), "second")
     assert listed(staging.batches.read(), "operation_id") == ["a", "c"]
     assert listed(staging.quarantine.read(), "reason") == ["null_operation_id"]
 

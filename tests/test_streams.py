@@ -4,7 +4,9 @@ import os
 from collections.abc import Callable
 from dataclasses import replace
 from datetime import datetime, timedelta
+from pathlib import Path
 from random import Random
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -65,7 +67,8 @@ def test_the_highest_load_id_wins_even_if_it_arrives_first(warehouse, deliver):
 
 
 def test_an_upserting_stream_needs_the_version_of_stored_rows(spark, tmp_path):
-    plain = Warehouse(spark, unique_name("stg"), unique_name("cdm")).initialise(str(tmp_path))
+    plain = Warehouse(spark, unique_name("stg"), unique_name("cdm"))
+    plain.initialise(str(tmp_path), lineage=())
     with pytest.raises(ValueError, match="load_id"):
         stream_job("batches", str(tmp_path), plain)
 
@@ -92,6 +95,19 @@ def test_late_payments_correct_their_own_day_only(warehouse, deliver):
     assert files_of(table, "2022-12-31") == untouched
 
 
+@pytest.mark.parametrize("reset", [True, False])
+def test_a_feed_replayed_from_a_new_checkpoint_counts_once(spark, warehouse, tmp_path, reset):
+    transactions(tx("a", NOON)).write.parquet(feed := str(tmp_path / "feed"))
+    for checkpoint in ("first", "second"):
+        warehouse.initialise(reset=reset)
+        if reset:
+            namespaces = warehouse.staging_namespace, warehouse.mart_namespace
+            assert [len(spark.catalog.listTables(each)) for each in namespaces] == [2, 1]
+        stream_job("metrics", feed, warehouse).start(str(tmp_path / checkpoint)).awaitTermination()
+        stored = figures.live_metrics_table(warehouse).read()
+        assert listed(stored.drop("date_update", "day")) == [(420, 100, 1, 1, 1)]
+
+
 def test_a_running_stream_uses_rates_that_another_session_has_rewritten(warehouse, tmp_path):
     importer = Warehouse(warehouse.spark.newSession(), warehouse.staging_namespace)
     feed = tmp_path / "feed"
@@ -151,6 +167,15 @@ def test_totals_follow_the_latest_rate_and_remember_the_first(warehouse, deliver
         assert listed(stored, "total_before", "total_after", "load_id") == [(200, 300, 20)]
 
 
+def test_days_staged_after_the_first_start_are_revalued(warehouse, deliver):
+    deliver("rates", batch(rate("2022-10-01", 430, "2"), spec=CURRENCIES))
+    payments = [tx(day, day, currency=430) for day in ("2022-10-01", "2022-10-02")]
+    warehouse.transactions.append(transactions(*payments))
+    deliver("rates", batch(rate("2022-10-02", 430, "3", load_id=2), spec=CURRENCIES))
+    stored = figures.revaluations_table(warehouse).read()
+    assert listed(stored, "total_before", "total_after") == [(100, 200), (100, 300)]
+
+
 def test_the_overdue_list_follows_the_clock_and_late_news(warehouse, deliver):
     def reported() -> list[tuple]:
         return listed(overdue.overdue_operations(warehouse), "operation_id", "queued_dt")
@@ -167,6 +192,33 @@ def test_the_overdue_list_follows_the_clock_and_late_news(warehouse, deliver):
     assert reported() == [("b", at("2022-09-01"))]
 
 
+def test_a_request_from_1970_moves_only_its_own_operation(warehouse, deliver, tmp_path):
+    table = overdue.watchlist_table(warehouse)
+    days = ["2022-09-01", "2022-10-01", "2022-11-01"]
+    deliver("overdue", transactions(*[tx(day, day, "queued") for day in days]))
+    untouched = files_of(table, days[0]), files_of(table, days[2])
+
+    deliver("overdue", transactions(tx(days[1], "1970-01-01", "queued")))
+
+    assert list(map(str, table.days())) == ["1970-01-01", days[0], days[2]]
+    assert (files_of(table, days[0]), files_of(table, days[2])) == untouched
+    assert not (tmp_path / "progress" / "state").exists()
+
+
+def test_a_chargeback_reads_only_its_own_bucket_of_transfers(spark, warehouse, deliver):
+    deliver("refunds", transactions(*[tx(str(number), NOON) for number in range(50)]))
+    journal = spark.table(f"{warehouse.staging_namespace}.refunds_transfers")
+    (bucket,) = listed(journal.where("operation_id = '7'"), "bucket")
+    # All other buckets are made unreadable on purpose.
+    others = [path for path in journal.inputFiles() if f"bucket={bucket}/" not in path]
+    for path in others:
+        Path(urlparse(path).path).write_text("not Parquet")
+
+    deliver("refunds", transactions(tx("7", "2022-10-02 12:00:00", "chargeback")))
+
+    assert others and listed(refunds.refunds_table(warehouse).read(), "delay_seconds") == [86400]
+
+
 def test_a_chargeback_finds_its_transfers_whichever_comes_first(warehouse, deliver):
     def pairs() -> list[tuple]:
         return listed(refunds.refunds_table(warehouse).read(), "operation_id", "delay_seconds")
@@ -198,6 +250,20 @@ def test_a_late_request_joins_two_sessions_across_midnight(warehouse, deliver):
     assert files_of(table, "2022-09-01") == untouched
 
 
+def test_extending_a_month_long_session_leaves_the_days_within_it_alone(warehouse, deliver):
+    table, start = sessions.sessions_table(warehouse), datetime(2022, 10, 1)
+    times = [str(start + timedelta(minutes=30 * n)) for n in range(30 * 48 + 2)]
+    month = [tx(time, time, "queued", receiver=n // 100) for n, time in enumerate(times[:-2])]
+    deliver("sessions", transactions(*month, tx("other", "2022-10-15", "queued", sender=2)))
+    untouched = files_of(table, "2022-10-15")
+
+    for time, receiver, counts in ((times[-2], 0, (1441, 15)), (times[-1], 99, (1442, 16))):
+        deliver("sessions", transactions(tx(time, time, "queued", receiver=receiver)))
+        longest, _ = listed(sessions.stored_sessions(warehouse))
+        assert longest == (1, start, at(time), *counts)
+    assert files_of(table, "2022-10-15") == untouched
+
+
 def test_sessions_that_span_days_come_out_alike_when_days_arrive_out_of_order(warehouse, deliver):
     random, start = Random(0), datetime(2022, 10, 1)
     minutes = {1: range(0, 7200, 30), 2: random.sample(range(7200), 500)}
@@ -209,6 +275,6 @@ def test_sessions_that_span_days_come_out_alike_when_days_arrive_out_of_order(wa
     ]
     for days in ({1, 5}, {4}, {2}, {3}):
         deliver("sessions", transactions(*[r for r in rows if r["transaction_dt"].day in days]))
-    stored = listed(sessions.sessions_table(warehouse).read().drop("day"))
+    stored = listed(sessions.stored_sessions(warehouse))
     assert stored[0][:4] == (1, start, at("2022-10-05 23:30:00"), 240)
     assert stored == listed(sessions.sessions_of(transactions(*rows), 1800))
