@@ -22,9 +22,10 @@ from tallyhouse.scratch import Scratch
 
 # Spaces, punctuation and symbols beyond ASCII.
 _OTHER_SEPARATORS = r"[^\x00-\x7F\pL\pM\pN]"
-_STEM_BYTES = 6
-# A term becomes a feature if its texts pass some threshold too often by this many standard errors.
-_LEAST_EVIDENCE = 2.5
+# The inflections of a word share its first bytes, but how many differs from word to word.
+_STEM_BYTES = (4, 5, 6, 7, 8)
+# A term can become a feature from this many nats of evidence that its texts are more severe.
+_LEAST_EVIDENCE = 2.0
 
 
 class ToxicityModel(NamedTuple):
@@ -109,9 +110,10 @@ def _terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The hash of every term and the text that it is in, and each text's number of words."""
     spaced = pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_SEPARATORS, " ")
     words = Words.of(spaced, NOT_ALPHANUMERIC)
-    stemmed, stems = words.stems(_STEM_BYTES)
-    hashes = pa.array(np.concatenate([words.hashes, stems]).view(np.int64))
-    return hashes, np.concatenate([words.owners, words.owners[stemmed]]), words.counts
+    stemmed, stems = zip(*map(words.stems, _STEM_BYTES), strict=True)
+    hashes = pa.array(np.concatenate([words.hashes, *stems]).view(np.int64))
+    owners = np.concatenate([words.owners, words.owners[np.concatenate(stemmed)]])
+    return hashes, owners, words.counts
 
 
 def _telling_terms(sample: DataFrame, most: int) -> np.ndarray:
@@ -121,9 +123,11 @@ def _telling_terms(sample: DataFrame, most: int) -> np.ndarray:
         return np.zeros(0, np.int64)
 
     def surprise(grade: int) -> Column:
+        """The log-likelihood ratio of a term's own share, which is sound for rare terms too."""
         share = sum(n for other, n in grades if other > grade) / sum(n for _, n in grades)
-        excess = F.count_if(F.col("label") > grade) - share * F.count("*")
-        return excess / F.sqrt(share * (1 - share) * F.count("*"))
+        own = F.avg((F.col("label") > grade).cast("double"))
+        below = F.zeroifnull((1 - own) * F.log((1 - own) / (1 - share)))
+        return F.when(own > share, F.count("*") * (own * F.log(own / share) + below))
 
     def hashes(texts: pa.Array) -> pa.Array:
         terms, owners, _ = _terms(texts)

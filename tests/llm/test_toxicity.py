@@ -53,6 +53,15 @@ def test_case_quotes_endings_and_distance_hide_no_insult(spark, model):
     ]
 
 
+@pytest.mark.parametrize("stem", ["zorb", "balokizu"])
+def test_a_stem_is_learned_although_each_of_its_words_occurs_once(spark, stem):
+    texts = [prose(40, seed) + f" {stem}{seed}" * (seed % 4 == 0) for seed in range(400)]
+    documents = frame(spark, numbered(texts))
+    labels = frame(spark, [(number, int(number % 4 == 0)) for number in range(300)], LABELS)
+    kept = drop_toxic(documents.where("doc_id >= 300"), fit_toxicity(documents, labels))
+    assert {row.doc_id for row in kept.collect()} == {n for n in range(300, 400) if n % 4}
+
+
 def test_odd_rows_are_all_graded_and_stay_unchanged(spark, model):
     documents = with_clashes(frame(spark, ODD_ROWS), "severity", "toxic")
     rows = score_toxicity(documents, model).collect()
