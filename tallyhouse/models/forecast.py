@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
-from statistics import median
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -14,17 +13,23 @@ from tallyhouse.functions.calendar import midnight
 from tallyhouse.functions.payments import payments
 from tallyhouse.scratch import checkpoint
 
-_HISTORY = timedelta(weeks=12)
-_SHARE_HISTORY = timedelta(weeks=6)
-# Where a typical day has this many operations, a day without any is an outage and teaches nothing.
-_BUSY_DAY = 10
+# The trend levels off at about this many days' distance, so distant days can't lever it.
+_TREND_DAYS = 120
+# Ridge penalties on the level, the trend, each weekday and each day of the month.
+_PENALTIES = np.array([1e-6, 0.05] + [1e-4] * 7 + [0.4] * 31)
+# A day counts half if the root of its relative volume misses the fit by this much.
+_SURPRISE = 0.4
+_NEWTON_STEPS = 60
 
 
-def volume_forecast(transactions: DataFrame, first_day: date, days: int = 14) -> DataFrame:
+def volume_forecast(
+    transactions: DataFrame, first_day: date, days: int = 14, half_life_days: float = 35
+) -> DataFrame:
     """Each currency's ``forecast`` and ``actual`` operations on the ``days`` from ``first_day``.
 
     Small currencies are too noisy to show a weekly rhythm or a trend of their own. So the total of
-    all currencies is forecast, and each currency gets its recent share of it.
+    all currencies is forecast, and each currency gets its share of it. All earlier days count
+    towards both, with a weight that halves every ``half_life_days``.
     """
     horizon = [first_day + timedelta(days=n) for n in range(days)]
     daily = checkpoint(
@@ -35,15 +40,16 @@ def volume_forecast(transactions: DataFrame, first_day: date, days: int = 14) ->
         .agg(F.count_distinct("operation_id").alias("actual"))
     )
     past = daily.where(F.col("day") < first_day)
-    history = past.where(F.col("day") >= first_day - _HISTORY)
-    totals = dict(history.groupBy("day").sum("actual").collect())
-    share_from = first_day - _SHARE_HISTORY
-    recent_total = sum(count for day, count in totals.items() if day >= share_from)
-    recent = F.sum(F.when(F.col("day") >= share_from, F.col("actual")).otherwise(0))
-    expected = F.lit(forecast_totals(totals, horizon))
+    totals = dict(sorted(past.groupBy("day").sum("actual").collect()))
+    latest = max(totals, default=first_day)
+    in_all = sum(n * 0.5 ** ((latest - day).days / half_life_days) for day, n in totals.items())
+    # Decimals add up alike in any order.
+    fading = F.pow(0.5, F.date_diff(F.lit(latest), "day") / half_life_days).cast("decimal(16,15)")
+    faded = F.sum(F.col("actual") * fading).cast("double")
+    expected = F.lit(forecast_totals(totals, horizon, half_life_days))
     return (
         past.groupBy("currency_from")
-        .agg((recent / max(recent_total, 1)).alias("share"))
+        .agg((faded / max(in_all, 1)).alias("share"))
         .select("*", F.posexplode(expected).alias("days_ahead", "expected"))
         .withColumn("day", F.date_add(F.lit(first_day), "days_ahead"))
         .join(daily, ["currency_from", "day"], "left")
@@ -56,27 +62,43 @@ def volume_forecast(transactions: DataFrame, first_day: date, days: int = 14) ->
     )
 
 
-def forecast_totals(totals: Mapping[date, int], horizon: Sequence[date]) -> list[float]:
-    """Extend a short series of daily totals by a ridge regression on their logarithms.
+def forecast_totals(
+    totals: Mapping[date, int], horizon: Sequence[date], half_life_days: float = 35
+) -> list[float]:
+    """Extend a series of daily totals, in which a missing day is 0, by a robust Poisson regression.
 
     It has a trend and an effect for each weekday and each day of the month, which catches paydays.
-    The last are seen only a few times each, and are pulled hardest towards zero.
+    The fit starts from each weekday's median and gives little weight to days far from it. So an
+    outage is not carried on, but a weekday that is always empty is. Totals are taken relative to
+    their mean, so that twice the traffic gives exactly twice the forecast.
     """
-    if not totals:
+    if not any(totals.values()):
         return [0.0] * len(horizon)
     origin = horizon[0]
     calendar = [origin - timedelta(days=n + 1) for n in range((origin - min(totals)).days)]
-    if median(totals.get(day, 0) for day in calendar) >= _BUSY_DAY:
-        calendar = [day for day in calendar if day in totals]
 
     def design(days: Sequence[date]) -> np.ndarray:
-        level_and_trend = [[1, (day - origin) / _HISTORY] for day in days]
+        trend = np.tanh([(day - origin).days / _TREND_DAYS for day in days])
         weekdays = np.eye(7)[[day.weekday() for day in days]]
         days_of_month = np.eye(31)[[day.day - 1 for day in days]]
-        return np.hstack([level_and_trend, weekdays, days_of_month])
+        return np.column_stack([np.ones(len(days)), trend, weekdays, days_of_month])
 
-    known = design(calendar)
-    observed = np.log1p([totals.get(day, 0) for day in calendar])
-    penalties = np.diag([0, 0.2] + [0.1] * 7 + [1.0] * 31)
-    effects = np.linalg.solve(known.T @ known + penalties, known.T @ observed)
-    return np.maximum(np.expm1(design(horizon) @ effects), 0).tolist()
+    known, fading = design(calendar), 0.5 ** (np.arange(len(calendar)) / half_life_days)
+    counts = np.array([totals.get(day, 0) for day in calendar])
+    mean = max(np.average(counts, weights=fading), counts.max() * np.finfo(float).eps)
+    observed, effects = counts / mean, np.zeros(len(_PENALTIES))
+    medians = [_weighted_median(observed, fading * is_weekday) for is_weekday in known.T[2:9]]
+    effects[2:9] = np.log(np.add(medians, 0.01))
+    for _ in range(_NEWTON_STEPS):
+        fitted = np.exp(known @ effects)
+        weights = fading / (1 + ((np.sqrt(observed) - np.sqrt(fitted)) / _SURPRISE) ** 4)
+        slope = known.T @ (weights * (observed - fitted)) - _PENALTIES * effects
+        step = np.linalg.solve(known.T * (weights * fitted) @ known + np.diag(_PENALTIES), slope)
+        effects += step / max(np.abs(step).max(), 1)
+    return (mean * np.exp(design(horizon) @ effects)).tolist()
+
+
+def _weighted_median(values: np.ndarray, weights: np.ndarray) -> float:
+    order = np.argsort(values)
+    reached = np.cumsum(weights[order])
+    return values[order[np.searchsorted(reached, reached[-1] / 2)]]

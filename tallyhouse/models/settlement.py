@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 import math
+import sys
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.calendar import DAY, DayRange, midnight, seconds_between
+from tallyhouse.functions.calendar import DayRange, midnight, seconds_between
 from tallyhouse.functions.payments import has_status
 from tallyhouse.models.operation_model import INPUT_COLUMNS, predict, report_quality, train
 from tallyhouse.reports.lifecycle import time_to_next
 from tallyhouse.scratch import Scratch, checkpoint
 
-# A freak amount must not extrapolate into a wait of more than a year.
-_LONGEST_LOG_SECONDS = math.log1p(365 * DAY)
+# Beyond this logarithm, the seconds would overflow a double.
+_GREATEST_LOG = math.floor(math.log(sys.float_info.max))
 
 
 def waits(transactions: DataFrame) -> DataFrame:
@@ -35,7 +36,7 @@ def train_waits(requests: DataFrame, cutoff: date, model_folder: str) -> None:
 def predict_waits(requests: DataFrame, since: date, model_folder: str) -> DataFrame:
     """For the operations queued from ``since`` on, the predicted wait beside the actual one."""
     later = requests.where(DayRange(since).covers("transaction_dt"))
-    bounded = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(_LONGEST_LOG_SECONDS))
+    bounded = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(_GREATEST_LOG))
     estimates = checkpoint(
         predict(later, model_folder).select(
             "operation_id",

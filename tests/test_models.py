@@ -152,6 +152,22 @@ def test_a_weekly_rhythm_is_carried_on_and_an_outage_is_not():
     assert week == pytest.approx([1000] * 5 + [500] * 2, rel=0.03)
 
 
+@pytest.mark.parametrize("per_day", [9, 10, 1000])
+def test_weekends_that_are_always_empty_stay_empty_at_any_volume(per_day):
+    first = date(2022, 12, 5)
+    past = [first - timedelta(days=n) for n in range(1, 85)]
+    totals = {day: per_day for day in past if day.weekday() < 5}
+    week = forecast.forecast_totals(totals, [first + timedelta(days=n) for n in range(7)])
+    assert np.divide(week, per_day) == pytest.approx([1] * 5 + [0] * 2, abs=0.001)
+
+
+def test_currencies_share_the_forecast_by_all_their_days_with_fading_weights(spark):
+    rows = transactions(tx("a", "2022-12-14"), tx("b", "2021-12-14", currency=430))
+    found = forecast.volume_forecast(rows, date(2022, 12, 15), days=1, half_life_days=365)
+    older, newer = listed(found, "forecast")
+    assert older > 0 and newer == pytest.approx(2 * older)
+
+
 def test_segments_are_tight_and_the_stored_model_finds_them_again(data, tmp_path):
     result = segments.account_segments(data.transactions, str(tmp_path))
     found = result.toPandas().set_index(SENDER).sort_index()
