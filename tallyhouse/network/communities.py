@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from itertools import count
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.network.links import Links, both_ways, iterate, name_groups, transfers
@@ -17,7 +19,7 @@ _VOTES_PER_PAYMENT = 1_000_000
 _RESTING_ONE_IN = 4
 
 
-def account_communities(transactions: DataFrame, iterations: int = 14) -> DataFrame:
+def account_communities(transactions: DataFrame, steps_per_check: int = 7) -> DataFrame:
     """Each account's ``community``, named by its lowest account number, and ``community_size``.
 
     ``inside_share`` is the part of the account's payments to and from others that stays within
@@ -27,6 +29,8 @@ def account_communities(transactions: DataFrame, iterations: int = 14) -> DataFr
     group with which they exchange most payments. Shops and payroll accounts deal with everyone
     and would pull the whole network into one group, which diluting their votes prevents. The same
     payments always give the same communities.
+
+    It runs until no account wants to move, which is tested after every ``steps_per_check`` steps.
     """
     with Scratch(transactions.sparkSession) as scratch:
         ties = scratch.keep(
@@ -37,25 +41,40 @@ def account_communities(transactions: DataFrame, iterations: int = 14) -> DataFr
         ballots = scratch.keep(_ballots(ties))
         alone = ballots.where("source = target").select("source", F.col("source").alias("label"))
         with Links(ballots, ["source"]) as voters:
-            labels = iterate(alone, lambda now, n: _vote(voters.join(now), n), iterations, scratch)
+            labels = _settle(voters, alone, steps_per_check, scratch)
             members = scratch.keep(_with_inside_share(voters.join(labels)))
         columns = ["account_number", "community", "community_size", "inside_share"]
         return checkpoint(name_groups(members, "community").select(*columns))
 
 
+def _settle(voters: Links, labels: DataFrame, steps_per_check: int, scratch: Scratch) -> DataFrame:
+    """Vote until nobody would move, even if nobody rested."""
+    steps = count(1)
+
+    def step(now: DataFrame, _: int) -> DataFrame:
+        moves = F.pmod(F.xxhash64("target", F.lit(next(steps))), F.lit(_RESTING_ONE_IN)) > 0
+        return _vote(voters.join(now), moves)
+
+    while True:
+        labels = iterate(labels, step, steps_per_check, scratch)
+        wishes = _vote(voters.join(labels), F.lit(True))
+        if wishes.join(labels, ["source", "label"], "left_anti").isEmpty():
+            return labels
+
+
 def _ballots(ties: DataFrame) -> DataFrame:
     """The ``votes`` that each source has in a target's choice. Its own single vote breaks ties."""
     partners = ties.groupBy("source").agg(F.count("*").alias("partners"))
     dilution = F.greatest(F.col("partners") / _PERSONAL_PARTNERS, F.lit(1))
-    votes = F.ceil(F.col("payments") * _VOTES_PER_PAYMENT / dilution) + 1
+    # With one weight per voter, each lone move raises a common sum, so the moving comes to an end.
+    votes = F.col("payments") * F.ceil(_VOTES_PER_PAYMENT / dilution)
     others = salted_join(ties.where("source != target"), partners, ["source"], "inner")
     own = partners.selectExpr("source", "source AS target", "0L AS payments", "1L AS votes")
     return others.select("source", "target", "payments", votes.alias("votes")).unionByName(own)
 
 
-def _vote(labelled_ballots: DataFrame, step: int) -> DataFrame:
+def _vote(labelled_ballots: DataFrame, moves: Column) -> DataFrame:
     """Each account's next label. A resting account counts no vote but its own."""
-    moves = F.pmod(F.xxhash64("target", F.lit(step)), F.lit(_RESTING_ONE_IN)) > 0
     # A fraction of a vote, drawn for each label, settles ties.
     lot = F.hash("label") / 2**33
     return (

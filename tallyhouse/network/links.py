@@ -42,14 +42,14 @@ def name_groups(members: DataFrame, name: str) -> DataFrame:
 class Links:
     """Rows that a loop joins again and again, laid out once for the length of a ``with`` block.
 
-    Hubs are salted, and the rows are partitioned and cached, so that each step shuffles only the
-    other side. The cache merely saves time: a lost part is rebuilt from ``rows``.
+    Hubs are salted, and the rows are partitioned, sorted and cached, so that each step shuffles
+    and sorts only the other side. The cache merely saves time: a lost part is rebuilt.
     """
 
     def __init__(self, rows: DataFrame, on: Sequence[str]):
         self._hubs = HotKeys.find(rows, on)
-        width = shuffle_width(rows.sparkSession)
-        self._rows = self._hubs.salt(rows).repartition(width, *self._hubs.join_columns)
+        width, key = shuffle_width(rows.sparkSession), self._hubs.join_columns
+        self._rows = self._hubs.salt(rows).repartition(width, *key).sortWithinPartitions(*key)
 
     def __enter__(self) -> Links:
         # Only a cache that has been filled tells later plans how its rows are partitioned.
@@ -61,7 +61,7 @@ class Links:
 
     def join(self, values: DataFrame) -> DataFrame:
         """The rows whose key is in ``values``, which has one row per key, with its columns."""
-        looked_up = self._hubs.replicate(values).hint("shuffle_hash")
+        looked_up = self._hubs.replicate(values).hint("merge")
         return self._rows.join(looked_up, self._hubs.join_columns).drop(SALT)
 
 

@@ -29,7 +29,8 @@ def trace_charged_back_funds(transactions: DataFrame, max_hops: int = 5) -> Data
         with Links(paid, [SENDER, "day"]) as onward:
             for hops in range(1, max_hops + 1):
                 passed_on = onward.join(_arrivals(frontier)).where(follows)
-                frontier = scratch.keep(passed_on.select(*_PAYMENT))
+                unreached = passed_on.select(*_PAYMENT).join(reached, list(_PAYMENT), "left_anti")
+                frontier = scratch.keep(unreached)
                 reached = reached.unionByName(frontier.withColumn("hops", F.lit(hops)))
         return checkpoint(reached.groupBy(*_PAYMENT).agg(F.min("hops").alias("hops")))
 

@@ -96,6 +96,12 @@ def test_communities_are_closer_knit_than_chance_and_are_described_truly(spark,
     assert inside.total() / ends.total() - by_chance > 0.3
 
 
+def test_communities_have_settled_so_that_more_steps_change_nothing(spark, data_dir):
+    staged = Snapshots(spark, str(data_dir / "sf0.001")).transactions
+    soonest, much_later = (account_communities(staged, steps_per_check=n) for n in (2, 42))
+    assert listed(soonest) == listed(much_later)
+
+
 def test_a_trail_goes_strictly_forward_for_a_day_at_a_time(spark):
     def paid(name: str, time: str, sender: int, receiver: int) -> dict:
         return tx(name, f"2022-10-{time}", sender=sender, receiver=receiver)
