@@ -10,7 +10,7 @@ from pathlib import Path
 from tallyhouse import registry
 from tallyhouse.cli import commands
 from tallyhouse.schemas import GLOBAL_METRICS, STAGED_TABLES
-from tallyhouse.warehouse.catalog import LINEAGE_TYPES
+from tallyhouse.warehouse.catalog import LINEAGE_TYPES, VERSION_COLUMNS
 
 Arguments = Callable[[ArgumentParser], object]
 
@@ -36,7 +36,7 @@ def build_parser() -> ArgumentParser:
     init = add("init", commands.init)
     init.add_argument("--location", help="folder for new namespaces")
     init.add_argument("--reset", action="store_true", help="drop the tables and their rows first")
-    init.add_argument("--lineage", nargs="*", default=[], choices=LINEAGE_TYPES)
+    init.add_argument("--lineage", nargs="*", default=VERSION_COLUMNS, choices=LINEAGE_TYPES)
 
     add("run-day", commands.run_day, _one_date, _source, _extracts)
     add("import", commands.import_days, _day_range, _source, _extracts)
@@ -47,6 +47,8 @@ def build_parser() -> ArgumentParser:
     add("upsert", commands.upsert, _table, _load, _refresh)
     add("merge", commands.merge, _table, _load, _refresh)
     add("append", commands.append, _table, _load, _output)
+    add("repair-keys", commands.repair_keys, _table, _output)
+    add("replay-quarantine", commands.replay_quarantine, _table, _output)
     add("refresh", commands.refresh, _one_date)
     add("rebuild", commands.rebuild, _day_range)
     add("delete-day", commands.delete_day, _one_date)
@@ -66,6 +68,9 @@ def build_parser() -> ArgumentParser:
     stream.add_argument("--every", help="such as '1 minute'; default: stop when all is handled")
 
     add("coverage", commands.coverage, _one_date, _source, _output)
+    profile = add("profile", commands.profile, _output)
+    profile.add_argument("schema", help="the source's schema in the session's catalog")
+    profile.add_argument("tables", nargs=2, help="its tables of transactions and of currencies")
     add("audit-files", commands.audit_files, _table, _output).add_argument("path")
     source_audits = _one_of(registry.SOURCE_AUDITS)
     add("audit-source", commands.audit_source, source_audits, _table, _day_range, _source, _output)
@@ -112,11 +117,20 @@ def _source(parser: ArgumentParser) -> None:
     origin = parser.add_mutually_exclusive_group(required=True)
     origin.add_argument("--jdbc-url", help="database with the tables transactions and currencies")
     origin.add_argument("--snapshots", help="folder with src_<table>.parquet")
+    parser.add_argument(
+        "--jdbc-tables",
+        nargs=2,
+        default=list(STAGED_TABLES),
+        metavar=tuple(STAGED_TABLES),
+        help="the database's own names for the two tables, with their schema if they need one",
+    )
     _jdbc_properties(parser)
 
 
 def _extracts(parser: ArgumentParser) -> None:
-    parser.add_argument("--extracts", required=True, help="shared folder for the CSV extracts")
+    parser.add_argument(
+        "--extracts", help="shared folder that keeps the CSV extracts; default: they aren't kept"
+    )
 
 
 def _table(parser: ArgumentParser) -> None:

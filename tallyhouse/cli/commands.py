@@ -6,18 +6,21 @@ import inspect
 import json
 import logging
 from argparse import Namespace
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
 from tallyhouse import registry
 from tallyhouse.functions.calendar import DayRange
-from tallyhouse.jobs import batches, cycles, files, imports, mart, sketches
+from tallyhouse.jobs import batches, cycles, files, imports, mart, repairs, sketches
 from tallyhouse.models import segments
 from tallyhouse.models.forecast import volume_forecast
-from tallyhouse.reports import audits, metrics
+from tallyhouse.reports import audits, metrics, profiles
 from tallyhouse.schemas import GLOBAL_METRICS, STAGED_TABLES, TRANSACTIONS
+from tallyhouse.scratch import Scratch
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.extracts import Extracts
 from tallyhouse.sources.landing import LandingFolder
@@ -35,31 +38,32 @@ def init(warehouse: Warehouse, options: Namespace) -> None:
 
 def run_day(warehouse: Warehouse, options: Namespace) -> mart.CheckedDays:
     """Import a logical date, then refresh the mart for the day before it."""
-    source, extracts = _source(warehouse, options), _extracts(warehouse, options)
-    return cycles.run_day(warehouse, source, extracts, options.date)
+    with _extracts(warehouse, options) as extracts:
+        return cycles.run_day(warehouse, _source(warehouse, options), extracts, options.date)
 
 
 def import_days(warehouse: Warehouse, options: Namespace) -> None:
     """Import a range of days of both tables, whether or not they were imported before."""
-    source, extracts = _source(warehouse, options), _extracts(warehouse, options)
-    cycles.import_both(warehouse, source, extracts, _days(options))
+    with _extracts(warehouse, options) as extracts:
+        cycles.import_both(warehouse, _source(warehouse, options), extracts, _days(options))
 
 
 def catch_up(warehouse: Warehouse, options: Namespace) -> None:
     """Import the days of a range that are not finished yet. Safe to stop and to start again."""
-    source, extracts = _source(warehouse, options), _extracts(warehouse, options)
+    source = _source(warehouse, options)
 
     def run(table: StagingTable) -> None:
-        for progress in imports.catch_up(table, source, extracts, _days(options)):
-            logger.info("%s: %d days %s", table.name, len(progress.days), progress.step)
+        with _extracts(warehouse, options) as extracts:
+            for progress in imports.catch_up(table, source, extracts, _days(options)):
+                logger.info("%s: %d days %s", table.name, len(progress.days), progress.step)
 
     cycles.on_both_tables(warehouse, run)
 
 
 def backfill(warehouse: Warehouse, options: Namespace) -> mart.CheckedDays:
     """Import a range of days, then rebuild the mart for it."""
-    source, extracts = _source(warehouse, options), _extracts(warehouse, options)
-    return cycles.backfill(warehouse, source, extracts, _days(options))
+    with _extracts(warehouse, options) as extracts:
+        return cycles.backfill(warehouse, _source(warehouse, options), extracts, _days(options))
 
 
 def load_files(warehouse: Warehouse, options: Namespace) -> mart.CheckedDays | None:
@@ -92,6 +96,16 @@ def append(warehouse: Warehouse, options: Namespace) -> DataFrame:
     return batches.append_checked_days(staging, _batch(staging, options), options.name)
 
 
+def repair_keys(warehouse: Warehouse, options: Namespace) -> DataFrame:
+    """Restore a staging table's primary key after a merge, and list the rows taken out."""
+    return repairs.repair_keys(_staging(warehouse, options))
+
+
+def replay_quarantine(warehouse: Warehouse, options: Namespace) -> DataFrame:
+    """Recover quarantined lines whose integers are written like 12.0, and list all outcomes."""
+    return repairs.replay_quarantine(_staging(warehouse, options))
+
+
 def refresh(warehouse: Warehouse, options: Namespace) -> mart.CheckedDays:
     """Rebuild the mart for the day before a logical date."""
     return mart.refresh_previous_day(warehouse, options.date)
@@ -152,6 +166,11 @@ def coverage(warehouse: Warehouse, options: Namespace) -> DataFrame:
     return audits.day_coverage(tables, options.date)
 
 
+def profile(warehouse: Warehouse, options: Namespace) -> DataFrame:
+    """Profile every column of both source tables per day."""
+    return profiles.profile_source(warehouse.spark, options.schema, *options.tables)
+
+
 def audit_files(warehouse: Warehouse, options: Namespace) -> DataFrame:
     """Account for every line of the CSV files in a folder, without loading them."""
     spec = STAGED_TABLES[options.table]
@@ -244,8 +263,15 @@ def _database(warehouse: Warehouse, options: Namespace) -> Database:
 def _source(warehouse: Warehouse, options: Namespace) -> imports.Source:
     if options.snapshots:
         return Snapshots(warehouse.spark, options.snapshots)
-    return _database(warehouse, options)
-
-
-def _extracts(warehouse: Warehouse, options: Namespace) -> Extracts:
-    return Extracts(warehouse.spark, options.extracts)
+    tables = dict(zip(STAGED_TABLES, options.jdbc_tables, strict=True))
+    return replace(_database(warehouse, options), tables=tables)
+
+
+@contextmanager
+def _extracts(warehouse: Warehouse, options: Namespace) -> Iterator[Extracts]:
+    """Extracts in the folder named by the user, or in one that lasts as long as the command."""
+    if options.extracts:
+        yield Extracts(warehouse.spark, options.extracts)
+        return
+    with Scratch(warehouse.spark) as scratch:
+        yield Extracts(warehouse.spark, scratch.new_path("extracts"))
