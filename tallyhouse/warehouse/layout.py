@@ -5,10 +5,10 @@ from __future__ import annotations
 import math
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.calendar import day_of
+from tallyhouse.functions.calendar import day_of, is_one_of
 from tallyhouse.schemas import TableSpec
 from tallyhouse.session import shuffle_width
 from tallyhouse.warehouse.table import Spread, Table
@@ -64,7 +64,8 @@ def compact_by_age(
     """Store ``rows`` as the table ``name``, with one partition per day, month or year by age.
 
     Years of history then take dozens of partitions instead of thousands. Files stay sorted by
-    time, so a scan for one old day still skips most of its period.
+    time, so a scan for one old day still skips most of its period. A later run rewrites only the
+    periods whose rows or tier have changed.
 
     Raises:
         RuntimeError: if the stored table doesn't hold as many rows as the input.
@@ -77,12 +78,20 @@ def compact_by_age(
     )
     archive = Table(rows.sparkSession, name, "period_start", order=[spec.time_column])
     archive.create(f"{spec.schema.toDDL()}, tier string, period_start date")
-    earlier_periods = [date.fromisoformat(period) for period in archive.partitions()]
-    expected = rows.count()
     tiered = rows.withColumn("tier", age_tier(day, as_of, months, years))
     placed = tiered.withColumn("period_start", period_start)
-    archive.replace(earlier_periods, placed, Spread.IN_ORDER)
-    stored = archive.read().count()
+    wanted, present = _period_digests(placed, spec), _period_digests(archive.read(), spec)
+    changed = {period.period_start for period in wanted ^ present}
+    archive.replace(changed, placed.where(is_one_of("period_start", changed)), Spread.IN_ORDER)
+    stored, expected = archive.read().count(), sum(period.rows for period in wanted)
     if stored != expected:
         raise RuntimeError(f"{name} holds {stored} rows after compacting {expected}")
     return archive.read()
+
+
+def _period_digests(placed: DataFrame, spec: TableSpec) -> set[Row]:
+    """Each period's tier, its number of ``rows`` and a checksum that ignores their order."""
+    # Hashed one by one, a null in one column differs from a null in the next.
+    checksum = F.sum(F.xxhash64(*map(F.xxhash64, spec.columns)).cast("decimal(20,0)"))
+    periods = placed.groupBy("period_start", "tier").agg(F.count("*").alias("rows"), checksum)
+    return set(periods.collect())
