@@ -64,8 +64,10 @@ def merge_corrections(staging: StagingTable, batch: DataFrame, load: str) -> Wri
     :func:`upsert_batch`.
     """
     spec = staging.spec
-    before = staging.row_count()
-    stored = staging.read_days(days_in(batch, spec.time_column)).drop("day", "action")
+    before, days = run_together(
+        staging.spark, staging.row_count, lambda: days_in(batch, spec.time_column)
+    )
+    stored = staging.read_days(days).drop("day", "action")
     updated = [name for name in spec.columns if name not in CORRECTION_KEY]
     contested = F.col("contested")
     reason = F.when(contested, "contested_match").when(contested.isNull(), null_reason(spec))
@@ -83,9 +85,13 @@ def merge_corrections(staging: StagingTable, batch: DataFrame, load: str) -> Wri
             lambda: staging.set_aside(load, refused),
         )
     faults = key_faults(staging.read_days(written.partitions), spec)
-    if broken := staging.set_aside(f"{load}_keys", faults).rows:
+    broken, _ = run_together(
+        staging.spark,
+        lambda: staging.set_aside(f"{load}_keys", faults).rows,
+        lambda: staging.record_load(load, before, written),
+    )
+    if broken:
         logger.warning("%s now holds %d repeated or null primary keys", staging.name, broken)
-    staging.record_load(load, before, written)
     return written
 
 

@@ -161,7 +161,7 @@ def _upsert(
 
 
 def _tally(staging: StagingTable, batch: DataFrame, screened: Screened) -> list[Row]:
-    """Per logical date: its rows, accepted rows and keys, and the keys that it is first to bring."""
+    """Per logical date: its rows, accepted rows and keys, and the keys that it brings first."""
     key = list(staging.spec.key)
     firsts = screened.accepted.groupBy(*key).agg(F.min("logical_date").alias("logical_date"))
     new = firsts.join(staging.read_days(screened.days), key, "left_anti")

@@ -14,7 +14,7 @@ from tallyhouse.schemas import CURRENCIES, TRANSACTIONS, TableSpec
 def profile_source(
     spark: SparkSession, schema: str, transactions_table: str, currencies_table: str
 ) -> DataFrame:
-    """The :func:`column_profiles` of two tables in the catalog, whatever their columns are called."""
+    """The :func:`column_profiles` of two tables in the catalog, whatever their column names."""
 
     def profile(spec: TableSpec, table: str) -> DataFrame:
         rows = bind_by_position(spark.table(f"{schema}.{table}"), spec.source_schema)

@@ -117,7 +117,7 @@ class Inbox:
         self._folders: dict[str, OwnFolder] = {}
 
     def deliver(self, lines: DataFrame) -> None:
-        """Land whole files as :meth:`LandingFolder.deliver` does. They wait once all are written."""
+        """Land whole files as :meth:`LandingFolder.deliver` does. They wait once written."""
         folder = OwnFolder(self._spark, f"landed_{self._spec.name}")
         self._open(folder.path).deliver(lines)
         self._folders[folder.path] = folder

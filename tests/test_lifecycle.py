@@ -12,7 +12,7 @@ pytestmark = pytest.mark.usefixtures("spark")
 
 @pytest.fixture
 def retried():
-    """An operation that is queued twice, falls back once, and ends with a tie in its last second."""
+    """An operation that is queued twice, falls back once, and has a tie in its last second."""
     return transactions(
         tx("a", after_noon(90), "Done", amount=None),
         tx("a", after_noon(90), "done"),

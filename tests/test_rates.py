@@ -66,7 +66,8 @@ def test_each_doubtful_total_has_one_cause_and_the_dollar_needs_no_rate(paid, qu
 def test_the_last_good_rate_is_carried_to_the_end_of_the_table(quotes):
     calendar = daily_rate_calendar(quotes.union(rates(rate("2022-10-03", 430, "-1"))))
     first, second, third = (date(2022, 10, day) for day in (1, 2, 3))
-    assert listed(calendar.where("currency_code = 430"), "day", "rate", "rate_dt", "days_stale") == [
+    carried = calendar.where("currency_code = 430")
+    assert listed(carried, "day", "rate", "rate_dt", "days_stale") == [
         (first, Decimal("0.005"), at(EVENING), 0),
         (second, Decimal("0.005"), at(EVENING), 1),
         (third, Decimal("0.005"), at(EVENING), 2),
