@@ -123,7 +123,7 @@ def _windows(benchmark: DataFrame, length: int) -> DataFrame:
 
 
 def _shingles(windows: DataFrame, width: int) -> DataFrame:
-    """Each distinct ``window`` with its ``length`` in words, once per ``offset`` and ``shingle``."""
+    """Each distinct ``window`` and its ``length`` in words, per ``offset`` and ``shingle``."""
 
     def hashes(texts: pa.Array) -> pa.Array:
         each = Words.of(texts, NOT_ALPHANUMERIC).shingles(width)

@@ -85,7 +85,7 @@ def exact_duplicates(
 def grow_directory(
     keys: DataFrame, load: int, capacity: int, scratch: Scratch
 ) -> tuple[DataFrame, int]:
-    """The ``bucket`` of every ``slot``, and the global depth, which is the number of bits in a slot.
+    """The ``bucket`` of every ``slot``, and the global depth: the number of bits in a slot.
 
     A bucket is numbered by a one followed by the bits that its keys share, so bucket b splits into
     2b and 2b + 1. The loads of all possible buckets are summed in one pass over the keys.

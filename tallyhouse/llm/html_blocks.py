@@ -20,7 +20,8 @@ _RAW_TAGS = "iframe noembed noframes noscript script style textarea title".split
 # Elements, ARIA roles and words of classes and ids that mark what surrounds an article.
 _FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 _FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
+    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation "
+    "search".split()
 )
 _FURNITURE_NAMES = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs byline comment comments "

@@ -96,7 +96,8 @@ def _draw(documents: DataFrame, weights: DataFrame, mix: Mix, size: Column | Non
     with Scratch(documents.sparkSession) as scratch:
         units = scratch.keep(units)
         sources, count = scratch.keep_and_count(_sources(units, weights))
-        units = _first_blocks(join_small(units, _targets(sources, mix), ["stratum"], "inner", count))
+        targets = _targets(sources, mix)
+        units = _first_blocks(join_small(units, targets, ["stratum"], "inner", count))
         is_open = ~F.col("chance").isin(0, 1)
         decided: list[DataFrame] = []
         while True:

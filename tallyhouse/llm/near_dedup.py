@@ -111,7 +111,7 @@ def _buckets(nodes: DataFrame, minhash: MinHash, scratch: Scratch) -> DataFrame:
 
 
 def _members(nodes: DataFrame, stars: DataFrame, leaves: int) -> tuple[DataFrame, int]:
-    """The nodes of the stars, roots included, with their root as ``group``; a bound on their count."""
+    """The stars' nodes, roots included, with their root as ``group``; a bound on their count."""
     groups = stars.toDF("node", "group").union(stars.select("root", "root").distinct())
     members = join_small(nodes.select("node", ROW), groups, ["node"], "inner", 2 * leaves)
     return members, 2 * leaves

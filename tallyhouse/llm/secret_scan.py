@@ -47,7 +47,7 @@ def scan_secrets(documents: DataFrame, model: RandomnessModel, threshold: float
     A finding has a ``kind``, a ``start`` and an excluded ``end`` in code points, and the model's
     ``score``; the secret itself is not copied. Each of ``RULES`` gives its leftmost matches that
     don't overlap, whatever their score. Any other run of 16 key-like characters or more is added as
-    ``random`` if it scores ``threshold`` nats. Findings are ordered by start, then as the rules are.
+    ``random`` if it scores ``threshold`` nats. Findings are ordered by start, then by rule.
 
     Null and empty texts have none. Every row stays, repeated or not, with its other columns; an
     earlier ``secrets`` is replaced.

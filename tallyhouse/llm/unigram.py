@@ -57,7 +57,7 @@ class UnigramCounter:
 
     @classmethod
     def from_sentencepiece(cls, model: bytes) -> UnigramCounter:
-        """Take the pieces, the scores and the normaliser from a SentencePiece model file's bytes."""
+        """Take the pieces, scores and normaliser from a SentencePiece model file's bytes."""
         source = SentencePieceProcessor(model_proto=model)
         reserved = source.is_control, source.is_unknown, source.is_unused, source.is_byte
         numbers = range(len(source))
@@ -101,8 +101,8 @@ class UnigramCounter:
         """Carry the best score and its piece count to every position; nothing is traced back.
 
         The automaton reports the pieces that end at a position longest first, and only a strictly
-        better score replaces an earlier one. So a tie goes to the longest last piece, and an unknown
-        character loses all ties, as in the tokenizers themselves.
+        better score replaces an earlier one. So a tie goes to the longest last piece, and an
+        unknown character loses all ties, as in the tokenizers themselves.
         """
         scores, counts, in_unknown = [0.0], [0], False
         matches = self._pieces.iter(word)

@@ -47,7 +47,8 @@ def test_edges_and_odd_rows_equal_brute_force(spark):
     texts += [passage + " x" * 247, passage + " x" * 248, f"{LONG_TEXT} {passage}", "solo_SOLO"]
     texts += ["É two é two", "a b c d e", "b c d e f", "no name", " ".join(reversed(QUESTION))]
     rows = numbered(texts) + ODD_ROWS + [(None, passage, "a"), (905, passage, "a")] * 2
-    documents, benchmark = with_clashes(frame(spark, rows)), with_clashes(frame(spark, items, ITEMS))
+    documents = with_clashes(frame(spark, rows))
+    benchmark = with_clashes(frame(spark, items, ITEMS))
     assert bag(found_rows(documents, benchmark)) == bag(by_brute_force(rows, items))
 
 

@@ -42,7 +42,8 @@ def article_of(html: str) -> str:
 )
 def test_a_marked_article_is_kept_whole_and_alone(html, text):
     around = f"<header>Site</header><nav>{LINKS}</nav><aside>{PROSE}</aside><div>{PROSE}</div>"
-    page = f"<title>no</title><body class='sidebar'>{around}<article class='tag-ads'>{html}</article>"
+    page = f"<title>no</title><body class='sidebar'>{around}"
+    page += f"<article class='tag-ads'>{html}</article>"
     assert main_text(f"<form>{page}{around}</form>") == main_text(page + around) == text
 
 
@@ -79,9 +80,11 @@ def test_endless_repeats_of_unclosed_markup_take_linear_time(piece):
 
 def test_odd_rows_all_get_a_text_and_keep_their_columns(spark):
     htmls = [None, "", f"<nav>{LINKS}</nav>", "<p>Hi", "<p>Hi", f"<p>{PROSE}" * 5000]
-    pages = with_clashes(frame(spark, [(None, h) for h in htmls], "url string, html string"), "text")
+    rows = [(None, html) for html in htmls]
+    pages = with_clashes(frame(spark, rows, "url string, html string"), "text")
     texts = extract_text(pages)
-    assert [row.text for row in texts.collect()] == ["", "", "", "Hi", "Hi", "\n".join([PROSE] * 5000)]
+    expected = ["", "", "", "Hi", "Hi", "\n".join([PROSE] * 5000)]
+    assert [row.text for row in texts.collect()] == expected
     assert texts.columns == pages.columns and extract_text(pages.limit(0)).count() == 0
 
 

@@ -48,7 +48,8 @@ def test_tokens_and_documents_are_balanced_whatever_the_partitions(spark, as_if_
     documents, mix = frame(spark, rows), Mix(volume=1.2, block_rows=60)
     weights = frame(spark, [("a", 1.0), ("b", 1.0), ("c", 0.5)], WEIGHTS)
     plan = plan_mix(documents, weights, mix)
-    totals = plan.groupBy("source_size", "target").agg(F.sum("taken"), F.avg("copies"), F.count("*"))
+    sources = plan.groupBy("source_size", "target")
+    totals = sources.agg(F.sum("taken"), F.avg("copies"), F.count("*"))
     for size, target, taken, copies, count in totals.collect():
         assert abs(taken - target) < 0.002 * target and abs(copies - target / size) * count <= 1
     assert set(bag(plan.select("copies"))) == {(0,), (1,), (2,)} and plan.count() == len(rows)

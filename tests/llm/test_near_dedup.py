@@ -128,7 +128,7 @@ def test_signatures_agree_as_often_as_sets_overlap():
 def test_odd_rows_are_each_judged_by_their_own_text(spark):
     rows = ODD_ROWS + [(950, LONG_TEXT + " end", "a"), (951, prose(30, 1), "a")]
     found = near_duplicates(with_clashes(frame(spark, rows), "kept")).drop("n_shingles")
-    alone = [(number, number, True) for number in (901, 902, 903, None, 904, 905, 905, 905, 906, 951)]
+    alone = [(n, n, True) for n in (901, 902, 903, None, 904, 905, 905, 905, 906, 951)]
     assert bag(found) == bag([*alone, (950, 904, False), (None, 951, False)])
 
 

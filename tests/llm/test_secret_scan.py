@@ -17,7 +17,8 @@ SAMPLES = "text string, is_random boolean"
 KEY = "q7Zp0XvK3mRb9TfLw2YhN8cD"
 NAMES = """internationalization getUserAccountName MAXIMUM_RETRY_COUNT /usr/local/share/fonts
     state-of-the-art-results test_parse_header_2024 AbstractSingletonProxyFactory""".split()
-ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+NAMES = "password|passwd|secret|token|api_?key"
+ASSIGN = rf"""(?ai)({NAMES})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 BASE = {"assign": (ASSIGN, 2, 12), "access": ("AKIA[A-Z0-9]+", 0, 18), "hex": ("[0-9a-f]+", 0, 16)}
 
 
@@ -39,7 +40,9 @@ def model(spark, data_dir) -> RandomnessModel:
     return RandomnessModel.fit(bootstrap_samples(documents))
 
 
-@pytest.mark.parametrize("alphabet", [ascii_letters + digits, ascii_uppercase + digits, "0123456789ABCDEF"])
+@pytest.mark.parametrize(
+    "alphabet", [ascii_letters + digits, ascii_uppercase + digits, "0123456789ABCDEF"]
+)
 def test_unseen_random_strings_score_high_and_identifiers_low(model, alphabet):
     draw = random.Random(0)
     keys = ["".join(draw.choices(alphabet, k=24)).encode() for _ in range(500)]
@@ -69,7 +72,8 @@ def test_odd_rows_are_all_scanned_and_keep_their_columns(spark, model):
 
 @pytest.mark.parametrize("count", [0, 1500])
 def test_the_query_equals_the_rules_as_written(spark, tmp_path, count):
-    parts = ["token", "API_KEY", "apikey", "PassWd", "ſecret", "to\N{KELVIN SIGN}en", "secret=", "="]
+    parts = ["token", "API_KEY", "apikey", "PassWd", "ſecret", "to\N{KELVIN SIGN}en"]
+    parts += ["secret=", "="]
     parts += [" ", ": ", '"', "'", "\n", "😀", "AKIA", "ABCDEFG", "0123abcd", "f", "-/+._", "zzzzzz"]
     draw = random.Random(0)
     rows = numbered("".join(draw.choices(parts, k=120)) for _ in range(count)) + ODD_ROWS[:count]
