@@ -19,6 +19,7 @@ from tallyhouse.llm.ordinal import OrdinalModel, SparseRows
 from tallyhouse.llm.training import labelled_sample
 from tallyhouse.llm.words import NOT_ALPHANUMERIC, Words
 from tallyhouse.scratch import Scratch
+from tallyhouse.session import default_settings
 
 # Spaces, punctuation and symbols beyond ASCII.
 _OTHER_SEPARATORS = r"[^\x00-\x7F\pL\pM\pN]"
@@ -26,6 +27,10 @@ _OTHER_SEPARATORS = r"[^\x00-\x7F\pL\pM\pN]"
 _STEM_BYTES = (4, 5, 6, 7, 8)
 # A term can become a feature from this many nats of evidence that its texts are more severe.
 _LEAST_EVIDENCE = 2.0
+# It must also multiply the odds by this much. Common terms gather evidence from the slightest tilt.
+_LEAST_ODDS_RATIO = 2.0
+# The terms of a batch of texts take several times its bytes.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "256"}
 
 
 class ToxicityModel(NamedTuple):
@@ -57,7 +62,8 @@ def fit_toxicity(
         labels: rows with ``doc_id`` and the grade in the column named by ``label``.
         penalty: the penalty on the weights, against the summed log loss.
     """
-    with Scratch(documents.sparkSession) as scratch:
+    spark = documents.sparkSession
+    with Scratch(spark) as scratch, default_settings(spark, _SMALL_BATCHES):
         sample = scratch.keep(labelled_sample(documents, labels, label, max_rows, max_bytes))
         vocabulary = _telling_terms(sample, max_features)
 
@@ -127,7 +133,8 @@ def _telling_terms(sample: DataFrame, most: int) -> np.ndarray:
         share = sum(n for other, n in grades if other > grade) / sum(n for _, n in grades)
         own = F.avg((F.col("label") > grade).cast("double"))
         below = F.zeroifnull((1 - own) * F.log((1 - own) / (1 - share)))
-        return F.when(own > share, F.count("*") * (own * F.log(own / share) + below))
+        telling = own * (1 - share) >= _LEAST_ODDS_RATIO * share * (1 - own)
+        return F.when(telling, F.count("*") * (own * F.log(own / share) + below))
 
     def hashes(texts: pa.Array) -> pa.Array:
         terms, owners, _ = _terms(texts)
