@@ -153,9 +153,13 @@ def _receivers(
     earlier, looked_up = sightings.before(delivery), sightings.beside(delivered)
     recounted = on_days(earlier.where(~looked_up), "seen_dt", joined_days)
     seen = earlier.where(looked_up).union(recounted).withColumn("day", day_of("seen_dt"))
+    within = F.col("seen_dt").between(F.col("session_start"), F.col("session_end"))
+    in_session = join_small(seen, by_day, [SENDER, "day"], "inner").where(within)
+    # Of a long session that merely goes on, only the delivered receivers reach the shuffle.
+    wanted = delivered.select(SENDER, RECEIVER, F.lit(True).alias("wanted")).distinct()
     known = (
-        join_small(seen, by_day, [SENDER, "day"], "inner")
-        .where(F.col("seen_dt").between(F.col("session_start"), F.col("session_end")))
+        join_small(in_session, wanted, [SENDER, RECEIVER], "left")
+        .where(F.col("wanted") | (F.col("stored_parts") > 1))
         .selectExpr(*_SESSION, RECEIVER, "seen_dt", "false AS is_new")
     )
     return (
