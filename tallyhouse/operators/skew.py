@@ -7,6 +7,7 @@ and salted. Where there are none, the join is left exactly as it is.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -29,8 +30,8 @@ _DEFAULTS = {
 
 SALT = "_salt"
 
-# A key that is not among the thousand largest holds under a thousandth of the rows.
-_MOST_HOT_KEYS = 1000
+# The list of hot keys has room for all that reach this load, or the set one if that is higher.
+_LEAST_LISTED_LOAD = 0.01
 # The sample is just large enough to show this many rows of a key at the threshold.
 _SAMPLED_ROWS_PER_HOT_KEY = 30
 # Hashing several pieces to each task evens out the luck of the draw.
@@ -66,6 +67,9 @@ class HotKeys:
         if most_rows is not None and most_rows < threshold:
             return cls(tuple(columns), ())
         expected = min(threshold, _SAMPLED_ROWS_PER_HOT_KEY)
+        tasks, load = shuffle_width(rows.sparkSession), _setting(rows, HOT_KEY_LOAD_SETTING)
+        # Any more keys of that load would together hold more rows than there are.
+        most_keys = math.ceil(tasks / max(load, _LEAST_LISTED_LOAD))
         counts = dict(
             rows.select(*columns)
             .sample(fraction=expected / threshold, seed=0)
@@ -74,11 +78,10 @@ class HotKeys:
             .count()
             .where(F.col("count") >= expected)
             .orderBy(F.desc("count"), "hash")
-            .take(_MOST_HOT_KEYS + 1)
+            .take(most_keys + 1)
         )
         # The rollup lists the size of the whole sample under a null hash.
-        per_task = counts.pop(None, 0) / shuffle_width(rows.sparkSession)
-        least = per_task * _setting(rows, HOT_KEY_LOAD_SETTING)
+        least = counts.pop(None, 0) / tasks * load
         return cls(tuple(columns), tuple(key for key, count in counts.items() if count >= least))
 
     def __bool__(self) -> bool:

@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import ordered
+from tallyhouse.operators import ordered, skew
 from tallyhouse.operators.skew import HotKeys, join_small, salted_join, spread_in_order
+from tallyhouse.session import default_settings
 from tests.rows import listed, plan_of
 
 
@@ -35,6 +36,13 @@ def test_a_large_key_is_not_hot_if_it_is_small_beside_a_task(spark):
     assert listed(rows.where(hot.matches()).distinct(), "key") == [-1]
 
 
+def test_a_wide_shuffle_has_all_its_hot_keys_found(spark, monkeypatch):
+    monkeypatch.setattr(skew, "shuffle_width", lambda session: 1000)
+    rows = spark.range(30_000).select(F.expr("if(id < 24000, id % 1200, id)").alias("key"))
+    with default_settings(spark, {skew.HOT_KEY_ROWS_SETTING: "10"}):
+        assert len(HotKeys.find(rows, ["key"]).hashes) == 1200
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, as_if_large, lopsided, how):
     other = spark.sql("VALUES (0L, 'a'), (0L, 'b'), (4L, 'c'), (NULL, 'd') AS other(key, label)")
