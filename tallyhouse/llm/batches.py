@@ -3,19 +3,32 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.columns import whole_text
+from tallyhouse.session import default_settings
 
 # Work arrays are several times the size of their text; at this size they stay in the CPU's cache.
 _SLICE_BYTES = 1 << 18
 _BYTES_PER_ROW = 64
+_BATCH_BYTES = 2 << 20
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Hand texts to Python 2 MB at a time in a ``with`` block, unless the session sets a size.
+
+    A batch is copied several times on its way, all outside the heap that Spark manages. A text
+    that is larger than a batch still arrives whole.
+    """
+    limit = {"spark.sql.execution.arrow.maxBytesPerBatch": str(_BATCH_BYTES)}
+    return default_settings(spark, limit)
 
 
 def map_texts(function: Callable[[pa.Array], pa.Array], text: Column | str, returns: str) -> Column:

@@ -18,10 +18,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import lists_by_owner, map_texts, struct_of
+from tallyhouse.llm.batches import lists_by_owner, map_texts, small_batches, struct_of
 from tallyhouse.llm.bloom import build_filter, possible_members
 from tallyhouse.llm.columns import ROW, lower_ascii, row_identity, whole_text
-from tallyhouse.llm.rows import with_copies
+from tallyhouse.llm.rows import without_rows
 from tallyhouse.llm.words import NOT_ALPHANUMERIC, Words
 from tallyhouse.operators.skew import HotKeys, salted_join
 from tallyhouse.scratch import Scratch, checkpoint
@@ -79,14 +79,13 @@ def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
 ) -> DataFrame:
     """The rows, unchanged, that :func:`find_contamination` doesn't find contaminated."""
-    found = _judge(documents, benchmark, overlap).where("contaminated").groupBy(ROW)
-    decisions = found.agg(F.count("*").alias("rows"), F.lit(0).alias("copies"))
-    return with_copies(documents, row_identity("text"), decisions)
+    found = _judge(documents, benchmark, overlap).where("contaminated")
+    return without_rows(documents, row_identity("text"), found)
 
 
 def _judge(documents: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     texts = documents.select(row_identity("text"), "text")
-    with Scratch(documents.sparkSession) as scratch:
+    with Scratch(documents.sparkSession) as scratch, small_batches(documents.sparkSession):
         windows = scratch.keep(_windows(benchmark, overlap.window_words))
         shingles, found = scratch.keep_and_measure(
             _shingles(windows, overlap.shingle_words),

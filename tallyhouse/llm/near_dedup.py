@@ -16,6 +16,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.batches import small_batches
 from tallyhouse.llm.columns import ROW, row_identity
 from tallyhouse.llm.linking import Blocks, spanning_links
 from tallyhouse.llm.minhash import MinHash, compare_sets, compare_signatures
@@ -61,7 +62,7 @@ def drop_near_duplicates(
 def _judge(documents: DataFrame, minhash: MinHash, blocks: Blocks) -> DataFrame:
     """Each row's identity and ``n_shingles``, and the ``first`` identity of its component."""
     texts = documents.select(row_identity("text"), "text")
-    with Scratch(documents.sparkSession) as scratch:
+    with Scratch(documents.sparkSession) as scratch, small_batches(documents.sparkSession):
         sketched = texts.select(ROW, minhash.sketch("text").alias("sketch"))
         sketches = scratch.keep(sketched.select(ROW, "sketch.*"))
         nodes = scratch.keep(_distinct_sets(sketches))

@@ -44,3 +44,9 @@ def with_copies(documents: DataFrame, identity: Column, decisions: DataFrame) ->
         decided = decided.where(F.col("remainder") == 0).unionByName(shared_out)
     copy = F.explode(F.array_repeat(F.lit(0), F.col("times").cast("int")))
     return decided.select("document", copy).select("document.*")
+
+
+def without_rows(documents: DataFrame, identity: Column, rejected: DataFrame) -> DataFrame:
+    """The documents, unchanged, whose ``row_identity`` is not among those of ``rejected``."""
+    decisions = rejected.groupBy(ROW).agg(F.count("*").alias("rows"), F.lit(0).alias("copies"))
+    return with_copies(documents, identity, decisions)

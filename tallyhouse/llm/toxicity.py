@@ -14,12 +14,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import lists_by_owner, map_texts, struct_of
+from tallyhouse.llm.batches import lists_by_owner, map_texts, small_batches, struct_of
+from tallyhouse.llm.columns import row_identity
 from tallyhouse.llm.ordinal import OrdinalModel, SparseRows
+from tallyhouse.llm.rows import without_rows
 from tallyhouse.llm.training import labelled_sample
 from tallyhouse.llm.words import NOT_ALPHANUMERIC, Words
 from tallyhouse.scratch import Scratch
-from tallyhouse.session import default_settings
 
 # Spaces, punctuation and symbols beyond ASCII.
 _OTHER_SEPARATORS = r"[^\x00-\x7F\pL\pM\pN]"
@@ -29,8 +30,6 @@ _STEM_BYTES = (4, 5, 6, 7, 8)
 _LEAST_EVIDENCE = 2.0
 # It must also multiply the odds by this much. Common terms gather evidence from the slightest tilt.
 _LEAST_ODDS_RATIO = 2.0
-# The terms of a batch of texts take several times its bytes.
-_SMALL_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "256"}
 
 
 class ToxicityModel(NamedTuple):
@@ -63,7 +62,7 @@ def fit_toxicity(
         penalty: the penalty on the weights, against the summed log loss.
     """
     spark = documents.sparkSession
-    with Scratch(spark) as scratch, default_settings(spark, _SMALL_BATCHES):
+    with Scratch(spark) as scratch, small_batches(spark):
         sample = scratch.keep(labelled_sample(documents, labels, label, max_rows, max_bytes))
         vocabulary = _telling_terms(sample, max_features)
 
@@ -96,8 +95,13 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """The rows, unchanged, that :func:`score_toxicity` doesn't find toxic."""
-    return documents.where(~_grading(model)["toxic"])
+    """The rows, unchanged, that :func:`score_toxicity` doesn't find toxic.
+
+    Texts are graded once, during this call, however often the result is read afterwards.
+    """
+    toxic = documents.where(_grading(model)["toxic"]).select(row_identity("text"))
+    with small_batches(documents.sparkSession):
+        return without_rows(documents, row_identity("text"), toxic)
 
 
 def _grading(model: ToxicityModel) -> Column:

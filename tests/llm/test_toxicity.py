@@ -70,6 +70,12 @@ def test_odd_rows_are_all_graded_and_stay_unchanged(spark, model):
     assert score_toxicity(documents.limit(0), model).count() == 0
 
 
+def test_a_toxic_text_takes_no_other_row_of_its_id_with_it(spark, model):
+    clean = [(1, "a fine day", "a"), (None, "a fine day", None), (None, None, "a")]
+    toxic = [(1, "you xythrag", "a"), (None, "you xythrag", None)]
+    assert bag(drop_toxic(frame(spark, (clean + toxic) * 2), model)) == bag(clean * 2)
+
+
 @pytest.mark.parametrize("labels, grade", [([], 0), ([(905, 2)], 2)])
 def test_without_two_grades_nothing_is_toxic(spark, labels, grade):
     documents = frame(spark, ODD_ROWS)
