@@ -7,6 +7,9 @@ A group too large for a task is dealt into blocks, which all receive the same fe
 that reach the same anchor are connected, and the largest such set is the group's core. That settles
 a large group of near copies in one linear pass. Only the rows outside the core then meet the other
 blocks, two blocks to a task, so no link is lost and no task is unbounded.
+
+A group with many rows outside its core is scattered. Pairing its blocks would take quadratic work,
+so the caller can name another way for it.
 """
 
 from __future__ import annotations
@@ -36,10 +39,16 @@ _ROOTS = pa.schema({"group": pa.int64(), "node": pa.int64(), "root": pa.int64()}
 
 @dataclass(frozen=True)
 class Blocks:
-    """The intended size of a block. It decides how work is spread, never which links are found."""
+    """How work is spread. No choice loses a link.
+
+    Attributes:
+        rows, bytes: the intended size of a block.
+        outside_core: a group with more blocks than this outside its core is scattered.
+    """
 
     rows: int = 1024
     bytes: int = 8 << 20
+    outside_core: int = 3
 
     def needed(self, rows: Column, payload_bytes: Column) -> Column:
         """The number of blocks for a group of this size."""
@@ -47,12 +56,18 @@ class Blocks:
 
 
 def spanning_links(
-    members: DataFrame, matcher: Matcher, blocks: Blocks, scratch: Scratch
+    members: DataFrame,
+    matcher: Matcher,
+    blocks: Blocks,
+    scratch: Scratch,
+    link_scattered: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Pairs of ``node`` and ``root`` that connect exactly what links within groups connect.
 
     Args:
         members: rows of ``group`` and ``node``, both bigint, and a binary ``payload``.
+        link_scattered: gives the pairs for the rows of scattered groups. These rows also have a
+            ``label``, a node that they are known to reach, and their group's ``core`` label.
     """
     members = scratch.keep(members.withColumn("size", F.length("payload")))
     sizes = members.groupBy("group").agg(
@@ -70,8 +85,18 @@ def spanning_links(
         in_large.groupBy("group", "node").agg(F.min("root").alias("label"))
     )
     rest = join_small(members, labels, ["group", "node"], "inner", labelled)
-    tiles = _pair_blocks(join_small(rest, _cores(rest, blocks), ["group"], "inner", large_groups))
-    return roots.union(_search_blocks(tiles, matcher)).select("node", "root")
+    scattered = F.lit(link_scattered is not None) & (F.col("outer_blocks") > blocks.outside_core)
+    cores, found = scratch.keep_and_measure(
+        _cores(rest, blocks), scattered=F.count_if(scattered), paired=F.count_if(~scattered)
+    )
+    unsettled = join_small(rest, cores, ["group"], "inner", large_groups)
+    links = roots.select("node", "root")
+    if found["paired"]:
+        tiles = _pair_blocks(unsettled.where(~scattered))
+        links = links.union(_search_blocks(tiles, matcher).select("node", "root"))
+    if found["scattered"]:
+        links = links.union(link_scattered(unsettled.where(scattered)))
+    return links
 
 
 def _deal(members: DataFrame) -> DataFrame:

@@ -114,6 +114,16 @@ class MinHash:
         return sum(at_most <= _SIGNATURE_RISK for at_most in accumulate(exactly))
 
 
+def unpacked_set(payload: str) -> Column:
+    """The shingles of a :meth:`MinHash.packed_set`, as an array."""
+
+    def unpacked(payloads: pa.Array) -> pa.Array:
+        sets = [np.frombuffer(each, _SHINGLE).view(np.int64) for each in payloads.to_pylist()]
+        return pa.array(sets, pa.list_(pa.int64()))
+
+    return F.arrow_udf(unpacked, "array<bigint>")(payload)
+
+
 def compare_signatures(payloads: Sequence[bytes], least_agreement: int) -> Comparison:
     """Link rows whose signatures have enough equal minima."""
     signatures = np.frombuffer(b"".join(payloads), _MINIMUM).reshape(len(payloads), -1)

@@ -7,6 +7,9 @@
    buckets it is in. What the confirmed links connect is a group of near copies.
 
 Most texts are in no neighbourhood, and nothing but their sketch is ever looked at again.
+
+Texts that share a template crowd into buckets without being near copies. Such a bucket joins a
+neighbourhood whole, which is then split by its rare shingles, exactly, before sets are compared.
 """
 
 from __future__ import annotations
@@ -19,7 +22,8 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.batches import small_batches
 from tallyhouse.llm.columns import ROW, row_identity
 from tallyhouse.llm.linking import Blocks, spanning_links
-from tallyhouse.llm.minhash import MinHash, compare_sets, compare_signatures
+from tallyhouse.llm.minhash import MinHash, compare_sets, compare_signatures, unpacked_set
+from tallyhouse.llm.rare_shingles import possible_links
 from tallyhouse.llm.rows import with_copies
 from tallyhouse.llm.stars import star_components
 from tallyhouse.operators.skew import join_small
@@ -68,13 +72,13 @@ def _judge(documents: DataFrame, minhash: MinHash, blocks: Blocks) -> DataFrame:
         nodes = scratch.keep(_distinct_sets(sketches))
 
         by_signature = partial(compare_signatures, least_agreement=minhash.least_agreement)
-        likely = spanning_links(_buckets(nodes, minhash, scratch), by_signature, blocks, scratch)
-        neighbours, size = _members(nodes, *star_components(likely, scratch))
+        buckets = _buckets(nodes, minhash, scratch)
+        likely = spanning_links(buckets, by_signature, blocks, scratch, _tie_to_core)
+        neighbours, size = _members(nodes.select("node", ROW), *star_components(likely, scratch))
 
         fetched = join_small(texts, neighbours, [ROW], "inner", size).dropDuplicates(["node"])
         full_sets = fetched.select("group", "node", minhash.packed_set("text").alias("payload"))
-        by_set = partial(compare_sets, percent=minhash.percent)
-        confirmed = spanning_links(full_sets, by_set, blocks, scratch)
+        confirmed = _confirmed_links(full_sets, minhash.percent, blocks, scratch)
 
         firsts, size = scratch.keep_and_count(_firsts(nodes, *star_components(confirmed, scratch)))
         judged = join_small(sketches.drop("signature"), firsts, ["fingerprint"], "left", size)
@@ -111,16 +115,33 @@ def _buckets(nodes: DataFrame, minhash: MinHash, scratch: Scratch) -> DataFrame:
     return join_small(signatures, members, ["node"], "inner", size)
 
 
+def _tie_to_core(scattered: DataFrame) -> DataFrame:
+    return scattered.select("node", F.col("core").alias("root"))
+
+
+def _confirmed_links(sets: DataFrame, percent: int, blocks: Blocks, scratch: Scratch) -> DataFrame:
+    """Pairs of nodes that connect exactly what similar sets within neighbourhoods connect."""
+    by_set = partial(compare_sets, percent=percent)
+
+    def split_and_link(scattered: DataFrame) -> DataFrame:
+        rows = scratch.keep(scattered.select("node", "label", "payload"))
+        unpacked = rows.withColumn("shingles", unpacked_set("payload"))
+        stars = star_components(possible_links(unpacked, percent, scratch), scratch)
+        parts, _ = _members(rows.drop("label"), *stars)
+        return spanning_links(parts, by_set, blocks, scratch)
+
+    return spanning_links(sets, by_set, blocks, scratch, split_and_link)
+
+
 def _members(nodes: DataFrame, stars: DataFrame, leaves: int) -> tuple[DataFrame, int]:
     """The stars' nodes, roots included, with their root as ``group``; a bound on their count."""
     groups = stars.toDF("node", "group").union(stars.select("root", "root").distinct())
-    members = join_small(nodes.select("node", ROW), groups, ["node"], "inner", 2 * leaves)
-    return members, 2 * leaves
+    return join_small(nodes, groups, ["node"], "inner", 2 * leaves), 2 * leaves
 
 
 def _firsts(nodes: DataFrame, stars: DataFrame, leaves: int) -> DataFrame:
     """The component's first row, for each set that isn't just one row's and alone."""
-    members, size = _members(nodes, stars, leaves)
+    members, size = _members(nodes.select("node", ROW), stars, leaves)
     per_group = members.groupBy("group").agg(F.min(ROW).alias("first"))
     per_node = join_small(members, per_group, ["group"], "inner", leaves).select("node", "first")
     return (

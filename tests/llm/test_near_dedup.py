@@ -1,6 +1,6 @@
 import random
 import re
-from itertools import combinations
+from itertools import combinations, count, islice, product
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +11,7 @@ from tallyhouse.llm import queries
 from tallyhouse.llm.linking import Blocks, connect, spanning_links
 from tallyhouse.llm.minhash import MinHash, compare_sets
 from tallyhouse.llm.near_dedup import drop_near_duplicates, near_duplicates
+from tallyhouse.llm.rare_shingles import possible_links
 from tallyhouse.llm.stars import star_components
 from tallyhouse.scratch import Scratch
 from tests.llm.corpus import (
@@ -72,6 +73,36 @@ def test_groups_larger_than_a_block_lose_no_link(spark, as_if_large):
     assert bag(found) == bag(by_brute_force(texts))
 
 
+def test_scattered_groups_lose_no_link(spark):
+    texts, blocks = tangled_texts(), Blocks(rows=24, outside_core=0)
+    found = near_duplicates(frame(spark, numbered(texts)), blocks=blocks)
+    assert bag(found) == bag(by_brute_force(texts))
+
+
+def reached_by_rare_shingles(spark, sets: list[set]) -> dict:
+    rows = [(node, node, sorted(own)) for node, own in enumerate(sets)]
+    with Scratch(spark) as scratch:
+        labelled = frame(spark, rows, "node bigint, label bigint, shingles array<bigint>")
+        return lowest_reachable(range(len(sets)), possible_links(labelled, 75, scratch).collect())
+
+
+def test_rare_shingles_part_no_sets_that_reach_the_threshold(spark):
+    fresh, sets = count(), []
+    for common, *own in product(range(1, 25), range(6), range(6)):
+        overlap = set(islice(fresh, common))
+        sets += [overlap.union(islice(fresh, size)) for size in own]
+    lowest = reached_by_rare_shingles(spark, sets)
+    pairs = {at: (sets[at], sets[at + 1]) for at in range(0, len(sets), 2)}
+    linked = [at for at, (a, b) in pairs.items() if 4 * len(a & b) >= 3 * len(a | b)]
+    assert len(linked) > 100 and all(lowest[at + 1] == at for at in linked)
+
+
+def test_sets_that_only_share_a_template_never_meet(spark):
+    sets = [{*range(100), *range(100 * n, 100 * n + 17 + n % 50)} for n in range(1, 500)]
+    lowest = reached_by_rare_shingles(spark, [*sets, sets[7] | {-1}])
+    assert {node: root for node, root in lowest.items() if node != root} == {len(sets): 7}
+
+
 def test_a_huge_group_of_similar_rows_costs_few_comparisons_for_each(spark):
     comparisons = spark.sparkContext.accumulator(0)
 
