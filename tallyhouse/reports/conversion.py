@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import day_of
@@ -35,36 +35,40 @@ def convert_to_dollars(transactions: DataFrame, rates: DataFrame) -> DataFrame:
 def with_last_known_rate(paid: DataFrame, rates: DataFrame) -> DataFrame:
     """Add the last good dollar ``rate`` known at each payment, its ``rate_dt`` and ``amount_usd``.
 
-    Each rate is listed under every day on which it is in force, which turns the as-of join into
-    a lookup by day and currency: payments are neither shuffled nor sorted. Those made after the
-    table's last day look under that day.
+    Each day of a currency has one sorted list of the rates in force, at most one a second, in which
+    its payments search by halving. So they are not shuffled, sorted or paired with each rate. Those
+    made after the table's last day look under that day.
     """
     known = quoted_in(good_rates(rates)).where(F.col("currency_code") != DOLLAR)
     last_day = last_rate_day(known)
-    history = Window.partitionBy("currency_code").orderBy("date_update")
-    in_force = (
-        known.withColumn("is_first", F.row_number().over(history) == 1)
-        .withColumn("replaced", F.lead("date_update").over(history))
-        .withColumn("until", F.coalesce(day_of("replaced"), last_day))
-        .withColumn("rate_day", F.explode(F.sequence("day", "until")))
-        .drop("day", "until", "currency_code_with")
+    in_force, time = _rates_in_force(known, last_day), F.col("transaction_dt")
+    listed, longest = in_force.agg(F.sum(F.size("quotes")), F.max(F.size("quotes"))).first()
+    dated = paid.withColumns({"rate_day": F.least(day_of(time), last_day), "place": F.lit(-1)})
+    found = join_small(dated, in_force, ["rate_day", "currency_code"], "left", listed or 0)
+    for bit in reversed(range((longest or 0).bit_length())):
+        further = F.col("place") + (1 << bit)
+        is_set = F.get("quotes", further)["date_update"] <= time
+        found = found.withColumn("place", F.when(is_set, further).otherwise(F.col("place")))
+    quote = F.get("quotes", "place")
+    value = quote["currency_code_div"]
+    rate = F.when(F.col("currency_code") == DOLLAR, rate_or_one(value)).otherwise(value)
+    return found.select(
+        *paid.columns,
+        rate.alias("rate"),
+        quote["date_update"].alias("rate_dt"),
+        (exact("amount") * rate).alias("amount_usd"),
     )
-    time = F.col("transaction_dt")
-    is_set = F.col("date_update") <= time
-    # A payment from before the first rate stays with that rate's row, but takes nothing from it.
-    applies = (is_set | F.col("is_first")) & ~(F.col("replaced") <= time).eqNullSafe(True)
-    found = F.when(is_set, F.col("currency_code_div"))
-    rate = F.when(F.col("currency_code") == DOLLAR, rate_or_one(found)).otherwise(found)
-    dated = paid.withColumn("rate_day", F.least(day_of(time), last_day))
+
+
+def _rates_in_force(known: DataFrame, last_day: Column) -> DataFrame:
+    """Per currency and ``rate_day``, the ``quotes`` set that day, after the one it began with."""
+    replaced = F.lead("day").over(Window.partitionBy("currency_code").orderBy("date_update"))
+    quotes = F.sort_array(F.collect_list(F.struct("date_update", "currency_code_div")))
     return (
-        join_small(dated, in_force, ["rate_day", "currency_code"], "left")
-        .where(F.col("date_update").isNull() | applies)
-        .select(
-            *paid.columns,
-            rate.alias("rate"),
-            F.when(is_set, F.col("date_update")).alias("rate_dt"),
-            (exact("amount") * rate).alias("amount_usd"),
-        )
+        known.withColumn("until", F.coalesce(replaced, last_day))
+        .withColumn("rate_day", F.explode(F.sequence("day", "until")))
+        .groupBy("rate_day", "currency_code")
+        .agg(quotes.alias("quotes"))
     )
 
 

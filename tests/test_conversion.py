@@ -4,7 +4,7 @@ import pytest
 
 from tallyhouse.reports.conversion import convert_at_last_known_rate
 from tallyhouse.reports.rates import cross_rates
-from tests.rows import listed, rate, rates, transactions, tx
+from tests.rows import after_noon, listed, rate, rates, transactions, tx
 
 
 def test_each_payment_takes_the_last_good_rate_at_or_before_it(spark):
@@ -32,6 +32,15 @@ def test_each_payment_takes_the_last_good_rate_at_or_before_it(spark):
     assert found == [*expected.items(), ("420", 1), ("440", None), ("None", None)]
 
 
+def test_each_payment_finds_its_own_rate_among_thousands_in_a_day(spark):
+    ticks = [rate(after_noon(10 * n), 430, f"{1 + n / 1000:.3f}") for n in range(4096)]
+    seconds = [-1, 0, 9, 10, *range(17, 41_000, 997), 40_949, 40_950, 90_000]
+    rows = transactions(*[tx(str(second), after_noon(second), currency=430) for second in seconds])
+    found = listed(convert_at_last_known_rate(rows, rates(*ticks)), "transaction_dt", "rate")
+    expected = [ticks[min(second // 10, 4095)]["currency_code_div"] for second in seconds[1:]]
+    assert [value for _, value in found] == [None, *expected]
+
+
 def test_a_cross_rate_follows_the_shortest_chain_with_the_lowest_codes(spark):
     links = {
         (430, 420): "2",
