@@ -68,6 +68,12 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def splits_large_partitions(spark: SparkSession) -> bool:
+    """Whether adaptive execution divides a partition that a rebalance leaves too large."""
+    needed = "enabled", "optimizeSkewsInRebalancePartitions.enabled"
+    return all(spark.conf.get(f"spark.sql.adaptive.{name}").lower() == "true" for name in needed)
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps as concurrent Spark jobs and return their results in order.
 

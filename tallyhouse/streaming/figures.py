@@ -45,7 +45,7 @@ def live_metrics(
         activity = daily_activity(journal.read_days(journal.add_unseen(rows, delivery)))
         table.overwrite(mart_rows(value_amounts(activity, daily_factors(current_rates()))))
 
-    return StreamJob(paid, apply)
+    return StreamJob(paid, apply, [journal])
 
 
 def status_windows_table(warehouse: Warehouse) -> DayTable:
@@ -95,8 +95,8 @@ def revalue_totals(
     """Upsert a feed of rates into staging, and revalue the daily dollar totals that they affect.
 
     The first start stores the rates of that moment, for ``total_before``. A delivery sums the
-    payments of its own days as they are staged now, and of days that had a streamed rate but no
-    payments so far.
+    payments of its own days as they are staged now, and of the days with a streamed rate that had
+    no payments so far or have been written since they were summed.
     """
     rates, totals = warehouse.currencies, revaluations_table(warehouse)
     rates.require_lineage("load_id")
@@ -107,8 +107,9 @@ def revalue_totals(
     def apply(rows: DataFrame, delivery: str) -> None:
         apply_batch(rates, rows, delivery)
         streamed = quoted_in(rates.read().dropna(subset="load_id"))
-        unvalued = set(days_in(streamed, "day")) - set(totals.days())
-        days = unvalued.union(days_in(quoted_in(rows), "day"))
+        staged, summed = warehouse.transactions.revisions(), totals.notes("summed").read()
+        current = {day for day in totals.days() if summed.get(str(day)) == staged.get(day, 0)}
+        days = (set(days_in(streamed, "day")) - current).union(days_in(quoted_in(rows), "day"))
         paid = payments(on_days(current_transactions(), "transaction_dt", days))
         sums = paid.groupBy(*_DAY_AND_CURRENCY).agg(F.sum(exact("amount")).alias("amount"))
         latest = streamed.groupBy(*_DAY_AND_CURRENCY).agg(F.max("load_id").alias("load_id"))
@@ -122,5 +123,6 @@ def revalue_totals(
             "load_id",
         )
         totals.replace(days, revalued)
+        totals.notes("summed").put({day: staged.get(day, 0) for day in days})
 
     return StreamJob(feed, apply)

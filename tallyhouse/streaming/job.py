@@ -9,7 +9,7 @@ Spark repeats a delivery that was cut short, so applying one twice must leave th
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.schemas import TRANSACTIONS
 from tallyhouse.scratch import Scratch
+from tallyhouse.warehouse.journals import DeliveredTable
 
 
 def keyed_rows(feed: DataFrame) -> DataFrame:
@@ -35,10 +36,12 @@ class StreamJob:
         changes: a streaming DataFrame; of an aggregation, only the groups that changed.
         apply: stores one delivery's changes, which it may read several times. It is also given the
             delivery's name, which is unique and stays the same when the delivery is repeated.
+        journals: tables that only this job reads, whose earlier deliveries it merges as it goes.
     """
 
     changes: DataFrame
     apply: Callable[[DataFrame, str], object]
+    journals: Sequence[DeliveredTable] = ()
 
     def start(self, checkpoint: str, every: str | None = None) -> StreamingQuery:
         """Start, or resume from ``checkpoint``.
@@ -58,5 +61,8 @@ class StreamJob:
     def _apply_stored_copy(self, delivery: DataFrame, number: int) -> None:
         spark = self.changes.sparkSession
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        name = f"{query_id}_{number}"
+        for journal in self.journals:
+            journal.merge_before(name)
         with Scratch(spark) as scratch:
-            self.apply(scratch.keep(delivery), f"{query_id}_{number}")
+            self.apply(scratch.keep(delivery), name)

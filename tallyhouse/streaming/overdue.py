@@ -74,7 +74,7 @@ def watch_deadlines(feed: DataFrame, warehouse: Warehouse, seconds: int = HOUR)
         clock.add([{"last_dt": now}])
 
     needed = "operation_id", SENDER, "status", "transaction_dt"
-    return StreamJob(keyed_rows(feed).select(*needed), apply)
+    return StreamJob(keyed_rows(feed).select(*needed), apply, [journal])
 
 
 def _summaries(rows: DataFrame) -> DataFrame:

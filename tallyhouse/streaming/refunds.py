@@ -14,7 +14,8 @@ from tallyhouse.operators.skew import join_small
 from tallyhouse.scratch import Scratch
 from tallyhouse.streaming.job import StreamJob, keyed_rows
 from tallyhouse.warehouse.catalog import Warehouse
-from tallyhouse.warehouse.table import DayTable, KeyedJournal
+from tallyhouse.warehouse.journals import KeyedJournal
+from tallyhouse.warehouse.table import DayTable
 
 _JOURNAL_COLUMNS = "operation_id string, transaction_dt timestamp_ntz, amount bigint"
 
@@ -85,7 +86,8 @@ def match_refunds(feed: DataFrame, warehouse: Warehouse, within_days: int = 30)
             refunds.overwrite(_without_met_claims(stored.unionByName(news).distinct()))
 
     watched = keyed_rows(feed).where(has_status("done", "chargeback"))
-    return StreamJob(watched.select("operation_id", "transaction_dt", "status", "amount"), apply)
+    needed = "operation_id", "transaction_dt", "status", "amount"
+    return StreamJob(watched.select(*needed), apply, [transfers, chargebacks])
 
 
 def _claims(chargebacks: DataFrame) -> DataFrame:

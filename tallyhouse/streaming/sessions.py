@@ -16,7 +16,8 @@ from tallyhouse.operators.skew import HotKeys, join_small
 from tallyhouse.scratch import Scratch
 from tallyhouse.streaming.job import StreamJob, keyed_rows
 from tallyhouse.warehouse.catalog import Warehouse
-from tallyhouse.warehouse.table import DayTable, KeyedJournal
+from tallyhouse.warehouse.journals import KeyedJournal
+from tallyhouse.warehouse.table import DayTable
 
 _SESSION = [SENDER, "session"]
 _BOUNDS = [SENDER, "session_start", "session_end"]
@@ -89,7 +90,8 @@ def track_sessions(feed: DataFrame, warehouse: Warehouse, gap_seconds: int = 180
             sessions.replace(days, fresh.unionByName(settled.drop("day")))
 
     requests = keyed_rows(feed).where(has_status("queued") & (F.col(SENDER) > 0))
-    return StreamJob(requests.select("operation_id", "transaction_dt", SENDER, RECEIVER), apply)
+    needed = "operation_id", "transaction_dt", SENDER, RECEIVER
+    return StreamJob(requests.select(*needed), apply, [sightings])
 
 
 def _as_spans(requests: DataFrame) -> DataFrame:

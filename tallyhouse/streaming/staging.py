@@ -13,7 +13,7 @@ from tallyhouse.operators.constraints import null_reason
 from tallyhouse.session import run_together
 from tallyhouse.streaming.job import StreamJob
 from tallyhouse.warehouse.catalog import StagingTable
-from tallyhouse.warehouse.table import Journal
+from tallyhouse.warehouse.journals import Journal
 
 
 def load_files(parsed: DataFrame, staging: StagingTable) -> StreamJob:

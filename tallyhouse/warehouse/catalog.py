@@ -3,22 +3,17 @@
 from __future__ import annotations
 
 import logging
+import time
 from collections.abc import Collection, Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.schemas import CURRENCIES, GLOBAL_METRICS, TRANSACTIONS, TableSpec
 from tallyhouse.session import small_frame
-from tallyhouse.warehouse.table import (
-    DayTable,
-    Journal,
-    KeyedJournal,
-    Spread,
-    Table,
-    Written,
-    sql_text,
-)
+from tallyhouse.warehouse.journals import Journal, KeyedJournal
+from tallyhouse.warehouse.table import DayTable, Spread, Table, Written, sql_text
 
 logger = logging.getLogger(__name__)
 
@@ -172,6 +167,11 @@ class StagingTable(DayTable):
             counts |= fresh
         return sum(counts[str(day)] for day in days)
 
+    def revisions(self) -> dict[date, int]:
+        """For each stored day, a number that every write through this class changes."""
+        noted = self.notes("revisions").read()
+        return {day: noted.get(str(day), 0) for day in self.days()}
+
     def record_load(self, load: str, rows_before: int, written: Written) -> None:
         """Log the table's row count before a load and now."""
         entry = {
@@ -191,11 +191,12 @@ class StagingTable(DayTable):
         return {}
 
     def _write(self, rows: DataFrame, spread: Spread, *, overwrite: bool) -> Written:
-        if not self._noted_counts():
-            return super()._write(rows, spread, overwrite=overwrite)
-        self.notes("rows").put({_WRITING: 1})
+        if counted := self._noted_counts():
+            self.notes("rows").put({_WRITING: 1})
         written = super()._write(rows, spread, overwrite=overwrite)
-        self.notes("rows").forget([_WRITING, *written.partitions])
+        self.notes("revisions").put(dict.fromkeys(written.partitions, time.time_ns()))
+        if counted:
+            self.notes("rows").forget([_WRITING, *written.partitions])
         return written
 
 

@@ -13,21 +13,20 @@ from enum import Enum, auto
 from typing import NamedTuple, Self
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import day_of, is_one_of
 from tallyhouse.operators import merge
 from tallyhouse.operators.days import days_in
 from tallyhouse.operators.skew import spread_in_order
-from tallyhouse.session import shuffle_width
+from tallyhouse.session import splits_large_partitions
 from tallyhouse.warehouse.notes import Notes
 
 # Up to this many days, a merge's tasks each write a file per day, which spares sampling for ranges.
 _FEW_DAYS = 2
 # Writing tiny days is all opening and closing of files, which is quicker with a few tasks.
 _SMALL_DAY_WRITERS = 8
-_FEWEST_BUCKETS = 16
 
 
 def sql_text(value: object) -> str:
@@ -38,7 +37,7 @@ def sql_text(value: object) -> str:
 class Spread(Enum):
     """How rows are dealt out to the tasks that write them."""
 
-    # A small partition gets one file, and adaptive execution splits a large one over many tasks.
+    # A small partition gets one file, and a large one is split over many tasks.
     BY_PARTITION = auto()
     # Equal, sorted ranges of the table's order keep all tasks busy even on few partitions.
     IN_ORDER = auto()
@@ -119,24 +118,37 @@ class Table:
 
     def delete(self, partitions: Collection) -> None:
         """Drop these partitions. One that doesn't exist is no error."""
-        if partitions:
-            clauses = [f"PARTITION ({self._partition} = {sql_text(each)})" for each in partitions]
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(clauses)}")
+        self._drop([(partition,) for partition in partitions])
 
     def partitions(self) -> list[str]:
         """The stored partition values, from the catalog alone."""
+        return sorted({partition for partition, *_ in self.folders()})
+
+    def folders(self) -> list[tuple[str, ...]]:
+        """Each stored folder's partition value, followed by those of the further columns."""
         listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        folders = {row.partition.split("/")[0] for row in listed}
-        return sorted(unquote(folder.removeprefix(f"{self._partition}=")) for folder in folders)
+        paths = (row.partition.split("/") for row in listed)
+        return [tuple(unquote(step.partition("=")[2]) for step in path) for path in paths]
 
     def notes(self, topic: str) -> Notes:
         return Notes(self.spark, self.name, topic)
 
+    def _drop(self, folders: Collection[tuple]) -> None:
+        def clause(folder: tuple) -> str:
+            named = zip([self._partition, *self._subpartitions], folder, strict=False)
+            values = ", ".join(f"{column} = {sql_text(value)}" for column, value in named)
+            return f"PARTITION ({values})"
+
+        if clauses := ", ".join(map(clause, folders)):
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {clauses}")
+
     def _deal_out(self, rows: DataFrame, spread: Spread) -> DataFrame:
-        if spread is Spread.IN_ORDER:
-            order = [self._partition, *self._subpartitions, *self._order]
-            return spread_in_order(rows, *order).sortWithinPartitions(*order)
-        return rows.hint("rebalance", self._partition) if spread is Spread.BY_PARTITION else rows
+        if spread is Spread.AS_THEY_ARE:
+            return rows
+        if spread is Spread.BY_PARTITION and splits_large_partitions(rows.sparkSession):
+            return rows.hint("rebalance", self._partition)
+        order = [self._partition, *self._subpartitions, *self._order]
+        return spread_in_order(rows, *order).sortWithinPartitions(*order)
 
     def _write(self, rows: DataFrame, spread: Spread, *, overwrite: bool) -> Written:
         absent = set(self._optional) - set(rows.columns)
@@ -223,67 +235,3 @@ class DayTable(Table):
         no_day = F.raise_error(f"a row without {self.time_column} cannot be stored by day")
         dated = rows.withColumn("day", F.coalesce(day_of(self.time_column), no_day))
         return super()._write(dated, spread, overwrite=overwrite)
-
-
-class Journal(DayTable):
-    """A table that grows by deliveries.
-
-    Each delivery has a partition of its own within a day and replaces it when it is repeated. So
-    a write that was cut short at any point does no harm, and stored rows are never rewritten.
-    """
-
-    _subpartitions = ("delivery",)
-
-    def create(self, columns: str) -> Self:
-        return super().create(f"{columns}, delivery string")
-
-    def add(self, rows: DataFrame, delivery: str) -> Written:
-        """Make ``rows`` the rows of this delivery."""
-        return self.overwrite(rows.withColumn("delivery", F.lit(delivery)))
-
-    def add_unseen(self, rows: DataFrame, delivery: str) -> list[date]:
-        """Add the distinct rows that no other delivery has brought; return the days of all rows."""
-        days = days_in(rows, self.time_column)
-        others = self.read_days(days).where(F.col("delivery") != delivery).drop("day", "delivery")
-        # Inside a struct, null equals null.
-        row = F.struct(*others.columns).alias("row")
-        unseen = rows.select(row).distinct().join(others.select(row), "row", "left_anti")
-        self.add(unseen.select("row.*"), delivery)
-        return days
-
-
-class KeyedJournal(Table):
-    """A journal in which rows are looked up by key, however far apart in time they lie.
-
-    Each delivery has a partition of its own within a ``bucket`` of keys. The number of buckets is
-    the session's shuffle width when the table is created, and stays with the table.
-    """
-
-    _subpartitions = ("delivery",)
-
-    def __init__(self, spark: SparkSession, name: str, key: Sequence[str]):
-        super().__init__(spark, name, "bucket")
-        self._key = key
-
-    def create(self, columns: str) -> Self:
-        layout = super().create(f"{columns}, bucket int, delivery string").notes("layout")
-        if not layout.read():
-            layout.put({"buckets": max(shuffle_width(self.spark), _FEWEST_BUCKETS)})
-        return self
-
-    def add(self, rows: DataFrame, delivery: str) -> Written:
-        """Make ``rows`` the rows of this delivery."""
-        placed = rows.withColumns({"bucket": self._bucket(), "delivery": F.lit(delivery)})
-        return self.overwrite(placed)
-
-    def before(self, delivery: str) -> DataFrame:
-        """The rows of all other deliveries."""
-        return self.read().where(F.col("delivery") != delivery).drop("delivery")
-
-    def beside(self, rows: DataFrame) -> Column:
-        """Whether a stored row shares a bucket with one of ``rows``. Scans skip all others."""
-        buckets = rows.select(self._bucket()).distinct().collect()
-        return F.col("bucket").isin([bucket for (bucket,) in buckets])
-
-    def _bucket(self) -> Column:
-        return F.pmod(F.hash(*self._key), F.lit(self.notes("layout").read()["buckets"]))

@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame
 from tallyhouse.registry import stream_job
 from tallyhouse.schemas import CURRENCIES
 from tallyhouse.scratch import unique_name
+from tallyhouse.session import default_settings
 from tallyhouse.streaming import figures, overdue, refunds, sessions, staging
 from tallyhouse.warehouse.catalog import Warehouse
+from tallyhouse.warehouse.journals import MERGED_FOLDERS_SETTING
 from tests.rows import at, batch, files_of, listed, rate, rates, transactions, tx
 
 NOON = "2022-10-01 12:00:00"
@@ -24,7 +26,10 @@ NOON = "2022-10-01 12:00:00"
 
 @pytest.fixture
 def deliver(warehouse, tmp_path) -> Callable[..., None]:
-    """Adds rows to the feed and runs the named job, which crashes once before it can commit."""
+    """Adds rows to the feed and runs the named job, which crashes once before it can commit.
+
+    Journals are merged as early as they can be.
+    """
     feed, progress = str(tmp_path / "feed"), str(tmp_path / "progress")
 
     def run(name: str, rows: DataFrame | None = None) -> None:
@@ -36,9 +41,10 @@ def deliver(warehouse, tmp_path) -> Callable[..., None]:
             job.apply(changes, delivery)
             raise OSError("power cut")
 
-        with pytest.raises(StreamingQueryException, match="power cut"):
-            replace(job, apply=store_and_crash).start(progress).awaitTermination()
-        stream_job(name, feed, warehouse).start(progress).awaitTermination()
+        with default_settings(warehouse.spark, {MERGED_FOLDERS_SETTING: "2"}):
+            with pytest.raises(StreamingQueryException, match="power cut"):
+                replace(job, apply=store_and_crash).start(progress).awaitTermination()
+            stream_job(name, feed, warehouse).start(progress).awaitTermination()
 
     return run
 
@@ -176,6 +182,21 @@ def test_days_staged_after_the_first_start_are_revalued(warehouse, deliver):
     assert listed(stored, "total_before", "total_after") == [(100, 200), (100, 300)]
 
 
+def test_a_day_whose_payments_changed_is_summed_again_and_no_other(warehouse):
+    days, table = ["2022-10-01", "2022-10-02"], figures.revaluations_table(warehouse)
+    warehouse.transactions.append(transactions(*[tx(day, day, currency=430) for day in days]))
+    first = batch(*[rate(day, 430, "2") for day in days], spec=CURRENCIES)
+    job = figures.revalue_totals(first, warehouse.transactions.read_latest, warehouse)
+    job.apply(first, "first")
+    untouched = files_of(table, days[1])
+
+    warehouse.transactions.overwrite(transactions(tx(days[0], days[0], currency=430, amount=7)))
+    job.apply(batch(rate("2022-10-03", 430, "3", load_id=3), spec=CURRENCIES), "second")
+
+    assert listed(table.read(), "total_before", "total_after") == [(7, 14), (100, 200)]
+    assert files_of(table, days[1]) == untouched
+
+
 def test_the_overdue_list_follows_the_clock_and_late_news(warehouse, deliver):
     def reported() -> list[tuple]:
         return listed(overdue.overdue_operations(warehouse), "operation_id", "queued_dt")
