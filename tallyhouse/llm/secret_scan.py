@@ -38,7 +38,9 @@ RULES = (
 RANDOM = "random"
 
 _CANDIDATE = Rule(RANDOM, r"([A-Za-z0-9+/_-]{16,}={0,2})", 16)
-_SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "score": "double"})
+_SPAN = pa.struct(
+    {"kind": "string", "start": "int64", "end": "int64", "score": "double", "match_start": "int64"}
+)
 
 
 def scan_secrets(documents: DataFrame, model: RandomnessModel, threshold: float = 8.0) -> DataFrame:
@@ -49,6 +51,9 @@ def scan_secrets(documents: DataFrame, model: RandomnessModel, threshold: float
     don't overlap, whatever their score. Any other run of 16 key-like characters or more is added as
     ``random`` if it scores ``threshold`` nats. Findings are ordered by start, then by rule.
 
+    The whole match begins at ``match_start``: for an assignment that is at the name, whereas
+    ``start`` is at the value. The order is the same by either.
+
     Null and empty texts have none. Every row stays, repeated or not, with its other columns; an
     earlier ``secrets`` is replaced.
     """
@@ -66,8 +71,8 @@ def scan_secrets(documents: DataFrame, model: RandomnessModel, threshold: float
                 found[number] = sorted(found[number] + spans, key=lambda span: span["start"])
         return pa.array(found, pa.list_(_SPAN))
 
-    spans = "array<struct<kind: string, start: bigint, end: bigint, score: double>>"
-    return documents.withColumn("secrets", map_texts(scan, "text", spans))
+    fields = "kind: string, start: bigint, end: bigint, score: double, match_start: bigint"
+    return documents.withColumn("secrets", map_texts(scan, "text", f"array<struct<{fields}>>"))
 
 
 def _matches(text: str, rule: Rule, model: RandomnessModel) -> list[dict]:
@@ -75,7 +80,13 @@ def _matches(text: str, rule: Rule, model: RandomnessModel) -> list[dict]:
     long = [match for match in matches if len(match[1]) >= rule.least_length]
     scores = model.scores([match[1].encode() for match in long])
     return [
-        {"kind": rule.kind, "start": match.start(1), "end": match.end(1), "score": score}
+        {
+            "kind": rule.kind,
+            "start": match.start(1),
+            "end": match.end(1),
+            "score": score,
+            "match_start": match.start(),
+        }
         for match, score in zip(long, scores.tolist(), strict=True)
     ]
 

@@ -24,7 +24,7 @@ BASE = {"assign": (ASSIGN, 2, 12), "access": ("AKIA[A-Z0-9]+", 0, 18), "hex": ("
 
 def by_brute_force(doc_id: int | None, text: str | None) -> tuple:
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, (pattern, group, least) in BASE.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -84,3 +84,12 @@ def test_the_query_equals_the_rules_as_written(spark, tmp_path, count):
     for row in found:
         by_rules = ",".join(span for span in row.spans.split(",") if not span.startswith("random"))
         assert sha256(by_rules.encode()).hexdigest() == row.base_sha256
+
+
+def test_an_assignment_is_listed_from_its_name_but_judged_by_its_value(spark, tmp_path):
+    text = "😀 Token = '0123456789abcdef' password=eleven_long"
+    frame(spark, numbered([text])).write.parquet(str(tmp_path / "documents.parquet"))
+    (row,) = queries.secret_findings(spark, str(tmp_path)).collect()
+    assert (row.n_assign, row.n_access, row.n_hex) == (1, 0, 1)
+    assert row.spans == "assign:2:27,hex:11:27"
+    assert row.base_sha256 == sha256(b"assign:2:27,hex:11:27").hexdigest()
