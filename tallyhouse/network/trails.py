@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import DAY, day_of, plus_seconds
@@ -21,33 +21,47 @@ def trace_charged_back_funds(transactions: DataFrame, max_hops: int = 5) -> Data
     """
     paid = payments(transactions).select(*_PAYMENT, "day")
     starts = with_chargebacks(paid, transactions).where(F.col("first_chargeback_dt").isNotNull())
-    sent = F.col("transaction_dt")
-    follows = (F.col("first_today") < sent) | (F.col("last_yesterday") >= plus_seconds(sent, -DAY))
+    # An anti join with the reached payments would do the same, but Spark moves it ahead of the
+    # join with the arrivals, and then shuffles all payments twice at every hop.
+    newly_reached = _follows(F.col("latest")) & ~_follows(F.col("earlier"))
     with Scratch(transactions.sparkSession) as scratch:
-        frontier = scratch.keep(starts.select(*_PAYMENT))
-        reached = frontier.withColumn("hops", F.lit(0))
+        reached = scratch.keep(starts.select(*_PAYMENT)).withColumn("hops", F.lit(0))
         with Links(paid, [SENDER, "day"]) as onward:
             for hops in range(1, max_hops + 1):
-                passed_on = onward.join(_arrivals(frontier)).where(follows)
-                unreached = passed_on.select(*_PAYMENT).join(reached, list(_PAYMENT), "left_anti")
-                frontier = scratch.keep(unreached)
+                passed_on = onward.join(_arrivals(reached, hops - 1)).where(newly_reached)
+                frontier = scratch.keep(passed_on.select(*_PAYMENT))
                 reached = reached.unionByName(frontier.withColumn("hops", F.lit(hops)))
         return checkpoint(reached.groupBy(*_PAYMENT).agg(F.min("hops").alias("hops")))
 
 
-def _arrivals(frontier: DataFrame) -> DataFrame:
+def _follows(arrivals: Column) -> Column:
+    """Whether a payment is sent within 24 hours after one of these arrivals. Never null."""
+    sent = F.col("transaction_dt")
+    in_time = (arrivals.first_today < sent) | (arrivals.last_yesterday >= plus_seconds(sent, -DAY))
+    return F.coalesce(in_time, F.lit(False))
+
+
+def _arrivals(reached: DataFrame, latest_hop: int) -> DataFrame:
     """Per account and day, when traced money first came in that day and last on the day before.
 
     Some arrival lies in the 24 hours before a payment exactly if one of these two does. So each
     payment meets a single row, and a busy account's receipts are never paired with its payments.
+    The two times are given for the ``latest`` hop, and for all ``earlier`` ones together.
     """
-    arrived = F.col("transaction_dt")
+    arrived, same_day = F.col("transaction_dt"), F.col("days_later") == 0
+
+    def times(counted: Column) -> Column:
+        return F.struct(
+            F.min(F.when(counted & same_day, arrived)).alias("first_today"),
+            F.max(F.when(counted & ~same_day, arrived)).alias("last_yesterday"),
+        )
+
     return (
-        frontier.withColumn("days_later", F.explode(F.lit([0, 1])))
+        reached.withColumn("days_later", F.explode(F.lit([0, 1])))
         .withColumn("day", F.date_add(day_of(arrived), "days_later"))
         .groupBy(F.col(RECEIVER).alias(SENDER), "day")
         .agg(
-            F.min(F.when(F.col("days_later") == 0, arrived)).alias("first_today"),
-            F.max(F.when(F.col("days_later") == 1, arrived)).alias("last_yesterday"),
+            times(F.col("hops") == latest_hop).alias("latest"),
+            times(F.col("hops") < latest_hop).alias("earlier"),
         )
     )

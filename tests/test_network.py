@@ -12,8 +12,9 @@ from tallyhouse.network.communities import account_communities
 from tallyhouse.network.components import account_components
 from tallyhouse.network.rank import account_rank
 from tallyhouse.network.trails import trace_charged_back_funds
+from tallyhouse.scratch import Scratch
 from tallyhouse.sources.snapshots import Snapshots
-from tests.rows import listed, transactions, tx
+from tests.rows import after_noon, listed, plan_of, transactions, tx
 
 
 def paid_along(links: list[tuple]):
@@ -117,3 +118,29 @@ def test_a_trail_goes_strictly_forward_for_a_day_at_a_time(spark):
     )
     found = listed(trace_charged_back_funds(rows, max_hops=2), "hops", "operation_id")
     assert found == [(0, "start"), (1, "a day later"), (2, "onward")]
+
+
+def test_a_hop_stores_only_new_payments_without_shuffling_any(spark, as_if_large, monkeypatch):
+    plans, copies, keep = [], [], Scratch.keep
+
+    def watched_keep(scratch, rows):
+        plans.append(plan_of(rows))
+        copy = keep(scratch, rows)
+        copies.append(listed(copy, "operation_id"))
+        return copy
+
+    monkeypatch.setattr(Scratch, "keep", watched_keep)
+    rows = transactions(
+        tx("start", after_noon(0), sender=1, receiver=2),
+        tx("start", "2022-12-01", "chargeback"),
+        tx("slow", after_noon(50), sender=2, receiver=4),
+        tx("detour", after_noon(10), sender=2, receiver=3),
+        tx("sooner", after_noon(20), sender=3, receiver=4),
+        tx("between", after_noon(30), sender=4, receiver=5),
+        tx("after both", after_noon(60), sender=4, receiver=5),
+    )
+    found = listed(trace_charged_back_funds(rows, max_hops=3), "hops", "operation_id")
+
+    assert copies == [["start"], ["detour", "slow"], ["after both", "sooner"], ["between"]]
+    assert found == [(hops, name) for hops, names in enumerate(copies) for name in names]
+    assert not any("hashpartitioning(operation_id" in plan for plan in plans[1:])
