@@ -274,4 +274,4 @@ def _extracts(warehouse: Warehouse, options: Namespace) -> Iterator[Extracts]:
         yield Extracts(warehouse.spark, options.extracts)
         return
     with Scratch(warehouse.spark) as scratch:
-        yield Extracts(warehouse.spark, scratch.new_path("extracts"))
+        yield Extracts(warehouse.spark, scratch.new_path("extracts"), compressed=True)

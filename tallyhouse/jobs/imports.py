@@ -15,8 +15,9 @@ from typing import Literal, NamedTuple, Protocol
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.calendar import DayRange
+from tallyhouse.functions.calendar import DayRange, day_of, is_one_of, midnight
 from tallyhouse.jobs.screening import Screened, screen
+from tallyhouse.operators.constraints import in_key_ranges
 from tallyhouse.operators.days import days_in, on_days
 from tallyhouse.operators.skew import spread_in_order
 from tallyhouse.schemas import TableSpec
@@ -129,8 +130,9 @@ def merge_extracts(
         spark, staging.row_count, lambda: stage_batches(staging, extracts.read(spec, days))
     )
     batch = staging.batches.read_days(days).withColumnRenamed("day", "logical_date")
+    large = len(days) > 1 and not spec.small_days
     with Scratch(spark) as scratch:
-        screened = screen(batch, spec, "logical_date", scratch)
+        screened = screen(batch, spec, "logical_date", scratch, in_ranges=large)
         by_load = screened.rejected.withColumn("load", F.col("logical_date").cast("string"))
         audits, _ = run_together(
             spark,
@@ -162,9 +164,7 @@ def _upsert(
 
 def _tally(staging: StagingTable, batch: DataFrame, screened: Screened) -> list[Row]:
     """Per logical date: its rows, accepted rows and keys, and the keys that it brings first."""
-    key = list(staging.spec.key)
-    firsts = screened.accepted.groupBy(*key).agg(F.min("logical_date").alias("logical_date"))
-    new = firsts.join(staging.read_days(screened.days), key, "left_anti")
+    new = _new_keys(staging, screened)
     counters = ["extracted", "accepted_rows", "accepted_keys", "new_keys"]
     return (
         batch.selectExpr("logical_date", "1", "0", "0", "0")
@@ -177,6 +177,26 @@ def _tally(staging: StagingTable, batch: DataFrame, screened: Screened) -> list[
     )
 
 
+def _new_keys(staging: StagingTable, screened: Screened) -> DataFrame:
+    """The accepted keys that aren't staged, each with the first ``logical_date`` that brings it.
+
+    A key can be staged only if its day is, and two logical dates can share only a key at midnight.
+    All other keys are new for certain, and are not shuffled.
+    """
+    spec, key, time = staging.spec, staging.spec.key, staging.time_column
+    stored_days = set(screened.days) & set(staging.days())
+    keys = screened.accepted.select(*key, "logical_date", day_of(time).alias("day"))
+    in_doubt = is_one_of("day", stored_days) | (F.col(time) == midnight("day"))
+    staged = staging.read_days(stored_days).select(*key, F.lit(True).alias("staged"))
+    unstaged = (
+        in_key_ranges(keys.where(in_doubt).unionByName(staged, allowMissingColumns=True), spec)
+        .groupBy(*key)
+        .agg(F.min("logical_date").alias("logical_date"), F.count("staged").alias("staged"))
+        .where(F.col("staged") == 0)
+    )
+    return unstaged.drop("staged").unionByName(keys.where(~in_doubt).drop("day"))
+
+
 def _audits(
     table_name: str, tallies: list[Row], matched: Mapping[date, int], stored_rows: int
 ) -> list[ImportAudit]:

@@ -9,7 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import day_of
-from tallyhouse.operators.constraints import collapse_keys, conform, mark_key_conflicts
+from tallyhouse.operators.constraints import (
+    collapse_in_ranges,
+    collapse_keys,
+    conform,
+    mark_key_conflicts,
+)
 from tallyhouse.schemas import TableSpec
 from tallyhouse.scratch import Scratch
 
@@ -28,16 +33,20 @@ class Screened(NamedTuple):
     days: list[date]
 
 
-def screen(rows: DataFrame, spec: TableSpec, delivery: str, scratch: Scratch) -> Screened:
+def screen(
+    rows: DataFrame, spec: TableSpec, delivery: str, scratch: Scratch, *, in_ranges: bool = False
+) -> Screened:
     """Check the column constraints, then settle each key within its ``delivery``, a day or a file.
 
     Equal rows count once. Rows that share a key but differ are all rejected, because nothing says
-    which of them is right.
+    which of them is right. ``in_ranges`` samples the rows first in order to shuffle and store less,
+    which pays if they are many and cheap to read again.
     """
     labels = [name for name in rows.columns if name not in spec.columns]
     conformed, conflict = conform(rows, spec), F.col("conflict")
+    collapse = collapse_in_ranges if in_ranges else collapse_keys
     keys, found = scratch.keep_and_measure(
-        collapse_keys(conformed.where(F.col("reason").isNull()), spec, within=[delivery]),
+        collapse(conformed.where(F.col("reason").isNull()), spec, within=[delivery]),
         conflicts=F.count_if(conflict),
         days=F.collect_set(F.when(~conflict, day_of(spec.time_column))),
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.calendar import round_to_second
-from tallyhouse.operators.skew import join_small
+from tallyhouse.operators.skew import HotKeys, join_small
 from tallyhouse.schemas import TableSpec
 
 KEY_CONFLICT = "key_conflict"
@@ -79,6 +79,25 @@ def collapse_keys(rows: DataFrame, spec: TableSpec, within: Sequence[str] = ())
     )
 
 
+def in_key_ranges(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Deal rows out in ranges of the key, time first. There should be few rows per key.
+
+    Unlike a hash, this keeps an operation's rows together, so they compress much better, both in
+    this shuffle and wherever they go next. Grouping by the key needs no further shuffle.
+    """
+    return rows.repartitionByRange(*sorted(spec.key, key=lambda name: name != spec.time_column))
+
+
+def collapse_in_ranges(rows: DataFrame, spec: TableSpec, within: Sequence[str] = ()) -> DataFrame:
+    """Like :func:`collapse_keys`, with a smaller shuffle, for rows that are cheap to read again.
+
+    Hot keys stay out of the ranges, so that their copies are still thinned out before the shuffle.
+    """
+    hot = HotKeys.find(rows, spec.key)
+    keys = collapse_keys(in_key_ranges(rows.where(~hot.matches()), spec), spec, within)
+    return keys.unionByName(collapse_keys(rows.where(hot.matches()), spec, within)) if hot else keys
+
+
 def mark_key_conflicts(
     conformed: DataFrame, keys: DataFrame, on: Sequence[str], conflicts: int | None = None
 ) -> DataFrame:

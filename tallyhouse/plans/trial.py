@@ -40,7 +40,7 @@ class Trial:
         self.spark = spark
         self.snapshots = Snapshots(spark, data_dir)
         self.folder = new_folder(spark, "trial")
-        self.extracts = Extracts(spark, f"{self.folder}/extracts")
+        self.extracts = Extracts(spark, f"{self.folder}/extracts", compressed=True)
         self.warehouse = Warehouse(spark, unique_name("stg"), unique_name("cdm"))
         self.warehouse.initialise(self.folder, lineage=lineage)
         logger.info("the trial's tables, quarantines and logs are kept in %s", self.folder)

@@ -13,6 +13,9 @@ from tallyhouse.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Unlike the default codec, this one also shrinks text that never repeats, such as ids.
+_COMPACT_PARQUET = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
@@ -89,7 +92,7 @@ class Scratch:
     def keep(self, rows: DataFrame) -> DataFrame:
         """Store ``rows`` and return the stored copy."""
         path = self.new_path("rows")
-        rows.write.parquet(path)
+        rows.write.options(**_COMPACT_PARQUET).parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def keep_and_measure(

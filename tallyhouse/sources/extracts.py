@@ -33,16 +33,20 @@ _ROWS_PER_FILE = 1_000_000
 
 @dataclass(frozen=True)
 class Extracts:
-    """A folder with one extract per table and day, at ``<root>/<table>/day=<day>``."""
+    """A folder with one extract per table and day, at ``<root>/<table>/day=<day>``.
+
+    ``compressed`` extracts are written with gzip. Either kind is read back, whatever the setting.
+    """
 
     spark: SparkSession
     root: str
+    compressed: bool = False
 
     def write(self, spec: TableSpec, rows: DataFrame) -> list[date]:
         """Replace the extract of each day that has rows, and return those days.
 
         Rows without a time belong to no day. Each task writes a part of every day that it holds,
-        so the rows should come grouped by day, as a source delivers them.
+        so the rows of many days should come grouped by day, as a source delivers them.
         """
         written = Observation()
         (
@@ -52,6 +56,7 @@ class Extracts:
             .write.partitionBy("day")
             .options(**_LOSSLESS_CSV)
             .options(partitionOverwriteMode="dynamic", maxRecordsPerFile=_ROWS_PER_FILE)
+            .option("compression", "gzip" if self.compressed else "none")
             .csv(self._folder(spec), mode="overwrite")
         )
         return sorted(written.get["days"])

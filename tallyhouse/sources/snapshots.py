@@ -13,6 +13,9 @@ from tallyhouse.operators.days import days_in
 from tallyhouse.operators.skew import spread_in_order
 from tallyhouse.schemas import CURRENCIES, TRANSACTIONS, TableSpec
 
+# Up to this many days, a file per task and day costs less than a shuffle that groups the days.
+_FEW_DAYS = 16
+
 
 @dataclass(frozen=True)
 class Snapshots:
@@ -30,9 +33,10 @@ class Snapshots:
         return days_in(self.source(spec).where(days.covers(spec.time_column)), spec.time_column)
 
     def read_days(self, spec: TableSpec, days: DayRange) -> DataFrame:
-        """The source rows of these days, grouped by day. A busy day is split over many tasks."""
+        """The source rows of these days. Many days come grouped, a busy one over many tasks."""
         rows = self.source(spec).where(days.covers(spec.time_column))
-        return rows if days.first == days.last else spread_in_order(rows, spec.time_column)
+        few = days.last is not None and (days.last - days.first).days < _FEW_DAYS
+        return rows if few else spread_in_order(rows, spec.time_column)
 
     def landed_lines(self, spec: TableSpec) -> DataFrame:
         """The lines of the CSV files that have landed."""

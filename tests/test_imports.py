@@ -1,3 +1,5 @@
+import gzip
+from dataclasses import replace
 from datetime import date
 from itertools import islice
 from pathlib import Path
@@ -7,11 +9,13 @@ import pytest
 
 from tallyhouse.functions.calendar import DayRange
 from tallyhouse.jobs.imports import catch_up, import_days, stage_source
+from tallyhouse.jobs.screening import screen
 from tallyhouse.plans.imports import number_batch_rows
 from tallyhouse.schemas import TRANSACTIONS
+from tallyhouse.scratch import Scratch
 from tallyhouse.sources.snapshots import Snapshots
 from tests.awkward import write_snapshots
-from tests.rows import at, files_of, listed, transactions, tx
+from tests.rows import at, files_of, listed, plan_of, transactions, tx
 
 FIRST, SECOND, EMPTY, LAST = (date(2022, 10, day) for day in (1, 2, 3, 4))
 FATES = ("rows_extracted", "rows_rejected", "rows_repeated", "rows_inserted", "rows_matched")
@@ -122,6 +126,33 @@ def test_a_catch_up_can_be_stopped_after_any_step(staging, source, extracts, ste
     assert list(start()) == []
 
 
+def test_only_a_long_range_of_days_is_shuffled_for_its_extracts(source):
+    fortnight, year = (DayRange(FIRST, last) for last in (date(2022, 10, 14), date(2023, 9, 30)))
+    assert "Exchange" not in plan_of(source.read_days(TRANSACTIONS, fortnight))
+    assert "Exchange" in plan_of(source.read_days(TRANSACTIONS, year))
+
+
+def test_compressed_extracts_replace_the_plain_ones_of_a_stopped_run(staging, source, extracts):
+    next(catch_up(staging, source, extracts, DayRange(FIRST)))
+    list(catch_up(staging, source, replace(extracts, compressed=True), DayRange(FIRST)))
+
+    assert_fully_imported(staging)
+    assert_truly_logged(staging)
+    parts = [gzip.decompress(part.read_bytes()) for part in Path(extracts.root).rglob("part-*")]
+    assert {part.decode().splitlines()[0] for part in parts} == {",".join(TRANSACTIONS.columns)}
+
+
+def test_screening_in_ranges_settles_hot_and_ordinary_keys_alike(spark, as_if_large):
+    rows = [tx("hot", str(FIRST)), tx("hot, disputed", str(FIRST))] * 20
+    rows += [tx("copied", str(FIRST)), tx("disputed", str(FIRST))] * 2
+    rows += [tx(name, str(FIRST), amount=None) for name in ("hot, disputed", "disputed")]
+    delivered = transactions(*rows).selectExpr("*", "1 AS delivery")
+    with Scratch(spark) as scratch:
+        accepted, rejected, _ = screen(delivered, TRANSACTIONS, "delivery", scratch, in_ranges=True)
+        assert listed(accepted, "operation_id", "copies") == [("copied", 2), ("hot", 20)]
+        assert listed(rejected, "operation_id") == ["disputed"] * 3 + ["hot, disputed"] * 21
+
+
 def test_batches_hold_every_usable_row_under_an_id_of_its_own(spark, awkward_dir):
     source = Snapshots(spark, awkward_dir).source(TRANSACTIONS)
     usable = source.dropna(subset=["operation_id", "transaction_dt"])
