@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import DayRange, day_of, is_one_of, midnight
 from tallyhouse.jobs.screening import Screened, screen
-from tallyhouse.operators.constraints import in_key_ranges
+from tallyhouse.operators.constraints import KEY_HOUR, in_key_ranges
 from tallyhouse.operators.days import days_in, on_days
 from tallyhouse.operators.skew import spread_in_order
 from tallyhouse.schemas import TableSpec
@@ -131,26 +131,24 @@ def merge_extracts(
     )
     batch = staging.batches.read_days(days).withColumnRenamed("day", "logical_date")
     large = len(days) > 1 and not spec.small_days
+    quarantine, loads = staging.quarantine, [day.isoformat() for day in days]
     with Scratch(spark) as scratch:
         screened = screen(batch, spec, "logical_date", scratch, in_ranges=large)
         by_load = screened.rejected.withColumn("load", F.col("logical_date").cast("string"))
-        audits, _ = run_together(
-            spark,
-            lambda: _upsert(staging, batch, screened, before),
-            lambda: staging.quarantine.replace([day.isoformat() for day in days], by_load),
-        )
-    return audits
+        quarantine.replace(loads, by_load)
+        rejected = quarantine.read().where(F.col("load").isin(loads))
+        return _upsert(staging, rejected, screened, before)
 
 
 def _upsert(
-    staging: StagingTable, batch: DataFrame, screened: Screened, rows_before: int
+    staging: StagingTable, rejected: DataFrame, screened: Screened, rows_before: int
 ) -> list[ImportAudit]:
-    """Upsert the accepted rows of a batch and account for all of its rows.
+    """Upsert the accepted rows of a batch, and account for them and its quarantined ones.
 
     Each day's matches are noted before the merge. If the run stops before the day is logged, the
     next one finds all keys staged, and learns from the note which of them were new.
     """
-    spec, tallies = staging.spec, _tally(staging, batch, screened)
+    spec, tallies = staging.spec, _tally(staging, rejected, screened)
     notes = staging.notes("matched")
     noted = notes.read()
     found = {tally.logical_date: tally.accepted_keys - tally.new_keys for tally in tallies}
@@ -162,13 +160,21 @@ def _upsert(
     return _audits(spec.name, tallies, matched, rows_before - inserted_earlier)
 
 
-def _tally(staging: StagingTable, batch: DataFrame, screened: Screened) -> list[Row]:
-    """Per logical date: its rows, accepted rows and keys, and the keys that it brings first."""
-    new = _new_keys(staging, screened)
-    counters = ["extracted", "accepted_rows", "accepted_keys", "new_keys"]
+def _tally(staging: StagingTable, rejected: DataFrame, screened: Screened) -> list[Row]:
+    """Per logical date: its rejected rows, accepted rows and keys, and the keys it brings first.
+
+    A key can be staged only if its day is, and two logical dates can share only a key at midnight.
+    All other keys are new for certain, and are counted along with the rows instead of shuffled.
+    """
+    time, stored_days = staging.time_column, set(screened.days) & set(staging.days())
+    keys = screened.accepted.withColumn("day", day_of(time)).withColumn(
+        "in_doubt", is_one_of("day", stored_days) | (F.col(time) == midnight("day"))
+    )
+    new = _new_keys(keys.where("in_doubt"), staging.read_days(stored_days), staging.spec)
+    counters = ["rejected", "accepted_rows", "accepted_keys", "new_keys"]
     return (
-        batch.selectExpr("logical_date", "1", "0", "0", "0")
-        .union(screened.accepted.selectExpr("logical_date", "0", "copies", "1", "0"))
+        rejected.selectExpr("CAST(load AS DATE)", "1", "0", "0", "0")
+        .union(keys.selectExpr("logical_date", "0", "copies", "1", "IF(in_doubt, 0, 1)"))
         .union(new.selectExpr("logical_date", "0", "0", "0", "1"))
         .toDF("logical_date", *counters)
         .groupBy("logical_date")
@@ -177,24 +183,18 @@ def _tally(staging: StagingTable, batch: DataFrame, screened: Screened) -> list[
     )
 
 
-def _new_keys(staging: StagingTable, screened: Screened) -> DataFrame:
-    """The accepted keys that aren't staged, each with the first ``logical_date`` that brings it.
-
-    A key can be staged only if its day is, and two logical dates can share only a key at midnight.
-    All other keys are new for certain, and are not shuffled.
-    """
-    spec, key, time = staging.spec, staging.spec.key, staging.time_column
-    stored_days = set(screened.days) & set(staging.days())
-    keys = screened.accepted.select(*key, "logical_date", day_of(time).alias("day"))
-    in_doubt = is_one_of("day", stored_days) | (F.col(time) == midnight("day"))
-    staged = staging.read_days(stored_days).select(*key, F.lit(True).alias("staged"))
-    unstaged = (
-        in_key_ranges(keys.where(in_doubt).unionByName(staged, allowMissingColumns=True), spec)
-        .groupBy(*key)
+def _new_keys(offered: DataFrame, staged: DataFrame, spec: TableSpec) -> DataFrame:
+    """The offered keys that aren't staged, each with the first ``logical_date`` that brings it."""
+    keys = offered.select(*spec.key, "logical_date").unionByName(
+        staged.select(*spec.key, F.lit(True).alias("staged")), allowMissingColumns=True
+    )
+    return (
+        in_key_ranges(keys, spec)
+        .groupBy(*spec.key, KEY_HOUR)
         .agg(F.min("logical_date").alias("logical_date"), F.count("staged").alias("staged"))
         .where(F.col("staged") == 0)
+        .select(*spec.key, "logical_date")
     )
-    return unstaged.drop("staged").unionByName(keys.where(~in_doubt).drop("day"))
 
 
 def _audits(
@@ -208,8 +208,8 @@ def _audits(
             ImportAudit(
                 table_name=table_name,
                 logical_date=tally.logical_date,
-                rows_extracted=tally.extracted,
-                rows_rejected=tally.extracted - tally.accepted_rows,
+                rows_extracted=tally.rejected + tally.accepted_rows,
+                rows_rejected=tally.rejected,
                 rows_repeated=tally.accepted_rows - tally.accepted_keys,
                 rows_inserted=inserted,
                 rows_matched=matched[tally.logical_date],

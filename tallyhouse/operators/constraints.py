@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.functions.calendar import round_to_second
+from tallyhouse.functions.calendar import HOUR, epoch_seconds, round_to_second
 from tallyhouse.operators.skew import HotKeys, join_small
 from tallyhouse.schemas import TableSpec
 
 KEY_CONFLICT = "key_conflict"
+KEY_HOUR = "_hour"
 
 
 def bind_by_position(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -80,21 +81,33 @@ def collapse_keys(rows: DataFrame, spec: TableSpec, within: Sequence[str] = ())
 
 
 def in_key_ranges(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """Deal rows out in ranges of the key, time first. There should be few rows per key.
+    """Deal rows out in ranges of the key, each one hour of an operation or of a currency pair.
 
-    Unlike a hash, this keeps an operation's rows together, so they compress much better, both in
-    this shuffle and wherever they go next. Grouping by the key needs no further shuffle.
+    Unlike a hash of the whole key, this keeps an operation's rows together, so they compress much
+    better, both in this shuffle and wherever they go next. With few rows per key an hour is small,
+    so no pass is spent on sampling for bounds. Grouping by the key and the added ``KEY_HOUR`` needs
+    no further shuffle.
     """
-    return rows.repartitionByRange(*sorted(spec.key, key=lambda name: name != spec.time_column))
+    return _with_hour(rows, spec).repartition(*_range_columns(spec))
+
+
+def _with_hour(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    return rows.withColumn(KEY_HOUR, F.floor(epoch_seconds(spec.time_column) / HOUR))
+
+
+def _range_columns(spec: TableSpec) -> list[str]:
+    return [*spec.key[: spec.key.index(spec.time_column)], KEY_HOUR]
 
 
 def collapse_in_ranges(rows: DataFrame, spec: TableSpec, within: Sequence[str] = ()) -> DataFrame:
     """Like :func:`collapse_keys`, with a smaller shuffle, for rows that are cheap to read again.
 
-    Hot keys stay out of the ranges, so that their copies are still thinned out before the shuffle.
+    Hot ranges are dealt out key by key, and their copies are still thinned out before the shuffle.
     """
-    hot = HotKeys.find(rows, spec.key)
-    keys = collapse_keys(in_key_ranges(rows.where(~hot.matches()), spec), spec, within)
+    rows = _with_hour(rows, spec)
+    hot = HotKeys.find(rows, _range_columns(spec))
+    ordinary = in_key_ranges(rows.where(~hot.matches()), spec)
+    keys = collapse_keys(ordinary, spec, [*within, KEY_HOUR]).drop(KEY_HOUR)
     return keys.unionByName(collapse_keys(rows.where(hot.matches()), spec, within)) if hot else keys
 
 

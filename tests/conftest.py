@@ -1,6 +1,7 @@
 import os
 from collections.abc import Iterator
 from pathlib import Path
+from threading import Lock
 
 import pytest
 from pyspark.sql import SparkSession
@@ -13,6 +14,7 @@ from tallyhouse.sources.embedded import private_database
 from tallyhouse.sources.extracts import Extracts
 from tallyhouse.warehouse.catalog import Warehouse
 from tests.awkward import write_awkward_snapshots, write_snapshots
+from tests.rows import plan_of
 
 
 @pytest.fixture(scope="session")
@@ -66,6 +68,25 @@ def as_if_large(spark) -> Iterator[None]:
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def plans_run(spark, monkeypatch) -> list[str]:
+    """Grows by the plan of each DataFrame that is collected, counted or written."""
+    plans, frame, printing = [], type(spark.range(0)), Lock()
+
+    def noted(action):
+        def run(rows):
+            with printing:
+                plans.append(plan_of(rows))
+            return action(rows)
+
+        return run
+
+    monkeypatch.setattr(frame, "collect", noted(frame.collect))
+    monkeypatch.setattr(frame, "count", noted(frame.count))
+    monkeypatch.setattr(frame, "write", property(noted(frame.write.fget)))
+    return plans
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, unique_name("stg"), unique_name("cdm")).initialise(str(tmp_path))

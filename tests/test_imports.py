@@ -6,16 +6,19 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import DayRange
 from tallyhouse.jobs.imports import catch_up, import_days, stage_source
 from tallyhouse.jobs.screening import screen
+from tallyhouse.operators.constraints import collapse_in_ranges
 from tallyhouse.plans.imports import number_batch_rows
 from tallyhouse.schemas import TRANSACTIONS
 from tallyhouse.scratch import Scratch
+from tallyhouse.session import default_settings
 from tallyhouse.sources.snapshots import Snapshots
 from tests.awkward import write_snapshots
-from tests.rows import at, files_of, listed, plan_of, transactions, tx
+from tests.rows import after_noon, at, files_of, listed, plan_of, transactions, tx
 
 FIRST, SECOND, EMPTY, LAST = (date(2022, 10, day) for day in (1, 2, 3, 4))
 FATES = ("rows_extracted", "rows_rejected", "rows_repeated", "rows_inserted", "rows_matched")
@@ -153,6 +156,40 @@ def test_screening_in_ranges_settles_hot_and_ordinary_keys_alike(spark, as_if_la
         assert listed(rejected, "operation_id") == ["disputed"] * 3 + ["hot, disputed"] * 21
 
 
+def test_an_import_samples_only_for_its_write_and_tallies_in_two_scans(
+    staging, source, extracts, plans_run
+):
+    import_days(staging, source, extracts, DayRange(FIRST, LAST))
+    (tally,) = [plan for plan in plans_run if "new_keys" in plan]
+    (screening,) = [plan for plan in plans_run if "AS copies" in plan]
+    assert tally.count("/scratch_") == 2
+    assert "_batches" not in tally
+    assert screening.count("hashpartitioning") == 1
+    assert sum("rangepartitioning" in plan for plan in plans_run) == 1
+
+
+def test_a_day_of_nothing_but_rejects_is_logged_without_those_of_other_loads(
+    spark, staging, extracts, tmp_path
+):
+    rows = [tx(None, str(FIRST)), tx("a", str(FIRST), ""), tx("b", str(SECOND), country=None)] * 2
+    source = Snapshots(spark, write_snapshots(tmp_path, {"src_transactions": rows}))
+    for load in ("by hand", str(SECOND), str(LAST)):
+        staging.set_aside(load, transactions(tx(None, None)).selectExpr("*", "'old' AS reason"))
+    import_days(staging, source, extracts, DayRange(FIRST))
+    assert listed(staging.imports.read(), "logical_date", *FATES) == [
+        (FIRST, 4, 4, 0, 0, 0),
+        (SECOND, 2, 0, 1, 1, 0),
+    ]
+
+
+def test_a_crowded_hour_of_one_operation_is_spread_over_tasks(spark, as_if_large):
+    rows = transactions(*[tx("busy", after_noon(second)) for second in range(400)])
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        keys = collapse_in_ranges(rows, TRANSACTIONS)
+        sizes = listed(keys.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(sizes) == 400 and max(sizes) < 200
+
+
 def test_batches_hold_every_usable_row_under_an_id_of_its_own(spark, awkward_dir):
     source = Snapshots(spark, awkward_dir).source(TRANSACTIONS)
     usable = source.dropna(subset=["operation_id", "transaction_dt"])
