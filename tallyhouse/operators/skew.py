Stop stream_account_sessions from rereading sessions in each delivery

Symptom: Each delivery went over the stored sessions near it many times, and one busy sender made it compute its spans three times.
Evidence: On 2.9 million staged rows stream_account_sessions read 40,202,444 rows in 155 stages. Its copy of the numbered spans, mostly sessions that did not change, was scanned seven times a delivery.
Fix: Only what a delivery changes is carried along. Requests are merged per slot of one gap before the shuffle, so busy senders rarely need slicing; nearby sessions are picked by their own days, untouched ones are dropped once numbered, and join sizes are counted while writing.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1657 -> 1074 s, shuffle 3.93 -> 2.93 GB, spill 0.00 -> 0.00 GB, read 6.69 -> 5.19 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 470 -> 185 MB; at 6 GB of input CPU 5145 -> 2949 s, shuffle 23.84 -> 17.56 GB, spill 0.00 -> 0.00 GB, read 39.28 -> 31.69 GB, longest task 46 -> 10 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1656 -> 1039 s, shuffle 3.32 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 6.42 -> 4.92 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 470 -> 156 MB.

@@ -134,6 +134,11 @@ def salted_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str)
     return HotKeys.find(rows, on).join(rows, other, how)
 
 
+def fits_broadcast(rows: DataFrame, count: int) -> bool:
+    """Whether :func:`join_small` would broadcast ``rows``, given their ``count``."""
+    return count <= _setting(rows, BROADCAST_ROWS_SETTING)
+
+
 def join_small(
     rows: DataFrame, small: DataFrame, on: Sequence[str], how: str, small_rows: int | None = None
 ) -> DataFrame:

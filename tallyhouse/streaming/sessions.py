@@ -5,14 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.calendar import DAY, day_of, plus_seconds, seconds_between
+from tallyhouse.functions.calendar import DAY, day_of, midnight, plus_seconds, seconds_between
 from tallyhouse.functions.payments import RECEIVER, SENDER, has_status
 from tallyhouse.operators.days import days_in, on_days
-from tallyhouse.operators.ordered import OrderedGroups, running_max, running_sum
-from tallyhouse.operators.skew import HotKeys, join_small
+from tallyhouse.operators.ordered import OrderedGroups, next_row, running_max, running_sum
+from tallyhouse.operators.skew import HotKeys, fits_broadcast, join_small
 from tallyhouse.scratch import Scratch
 from tallyhouse.streaming.job import StreamJob, keyed_rows
 from tallyhouse.warehouse.catalog import Warehouse
@@ -41,7 +41,7 @@ def stored_sessions(warehouse: Warehouse) -> DataFrame:
 def sessions_of(requests: DataFrame, gap_seconds: int) -> DataFrame:
     """One row per run of a sender's requests that are at most ``gap_seconds`` apart."""
     return (
-        _number_sessions(_as_spans(requests), gap_seconds)
+        _number_sessions(_as_spans(requests), gap_seconds, "operation_id")
         .aggregate(
             ["session"],
             F.min("session_start").alias("session_start"),
@@ -74,17 +74,22 @@ def track_sessions(feed: DataFrame, warehouse: Warehouse, gap_seconds: int = 180
             return
         senders = rows.select(SENDER).distinct()
         near = _sessions_near(sessions, own_days, gap_seconds).join(senders, SENDER, "left_semi")
-        spans = _as_spans(rows).unionByName(near, allowMissingColumns=True)
+        spans = _in_slots(_as_spans(rows), gap_seconds).unionByName(near, allowMissingColumns=True)
+        # A sender fills each slot once at most, so only a delivery of many days can make it hot.
+        hot = HotKeys.find(rows, [SENDER], len(own_days) * (DAY // (gap_seconds + 1) + 2))
         with Scratch(warehouse.spark) as scratch:
-            numbered = _number_sessions(spans, gap_seconds, HotKeys.find(rows, [SENDER]))
-            parts = scratch.keep(numbered.rows())
-            grown = scratch.keep(_grown_sessions(parts, delivery))
-            receivers = scratch.keep(_receivers(parts, grown, sightings, delivery))
+            numbered = _number_sessions(spans, gap_seconds, "slot", hot)
+            parts = scratch.keep(_without_untouched(numbered.rows(), gap_seconds))
+            grown, found = scratch.keep_and_measure(
+                _grown_sessions(parts, delivery), days=F.sum(F.size(_session_days()))
+            )
+            receivers = _receivers(rows, grown, found["days"], sightings, delivery, scratch)
             sightings.add(receivers.where("is_new"), delivery)
 
             fresh = _with_counts(grown, receivers).withColumn("delivery", F.lit(delivery))
-            replaced = parts.dropna(subset="delivery").join(grown, _SESSION, "left_semi")
-            ends = replaced.select("session_end").union(grown.select("session_end"))
+            touched = parts.dropna(subset="delivery")
+            replaced = touched.join(grown.where(F.col("stored_parts") > 0), _SESSION, "left_semi")
+            ends = touched.select("session_end").union(grown.select("session_end"))
             days = days_in(ends, "session_end")
             settled = sessions.read_days(days).join(replaced, _BOUNDS, "left_anti")
             sessions.replace(days, fresh.unionByName(settled.drop("day")))
@@ -100,24 +105,55 @@ def _as_spans(requests: DataFrame) -> DataFrame:
     return requests.selectExpr("operation_id", SENDER, RECEIVER, *bounds, "1L AS requests")
 
 
+def _in_slots(spans: DataFrame, gap_seconds: int) -> DataFrame:
+    """Merge each sender's requests per ``slot`` of time that is too short to hold a long pause.
+
+    This happens before the shuffle, so the calendar bounds a sender's spans, however busy it is.
+    """
+    slot = F.floor(seconds_between(midnight(date.min), "session_start") / (gap_seconds + 1))
+    return spans.groupBy(SENDER, slot.alias("slot")).agg(
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        F.sum("requests").alias("requests"),
+    )
+
+
 def _number_sessions(
-    spans: DataFrame, gap_seconds: int, hot: HotKeys | None = None
+    spans: DataFrame, gap_seconds: int, tiebreak: str, hot: HotKeys | None = None
 ) -> OrderedGroups:
     """Give the same ``session`` to those of a sender's spans that no long pause separates."""
     continues = seconds_between("reached", "session_start") <= gap_seconds
     return (
-        OrderedGroups.of(spans, [SENDER], ["session_start", "session_end", "operation_id"], hot)
-        .measure(reached=running_max("session_end", include_current=False))
+        OrderedGroups.of(spans, [SENDER], ["session_start", "session_end", tiebreak], hot)
+        .measure(
+            reached=running_max("session_end", include_current=False),
+            following=next_row("session_start"),
+        )
         .measure(session=running_sum(F.when(continues, 0).otherwise(1)))
     )
 
 
+def _without_untouched(numbered: DataFrame, gap_seconds: int) -> DataFrame:
+    """Leave out the stored sessions that still have a long pause on both sides."""
+    pause = F.least(
+        seconds_between("reached", "session_start"),
+        seconds_between("session_end", "following.session_start"),
+    )
+    parts = numbered.where(F.col("delivery").isNull() | (pause <= gap_seconds))
+    return parts.drop("slot", "reached", "following")
+
+
+def _session_days(margin_seconds: int = 0) -> Column:
+    """The days on which a session lies, with a margin at both ends."""
+    opens = day_of(plus_seconds("session_start", -margin_seconds))
+    closes = day_of(plus_seconds("session_end", margin_seconds))
+    return F.sequence(opens, closes)
+
+
 def _sessions_near(sessions: DayTable, days: Sequence[date], gap_seconds: int) -> DataFrame:
     """The stored sessions that a request on one of ``days`` could join."""
     reach = min(timedelta(days=gap_seconds // DAY + 1), min(days) - date.min)
-    opens = day_of(plus_seconds("session_start", -gap_seconds))
-    closes = day_of(plus_seconds("session_end", gap_seconds))
-    touched = F.exists(F.lit(list(days)), lambda day: day.between(opens, closes))
+    touched = F.exists(_session_days(gap_seconds), lambda day: day.isin(*days))
     return sessions.read().where((F.col("day") >= min(days) - reach) & touched).drop("day")
 
 
@@ -140,37 +176,51 @@ def _grown_sessions(parts: DataFrame, delivery: str) -> DataFrame:
 
 
 def _receivers(
-    parts: DataFrame, grown: DataFrame, sightings: KeyedJournal, delivery: str
+    requests: DataFrame,
+    grown: DataFrame,
+    session_days: int,
+    sightings: KeyedJournal,
+    delivery: str,
+    scratch: Scratch,
 ) -> DataFrame:
     """Per grown session, each delivered receiver and whether it ``is_new`` to the session.
 
     Where stored sessions are joined, their receivers may overlap, so all of these are listed.
+    Those of other sessions may be listed too. ``session_days`` adds up the days of all ``grown``.
     """
-    delivered = parts.dropna(subset=RECEIVER).selectExpr(
-        *_SESSION, RECEIVER, "session_start AS seen_dt", "true AS is_new"
-    )
-    each_day = F.explode(F.sequence(day_of("session_start"), day_of("session_end")))
+    goes_on, is_joined = F.col("stored_parts") == 1, F.col("stored_parts") > 1
+    each_day = F.explode(_session_days())
     by_day = grown.select(*_BOUNDS, "session", "stored_parts", each_day.alias("day"))
-    joined_days = days_in(by_day.where(F.col("stored_parts") > 1), "day")
-    earlier, looked_up = sightings.before(delivery), sightings.beside(delivered)
+    named = requests.dropna(subset=RECEIVER).withColumnRenamed("transaction_dt", "seen_dt")
+    delivered, count = scratch.keep_and_count(_in_sessions(named, by_day, session_days))
+    lookups = delivered.where(goes_on)
+    joined_days = days_in(by_day.where(is_joined), "day")
+    earlier, looked_up = sightings.before(delivery), sightings.beside(lookups)
     recounted = on_days(earlier.where(~looked_up), "seen_dt", joined_days)
-    seen = earlier.where(looked_up).union(recounted).withColumn("day", day_of("seen_dt"))
-    within = F.col("seen_dt").between(F.col("session_start"), F.col("session_end"))
-    in_session = join_small(seen, by_day, [SENDER, "day"], "inner").where(within)
-    # Of a long session that merely goes on, only the delivered receivers reach the shuffle.
-    wanted = delivered.select(SENDER, RECEIVER, F.lit(True).alias("wanted")).distinct()
-    known = (
-        join_small(in_session, wanted, [SENDER, RECEIVER], "left")
-        .where(F.col("wanted") | (F.col("stored_parts") > 1))
-        .selectExpr(*_SESSION, RECEIVER, "seen_dt", "false AS is_new")
-    )
-    return (
-        delivered.unionByName(known)
+    seen = earlier.where(looked_up).union(recounted)
+    known = _in_sessions(seen, by_day.where(goes_on | is_joined), session_days)
+    # Of a long session that merely goes on, only the delivered receivers reach the shuffle, unless
+    # they are so many that picking them would take a shuffle itself.
+    if fits_broadcast(delivered, count):
+        wanted = lookups.select(SENDER, RECEIVER, F.lit(True).alias("wanted")).distinct()
+        marked = join_small(known, wanted, [SENDER, RECEIVER], "left", count)
+        known = marked.where(F.col("wanted") | is_joined).drop("wanted")
+    return scratch.keep(
+        delivered.withColumn("is_new", F.lit(True))
+        .unionByName(known.withColumn("is_new", F.lit(False)))
         .groupBy(*_SESSION, RECEIVER)
         .agg(F.min("seen_dt").alias("seen_dt"), F.bool_and("is_new").alias("is_new"))
     )
 
 
+def _in_sessions(seen: DataFrame, by_day: DataFrame, most_rows: int) -> DataFrame:
+    """The sightings that lie in a session of ``by_day``, which has ``most_rows`` at most."""
+    dated = seen.withColumn("day", day_of("seen_dt"))
+    within = F.col("seen_dt").between(F.col("session_start"), F.col("session_end"))
+    placed = join_small(dated, by_day, [SENDER, "day"], "inner", most_rows).where(within)
+    return placed.select(*_SESSION, RECEIVER, "seen_dt", "stored_parts")
+
+
 def _with_counts(grown: DataFrame, receivers: DataFrame) -> DataFrame:
     """The grown sessions as they are to be stored."""
     counted = receivers.groupBy(*_SESSION).agg(

@@ -12,6 +12,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
+from tallyhouse.operators.skew import HOT_KEY_ROWS_SETTING
 from tallyhouse.registry import stream_job
 from tallyhouse.schemas import CURRENCIES
 from tallyhouse.scratch import unique_name
@@ -19,7 +20,7 @@ from tallyhouse.session import default_settings
 from tallyhouse.streaming import figures, overdue, refunds, sessions, staging
 from tallyhouse.warehouse.catalog import Warehouse
 from tallyhouse.warehouse.journals import MERGED_FOLDERS_SETTING
-from tests.rows import at, batch, files_of, listed, rate, rates, transactions, tx
+from tests.rows import after_noon, at, batch, files_of, listed, rate, rates, transactions, tx
 
 NOON = "2022-10-01 12:00:00"
 
@@ -299,3 +300,48 @@ def test_sessions_that_span_days_come_out_alike_when_days_arrive_out_of_order(wa
     stored = listed(sessions.stored_sessions(warehouse))
     assert stored[0][:4] == (1, start, at("2022-10-05 23:30:00"), 240)
     assert stored == listed(sessions.sessions_of(transactions(*rows), 1800))
+
+
+def test_a_busy_sender_costs_no_further_pass_over_the_sessions(spark, warehouse, plans_run):
+    requests = [tx(str(n), after_noon(10 * n), "queued", receiver=n % 7) for n in range(1000)]
+    first, second = transactions(*requests[::2]), transactions(*requests[1::2])
+    job = sessions.track_sessions(first, warehouse)
+    with default_settings(spark, {HOT_KEY_ROWS_SETTING: "100"}):
+        job.apply(first, "first")
+        plans_run.clear()
+        job.apply(second, "second")
+    (numbering,) = [plan for plan in plans_run if "Window" in plan]
+    assert "Scan ExistingRDD" not in numbering
+    assert sum("wanted" in plan for plan in plans_run) == 1
+    assert listed(sessions.stored_sessions(warehouse), "requests", "receivers") == [(1000, 7)]
+
+
+@pytest.mark.parametrize("large", [False, True])
+@pytest.mark.parametrize("gap", [0, 1800])
+def test_sessions_are_exact_at_the_gap_and_count_copies_and_nulls(warehouse, request, gap, large):
+    if large:
+        request.getfixturevalue("as_if_large")
+    random, time, rows = Random(gap), datetime(1969, 12, 31, 23, 59), []
+    for _ in range(300):
+        time += timedelta(seconds=random.choice([0, 0.25, gap / 2, gap, gap + 0.75, gap + 1]))
+        sender, receiver = random.choice([1] * 9 + [2, None]), random.choice([1, 2, 3, None])
+        rows.append(tx("same", str(time), "queued", sender=sender, receiver=receiver))
+    rows = random.sample(rows + rows[:40], 340)
+    for number in range(3):
+        job = sessions.track_sessions(transactions(*rows[number::3]), warehouse, gap)
+        job.apply(job.changes, f"part_{number}")
+
+    bursts = []
+    for sender in (1, 2):
+        own = [row for row in rows if row["account_number_from"] == sender]
+        last = datetime.min
+        for row in sorted(own, key=lambda row: row["transaction_dt"]):
+            if row["transaction_dt"] - last >= timedelta(seconds=gap + 1):
+                bursts.append((sender, [], set()))
+            last = row["transaction_dt"]
+            bursts[-1][1].append(last)
+            bursts[-1][2].add(row["account_number_to"])
+    assert listed(sessions.stored_sessions(warehouse)) == [
+        (sender, times[0], times[-1], len(times), len(receivers - {None}))
+        for sender, times, receivers in bursts
+    ]
