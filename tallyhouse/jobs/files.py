@@ -10,7 +10,7 @@ from collections.abc import Callable
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.jobs.screening import Screened, screen
@@ -24,10 +24,10 @@ from tallyhouse.warehouse.table import Written
 MALFORMED_LINE = "malformed_line"
 
 
-def malformed_lines(parsed: DataFrame) -> DataFrame:
-    """The lines that could not be parsed, ready for the quarantine."""
-    bad = parsed.where(F.col("bad_line").isNotNull())
-    return bad.withColumn("reason", F.lit(MALFORMED_LINE))
+def malformed_lines(parsed: DataFrame, other_reason: Column | None = None) -> DataFrame:
+    """The lines that could not be parsed or have an ``other_reason``, ready for the quarantine."""
+    reason = F.when(F.col("bad_line").isNotNull(), MALFORMED_LINE).otherwise(other_reason)
+    return parsed.where(reason.isNotNull()).withColumn("reason", reason)
 
 
 def apply_files(staging: StagingTable, parsed: DataFrame, load: str) -> Written:
@@ -76,10 +76,10 @@ def drain(staging: StagingTable, inbox: Inbox) -> None:
             fates |= {f"keys_{fate}": keys for fate, keys in counted}
             _store(staging, screened, partial(staging.set_aside_by_file, files))
     inbox.remove(waiting)
-    ledger, value = staging.drains, F.col(staging.spec.measure).cast("decimal(38,3)")
+    ledger = staging.drains
     (rows, value_sum), quarantined, earlier_runs, left = run_together(
         staging.spark,
-        staging.read().agg(F.count("*"), F.zeroifnull(F.sum(value))).first,
+        staging.control_totals,
         staging.quarantine.read().count,
         ledger.read().count,
         inbox.waiting().file_names,
@@ -107,8 +107,9 @@ def key_fates(staging: StagingTable, screened: Screened) -> DataFrame:
 
 
 def _screen_files(parsed: DataFrame, spec: TableSpec, scratch: Scratch) -> Screened:
-    screened = screen(parsed.where(F.col("bad_line").isNull()), spec, "file_name", scratch)
-    return screened._replace(rejected=screened.rejected.unionByName(malformed_lines(parsed)))
+    # A malformed line has no key, so it is rejected in the same pass as the other faulty rows.
+    screened = screen(parsed, spec, "file_name", scratch)
+    return screened._replace(rejected=malformed_lines(screened.rejected, F.col("reason")))
 
 
 def _store(

@@ -6,6 +6,7 @@ import logging
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -48,6 +49,13 @@ class LandingFolder:
         lines = self._lines(self.spark.read)
         return lines if day is None else lines.where(F.col("file_name").contains(day.isoformat()))
 
+    def file_names(self) -> set[str]:
+        """The names that :meth:`lines` gives the files, from the folder's listing alone."""
+        paths = [uri.split("/") for uri in self.lines().inputFiles()]
+        if self.in_parts:
+            return {unquote(unquote(path[-2]).rpartition("=")[2]) for path in paths}
+        return {unquote(path[-1]) for path in paths}
+
     def read(self, day: date | None = None) -> DataFrame:
         """One row for each of :meth:`lines` that is neither empty nor a header.
 
@@ -97,8 +105,7 @@ class Waiting:
 
     def file_names(self) -> list[str]:
         """The names of the files that are found in storage."""
-        found = (each.lines().select("file_name").distinct().collect() for each in self.deliveries)
-        return sorted({row.file_name for rows in found for row in rows})
+        return sorted({name for each in self.deliveries for name in each.file_names()})
 
     def read(self) -> DataFrame:
         """The rows of :meth:`LandingFolder.read`. There must be at least one delivery."""

@@ -6,6 +6,8 @@ import logging
 import time
 from collections.abc import Collection, Mapping, Sequence
 from datetime import date
+from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -167,6 +169,24 @@ class StagingTable(DayTable):
             counts |= fresh
         return sum(counts[str(day)] for day in days)
 
+    def control_totals(self) -> tuple[int, Decimal]:
+        """The rows in the table and the sum of their ``measure``, to three decimal places.
+
+        Each day's sum is noted in thousandths beside its count and taken back with it, so only days
+        written since the last call are read.
+        """
+        noted, days = self._noted_counts(), self.days()
+        if unsummed := [day for day in days if _sum_key(day) not in noted]:
+            total = F.zeroifnull(F.sum(F.col(self.spec.measure).cast("decimal(38,3)")))
+            found = self.read_days(unsummed).groupBy("day").agg(F.count("*"), total)
+            fresh = dict.fromkeys([*map(str, unsummed), *map(_sum_key, unsummed)], 0)
+            for day, rows, value in found.collect():
+                fresh |= {str(day): rows, _sum_key(day): int(Fraction(value) * 1000)}
+            self.notes("rows").put(fresh)
+            noted |= fresh
+        thousandths = sum(noted[_sum_key(day)] for day in days)
+        return sum(noted[str(day)] for day in days), Decimal(f"{thousandths}e-3")
+
     def revisions(self) -> dict[date, int]:
         """For each stored day, a number that every write through this class changes."""
         noted = self.notes("revisions").read()
@@ -196,10 +216,15 @@ class StagingTable(DayTable):
         written = super()._write(rows, spread, overwrite=overwrite)
         self.notes("revisions").put(dict.fromkeys(written.partitions, time.time_ns()))
         if counted:
-            self.notes("rows").forget([_WRITING, *written.partitions])
+            sums = map(_sum_key, written.partitions)
+            self.notes("rows").forget([_WRITING, *written.partitions, *sums])
         return written
 
 
+def _sum_key(day: date) -> str:
+    return f"sum.{day}"
+
+
 class Warehouse:
     """Names for the tables in a staging and a mart namespace. It holds no state of its own."""
 

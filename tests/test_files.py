@@ -4,6 +4,7 @@ from datetime import date
 from decimal import Decimal
 from itertools import product
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -187,3 +188,58 @@ def test_files_leave_an_inbox_only_when_they_are_stored(spark, warehouse, monkey
         (3, 1, 1, 0, 1, 0, 2, 21, 2),
         (4, 1, 0, 1, 1, 0, 2, 21, 2),
     ]
+
+
+def inbox_with(spark, files: dict[str | None, list[str | None]]) -> Inbox:
+    rows = [
+        {"file_name": name, "line_no": number, "line_text": text}
+        for name, lines in files.items()
+        for number, text in enumerate(lines)
+    ]
+    inbox = Inbox(spark, TRANSACTIONS)
+    inbox.deliver(small_frame(spark, rows, "file_name string, line_no long, line_text string"))
+    return inbox
+
+
+def test_a_drain_opens_no_file_of_a_day_that_it_has_summed_before(spark, warehouse):
+    staging = warehouse.transactions
+    staging.append(transactions(tx("old", "2022-09-01")))
+    drain(staging, inbox_with(spark, {}))
+    # The stored day is made unreadable on purpose.
+    for path in staging.read().inputFiles():
+        Path(urlparse(path).path).write_text("not Parquet")
+    drain(staging, inbox_with(spark, {"1.csv": [line("a", "20"), line("b", "")]}))
+    assert listed(staging.drains.read(), "rows_after", "value_sum") == [(1, 100), (3, 120)]
+
+
+def test_a_drain_reads_its_files_once_and_finds_rejects_in_one_pass(spark, warehouse, plans_run):
+    drain(warehouse.transactions, inbox_with(spark, {"1.csv": [line(), line(""), "cut off"]}))
+    (rejects,) = [plan for plan in plans_run if "malformed_line" in plan]
+    assert sum("Scan text" in plan for plan in plans_run) == 1
+    assert "Union" not in rejects
+
+
+def test_a_drain_quarantines_every_copy_with_its_own_reason(spark, warehouse, as_if_large):
+    staging = warehouse.transactions
+    lines = [line(), line("b", "1"), line("b", ""), "," * 8, "cut off", "", None] * 5
+    drain(staging, inbox_with(spark, {"1.csv": lines}))
+    columns = "reason", "file_name", "operation_id", "bad_line"
+    assert listed(staging.quarantine.read().groupBy(*columns).count()) == [
+        ("key_conflict", "1.csv", "b", None, 10),
+        ("malformed_line", "1.csv", None, "cut off", 5),
+        ("null_operation_id", "1.csv", None, None, 5),
+    ]
+    assert listed(staging.drains.read(), "keys_inserted", "quarantined") == [(1, 20)]
+
+
+def test_waiting_files_have_the_names_that_their_lines_bear(spark):
+    names = ["a b+c.csv", "50%.csv", "%41.csv", "x=y/z.csv", "_a", "#?[*].csv", "é\x85.csv", None]
+    waiting = inbox_with(spark, {name: [""] for name in names}).waiting()
+    assert waiting.file_names() == listed(waiting.deliveries[0].lines(), "file_name")
+    assert len(waiting.file_names()) == len(names)
+
+
+def test_plain_files_are_listed_by_their_names(spark, tmp_path):
+    files = {"day 1+.csv": [line()], "day 2%.csv": [HEADER]}
+    landing = LandingFolder(spark, TRANSACTIONS, land(tmp_path / "landing", files))
+    assert landing.file_names() == set(files)
